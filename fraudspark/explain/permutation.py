@@ -7,43 +7,120 @@ value is used once, and any other row of the table is equally likely to supply i
 
 import math
 import statistics
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudspark.functions.columns import has_label, is_fraud, predicts_fraud
+from fraudspark.functions.columns import FRAUD_CUT, has_label, is_fraud
 from fraudspark.functions.draws import DEFAULT_SEED, random_below, random_bits
 from fraudspark.functions.vectors import MatrixFunction, to_matrix
 from fraudspark.operators.metrics import evaluate
+from fraudspark.operators.sampling import class_sizes
 from fraudspark.runtime import small_table, task_count
 from fraudspark.schema import ID, INPUTS, LABEL, SCORE, require_choice
 
 RING_ROWS = 16_384
+BROADCAST_SCORES = 4_000_000
 UNSHUFFLED = -1
 
 _RESULT_SCHEMA = "feature string, baseline double, importance_mean double, importance_std double, place int"
 
+# Takes a trial's number with the fraud marks and scores of one ring, and returns equally long columns.
+Summarize = Callable[[int, np.ndarray, np.ndarray], Mapping[str, Sequence]]
 
-def _accuracy(scores: DataFrame) -> DataFrame:
-    return scores.groupBy("trial").agg(F.avg((predicts_fraud() == is_fraud()).cast("int")))
 
+class Trials:
+    """The labelled rows scored as they are (trial ``UNSHUFFLED``) and with one input shuffled, several times.
+
+    A shuffled trial is numbered ``slot * n_repeats + repeat``.
+    """
+
+    def __init__(self, rows: DataFrame, predict: MatrixFunction, n_features: int, n_repeats: int, seed: int):
+        self.n_normal, self.n_fraud = class_sizes(rows)
+        self.count = n_features * n_repeats + 1
+        self._predict, self._n_repeats = predict, n_repeats
+
+        n_rings = math.ceil((self.n_normal + self.n_fraud) / RING_ROWS)
+        repeats = F.explode(F.sequence(F.lit(0), F.lit(n_repeats - 1)))
+        dealt = (
+            rows.where(has_label())
+            .withColumn("repeat", repeats)
+            .select(
+                "repeat",
+                (F.col("repeat") * n_rings + random_below(max(n_rings, 1), seed, "ring", "repeat", ID)).alias("ring"),
+                random_bits(seed, "seat", "repeat", ID).alias("seat"),
+                is_fraud().alias("fraud"),
+                INPUTS,
+            )
+        )
+        self._rings = dealt.repartitionById(task_count(rows.sparkSession), "ring").groupBy("ring")
+
+    def summarize(self, summarize: Summarize, schema: str) -> DataFrame:
+        """``trial`` and the columns that ``summarize`` makes of each trial in each ring."""
+        predict, n_repeats = self._predict, self._n_repeats
+
+        def run_trials(ring: pa.Table) -> pa.Table:
+            ring = ring.sort_by("seat")
+            inputs, fraud = np.array(to_matrix(ring[INPUTS]), order="F"), ring["fraud"].to_numpy()
+            repeat = ring["repeat"][0].as_py()
+
+            def run(trial: int) -> pa.Table:
+                summary = pa.table(summarize(trial, fraud, np.array(predict(inputs))))
+                return summary.add_column(0, "trial", pa.repeat(trial, len(summary)))
+
+            summaries = [] if repeat else [run(UNSHUFFLED)]
+            for slot, own_values in enumerate(inputs.T.copy()):
+                inputs[:, slot] = np.roll(own_values, 1)
+                summaries.append(run(slot * n_repeats + repeat))
+                inputs[:, slot] = own_values
+            return pa.concat_tables(summaries)
+
+        return self._rings.applyInArrow(run_trials, f"trial bigint, {schema}")
+
+    def shares(self, count: Callable[[int, np.ndarray, np.ndarray], int], out_of: int) -> dict[int, Fraction]:
+        """Per trial, a count added up over all rings, as an exact share of ``out_of``; nothing if that is 0."""
+        counts = self.summarize(lambda *ring: {"n": [count(*ring)]}, "n bigint").groupBy("trial").sum("n")
+        return {trial: Fraction(total, out_of) for trial, total in counts.collect()} if out_of else {}
+
+
+def _accuracy(trials: Trials) -> Mapping[int, Fraction]:
+    def n_right(_trial: int, fraud: np.ndarray, scores: np.ndarray) -> int:
+        return np.count_nonzero((scores >= FRAUD_CUT) == fraud)
+
+    return trials.shares(n_right, trials.n_normal + trials.n_fraud)
 
-def _roc_auc(scores: DataFrame) -> DataFrame:
-    return evaluate(scores, ["trial"]).select("trial", "roc_auc")
 
+def _roc_auc(trials: Trials) -> Mapping[int, Fraction | float]:
+    """While the frauds' scores are few enough to broadcast, normal rows are ranked among them in place."""
+    if trials.n_fraud * trials.count > BROADCAST_SCORES:
+        return _by_sorting(trials, "roc_auc")
+    collected = trials.summarize(lambda _trial, fraud, scores: {SCORE: scores[fraud]}, f"{SCORE} double").toArrow()
+    fraud_scores = {trial: np.sort(scores) for trial, scores in collected.to_pandas().groupby("trial")[SCORE]}
 
-def _average_precision(scores: DataFrame) -> DataFrame:
-    return evaluate(scores, ["trial"]).select("trial", "pr_auc")
+    def doubled_wins(trial: int, fraud: np.ndarray, scores: np.ndarray) -> int:
+        normal_scores = np.sort(scores[~fraud])
+        return sum(normal_scores.searchsorted(fraud_scores[trial], side).sum() for side in ("left", "right"))
 
+    return trials.shares(doubled_wins, 2 * trials.n_normal * trials.n_fraud)
 
-SCORINGS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "accuracy": _accuracy,
-    "roc_auc": _roc_auc,
-    "average_precision": _average_precision,
-}
+
+def _average_precision(trials: Trials) -> Mapping[int, float]:
+    return _by_sorting(trials, "pr_auc")
+
+
+def _by_sorting(trials: Trials, metric: str) -> dict[int, float]:
+    def every_row(_trial: int, fraud: np.ndarray, scores: np.ndarray) -> dict[str, np.ndarray]:
+        return {LABEL: fraud.astype(np.int8), SCORE: scores}
+
+    scores = trials.summarize(every_row, f"{LABEL} tinyint, {SCORE} double")
+    return dict(evaluate(scores, ["trial"]).select("trial", metric).collect())
+
+
+SCORINGS = {"accuracy": _accuracy, "roc_auc": _roc_auc, "average_precision": _average_precision}
 
 
 def permutation_importance(
@@ -56,7 +133,7 @@ def permutation_importance(
 ) -> DataFrame:
     """Rank the features by the mean drop in quality on the labelled rows, with its population deviation."""
     require_choice("scoring", scoring, SCORINGS)
-    quality = dict(SCORINGS[scoring](shuffled_scores(rows.where(has_label()), predict, n_repeats, seed)).collect())
+    quality = SCORINGS[scoring](Trials(rows, predict, len(feature_names), n_repeats, seed))
     baseline = quality.get(UNSHUFFLED)
     if baseline is None:
         raise ValueError(f"The labelled rows leave {scoring} undefined")
@@ -64,43 +141,9 @@ def permutation_importance(
         name: [baseline - quality[slot * n_repeats + repeat] for repeat in range(n_repeats)]
         for slot, name in enumerate(feature_names)
     }
-    ranking = sorted(drops, key=lambda name: -round(statistics.fmean(drops[name]), 15))
+    ranking = sorted(drops, key=lambda name: -statistics.mean(drops[name]))
     report = [
-        (name, baseline, round(statistics.fmean(drops[name]), 15), statistics.pstdev(drops[name]), place)
+        (name, float(baseline), float(statistics.mean(drops[name])), statistics.pstdev(drops[name]), place)
         for place, name in enumerate(ranking, start=1)
     ]
     return small_table(rows.sparkSession, report, _RESULT_SCHEMA)
-
-
-def shuffled_scores(rows: DataFrame, predict: MatrixFunction, n_repeats: int, seed: int) -> DataFrame:
-    """``(trial, isfraud, score)`` for every row as it is and with each input shuffled in each repeat.
-
-    A trial is ``slot * n_repeats + repeat``, or ``UNSHUFFLED``.
-    """
-    n_rings = max(math.ceil(rows.count() / RING_ROWS), 1)
-
-    def score_ring(ring: pa.Table) -> pa.Table:
-        ring = ring.sort_by("seat")
-        inputs, repeat = np.array(to_matrix(ring[INPUTS]), order="F"), ring["repeat"][0].as_py()
-        scores = {} if repeat else {UNSHUFFLED: np.array(predict(inputs))}
-        for slot, own_values in enumerate(inputs.T.copy()):
-            inputs[:, slot] = np.roll(own_values, 1)
-            scores[slot * n_repeats + repeat] = np.array(predict(inputs))
-            inputs[:, slot] = own_values
-        return pa.table(
-            {
-                "trial": np.repeat(np.array([*scores], dtype=np.int32), len(ring)),
-                LABEL: np.tile(ring[LABEL].to_numpy().astype(np.int8), len(scores)),
-                SCORE: np.concatenate([*scores.values()]),
-            }
-        )
-
-    repeats = F.explode(F.sequence(F.lit(0), F.lit(n_repeats - 1))).alias("repeat")
-    dealt = rows.select(ID, INPUTS, LABEL, repeats).withColumns(
-        {
-            "ring": F.col("repeat") * n_rings + random_below(n_rings, seed, "ring", "repeat", ID),
-            "seat": random_bits(seed, "seat", "repeat", ID),
-        }
-    )
-    rings = dealt.drop(ID).repartitionById(task_count(rows.sparkSession), "ring").groupBy("ring")
-    return rings.applyInArrow(score_ring, f"trial int, {LABEL} tinyint, {SCORE} double")

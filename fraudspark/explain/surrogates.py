@@ -1,11 +1,17 @@
 """Local linear surrogates (LIME; Ribeiro et al., KDD 2016) on quartile bins of the model inputs.
 
-Perturbed rows are drawn from the history's bins and do not depend on the row being explained; only their
-weights do. They are therefore drawn and scored once, and each row costs one small weighted regression.
+A surrogate regresses the scores of perturbed rows on "shares the explained row's bin", weighted by
+closeness. Features are perturbed independently, so a coefficient is simply the weighted mean gain in score
+from being in that bin rather than in another. That gain is measured by moving the same perturbed rows
+through all bins of the feature, which keeps the estimate precise for rare bins too.
+
+Perturbed rows do not depend on the row being explained; only their weights do. They are therefore scored
+once, and explaining a batch of rows takes three matrix products.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from statistics import NormalDist
 
 import numpy as np
@@ -23,7 +29,8 @@ from fraudspark.schema import ID, INPUTS
 N_PERTURBED = 5000
 N_CONDITIONS = 10
 KERNEL_WIDTH_PER_FEATURE = 0.75
-RIDGE_PENALTY = 1.0
+ROWS_AT_ONCE = 64
+MAX_BINS = len(QUARTILES) + 1
 
 
 @dataclass(frozen=True)
@@ -87,47 +94,53 @@ def _magnitude(weight: Column) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class _Surrogate:
-    """The bins and scores of the perturbed rows."""
+    """One line per condition, numbered ``slot * MAX_BINS + bin``, and one column per perturbed row.
+
+    ``met`` says whether the row meets the condition, and ``gains`` how much higher it scores if made to.
+    """
 
     edges: list[list[float]]
-    drawn_bins: np.ndarray
-    scores: np.ndarray
+    met: np.ndarray
+    gains: np.ndarray
 
     @classmethod
     def around(cls, bins: QuartileBins, predict: MatrixFunction, random: np.random.Generator) -> "_Surrogate":
-        statistics = sorted(bins.statistics.collect())
-        if not statistics:
-            raise ValueError("Local surrogates need a history to draw perturbed rows from")
-        drawn = [_draw([row for row in statistics if row.slot == slot], random) for slot in range(len(bins.edges))]
-        drawn_bins, values = (np.array(columns) for columns in zip(*drawn))
-        return cls(bins.edges, drawn_bins, predict(values.T))
+        by_feature = [list(rows) for _, rows in groupby(sorted(bins.statistics.collect()), key=lambda row: row.slot)]
+        met, gains = np.zeros((2, len(bins.edges), MAX_BINS, N_PERTURBED))
+        counts = [np.array([row.n_rows for row in rows]) for rows in by_feature]
+        values = [np.array([_truncated_normal(row, random) for row in rows]) for rows in by_feature]
+        chosen = [random.choice(len(sizes), N_PERTURBED, p=sizes / sizes.sum()) for sizes in counts]
+        perturbed = [np.choose(places, in_bins) for places, in_bins in zip(chosen, values)]
+
+        for slot, rows in enumerate(by_feature):
+            moved = (np.column_stack([*perturbed[:slot], column, *perturbed[slot + 1 :]]) for column in values[slot])
+            scores = np.array([predict(inputs) for inputs in moved])
+            for place, row in enumerate(rows if len(rows) > 1 else ()):
+                elsewhere = np.average(np.delete(scores, place, 0), axis=0, weights=np.delete(counts[slot], place))
+                met[slot, row.bin], gains[slot, row.bin] = chosen[slot] == place, scores[place] - elsewhere
+        return cls(bins.edges, met.reshape(-1, N_PERTURBED), gains.reshape(-1, N_PERTURBED))
 
     def effects_and_bins(self, inputs: np.ndarray) -> np.ndarray:
         """Per row, one effect per feature followed by one bin per feature. Rows in equal bins share a fit."""
         own_bins = np.column_stack([np.searchsorted(edges, column) for edges, column in zip(self.edges, inputs.T)])
-        distinct, places = np.unique(own_bins, axis=0, return_inverse=True)
-        return np.hstack([np.array([self._effects(bins) for bins in distinct])[places], own_bins])
-
-    def _effects(self, own_bins: np.ndarray) -> np.ndarray:
-        """A ridge regression of the scores on sharing the row's bins, weighted by closeness to the row."""
-        n_features = len(own_bins)
-        shared = (self.drawn_bins == own_bins[:, None]).astype(float)
-        weights = np.exp((shared.sum(axis=0) - n_features) / (2 * KERNEL_WIDTH_PER_FEATURE**2 * n_features))
-        shared -= shared[:, :1].copy()
-        shared -= (shared @ weights / weights.sum())[:, None]
-        weighted = shared * weights
-        return np.linalg.solve(weighted @ shared.T + RIDGE_PENALTY * np.eye(n_features), weighted @ self.scores)
-
-
-def _draw(bins: list[Row], random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Draw one feature's bins by their frequency, and in each a normal value truncated to its bounds."""
-    counts = np.array([row.n_rows for row in bins])
-    evenly = (random.permutation(N_PERTURBED) + random.random(N_PERTURBED)) / N_PERTURBED
-    chosen = (counts.cumsum() / counts.sum()).searchsorted(evenly)
-    values = np.array([row.mean_value for row in bins])[chosen]
-    for index, row in enumerate(bins):
-        if row.sd_value > 0:
-            normal = NormalDist(row.mean_value, row.sd_value)
-            levels = random.uniform(normal.cdf(row.lower_bound), normal.cdf(row.upper_bound), (chosen == index).sum())
-            values[chosen == index] = [normal.inv_cdf(level) for level in levels]
-    return np.array([row.bin for row in bins])[chosen], values
+        distinct, places = np.unique(own_bins + MAX_BINS * np.arange(len(self.edges)), axis=0, return_inverse=True)
+        decay = 1 / (2 * KERNEL_WIDTH_PER_FEATURE**2 * len(self.edges))
+        # A condition's own share of a weight is taken out again, because the row is moved in and out of it.
+        without_own = np.exp(-decay * self.met)
+        weighted_gains = without_own * self.gains
+
+        effects = []
+        for conditions in np.array_split(distinct, len(distinct) // ROWS_AT_ONCE + 1):
+            n_shared = np.eye(len(self.met))[conditions].sum(axis=1) @ self.met
+            weights = np.exp(decay * n_shared)
+            effects.append(np.take_along_axis((weights @ weighted_gains.T) / (weights @ without_own.T), conditions, 1))
+        return np.hstack([np.vstack(effects)[places], own_bins])
+
+
+def _truncated_normal(of_bin: Row, random: np.random.Generator) -> list[float]:
+    """One value per perturbed row, with the bin's mean and deviation, inside its bounds."""
+    if not of_bin.sd_value > 0:
+        return [of_bin.mean_value] * N_PERTURBED
+    normal = NormalDist(of_bin.mean_value, of_bin.sd_value)
+    levels = random.uniform(normal.cdf(of_bin.lower_bound), normal.cdf(of_bin.upper_bound), N_PERTURBED)
+    return [normal.inv_cdf(level) for level in levels.tolist()]

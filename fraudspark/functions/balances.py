@@ -54,7 +54,7 @@ NUMERIC_FEATURES = (*MONEY_COLUMNS, *DERIVED_FEATURES)
 
 def with_finite_money(transactions: DataFrame) -> DataFrame:
     """Turn NaN and infinite amounts and balances into null."""
-    return transactions.withColumns({name: finite(F.col(name).cast("double")) for name in MONEY_COLUMNS})
+    return transactions.withColumns({name: finite(name) for name in MONEY_COLUMNS})
 
 
 def with_balance_features(

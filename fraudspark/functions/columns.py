@@ -1,7 +1,5 @@
 """Small column expressions that give every operator the same idea of missing, labelled and alarmed."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
@@ -11,18 +9,23 @@ from fraudspark.schema import CLASSES, LABEL, SCORE
 FRAUD_CUT = 0.5
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
 
 
-def finite(number: Column | str) -> Column:
-    """A floating-point number, or null where it is NaN or infinite.
+def finite(name: str) -> Column:
+    """A numeric column as a double, or null where it is NaN or infinite.
 
     Spark sorts NaN above infinity, so one comparison rules out both.
     """
-    number = named(number) if isinstance(number, str) else number
-    return F.when(F.abs(number) < math.inf, number)
+    number = f"double({quoted(name)})"
+    return F.expr(f"CASE WHEN abs({number}) < double('Infinity') THEN {number} END")
 
 
 def is_missing(field: StructField) -> Column:

@@ -5,19 +5,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudspark.functions.columns import flag, named
-from fraudspark.operators.scaling import as_number
+from fraudspark.functions.columns import finite, flag, named
 
 
 def fit_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The mean of each column's finite values; 0 for a column without any."""
-    means = rows.agg(*(F.avg(as_number(name)) for name in columns)).first()
+    means = rows.agg(*(F.avg(finite(name)) for name in columns)).first()
     return {name: mean or 0.0 for name, mean in zip(columns, means)}
 
 
 def fill_numbers(rows: DataFrame, fill_values: Mapping[str, float]) -> DataFrame:
     """Replace null, NaN and infinite numbers, and count each row's replacements in ``n_filled``."""
-    numbers = {name: as_number(name) for name in fill_values}
+    numbers = {name: finite(name) for name in fill_values}
     filled = {name: F.coalesce(number, F.lit(fill_values[name])) for name, number in numbers.items()}
     n_filled = sum((flag(F.isnull(number)) for number in numbers.values()), F.lit(0))
     return rows.withColumns({**filled, "n_filled": n_filled})

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from fraudspark.functions.balances import BALANCE_SOURCES, DERIVED_FEATURES, drop_leaky_columns, with_balance_features
-from fraudspark.functions.columns import named
+from fraudspark.functions.columns import finite, named
 from fraudspark.operators.encoding import UNSEEN_CODE, fit_categories, unseen_error
 from fraudspark.operators.imputation import fit_mode
-from fraudspark.operators.scaling import SCALING_METHODS, Scale, as_number, fit_scales
+from fraudspark.operators.scaling import SCALING_METHODS, Scale, fit_scales
 from fraudspark.schema import ID, INPUTS, LABEL, SPLIT, TRANSACTION_TYPES, require_choice, require_columns
 
 ENCODING_METHODS = ("onehot", "label", "ordinal")
@@ -65,7 +65,7 @@ class Feature:
     def value(self) -> Column:
         """The feature before filling and scaling; null where a number is missing."""
         if self.kind not in ENCODING_METHODS:
-            return as_number(self.source)
+            return finite(self.source)
         text = named(self.source)
         if self.fill_text is not None:
             text = F.coalesce(text, F.lit(self.fill_text))
@@ -79,7 +79,8 @@ class Feature:
         """The filled and scaled feature; never null."""
         if self.kind == "empty":
             return F.lit(0.0)
-        return (F.coalesce(self.value(), F.lit(self.fill_value)) - self.center) / self.spread
+        filled = F.coalesce(self.value(), F.lit(self.fill_value)) if self.kind == "number" else self.value()
+        return filled if (self.center, self.spread) == (0, 1) else (filled - self.center) / self.spread
 
 
 class FittedPreprocessor(Model):

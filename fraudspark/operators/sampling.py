@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudspark.functions.columns import has_label, holds, is_fraud, is_normal
-from fraudspark.functions.draws import DEFAULT_SEED, random_bits
+from fraudspark.functions.draws import DEFAULT_SEED, random_bits, random_fraction
 from fraudspark.operators.quantiles import SortedColumns
 from fraudspark.runtime import small_table
 from fraudspark.schema import CLASSES, ID, LABEL, SPLIT, TEST, TRAIN
@@ -68,6 +68,12 @@ def with_split(
     return labelled.withColumn(SPLIT, F.when(in_train, TRAIN).otherwise(TEST))
 
 
+def with_lasting_split(transactions: DataFrame, test_size: float, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Like :func:`with_split`, but a row keeps its side as the table grows; sizes are only roughly as asked."""
+    held_out = random_fraction(seed, "split", ID) < test_size
+    return transactions.where(has_label()).withColumn(SPLIT, F.when(held_out, TEST).otherwise(TRAIN))
+
+
 def train_rows(rows: DataFrame) -> DataFrame:
     """The train side of a split table."""
     return rows.where(F.col(SPLIT) == TRAIN)

@@ -46,12 +46,7 @@ def fit_scales(rows: DataFrame, columns: Sequence[str], method: str = "robust")
 def apply_scales(rows: DataFrame, scales: Scales) -> DataFrame:
     """Replace each fitted column by its scaled value. Missing values, and unfitted columns, give null."""
     nothing = F.lit(None).cast("double")
-    return rows.withColumns({name: scale.apply(as_number(name)) if scale else nothing for name, scale in scales.items()})
-
-
-def as_number(name: str) -> Column:
-    """A numeric column as a finite double, or null."""
-    return finite(named(name).cast("double"))
+    return rows.withColumns({name: scale.apply(finite(name)) if scale else nothing for name, scale in scales.items()})
 
 
 def sketch_quartiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
@@ -85,7 +80,7 @@ def _fit_minmax(rows: DataFrame, columns: Sequence[str]) -> Scales:
 
 
 def _fit_robust(rows: DataFrame, columns: Sequence[str]) -> Scales:
-    values = SortedColumns.of(rows, [as_number(name) for name in columns])
+    values = SortedColumns.of(rows, [finite(name) for name in columns])
     quartiles = values.quantiles(QUARTILES)
     return {name: quartile_scale(quartiles[slot], values.mean(slot)) for slot, name in enumerate(columns)}
 
@@ -98,7 +93,7 @@ def _fit_robust_approx(rows: DataFrame, columns: Sequence[str]) -> Scales:
 def _summaries(rows: DataFrame, columns: Sequence[str], **aggregates: Callable[[Column], Column]) -> dict[str, Row]:
     """The count, the mean and further aggregates of each column's finite values."""
     aggregates = {"n_values": F.count, "mean": F.avg, **aggregates}
-    numbers = rows.select(*(as_number(name).alias(name) for name in columns))
+    numbers = rows.select(*(finite(name).alias(name) for name in columns))
     summaries = [F.struct(*(of(named(name)).alias(field) for field, of in aggregates.items())) for name in columns]
     return dict(zip(columns, numbers.agg(*summaries).first()))
 

@@ -40,7 +40,11 @@ class TrainingTable:
     @classmethod
     def from_split(cls, split: DataFrame, settings: PreprocessingSettings | None = None) -> "TrainingTable":
         """Prepare labelled transactions that have a ``split``. Test rows do not influence the fit."""
-        preprocessor = Preprocessor(settings).fit(train_rows(split))
+        return cls.prepared_by(Preprocessor(settings).fit(train_rows(split)), split)
+
+    @classmethod
+    def prepared_by(cls, preprocessor: FittedPreprocessor, split: DataFrame) -> "TrainingTable":
+        """Prepare such transactions with a preprocessor that is already fitted."""
         return cls(preprocessor, materialize(preprocessor.transform(split).select(ID, LABEL, SPLIT, INPUTS)))
 
     @classmethod

@@ -39,7 +39,8 @@ def apply_to_vectors(function: MatrixFunction, result_type: str, vectors: Column
         result = function(to_matrix(batch))
         return pa.array(result) if result.ndim == 1 else to_vectors(result)
 
-    return on_batch(vectors)
+    # Otherwise the optimiser copies the call into every filter on its result, and pushes those below shuffles.
+    return on_batch.asNondeterministic()(vectors)
 
 
 def unpack(names: Sequence[str], vectors: str = INPUTS) -> list[Column]:

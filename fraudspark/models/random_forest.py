@@ -43,7 +43,7 @@ class RandomForestTrainer:
     bootstrap: bool = True
     class_weight: str | Mapping[int, float] | None = None
     random_state: int = DEFAULT_SEED
-    max_bins: int = 128
+    max_bins: int = 64
 
     def fit(self, rows: DataFrame) -> RandomForest:
         """Fit on a table with ``txn_id``, ``inputs`` and a 0/1 label."""

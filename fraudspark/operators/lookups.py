@@ -1,5 +1,6 @@
 """Look rows up in a keyed table that may be large, from rows that may crowd on a few keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,11 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from fraudspark.functions.columns import named, sum_or_zero
+from fraudspark.functions.draws import DEFAULT_SEED
 from fraudspark.runtime import materialize, task_count
 from fraudspark.schema import ID
 
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 32 * 2**20
+PARTITION_BYTES = 32 * 2**20
 HOT_KEY_SHARE = 0.002
+HOT_KEY_SAMPLE = 0.02
+SALTS_PER_PARTITION = 4
 
 _SALT = "_salt"
 
@@ -19,19 +24,27 @@ _SALT = "_salt"
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str = ID) -> DataFrame:
     """Left-join ``table``, which has one row per key, to ``rows``.
 
-    The table is measured, and broadcast if it is small. Otherwise both sides are shuffled, and the
-    rows of each hot key are dealt by ``spread_by`` over many tasks that each get a copy of its entry.
+    The table is measured, and broadcast if it is small. Otherwise both sides are shuffled into enough
+    partitions for each part of the table to fit in memory, and the rows of each hot key are dealt by
+    ``spread_by`` over many of them, which each get a copy of its entry.
     """
-    table = materialize(table)
-    if _size_in_bytes(table) <= BROADCAST_BYTES:
+    table = materialize(table.withColumns({key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys}))
+    n_bytes = _size_in_bytes(table)
+    if n_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), "left")
 
+    n_partitions = max(task_count(rows.sparkSession), math.ceil(n_bytes / PARTITION_BYTES))
     key_hash = F.xxhash64(*keys)
-    (hot_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()
-    n_salts = F.when(key_hash.isin(hot_hashes), task_count(rows.sparkSession)).otherwise(1)
-    salted_rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), n_salts).cast("int"))
-    salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted_rows.join(salted_table.hint("merge"), [*keys, _SALT], "left").drop(_SALT)
+    sampled_keys = rows.sample(HOT_KEY_SAMPLE, seed=DEFAULT_SEED).select(key_hash.alias("key"))
+    (hot_hashes,) = sampled_keys.freqItems(["key"], HOT_KEY_SHARE).first()
+    n_salts = F.when(key_hash.isin(hot_hashes), SALTS_PER_PARTITION * n_partitions).otherwise(1)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn(_SALT, salt).repartition(n_partitions, *keys, _SALT)
+
+    salted_rows = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts).cast("int"))
+    salted_table = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted_rows.join(salted_table.hint("shuffle_hash"), [*keys, _SALT], "left").drop(_SALT)
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -1,6 +1,6 @@
 """Bridges between Spark's ``array<double>`` columns and NumPy matrices, one Arrow batch at a time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +31,20 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def apply_to_vectors(function: MatrixFunction, result_type: str, vectors: Column | str = INPUTS) -> Column:
-    """Apply a function that maps a matrix to one number, or one row of numbers, per row."""
+def apply_to_vectors(function: MatrixFunction, result_type: str, min_rows: int = 1) -> Column:
+    """Apply a function that maps a matrix of ``inputs`` to one number, or one row of numbers, per row.
+
+    A function with a high cost per call can ask for batches to be joined until they have ``min_rows`` rows.
+    """
 
     @F.arrow_udf(result_type)
-    def on_batch(batch: pa.Array) -> pa.Array:
-        result = function(to_matrix(batch))
-        return pa.array(result) if result.ndim == 1 else to_vectors(result)
+    def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for matrix in _matrices(batches, min_rows):
+            result = function(matrix)
+            yield pa.array(result) if result.ndim == 1 else to_vectors(result)
 
     # Otherwise the optimiser copies the call into every filter on its result, and pushes those below shuffles.
-    return on_batch.asNondeterministic()(vectors)
+    return on_batches.asNondeterministic()(INPUTS)
 
 
 def unpack(names: Sequence[str], vectors: str = INPUTS) -> list[Column]:
@@ -51,3 +55,14 @@ def unpack(names: Sequence[str], vectors: str = INPUTS) -> list[Column]:
 def name_at(names: Sequence[str], slot: Column | str = "slot") -> Column:
     """The name at a position, counted from 0."""
     return F.get(F.lit(list(names)), slot)
+
+
+def _matrices(batches: Iterator[pa.Array], min_rows: int) -> Iterator[np.ndarray]:
+    waiting = []
+    for batch in batches:
+        waiting.append(to_matrix(batch))
+        if sum(map(len, waiting)) >= min_rows:
+            yield np.concatenate(waiting)
+            waiting = []
+    if waiting:
+        yield np.concatenate(waiting)

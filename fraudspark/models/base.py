@@ -21,6 +21,21 @@ class FraudModel(ABC):
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The score of each row of a matrix of model inputs. Runs inside Spark tasks."""
 
+    def mean_mixed_scores(self, rows: np.ndarray, background: np.ndarray, masks: np.ndarray) -> np.ndarray:
+        """Per mask and row, the mean score with the masked inputs from the row and the others from the background.
+
+        Only the inputs in which a mask differs from the one before are rewritten.
+        """
+        own = np.ascontiguousarray(rows.T)
+        mixed = np.repeat(background.T[:, :, None], len(rows), axis=2)
+        means, previous = np.empty((len(masks), len(rows))), False
+        for mean, mask in zip(means, masks):
+            for slot in np.flatnonzero(mask != previous):
+                mixed[slot] = own[slot] if mask[slot] else background[:, slot, None]
+            mean[:] = self.predict(mixed.reshape(len(mixed), -1).T).reshape(-1, len(rows)).mean(axis=0)
+            previous = mask
+        return means
+
     def score(self) -> Column:
         """The score of the ``inputs`` column."""
         return apply_to_vectors(self.predict, "double")

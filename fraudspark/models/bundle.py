@@ -125,7 +125,8 @@ class SavedBundle:
         features = []
         for row in sorted(self._table("saved_features").collect()):
             if row.kind:
-                feature = Feature(row.feature, row.source, row.kind, categories=(*row.categories,), fill_text=row.fill_text)
+                categories = tuple(row.categories)
+                feature = Feature(row.feature, row.source, row.kind, categories=categories, fill_text=row.fill_text)
             else:
                 feature = indicators.get(row.feature, Feature(row.feature, row.feature))
             features.append(replace(feature, fill_value=row.fill_value, center=row.center, spread=row.spread))

@@ -9,7 +9,7 @@ import numpy as np
 from fraudspark.functions.trees import SplitTree
 
 MAX_TABLE_BYTES = 64 * 2**20
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 128
 WORD_BITS = 64
 
 

@@ -89,7 +89,8 @@ class IsolationForestTrainer:
         n_rows, n_features = rows.agg(F.count("*"), F.max(F.size(INPUTS))).first()
         if n_rows < 2:
             return None
-        size, seed = min(AUTO_SAMPLE_SIZE if self.max_samples == "auto" else self.max_samples, n_rows), self.random_state
+        size = min(AUTO_SAMPLE_SIZE if self.max_samples == "auto" else self.max_samples, n_rows)
+        seed = self.random_state
 
         def grow_tree(candidates: pa.Table) -> pa.Table:
             return _grow_tree(candidates.sort_by("draw").slice(0, size), seed)
@@ -109,8 +110,8 @@ class IsolationForestTrainer:
         pool_size = min(max(self.n_estimators * size, offered), n_rows)
         pool = rows.where(random_fraction(self.random_state, "pool", ID) < pool_size / n_rows)
         trees = F.explode(F.sequence(F.lit(0), F.lit(self.n_estimators - 1))).alias("tree")
-        drawn = pool.select(ID, INPUTS, trees).withColumn("draw", random_fraction(self.random_state, "tree", "tree", ID))
-        return drawn.where(F.col("draw") < offered / pool_size)
+        draw = random_fraction(self.random_state, "sample", "tree", ID)
+        return pool.select(ID, INPUTS, trees).withColumn("draw", draw).where(F.col("draw") < offered / pool_size)
 
 
 def _grow_tree(sample: pa.Table, seed: int) -> pa.Table:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from fraudspark.operators.lookups import lookup
 from fraudspark.operators.neighbors import NEIGHBOR, NeighborIndex, neighbor_pairs
-from fraudspark.runtime import materialize
 from fraudspark.schema import ID
 
 DEFAULT_NEIGHBORS = 35
@@ -22,7 +21,7 @@ REACH_SMOOTHING = 1e-10
 def outlier_factors(rows: DataFrame, n_neighbors: int = DEFAULT_NEIGHBORS, slack: float = 0.0) -> DataFrame:
     """``(txn_id, k_distance, lrd, lof)`` of each row among the others; ``slack`` is that of the search."""
     k = _usable_neighbors(rows, n_neighbors)
-    lists = materialize(NeighborIndex(rows, k + 1, slack).search(rows))
+    lists = NeighborIndex(rows, k + 1, slack).search(rows)
     return _factors(neighbor_pairs(lists, k, exclude_self=True), _densities(lists, k))
 
 
@@ -30,8 +29,8 @@ def novelty_factors(new_rows: DataFrame, fitted: DataFrame, n_neighbors: int = D
     """The same columns for new rows, whose neighbours are all among the ``fitted`` rows."""
     k = _usable_neighbors(fitted, n_neighbors)
     index = NeighborIndex(fitted, k + 1)
-    densities = _densities(materialize(index.search(fitted)), k)
-    return _factors(neighbor_pairs(materialize(index.search(new_rows)), k, exclude_self=False), densities)
+    densities = _densities(index.search(fitted), k)
+    return _factors(neighbor_pairs(index.search(new_rows), k, exclude_self=False), densities)
 
 
 def novelty_factors_within(rows: DataFrame, is_fitted: Column, n_neighbors: int = DEFAULT_NEIGHBORS) -> DataFrame:
@@ -41,8 +40,8 @@ def novelty_factors_within(rows: DataFrame, is_fitted: Column, n_neighbors: int
     """
     fitted = rows.where(is_fitted)
     k = _usable_neighbors(fitted, n_neighbors)
-    lists = materialize(NeighborIndex(fitted, k + 1).search(rows))
-    densities = _densities(materialize(lists.join(fitted.select(ID), ID, "left_semi")), k)
+    lists = NeighborIndex(fitted, k + 1).search(rows)
+    densities = _densities(lists.join(fitted.select(ID), ID, "left_semi"), k)
     return _factors(neighbor_pairs(lists, k, exclude_self=False), densities)
 
 

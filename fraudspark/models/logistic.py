@@ -45,6 +45,15 @@ class LogisticModel(FraudModel):
         log_odds = inputs @ np.array(self.weights) + self.intercept
         return 1 / (1 + np.exp(-log_odds.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)))
 
+    def mean_mixed_scores(self, rows: np.ndarray, background: np.ndarray, masks: np.ndarray) -> np.ndarray:
+        """The odds of a mixed row are a product of two factors, so no such row is built, unless one overflows."""
+        own_part = masks @ (rows * self.weights).T
+        other_part = ~masks @ (background * self.weights).T + self.intercept
+        if np.abs(other_part).max() > 0.4 * MAX_LOG_ODDS:
+            return super().mean_mixed_scores(rows, background, masks)
+        factors = zip(np.exp(-other_part), np.exp(-own_part.clip(-MAX_LOG_ODDS / 2, MAX_LOG_ODDS / 2)))
+        return np.array([np.reciprocal(1 + np.outer(*pair)).sum(axis=0) for pair in factors]) / len(background)
+
     def score(self) -> Column:
         terms = (F.get(INPUTS, slot) * weight for slot, weight in enumerate(self.weights))
         log_odds = F.least(F.greatest(sum(terms, F.lit(self.intercept)), F.lit(-MAX_LOG_ODDS)), F.lit(MAX_LOG_ODDS))

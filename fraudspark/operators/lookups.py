@@ -28,7 +28,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     partitions for each part of the table to fit in memory, and the rows of each hot key are dealt by
     ``spread_by`` over many of them, which each get a copy of its entry.
     """
-    table = materialize(table.withColumns({key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys}))
+    # Equal keys must hash alike on both sides, which takes equal types.
+    alike_keys = {key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys}
+    table = materialize(table.withColumns(alike_keys))
     n_bytes = _size_in_bytes(table)
     if n_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), "left")

@@ -93,8 +93,8 @@ def area_under_roc() -> Column:
 
     Pairs are counted as decimals because their number outgrows 64 bits.
     """
-    doubled_wins = F.expr("sum(CAST(n_fraud AS decimal(18)) * (2 * n_normal_before + n_normal)) FILTER (WHERE n_fraud > 0)")
-    return F.try_divide(doubled_wins.cast("double"), 2.0 * F.sum("n_fraud") * F.sum("n_normal"))
+    doubled_wins = F.expr("CAST(nullif(n_fraud, 0) AS decimal(18)) * (2 * n_normal_before + n_normal)")
+    return F.try_divide(F.sum(doubled_wins).cast("double"), 2.0 * F.sum("n_fraud") * F.sum("n_normal"))
 
 
 def mean_over_frauds(value: Column) -> Column:

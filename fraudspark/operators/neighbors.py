@@ -9,8 +9,9 @@ A cell with too many corpus rows is cut into shards and one with too many querie
 pairing of a shard and a slice is its own unit of work, so no task holds more than a set number of rows.
 """
 
+import json
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from fraudspark.functions.draws import DEFAULT_SEED, random_below, random_fraction
 from fraudspark.functions.geometry import BoxTree, Neighbors, PointIndex, median_tree
 from fraudspark.functions.trees import SplitTree
-from fraudspark.functions.vectors import apply_to_vectors, to_lists, to_matrix
+from fraudspark.functions.vectors import to_lists, to_matrix
 from fraudspark.runtime import materialize, small_table, spread, task_count
 from fraudspark.schema import ID, INPUTS
 
@@ -30,6 +31,7 @@ DEFAULT_SLACK = 0.75
 
 _LISTS = f"{ID} bigint, ids array<bigint>, squared array<double>"
 _PARTIAL_LISTS = f"{_LISTS}, complete boolean, other_cells array<bigint>, {INPUTS} array<double>, limit double"
+_SPLITS = "array<struct<feature: int, threshold: double, low: bigint, high: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,10 @@ class NeighborIndex:
         self._cells = _Cells(self._corpus, n_rows, k, self._shrink, sizes) if n_rows > sizes.broadcast_rows else None
 
     def search(self, queries: DataFrame) -> DataFrame:
-        """One row per query with the ``ids`` and ``squared`` distances of its nearest rows, nearest first."""
+        """One row per query with the ``ids`` and ``squared`` distances of its nearest rows, nearest first.
+
+        The result is materialised, so reading it again does not search again.
+        """
         queries = queries.select(F.col(ID).cast("bigint"), INPUTS)
         if self._cells:
             return self._cells.search(queries)
@@ -115,7 +120,7 @@ def _search_broadcast(queries: DataFrame, corpus: pa.Table, k: int, shrink: floa
             found = index.search(to_matrix(batch[INPUTS]), np.full(len(batch), np.inf), shrink)
             yield pa.record_batch(_list_columns(batch, found))
 
-    return spread(queries).mapInArrow(search, _LISTS)
+    return materialize(spread(queries).mapInArrow(search, _LISTS))
 
 
 class _Cells:
@@ -126,8 +131,7 @@ class _Cells:
         self._n_tasks = task_count(corpus.sparkSession)
         n_cells = min(max(self._n_tasks, math.ceil(n_rows / sizes.cell_rows)), sizes.max_cells)
         tree, width = _cell_tree(corpus, n_cells * sizes.sample_per_cell / n_rows, sizes.sample_per_cell)
-        self._home_cell = apply_to_vectors(tree.leaf_of, "bigint")
-        self._corpus = materialize(corpus.withColumn("cell", self._home_cell))
+        self._corpus = _with_cell(corpus, tree)
 
         corners = [F.array(*(extreme(F.get(INPUTS, axis)) for axis in range(width))) for extreme in (F.min, F.max)]
         cells, counts, lower, upper = self._corpus.groupBy("cell").agg(F.count("*"), *corners).toArrow().columns
@@ -135,11 +139,12 @@ class _Cells:
         self._boxes = BoxTree.around(tree, cells.to_numpy(), to_matrix(lower), to_matrix(upper))
 
     def search(self, queries: DataFrame) -> DataFrame:
-        at_home = materialize(queries.withColumns({"cell": self._home_cell, "limit": F.lit(math.inf)}))
-        first = materialize(self._visit(at_home, self._boxes))
+        at_home = _with_cell(queries, self._boxes.tree).withColumn("limit", F.lit(math.inf))
+        still_needed = F.when(~F.col("complete"), F.col(INPUTS))
+        first = materialize(self._visit(at_home, self._boxes).withColumn(INPUTS, still_needed))
         visits = first.select(ID, INPUTS, F.explode("other_cells").alias("cell"), "limit")
         partial = first.where("NOT complete").unionByName(self._visit(visits, None))
-        return first.where("complete").select(ID, "ids", "squared").unionByName(self._merge(partial))
+        return first.where("complete").select(ID, "ids", "squared").unionByName(materialize(self._merge(partial)))
 
     def _visit(self, visits: DataFrame, boxes: BoxTree | None) -> DataFrame:
         """Search each visit's cell. Given the cells' ``boxes``, also list the other cells still in reach."""
@@ -190,6 +195,19 @@ def _cell_tree(corpus: DataFrame, sampled_share: float, sample_per_cell: int) ->
     return median_tree(points, sample_per_cell)[0], points.shape[1]
 
 
+def _with_cell(rows: DataFrame, tree: SplitTree) -> DataFrame:
+    """Add the ``cell`` of each row, with one projection for each level of the tree."""
+    rows = rows.withColumn("cell", F.lit(0).cast("bigint"))
+    for nodes in tree.levels():
+        first, splits = int(nodes.min()), [None] * (np.ptp(nodes) + 1)
+        for node in nodes:
+            splits[node - first] = {name: values[node].item() for name, values in vars(tree).items()}
+        split = F.get(F.from_json(F.lit(json.dumps(splits)), _SPLITS), F.col("cell") - first)
+        child = F.when(F.get(INPUTS, split.feature) <= split.threshold, split.low).otherwise(split.high)
+        rows = rows.withColumn("cell", F.coalesce(child, "cell"))
+    return rows
+
+
 def _one_of(count: str) -> Column:
     return random_below(F.col(count), DEFAULT_SEED, count, ID)
 

@@ -20,6 +20,9 @@ from fraudspark.schema import CLASSES, ID, LABEL, SPLIT, TEST, TRAIN
 DEFAULT_TEST_SIZE = 0.3
 WEIGHT = "weight"
 
+# What rebalancing aims for: a ratio of the rarer class to the other, or row counts by label.
+ClassTarget = float | Mapping[int, int]
+
 
 class Lottery:
     """Draws an exact number of rows, without replacement, from each stratum of a table with unique ids.
@@ -84,12 +87,15 @@ def held_out_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(SPLIT) == TEST)
 
 
-def undersample(rows: DataFrame, ratio: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Keep the rarer class, and cut the other at random until rarer/other reaches ``ratio``."""
+def undersample(rows: DataFrame, target: ClassTarget = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Keep the rarer class, and cut the other at random until the ``target`` is met."""
     labelled = rows.where(has_label())
     lottery = _class_lottery(labelled, seed, "undersample")
-    most = math.floor(min(lottery.sizes) / class_ratio(ratio))
-    return labelled.where(lottery.wins([min(size, most) for size in lottery.sizes]))
+    if isinstance(target, Mapping):
+        wanted = [target.get(label, size) for label, size in zip(CLASSES, lottery.sizes)]
+    else:
+        wanted = [math.floor(min(lottery.sizes) / class_ratio(target))] * len(CLASSES)
+    return labelled.where(lottery.wins(list(map(min, wanted, lottery.sizes))))
 
 
 def class_ratio(ratio: float) -> Fraction:

@@ -41,6 +41,23 @@ def tune_thresholds(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return operating_points(scores, by).groupBy(*by).agg(best_point().alias("best")).select(*by, "best.*")
 
 
+def thresholds_for_budgets(scores: DataFrame, by: Sequence[str], budgets: Sequence[float]) -> DataFrame:
+    """Per group and ``budget``, the lowest threshold that alarms on at most that share of the rows.
+
+    Tied rows alarm together. Where even the top score is too frequent, the threshold is null and nothing alarms.
+    """
+    point = F.expr("struct(score AS threshold, tp + fp AS n_alarms, tp AS n_caught, recall)")
+    affordable = F.expr("(tp + fp) / (n_fraud_total + n_normal_total) <= budget")
+    return (
+        operating_points(scores, by)
+        .withColumn("budget", F.explode(F.lit(list(budgets))))
+        .groupBy(*by, "budget")
+        .agg(F.min(F.when(affordable, point)).alias("lowest"))
+        .select(*by, "budget", "lowest.*")
+        .fillna(0, ["n_alarms", "n_caught", "recall"])
+    )
+
+
 def raises_alarm(score: Column, threshold: Column) -> Column:
     """1 for a test row whose score reaches the threshold, else 0."""
     return flag((F.col(SPLIT) == TEST) & (score >= threshold))

@@ -3,8 +3,9 @@
 import json
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from pathlib import Path
+from typing import TypeVar
 
 from fraudspark.explain.attributions import EXPLAINER_TYPES
 from fraudspark.functions.draws import DEFAULT_SEED
@@ -14,12 +15,13 @@ from fraudspark.models.logistic import LogisticTrainer
 from fraudspark.models.random_forest import RandomForestTrainer
 from fraudspark.operators.preprocessing import PreprocessingSettings
 from fraudspark.operators.rebalancing import REBALANCING_METHODS
-from fraudspark.operators.sampling import DEFAULT_TEST_SIZE
+from fraudspark.operators.sampling import DEFAULT_TEST_SIZE, ClassTarget
 from fraudspark.operators.selection import QualityFloors
 from fraudspark.operators.validation import ValidationRules
 from fraudspark.schema import require_choice
 
 Trainer = RandomForestTrainer | LogisticTrainer | IsolationForestTrainer
+Section = TypeVar("Section")
 
 TRAINER_TYPES = {
     RANDOM_FOREST: RandomForestTrainer,
@@ -41,17 +43,19 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class ImbalanceSettings:
-    """How the train side is rebalanced. ``sampling_strategy`` is the wanted class ratio; ``auto`` means 1."""
+    """How the train side is rebalanced. ``sampling_strategy`` is ``auto``, a class ratio or counts by label."""
 
     method: str = "smote"
-    sampling_strategy: float | str = "auto"
+    sampling_strategy: ClassTarget | str = "auto"
     random_state: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
         require_choice("rebalancing method", self.method, REBALANCING_METHODS)
 
     @property
-    def ratio(self) -> float:
+    def target(self) -> ClassTarget:
+        if isinstance(self.sampling_strategy, Mapping):
+            return {int(label): count for label, count in self.sampling_strategy.items()}
         return 1.0 if self.sampling_strategy == "auto" else float(self.sampling_strategy)
 
 
@@ -95,13 +99,13 @@ class TrainingSettings:
         """Settings from a parsed config. What it leaves out stays built in; unknown models are skipped."""
         data, built_in = config.get("data") or {}, cls()
         return cls(
-            validation=ValidationRules(**data.get("validation") or {}),
-            split=SplitSettings(**{name: data[name] for name in vars(built_in.split) if name in data}),
-            preprocessing=PreprocessingSettings(**config.get("preprocessing") or {}),
-            imbalance=ImbalanceSettings(**config.get("imbalance") or {}),
+            validation=_updated(built_in.validation, data.get("validation")),
+            split=_updated(built_in.split, {name: data[name] for name in vars(built_in.split) if name in data}),
+            preprocessing=_updated(built_in.preprocessing, config.get("preprocessing")),
+            imbalance=_updated(built_in.imbalance, config.get("imbalance")),
             models=_trainers(config["models"]) if config.get("models") else built_in.models,
-            floors=QualityFloors(**vars(built_in.floors) | (config.get("evaluation") or {})),
-            shap=ShapSettings(**(config.get("explainability") or {}).get("shap") or {}),
+            floors=_updated(built_in.floors, config.get("evaluation")),
+            shap=_updated(built_in.shap, (config.get("explainability") or {}).get("shap")),
             data_path=data.get("raw_data_path"),
         )
 
@@ -114,11 +118,17 @@ STANDARD_MODELS = {
 STANDARD_SETTINGS = TrainingSettings(models=STANDARD_MODELS, floors=QualityFloors())
 
 
+def _updated(defaults: Section, changes: Mapping | None) -> Section:
+    for name in changes or {}:
+        require_choice("setting", name, vars(defaults))
+    return replace(defaults, **changes or {})
+
+
 def _trainers(configured: Mapping[str, Mapping | None]) -> dict[str, Trainer]:
     trainers = {}
     for name, parameters in configured.items():
         if name in TRAINER_TYPES:
-            trainers[name] = TRAINER_TYPES[name](**parameters or {})
+            trainers[name] = _updated(TRAINER_TYPES[name](), parameters)
         else:
             logger.warning("Skipping the unknown model %r", name)
     if not trainers:

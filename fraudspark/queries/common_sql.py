@@ -83,7 +83,8 @@ def isolation_scores(table: str) -> str:
     """``(txn_id, anomaly_score)`` by the saved Isolation Forest."""
     rest = "CASE WHEN {0} > 2 THEN 2 * (ln({0} - 1) + 0.5772156649015329) - 2 * ({0} - 1) / {0} ELSE {0} - 1 END"
     return f"""(
-    SELECT txn_id, pow(2, -list_avg(list_sort(list(depth + {rest.format("cover")}))) / {rest.format(256)}) AS anomaly_score
+    SELECT txn_id,
+           pow(2, -list_avg(list_sort(list(depth + {rest.format("cover")}))) / {rest.format(256)}) AS anomaly_score
     FROM {reached_leaves(table, "isolation_forest")} GROUP BY txn_id
 )"""
 

@@ -13,6 +13,8 @@ from fraudspark.schema import ID, MODEL_KEY, SCORE, SPLIT
 from fraudspark.sources.tables import DataFolder
 from fraudspark.sources.tracking import TrackingTable
 
+ALARM_BUDGETS = (0.005, 0.01, 0.02, 0.05, 0.1)
+
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's hits and misses at the 0.5 cut, with precision, recall and F1."""
@@ -24,6 +26,16 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metrics(spark, data_dir).select(*MODEL_KEY, "n_fraud", "n_normal", "roc_auc")
 
 
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's false and true positive rates at every distinct score; null where a class is absent."""
+    return operating_points(_test_scores(spark, data_dir), MODEL_KEY).select(
+        *MODEL_KEY,
+        F.col(SCORE).alias("threshold"),
+        F.try_divide("fp", "n_normal_total").alias("false_positive_rate"),
+        F.try_divide("tp", "n_fraud_total").alias("true_positive_rate"),
+    )
+
+
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's precision and recall at every distinct score."""
     points = operating_points(_test_scores(spark, data_dir), MODEL_KEY)
@@ -86,6 +98,11 @@ def alarm_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.alarm_rates(thresholds.with_alarms(_test_scores(spark, data_dir), MODEL_KEY), MODEL_KEY)
 
 
+def alarm_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much fraud each model catches if analysts can only look at a fixed share of the transactions."""
+    return thresholds.thresholds_for_budgets(_test_scores(spark, data_dir), MODEL_KEY, ALARM_BUDGETS)
+
+
 def threshold_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a threshold tuned on train rows does on test rows, against one tuned on the test rows themselves."""
     return thresholds.check_on_holdout(_scores(spark, data_dir), MODEL_KEY)

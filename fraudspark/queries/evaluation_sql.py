@@ -20,6 +20,22 @@ AVERAGE_PRECISION = f"SELECT {_MODEL}, pr_auc, n_fraud / n_rows AS fraud_rate FR
 EVALUATE_MODELS = f"SELECT {_MODEL}, roc_auc, pr_auc, f1_score, precision, recall, tn, fp, fn, tp FROM {_METRICS}"
 BEST_F1_THRESHOLD = f"SELECT * EXCLUDE (split) FROM {_BEST_POINTS} WHERE split = 'test'"
 
+ROC_CURVE = f"""
+SELECT {_MODEL}, score AS threshold, fp / nullif(all_normals, 0) AS false_positive_rate,
+       tp / nullif(max(tp) OVER (PARTITION BY {_MODEL}), 0) AS true_positive_rate
+FROM {curve(_TEST_SCORES, _MODEL)}
+"""
+
+ALARM_BUDGET = f"""
+SELECT {_MODEL}, budget, min(score) FILTER (share <= budget) AS threshold,
+       coalesce(max(tp + fp) FILTER (share <= budget), 0) AS n_alarms,
+       coalesce(max(tp) FILTER (share <= budget), 0) AS n_caught,
+       coalesce(max(recall) FILTER (share <= budget), 0) AS recall
+FROM (SELECT *, (tp + fp) / max(tp + fp) OVER (PARTITION BY {_MODEL}) AS share FROM {curve(_TEST_SCORES, _MODEL)}),
+     unnest([0.005, 0.01, 0.02, 0.05, 0.1]::DOUBLE[]) budgets(budget)
+GROUP BY {_MODEL}, budget
+"""
+
 EVALUATE_BY_TYPE = f"""
 SELECT {_MODEL}, type, n_rows, n_fraud, roc_auc, pr_auc, f1_score, precision, recall
 FROM {metrics(_TYPED_SCORES, f"{_MODEL}, type")}

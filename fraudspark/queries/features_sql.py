@@ -59,7 +59,8 @@ FROM transactions, {_vocabulary("type")} WHERE code > 0
 IMPUTE_MEAN = f"""
 SELECT txn_id, {each("coalesce(f.{0}, mean_{0}, 0) AS {0}", MONEY_COLUMNS)},
        {each("(f.{0} IS NULL)::INT", MONEY_COLUMNS, " + ")} AS n_filled
-FROM {with_features(FEED)} f, (SELECT {each("avg({0}) AS mean_{0}", MONEY_COLUMNS)} FROM {with_features("transactions")})
+FROM {with_features(FEED)} f,
+     (SELECT {each("avg({0}) AS mean_{0}", MONEY_COLUMNS)} FROM {with_features("transactions")})
 """
 
 IMPUTE_MODE = f"""

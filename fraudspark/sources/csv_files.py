@@ -75,7 +75,8 @@ class CsvFiles:
         layouts = headers.join(blocks, "location").select(
             "location", "block", "shift", "file_path", *_LAYOUT, F.col("line_no").alias("header_no")
         )
-        numbered = lookup(text, layouts, ["location", "block"], "serial").withColumn("line_no", F.expr("serial + shift"))
+        placed = lookup(text, layouts, ["location", "block"], "serial")
+        numbered = placed.withColumn("line_no", F.expr("serial + shift"))
         return cls(headers.drop("location", "uri"), _after_header(numbered))
 
 
@@ -95,10 +96,15 @@ def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     uris = [(uri,) for uri in found if uri.endswith(SUFFIX)]
     if not uris:
         raise FileNotFoundError(f"There are no {SUFFIX} files in {folder}")
-    root = files.absolute_path(spark, folder).rstrip("/")
-    inside = F.substr("location", F.lit(len(root) + 2))
-    file_path = F.when(inside != "", inside).otherwise(F.substring_index("location", "/", -1))
-    return small_table(spark, uris, "uri string").withColumn("location", _location("uri")).withColumn("file_path", file_path)
+    paths = {"location": _location("uri"), "file_path": _relative_path(spark, folder, "uri")}
+    return small_table(spark, uris, "uri string").withColumns(paths)
+
+
+def watch_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files that arrive at any depth of a folder, as a stream of ``(file_path, body)`` rows."""
+    texts = spark.readStream.text(_without_globs(folder), wholetext=True, recursiveFileLookup=True)
+    file_path = _relative_path(spark, folder, "_metadata.file_path")
+    return csv_only(texts.select(file_path.alias("file_path"), F.col("value").alias("body")))
 
 
 def split_fields(line: Column) -> Column:
@@ -149,5 +155,12 @@ def _location(uri: str) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def _relative_path(spark: SparkSession, folder: str, uri: str) -> Column:
+    """A file's path inside ``folder``, or its name if ``folder`` is the file itself."""
+    root = files.absolute_path(spark, folder).rstrip("/")
+    inside = F.substr(_location(uri), F.lit(len(root) + 2))
+    return F.when(inside != "", inside).otherwise(F.substring_index(_location(uri), "/", -1))
+
+
 def _without_globs(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

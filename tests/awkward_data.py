@@ -17,7 +17,8 @@ LINE = "7,TRANSFER,100.0,C1,100.0,0.0,C2,0.0,100.0,1,0"
 
 ODD_TEXTS = (
     *("", " ", " padded ", "a,b", '"', '""', '"quoted"', 'in"side', "back\\slash\\", '\\"', "#hash", "null", "NaN"),
-    *("two\nlines", "two\r\nlines", "\r", "end\r", "\n", "\ttab", "\ufeffmark", "şube", "\uffee", "😀", "x" * 30_000),
+    *("two\nlines", "two\r\nlines", "\r", "end\r", "\n", "\ttab", "a\0b", "\ufeffmark", "şube", "\uffee", "😀"),
+    "x" * 30_000,
 )
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, -0.0, -5.0, 5e-324, 0.1 + 0.2, 1e12)
 
@@ -51,7 +52,7 @@ _NOON = datetime(2026, 2, 3, 12)
 _ROWS = {
     "transactions": [_TRANSFER | change | {"txn_id": number - 9} for number, change in enumerate(_CHANGES)],
     "new_transactions": [
-        *(_TRANSFER | change | {"txn_id": 200 + number, "received_at": _NOON} for number, change in enumerate(_CHANGES)),
+        *(_TRANSFER | change | {"txn_id": txn, "received_at": _NOON} for txn, change in enumerate(_CHANGES, 200)),
         *[_TRANSFER | {"txn_id": 2**63 - 1, "received_at": datetime(2026, 3, 8, 2, 30), "amount": math.nan}] * 150,
     ],
     "fraud_reports": [
@@ -83,10 +84,8 @@ _ROWS = {
                 [
                     HEADER,
                     *(LINE.replace("7", step) for step in ("", "NaN", "+7", "-7", "7.0", " 7", "9" * 19, "007", "٧")),
-                    *(
-                        LINE.replace("100.0", amount, 1)
-                        for amount in ("", '""', "NaN", "nan", "Infinity", "1d", "0x10", ".5", "5.", "-1e-3", '"1,5"', "1e")
-                    ),
+                    *(LINE.replace("100.0", amount, 1) for amount in ("", '""', "NaN", ".5", "5.", "-1e-3")),
+                    *(LINE.replace("100.0", amount, 1) for amount in ("nan", "Infinity", "1d", "0x10", '"1,5"', "1e")),
                 ]
             ),
             "odd/shapes.csv": "\n".join(

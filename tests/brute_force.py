@@ -103,7 +103,7 @@ def shapley_values(worths: np.ndarray) -> np.ndarray:
     values = []
     for feature in range(n_features):
         without = np.flatnonzero(~coalitions[:, feature])
-        values.append((by_size[coalitions[without].sum(axis=1)] * (worths[without + 2**feature] - worths[without])).sum())
+        values.append(by_size[coalitions[without].sum(axis=1)] @ (worths[without + 2**feature] - worths[without]))
     return np.array(values)
 
 

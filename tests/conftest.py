@@ -1,4 +1,4 @@
-"""Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds the data sets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+"""Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
 
 import os
 from pathlib import Path

@@ -51,7 +51,8 @@ def test_order_statistics_tell_neighbouring_64_bit_integers_apart(spark, monkeyp
 def test_running_aggregates_cross_range_boundaries(spark, many_partitions):
     random = np.random.default_rng(1)
     groups = random.choice(["hot", None, "a", "z"], 900, p=[0.6, 0.3, 0.05, 0.05])
-    table = pd.DataFrame({"key": groups, "time": range(900), "gain": random.integers(9, size=900)}).assign(low=random.random(900))
+    gains, lows = random.integers(9, size=900), random.random(900)
+    table = pd.DataFrame({"key": groups, "time": range(900), "gain": gains, "low": lows})
     rows = small_table(spark, table.itertuples(index=False), "key string, time int, gain int, low double")
 
     found = local(with_running(rows, ["key"], ["time"], {"gain": SUM, "low": MIN}), "time")

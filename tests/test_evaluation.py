@@ -24,7 +24,7 @@ WORKED_CASES = {
 
 
 def score_log(spark, cases):
-    rows = [(name, label, score) for name, (labels, scores, *_) in cases.items() for label, score in zip(labels, scores)]
+    rows = [(name, *pair) for name, (labels, scores, *_) in cases.items() for pair in zip(labels, scores)]
     return small_table(spark, [(number, *row) for number, row in enumerate(rows)], SCORES)
 
 
@@ -40,8 +40,11 @@ def test_metrics_and_thresholds_of_worked_cases(spark):
     scores = score_log(spark, WORKED_CASES)
     metrics = evaluate(scores, ["name"]).select("name", "roc_auc", "pr_auc", "tn", "fp", "fn", "tp").collect()
     tuned = tune_thresholds(scores, ["name"]).select("name", "f1", "optimal_threshold", "threshold").collect()
-    assert {name: rest for name, *rest in metrics} == {name: pytest.approx(case[2]) for name, case in WORKED_CASES.items()}
-    assert {name: rest for name, *rest in tuned} == {name: pytest.approx(case[3]) for name, case in WORKED_CASES.items()}
+    assert len(metrics) == len(tuned) == len(WORKED_CASES)
+    for name, *values in metrics:
+        assert values == pytest.approx(WORKED_CASES[name][2])
+    for name, *values in tuned:
+        assert values == pytest.approx(WORKED_CASES[name][3])
 
 
 def test_pair_counts_may_exceed_64_bits(spark):
@@ -72,9 +75,12 @@ def test_estimates_hold_for_hostile_score_distributions(spark):
 
 def test_estimates_hold_for_the_score_log(spark, tables):
     key = ["run_id", "model_name"]
-    estimates = (query(spark, tables.path) for query in (evaluation.ranking_metrics_approx, evaluation.best_f1_threshold_approx))
-    exact = (tables.sql(statement) for statement in (evaluation_sql.EVALUATE_MODELS, evaluation_sql.BEST_F1_THRESHOLD))
-    assert_estimates_are_close(*(local(rows, *key) for rows in estimates), *(t.to_pandas().sort_values(key) for t in exact))
+    assert_estimates_are_close(
+        local(evaluation.ranking_metrics_approx(spark, tables.path), *key),
+        local(evaluation.best_f1_threshold_approx(spark, tables.path), *key),
+        tables.sql(evaluation_sql.EVALUATE_MODELS).to_pandas().sort_values(key),
+        tables.sql(evaluation_sql.BEST_F1_THRESHOLD).to_pandas().sort_values(key),
+    )
 
 
 def test_the_gate_warns_once_per_missed_floor(spark, tables, caplog):

@@ -7,6 +7,7 @@ import pytest
 from fraudspark.explain import permutation
 from fraudspark.explain.attributions import Attributions
 from fraudspark.models.base import FraudModel
+from fraudspark.models.logistic import LogisticModel
 from fraudspark.queries import explanations, explanations_sql
 from fraudspark.queries.common_sql import FEATURES, FEED, LABELLED, with_features
 from tests import brute_force
@@ -96,6 +97,15 @@ def test_kernel_estimates_are_close_to_exact_shapley_values(spark, tables, feed_
         np.testing.assert_allclose(values.loc[txn_id], brute_force.shapley_values(worths), atol=0.025)
 
 
+@pytest.mark.parametrize("background_scale", [1, 1e6])
+def test_the_logistic_shortcut_scores_mixed_rows_like_any_model(background_scale):
+    random, model = np.random.default_rng(0), LogisticModel((2.0, -1.0, 0.5), -1.0)
+    rows, background = random.standard_cauchy((50, 3)) ** 5, random.normal(size=(4, 3)) * background_scale
+    arguments = rows, background, brute_force.all_coalitions(3)
+    expected = FraudModel.mean_mixed_scores(model, *arguments)
+    np.testing.assert_allclose(model.mean_mixed_scores(*arguments), expected, atol=1e-12)
+
+
 def test_any_model_can_be_explained(spark):
     class Product(FraudModel):
         def predict(self, inputs):
@@ -119,19 +129,18 @@ def test_surrogate_weights_estimate_the_true_effects(spark, tables, forest, feed
         drawn_values.append(values)
     scores = brute_force.forest_output(forest, np.array(drawn_values).T)
 
+    def bin_of(feature, value):
+        candidates = bins[bins.feature == feature]
+        return candidates.bin.iloc[candidates.upper_bound.iloc[:-1].searchsorted(value)]
+
     found = local(explanations.lime(spark, tables.path), "txn_id", "place")
     np.testing.assert_array_equal(found.txn_id, forest_scores.index[forest_scores >= 0.5].repeat(10))
     for txn_id, listed in found.groupby("txn_id"):
-        fitting = [bins[(bins.feature == name)] for name in FEATURES]
-        own_bins = [
-            of.bin.iloc[of.upper_bound.iloc[:-1].searchsorted(value)] for of, value in zip(fitting, feed_inputs.loc[txn_id])
-        ]
+        own_bins = [bin_of(feature, value) for feature, value in zip(FEATURES, feed_inputs.loc[txn_id])]
         shared = np.array(drawn_bins) == np.array(own_bins)[:, None]
         weights = np.exp(-(~shared).sum(axis=0) / 15.75)
-        effects = pd.Series(
-            [np.average(scores, weights=weights * same) - np.average(scores, weights=weights * ~same) for same in shared],
-            FEATURES,
-        )
+        inside, outside = ((group * weights) @ scores / (group @ weights) for group in (shared, ~shared))
+        effects = pd.Series(inside - outside, FEATURES)
         assert listed.weight.abs().is_monotonic_decreasing
         np.testing.assert_array_equal(listed.bin, pd.Series(own_bins, FEATURES)[listed.feature])
         np.testing.assert_allclose(listed.weight, effects[listed.feature], atol=0.015)

@@ -27,7 +27,8 @@ QUICK_CONFIG = {
 
 @pytest.fixture(scope="module")
 def quotas(larger_tables) -> dict[tuple[str, int], int]:
-    return larger_tables.sql(profiles_sql.CLASS_DISTRIBUTION).to_pandas().set_index(["split", "isfraud"]).n_rows.to_dict()
+    distribution = larger_tables.sql(profiles_sql.CLASS_DISTRIBUTION).to_pandas()
+    return distribution.set_index(["split", "isfraud"]).n_rows.to_dict()
 
 
 def write_export(path: Path, with_split: bool = False) -> str:
@@ -35,8 +36,9 @@ def write_export(path: Path, with_split: bool = False) -> str:
     lines = [HEADER + ",split" * with_split]
     for number in range(200):
         fraud, side = number % 10 == 0, "test" if number < 50 else "train"
-        amount = 5000 + number if fraud else number
-        lines.append(f"{number},TRANSFER,{amount},C1,{5000 + number},{5000 + number - amount},C2,0,{amount},{fraud:d},0")
+        balance = 5000 + number
+        amount = balance if fraud else number
+        lines.append(f"{number},TRANSFER,{amount},C1,{balance},{balance - amount},C2,0,{amount},{fraud:d},0")
         lines[-1] += f",{side}" * with_split
     path.write_text("\n".join(lines))
     return str(path)
@@ -52,6 +54,8 @@ def test_settings_come_from_the_config_or_are_built_in(tmp_path):
     assert list(built_in.models) == ["random_forest"] and built_in.floors.min_roc_auc == 0.7
     with pytest.raises(ValueError, match="'bagging'"):
         TrainingSettings.from_config({"imbalance": {"method": "bagging"}})
+    with pytest.raises(ValueError, match="'n_trees'; choose from 'n_estimators'"):
+        TrainingSettings.from_config({"models": {"random_forest": {"n_trees": 5}}})
 
 
 def test_train_then_predict_and_explain_from_the_command_line(spark, tmp_path, caplog):
@@ -115,7 +119,8 @@ def test_anomaly_scores_and_alarms_follow_from_the_split(spark, tables):
 
     in_test = scored.split == "test"
     assert in_test.sum() == math.ceil(3 * len(ids) / 10)
-    np.testing.assert_allclose(scored.lof_score, brute_force.outlier_factors(points[~in_test], 35, points).lof, rtol=1e-9)
+    factors = brute_force.outlier_factors(points[~in_test], 35, points)
+    np.testing.assert_allclose(scored.lof_score, factors.lof, rtol=1e-9)
     for score, alarm in ((scored.if_score, scored.if_alarm), (scored.lof_score, scored.lof_alarm)):
         threshold = brute_force.alarm_threshold(scored.isfraud[in_test], score[in_test])
         np.testing.assert_array_equal(alarm, in_test & (score >= threshold))
@@ -160,7 +165,8 @@ def test_every_rebalancing_method_gives_a_useful_classifier(spark, larger_tables
     compared = local(training.rebalancing_comparison(spark, larger_tables.path), "method").set_index("method")
     normal, fraud = quotas["train", 0], quotas["train", 1]
     sizes = {method: (row.n_normal, row.n_fraud) for method, row in compared.iterrows()}
-    assert [sizes[method] for method in ("none", "smote", "undersampling")] == [(normal, fraud), (normal,) * 2, (fraud,) * 2]
+    assert sizes["none"] == (normal, fraud)
+    assert sizes["smote"] == (normal, normal) and sizes["undersampling"] == (fraud, fraud)
     assert sizes["adasyn"][0] == normal and sizes["smotetomek"][0] == sizes["smotetomek"][1] <= normal
     assert (compared.roc_auc > 0.85).all() and (compared.n_test == quotas["test", 0] + quotas["test", 1]).all()
 

@@ -55,7 +55,8 @@ def test_thresholds_belong_to_the_low_side_even_in_degenerate_trees():
         return Tree(*map(np.array, columns))
 
     stump = tree([0], [0.0], [-1], [-1], [1], [0.5])
-    unreachable_leaf = tree([0] * 5, [1.0, 2, 0, 0, 0], [1, 3, -1, -1, -1], [2, 4, -1, -1, -1], [3, 2, 1, 1, 1], [0, 0, 1, 0, 9.0])
+    low, high = [1, 3, -1, -1, -1], [2, 4, -1, -1, -1]
+    unreachable_leaf = tree([0] * 5, [1.0, 2, 0, 0, 0], low, high, [3, 2, 1, 1, 1], [0, 0, 1, 0, 9.0])
     scores = Ensemble([stump, unreachable_leaf], 1).mean_value(np.array([[-np.inf], [1.0], [1.5], [3.0], [np.inf]]))
     assert scores.tolist() == [0.25, 0.25, 0.75, 0.75, 0.75]
 
@@ -82,8 +83,8 @@ def test_random_forest_ranks_held_out_fraud_well(spark, larger_tables):
 def test_logistic_regression_reaches_the_minimum(spark, tables):
     prepared = tables.sql(features_sql.PREPROCESS_FIT).to_pandas()
     weights = len(prepared) / (2 * prepared.groupby("isfraud").isfraud.transform("size"))
-    fitted = local(training.logistic_regression(spark, tables.path), "term").set_index("term").loc[[*FEATURES, "intercept"]]
-    columns = (prepared[[*FEATURES]], prepared.isfraud, weights, fitted.coefficient)
+    fitted = local(training.logistic_regression(spark, tables.path), "term").set_index("term")
+    columns = (prepared[[*FEATURES]], prepared.isfraud, weights, fitted.coefficient[[*FEATURES, "intercept"]])
     assert_minimises_log_loss(*(column.to_numpy() for column in columns), fitted.objective.iloc[0])
 
 
@@ -91,7 +92,8 @@ def test_logistic_regression_copes_with_separable_collinear_and_huge_inputs(spar
     signal = np.random.default_rng(1).standard_cauchy(400) ** 3
     points, labels = np.column_stack([signal, signal, np.ones(400)]), signal > 2
     model, objective = LogisticTrainer(C=10.0).minimize(points_table(spark, points, labels))
-    assert_minimises_log_loss(points, labels, np.ones(400), np.array([*model.weights, model.intercept]), objective, 10.0)
+    coefficients = np.array([*model.weights, model.intercept])
+    assert_minimises_log_loss(points, labels, np.ones(400), coefficients, objective, 10.0)
 
 
 def test_classifiers_need_both_classes(spark):
@@ -142,7 +144,8 @@ def test_a_bundle_keeps_custom_features_and_is_never_loaded_half_saved(spark, ta
         SavedBundle(spark, unfinished.path)
 
     loaded = SavedBundle(spark, str(tmp_path))
-    assert (loaded.preprocessor.features, loaded.preprocessor.balance_tolerance) == (bundle.preprocessor.features, 0.005)
+    assert loaded.preprocessor.features == bundle.preprocessor.features
+    assert loaded.preprocessor.balance_tolerance == 0.005
     assert loaded.model("isolation_forest").cutoff == bundle.models["isolation_forest"].cutoff
     np.testing.assert_array_equal(loaded.background(), bundle.background)
     with pytest.raises(LookupError, match="'logistic_regression'"):

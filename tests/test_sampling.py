@@ -90,9 +90,12 @@ def test_undersampling_keeps_all_fraud_and_a_fair_sample(spark, larger_tables):
     assert_fair(normal, normal.txn_id.isin(kept.txn_id))
 
 
-@pytest.mark.parametrize(("sizes", "ratio", "kept"), [((9, 0), 1, [0, 0]), ((4, 4), 1, [4, 4]), ((3, 20), 0.5, [3, 6])])
-def test_undersampling_of_unusual_classes(spark, sizes, ratio, kept):
-    assert class_sizes(undersample(labelled(spark, *sizes), ratio)) == kept
+@pytest.mark.parametrize(
+    ("sizes", "target", "kept"),
+    [((9, 0), 1, [0, 0]), ((4, 4), 1, [4, 4]), ((3, 20), 0.5, [3, 6]), ((20, 3), {0: 7}, [7, 3])],
+)
+def test_undersampling_of_unusual_classes(spark, sizes, target, kept):
+    assert class_sizes(undersample(labelled(spark, *sizes), target)) == kept
 
 
 def test_smote_balances_exactly_and_evenly(spark, tables, prepared):
@@ -104,10 +107,10 @@ def test_smote_balances_exactly_and_evenly(spark, tables, prepared):
 
 def test_smote_reaches_a_ratio_for_either_class_in_any_layout(spark, monkeypatch):
     rows = labelled(spark, 6, 200)
-    balanced = rebalancing.smote(rows, ratio=0.5)
+    balanced = rebalancing.smote(rows, target=0.5)
     assert class_sizes(balanced) == [100, 200]
     monkeypatch.setattr(rebalancing, "COPIES_PER_CHUNK", 4)
-    assert_same_rows(rebalancing.smote(rows.repartition(3), ratio=0.5), balanced, tolerance=0)
+    assert_same_rows(rebalancing.smote(rows.repartition(3), target={0: 100}), balanced, tolerance=0)
 
 
 def test_adasyn_favours_frauds_among_normal_rows(spark, tables, prepared):

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from fraudspark.operators.metrics import METRIC_NAMES
 from fraudspark.plans.ingest import quarantine_invalid
 from fraudspark.plans.retraining import update_history
 from fraudspark.runtime import shared_folder, small_table
@@ -13,7 +14,7 @@ from fraudspark.sources.tracking import TrackingTable
 from fraudspark.sources.versions import VersionedFolder
 from tests.support import assert_same_rows
 
-METRICS = "run_id bigint, model_name string, roc_auc double, pr_auc double, f1_score double, precision double, recall double"
+METRICS = ", ".join(["run_id bigint, model_name string", *(f"{name} double" for name in METRIC_NAMES)])
 
 
 def test_a_stopped_run_leaves_the_previous_output(spark, tmp_path):

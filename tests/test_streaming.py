@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from fraudspark.models.bundle import SavedBundle
 from fraudspark.operators.selection import QualityFloors
 from fraudspark.queries import streams, streams_sql
-from fraudspark.runtime import small_table
-from fraudspark.schema import EXPORT_FILE_SCHEMA, FEED_SCHEMA, REPORT_SCHEMA
+from fraudspark.schema import FEED_SCHEMA, REPORT_SCHEMA
 from fraudspark.sources import files
+from fraudspark.sources.csv_files import watch_csv_files
 from fraudspark.sources.raw_zone import RawZone
 from fraudspark.sources.tables import DataFolder
 from fraudspark.streaming import feedback, intake, scoring
@@ -86,12 +86,20 @@ def test_alerts_are_not_repeated_when_the_whole_feed_comes_again(spark, tables,
 
 
 def test_file_ingest_resumes_between_loading_and_counting(spark, tmp_path, stop_and_resume):
-    bodies = [(name, f"{HEADER}\n{LINE}\ncut short") for name in ("a.csv", "b.csv")]
-    texts = replay(small_table(spark, bodies, EXPORT_FILE_SCHEMA).coalesce(1), EXPORT_FILE_SCHEMA, f"{tmp_path}/files", 2)
-    summary = stop_and_resume(lambda output: intake.file_ingest(texts, f"{tmp_path}/raw", output), 1)
+    day = tmp_path / "files" / "day 1"
+    day.mkdir(parents=True)
 
-    assert summary.collect() == [(7, 2, 0, 2, 2, 200.0)]
+    def make_job(output):
+        return intake.file_ingest(watch_csv_files(spark, str(day.parent)), f"{tmp_path}/raw", output)
+
+    # Both made-up files end in a damaged line.
+    (day / "a.csv").write_text(f"{HEADER}\n{LINE}\ncut short")
+    stop_and_resume(make_job, 1)
+    (day / "b.csv").write_text(f"{HEADER}\n{LINE}\ncut short")
+
+    assert make_job(f"{tmp_path}/output").catch_up().collect() == [(7, 2, 0, 2, 2, 200.0)]
     zone = RawZone(spark, f"{tmp_path}/raw")
+    assert sorted(row.file_path for row in zone.files().collect()) == ["day 1/a.csv", "day 1/b.csv"]
     assert (zone.rows().count(), zone.quarantine().count()) == (2, 2)
 
 

@@ -48,8 +48,8 @@ def _anomalies(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Score new transactions with a saved model."""
-    saved = SavedBundle(spark, options.models)
-    return predict(read_transactions(spark, options.data), saved, options.output, options.model)
+    saved, feed = SavedBundle(spark, options.models), read_transactions(spark, options.data)
+    return predict(feed, saved, options.output, options.model, keep=feed.columns)
 
 
 def _explain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

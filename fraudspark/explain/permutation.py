@@ -65,18 +65,17 @@ class Trials:
 
         def run_trials(ring: pa.Table) -> pa.Table:
             ring = ring.sort_by("seat")
-            inputs, fraud = np.array(to_matrix(ring[INPUTS]), order="F"), ring["fraud"].to_numpy()
+            inputs, fraud = to_matrix(ring[INPUTS]), ring["fraud"].to_numpy()
             repeat = ring["repeat"][0].as_py()
 
-            def run(trial: int) -> pa.Table:
-                summary = pa.table(summarize(trial, fraud, np.array(predict(inputs))))
-                return summary.add_column(0, "trial", pa.repeat(trial, len(summary)))
+            def summary(trial: int, scores: np.ndarray) -> pa.Table:
+                columns = pa.table(summarize(trial, fraud, scores))
+                return columns.add_column(0, "trial", pa.repeat(trial, len(columns)))
 
-            summaries = [] if repeat else [run(UNSHUFFLED)]
-            for slot, own_values in enumerate(inputs.T.copy()):
-                inputs[:, slot] = np.roll(own_values, 1)
-                summaries.append(run(slot * n_repeats + repeat))
-                inputs[:, slot] = own_values
+            unshuffled = predict(inputs)
+            summaries = [] if repeat else [summary(UNSHUFFLED, unshuffled)]
+            for slot in range(inputs.shape[1]):
+                summaries.append(summary(slot * n_repeats + repeat, _rescored(predict, inputs, unshuffled, slot)))
             return pa.concat_tables(summaries)
 
         return self._rings.applyInArrow(run_trials, f"trial bigint, {schema}")
@@ -87,6 +86,16 @@ class Trials:
         return {trial: Fraction(total, out_of) for trial, total in counts.collect()} if out_of else {}
 
 
+def _rescored(predict: MatrixFunction, inputs: np.ndarray, scores: np.ndarray, slot: int) -> np.ndarray:
+    """The scores once every row has taken one input from its predecessor. Unchanged rows keep theirs."""
+    donated, scores = np.roll(inputs[:, slot], 1), scores.copy()
+    if len(changed := np.flatnonzero(donated != inputs[:, slot])):
+        shuffled = inputs.take(changed, axis=0)
+        shuffled[:, slot] = donated[changed]
+        scores[changed] = predict(shuffled)
+    return scores
+
+
 def _accuracy(trials: Trials) -> Mapping[int, Fraction]:
     def n_right(_trial: int, fraud: np.ndarray, scores: np.ndarray) -> int:
         return np.count_nonzero((scores >= FRAUD_CUT) == fraud)

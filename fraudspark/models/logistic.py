@@ -23,6 +23,7 @@ from fraudspark.schema import INPUTS, LABEL, require_choice
 
 MAX_LOG_ODDS = 700.0
 SUFFICIENT_DECREASE = 1e-4
+NOISE_LEVEL = 1e-15
 
 logger = logging.getLogger(__name__)
 
@@ -76,14 +77,14 @@ class _Expansion(NamedTuple):
 class LogisticTrainer:
     """Minimises half the squared weights plus ``C`` times the weighted log loss; the intercept is free.
 
-    Fitting ends when a step can gain less than ``tol`` of the objective, or after ``max_iter`` passes.
+    Fitting ends when less than ``tol`` of the objective is left to gain, or after ``max_iter`` passes.
     It involves no randomness; ``random_state`` is accepted so that all models can be configured alike.
     """
 
     penalty: str = "l2"
     C: float = 1.0
     max_iter: int = 1000
-    tol: float = 1e-10
+    tol: float = 1e-9
     class_weight: str | Mapping[int, float] | None = None
     random_state: int = DEFAULT_SEED
 
@@ -101,8 +102,9 @@ class LogisticTrainer:
         here = self._expand(examples.rows, coefficients)
         step = here.newton_step()
         for _ in range(self.max_iter):
-            promised_gain = -here.gradient @ step
-            if promised_gain <= self.tol * here.value:
+            # Under the penalty, half the squared gradient bounds what is left to gain.
+            promised_gain, possible_gain = -here.gradient @ step, here.gradient @ here.gradient / 2
+            if possible_gain <= self.tol * here.value or promised_gain <= NOISE_LEVEL * here.value:
                 break
             there = self._expand(examples.rows, coefficients + step)
             if there.value <= here.value - SUFFICIENT_DECREASE * promised_gain:

@@ -29,6 +29,11 @@ from fraudspark.schema import ID, INPUTS
 NEIGHBOR = "neighbor_id"
 DEFAULT_SLACK = 0.75
 
+# A cell or a slice is only split once it is this much larger than planned.
+LEEWAY = 1.3
+# Each unit of work is its own task, up to this many for every core.
+TASK_WAVES = 16
+
 _LISTS = f"{ID} bigint, ids array<bigint>, squared array<double>"
 _PARTIAL_LISTS = f"{_LISTS}, complete boolean, other_cells array<bigint>, {INPUTS} array<double>, limit double"
 _SPLITS = "array<struct<feature: int, threshold: double, low: bigint, high: bigint>>"
@@ -39,11 +44,11 @@ class SearchSizes:
     """Row counts that shape a search. They affect its cost, never an exact result."""
 
     broadcast_rows: int = 8192
-    cell_rows: int = 100_000
+    cell_rows: int = 50_000
     max_cells: int = 16_384
     sample_per_cell: int = 64
     shard_rows: int = 1_000_000
-    slice_rows: int = 100_000
+    slice_rows: int = 25_000
 
 
 def nearest_neighbors(
@@ -130,7 +135,8 @@ class _Cells:
         self._k, self._shrink, self._sizes = k, shrink, sizes
         self._n_tasks = task_count(corpus.sparkSession)
         n_cells = min(max(self._n_tasks, math.ceil(n_rows / sizes.cell_rows)), sizes.max_cells)
-        tree, width = _cell_tree(corpus, n_cells * sizes.sample_per_cell / n_rows, sizes.sample_per_cell)
+        sample_size = max(n_cells * sizes.sample_per_cell, sizes.broadcast_rows / 2)
+        tree, width = _cell_tree(corpus, sample_size / n_rows, n_cells)
         self._corpus = _with_cell(corpus, tree)
 
         corners = [F.array(*(extreme(F.get(INPUTS, axis)) for axis in range(width))) for extreme in (F.min, F.max)]
@@ -149,13 +155,18 @@ class _Cells:
     def _visit(self, visits: DataFrame, boxes: BoxTree | None) -> DataFrame:
         """Search each visit's cell. Given the cells' ``boxes``, also list the other cells still in reach."""
         k, shrink = self._k, self._shrink
+        plan, n_units = self._plan_units(visits)
+
+        def dealt(rows: DataFrame, shard: Column, part: Column) -> DataFrame:
+            placed = rows.join(F.broadcast(plan), "cell").withColumn("shard", shard).withColumn("slice", part)
+            numbered = placed.withColumn("unit", F.expr("first_unit + shard * n_slices + slice"))
+            return numbered.repartitionById(min(max(n_units, 1), TASK_WAVES * self._n_tasks), "unit")
 
         def search_unit(queries: pa.Table, shard: pa.Table) -> pa.Table:
             return _search_unit(queries, shard, k, shrink, boxes)
 
-        units = F.broadcast(self._plan_units(visits))
-        queries = self._deal(visits.join(units, "cell"), _every("n_shards"), _one_of("n_slices"))
-        shards = self._deal(self._corpus.join(units, "cell"), _one_of("n_shards"), _every("n_slices"))
+        queries = dealt(visits, _every("n_shards"), _one_of("n_slices"))
+        shards = dealt(self._corpus, _one_of("n_shards"), _every("n_slices"))
         # Both sides may stem from one table; new aliases let the analyser tell them apart.
         shards = shards.select("unit", F.col(ID).alias(ID), F.col(INPUTS).alias(INPUTS))
         return (
@@ -165,22 +176,20 @@ class _Cells:
             .applyInArrow(search_unit, _PARTIAL_LISTS)
         )
 
-    def _plan_units(self, visits: DataFrame) -> DataFrame:
-        """Per visited cell, its numbers of shards and slices and the number of its first unit."""
-        n_visits = dict(visits.groupBy("cell").count().collect())
-        fair_share = max(sum(n_visits.values()) / self._n_tasks, self._sizes.broadcast_rows, 1)
+    def _plan_units(self, visits: DataFrame) -> tuple[DataFrame, int]:
+        """Per visited cell, its numbers of shards and slices and its first unit; and the number of all units.
+
+        Every slice needs a copy of the shard, so slices are never made smaller than the shard.
+        """
         rows, n_units = [], 0
-        for cell, count in sorted(n_visits.items(), key=lambda item: item[::-1]):
+        for cell, n_visits in sorted(visits.groupBy("cell").count().collect()):
             n_shards = math.ceil(self._cell_rows[cell] / self._sizes.shard_rows)
-            n_slices = math.ceil(count / min(fair_share, self._sizes.slice_rows))
+            slice_rows = max(self._sizes.slice_rows, LEEWAY * self._cell_rows[cell] / n_shards)
+            n_slices = math.ceil(n_visits / slice_rows)
             rows.append((cell, n_shards, n_slices, n_units))
             n_units += n_shards * n_slices
-        return small_table(visits.sparkSession, rows, "cell bigint, n_shards int, n_slices int, first_unit int")
-
-    def _deal(self, rows: DataFrame, shard: Column, part: Column) -> DataFrame:
-        placed = rows.withColumn("shard", shard).withColumn("slice", part)
-        numbered = placed.withColumn("unit", F.expr("first_unit + shard * n_slices + slice"))
-        return numbered.repartitionById(self._n_tasks, "unit")
+        schema = "cell bigint, n_shards int, n_slices int, first_unit int"
+        return small_table(visits.sparkSession, rows, schema), n_units
 
     def _merge(self, partial: DataFrame) -> DataFrame:
         candidates = F.flatten(F.collect_list(F.arrays_zip("squared", "ids")))
@@ -188,11 +197,11 @@ class _Cells:
         return merged.select(ID, *(F.slice(f"best.{name}", 1, self._k).alias(name) for name in ("ids", "squared")))
 
 
-def _cell_tree(corpus: DataFrame, sampled_share: float, sample_per_cell: int) -> tuple[SplitTree, int]:
-    """A tree whose leaves are the cells, and the number of coordinates."""
+def _cell_tree(corpus: DataFrame, sampled_share: float, n_cells: int) -> tuple[SplitTree, int]:
+    """A tree with about ``n_cells`` leaves, and the number of coordinates."""
     sample = corpus.where(random_fraction(DEFAULT_SEED, "cells", ID) < sampled_share).toArrow().sort_by(ID)
     points = to_matrix((sample if len(sample) else corpus.limit(1).toArrow())[INPUTS])
-    return median_tree(points, sample_per_cell)[0], points.shape[1]
+    return median_tree(points, math.ceil(LEEWAY * len(points) / n_cells))[0], points.shape[1]
 
 
 def _with_cell(rows: DataFrame, tree: SplitTree) -> DataFrame:

@@ -48,6 +48,8 @@ def with_running(
     ranged = materialize(rows.repartitionByRange(*by, *order_by).withColumn(_RANGE, F.spark_partition_id()))
     carried = ranged.join(F.broadcast(_carries(ranged, by, folds)), F.struct(_RANGE, *by) == F.col("_stretch"), "left")
 
+    # Hashing would pile several ranges onto one task.
+    carried = carried.repartitionById(max(ranged.rdd.getNumPartitions(), 1), _RANGE)
     stretch = Window.partitionBy(_RANGE, *by).orderBy(*order_by)
     preceding = stretch.rowsBetween(Window.unboundedPreceding, -1)
     whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,5 +1,7 @@
 """Jobs that apply saved models to new, unlabelled transactions. Nothing is refitted."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from fraudspark.schema import ID, INPUTS, SCORE, require_columns
 from fraudspark.sources.versions import VersionedFolder
 
 
-def predict(feed: DataFrame, saved: SavedBundle, output: str, model_name: str = RANDOM_FOREST) -> DataFrame:
-    """Publish and return ``(txn_id, score, prediction)``, once per transaction."""
+def predict(
+    feed: DataFrame, saved: SavedBundle, output: str, model_name: str = RANDOM_FOREST, keep: Sequence[str] = (ID,)
+) -> DataFrame:
+    """Publish and return each transaction once, with the columns to ``keep``, ``score`` and ``prediction``."""
     scored = saved.scored(_checked(feed, saved), model_name)
-    return VersionedFolder(feed.sparkSession, output).publish_table(scored.select(ID, SCORE, "prediction"))
+    return VersionedFolder(feed.sparkSession, output).publish_table(scored.select(*keep, SCORE, "prediction"))
 
 
 def rank_features(feed: DataFrame, saved: SavedBundle, output: str, model_name: str = RANDOM_FOREST) -> DataFrame:

@@ -26,7 +26,7 @@ def update_history(history: DataFrame, feed: DataFrame, reports: DataFrame, stor
     spark = history.sparkSession
     folder = VersionedFolder(spark, store)
     stored = folder.read_table() if folder.latest() else history
-    merged = materialize(merge_labels(stored, feed, current_labels(reports)))
+    merged = merge_labels(stored, feed, current_labels(reports))
     folder.publish_table(merged.drop("action"))
     return merged
 

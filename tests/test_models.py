@@ -96,6 +96,15 @@ def test_logistic_regression_copes_with_separable_collinear_and_huge_inputs(spar
     assert_minimises_log_loss(points, labels, np.ones(400), coefficients, objective, 10.0)
 
 
+def test_one_enormous_value_does_not_end_the_fit_early(spark):
+    random = np.random.default_rng(2)
+    signal = random.normal(size=300)
+    points, labels = signal[:, None], signal + random.normal(size=300) > 0
+    ordinary = LogisticTrainer().fit(points_table(spark, points, labels))
+    with_outlier = LogisticTrainer().fit(points_table(spark, [*points, [1e11]], [*labels, 1]))
+    assert with_outlier.weights == pytest.approx(ordinary.weights, rel=1e-4)
+
+
 def test_classifiers_need_both_classes(spark):
     with pytest.raises(ValueError, match="2 normal and 0 fraud"):
         LogisticTrainer().fit(points_table(spark, [[1], [2]]))

@@ -107,8 +107,9 @@ def _roc_auc(trials: Trials) -> Mapping[int, Fraction | float]:
     """While the frauds' scores are few enough to broadcast, normal rows are ranked among them in place."""
     if trials.n_fraud * trials.count > BROADCAST_SCORES:
         return _by_sorting(trials, "roc_auc")
-    collected = trials.summarize(lambda _trial, fraud, scores: {SCORE: scores[fraud]}, f"{SCORE} double").toArrow()
-    fraud_scores = {trial: np.sort(scores) for trial, scores in collected.to_pandas().groupby("trial")[SCORE]}
+    per_ring = trials.summarize(lambda _trial, fraud, scores: {"scores": [scores[fraud]]}, "scores array<double>")
+    per_trial = per_ring.toArrow().to_pandas().groupby("trial")["scores"]
+    fraud_scores = {trial: np.sort(np.concatenate(parts.tolist())) for trial, parts in per_trial}
 
     def doubled_wins(trial: int, fraud: np.ndarray, scores: np.ndarray) -> int:
         normal_scores = np.sort(scores[~fraud])

@@ -9,7 +9,6 @@ A cell with too many corpus rows is cut into shards and one with too many querie
 pairing of a shard and a slice is its own unit of work, so no task holds more than a set number of rows.
 """
 
-import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fraudspark.functions.draws import DEFAULT_SEED, random_below, random_fraction
 from fraudspark.functions.geometry import BoxTree, Neighbors, PointIndex, median_tree
-from fraudspark.functions.trees import SplitTree
+from fraudspark.functions.trees import NO_CHILD, SplitTree
 from fraudspark.functions.vectors import to_lists, to_matrix
 from fraudspark.runtime import materialize, small_table, spread, task_count
 from fraudspark.schema import ID, INPUTS
@@ -36,7 +35,6 @@ TASK_WAVES = 16
 
 _LISTS = f"{ID} bigint, ids array<bigint>, squared array<double>"
 _PARTIAL_LISTS = f"{_LISTS}, complete boolean, other_cells array<bigint>, {INPUTS} array<double>, limit double"
-_SPLITS = "array<struct<feature: int, threshold: double, low: bigint, high: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -137,7 +135,8 @@ class _Cells:
         n_cells = min(max(self._n_tasks, math.ceil(n_rows / sizes.cell_rows)), sizes.max_cells)
         sample_size = max(n_cells * sizes.sample_per_cell, sizes.broadcast_rows / 2)
         tree, width = _cell_tree(corpus, sample_size / n_rows, n_cells)
-        self._corpus = _with_cell(corpus, tree)
+        self._home_cell = _cell_of_inputs(tree)
+        self._corpus = corpus.withColumn("cell", self._home_cell)
 
         corners = [F.array(*(extreme(F.get(INPUTS, axis)) for axis in range(width))) for extreme in (F.min, F.max)]
         cells, counts, lower, upper = self._corpus.groupBy("cell").agg(F.count("*"), *corners).toArrow().columns
@@ -145,7 +144,7 @@ class _Cells:
         self._boxes = BoxTree.around(tree, cells.to_numpy(), to_matrix(lower), to_matrix(upper))
 
     def search(self, queries: DataFrame) -> DataFrame:
-        at_home = _with_cell(queries, self._boxes.tree).withColumn("limit", F.lit(math.inf))
+        at_home = queries.withColumns({"cell": self._home_cell, "limit": F.lit(math.inf)})
         still_needed = F.when(~F.col("complete"), F.col(INPUTS))
         first = materialize(self._visit(at_home, self._boxes).withColumn(INPUTS, still_needed))
         visits = first.select(ID, INPUTS, F.explode("other_cells").alias("cell"), "limit")
@@ -204,17 +203,17 @@ def _cell_tree(corpus: DataFrame, sampled_share: float, n_cells: int) -> tuple[S
     return median_tree(points, math.ceil(LEEWAY * len(points) / n_cells))[0], points.shape[1]
 
 
-def _with_cell(rows: DataFrame, tree: SplitTree) -> DataFrame:
-    """Add the ``cell`` of each row, with one projection for each level of the tree."""
-    rows = rows.withColumn("cell", F.lit(0).cast("bigint"))
-    for nodes in tree.levels():
-        first, splits = int(nodes.min()), [None] * (np.ptp(nodes) + 1)
-        for node in nodes:
-            splits[node - first] = {name: values[node].item() for name, values in vars(tree).items()}
-        split = F.get(F.from_json(F.lit(json.dumps(splits)), _SPLITS), F.col("cell") - first)
-        child = F.when(F.get(INPUTS, split.feature) <= split.threshold, split.low).otherwise(split.high)
-        rows = rows.withColumn("cell", F.coalesce(child, "cell"))
-    return rows
+def _cell_of_inputs(tree: SplitTree) -> Column:
+    """The leaf that a row's ``inputs`` reach, found without leaving the JVM."""
+    nodes = [F.lit(values) for values in (tree.feature, tree.threshold, tree.low, tree.high)]
+
+    def descend(node: Column, _level: Column) -> Column:
+        feature, threshold, low, high = (F.get(values, node) for values in nodes)
+        return F.when(low == NO_CHILD, node).when(F.get(INPUTS, feature) <= threshold, low).otherwise(high)
+
+    leaf = F.aggregate(F.array_repeat(F.lit(0), len(tree.levels())), F.lit(0).cast("bigint"), descend)
+    # A key that could be null would be computed a second time for the null filter of the next join.
+    return F.coalesce(leaf, F.lit(0))
 
 
 def _one_of(count: str) -> Column:

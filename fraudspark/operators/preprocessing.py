@@ -26,8 +26,8 @@ ENCODING_METHODS = ("onehot", "label", "ordinal")
 class PreprocessingSettings:
     """How features are made.
 
-    ``known_categories`` fixes the vocabulary of a text column, so that misspelt values do not become
-    features. Other text columns have theirs learned from the training rows.
+    ``known_categories`` fixes the indicators of a text column, so that misspelt values do not become
+    features. All other vocabularies, and those of codes, are learned from the training rows.
     """
 
     scaling_method: str = "robust"
@@ -144,11 +144,11 @@ class Preprocessor(Estimator):
 
     def _text_features(self, rows: DataFrame, column: str) -> list[Feature]:
         method = self.settings.encoding_method
-        categories = tuple(self.settings.known_categories.get(column) or fit_categories(rows, column))
         mode = fit_mode(rows, column) if self.settings.categorical_imputation == "most_frequent" else None
         if method == "onehot":
+            categories = self.settings.known_categories.get(column) or fit_categories(rows, column)
             return indicator_features(column, categories, mode)
-        return [Feature(column, column, method, categories=categories, fill_text=mode)]
+        return [Feature(column, column, method, categories=fit_categories(rows, column), fill_text=mode)]
 
 
 def feature_columns(rows: DataFrame) -> tuple[list[str], list[str]]:

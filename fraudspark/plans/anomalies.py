@@ -128,7 +128,7 @@ def report_logged_runs(scores: DataFrame, models: DataFrame, output: str) -> Dat
         .groupBy("run_id")
         .agg(*(F.max(F.when(F.col("model_name") == name, section)).alias(name) for name in DETECTORS))
     )
-    reports = sizes.join(sections, "run_id")
+    reports = sizes.join(sections, "run_id", "left")
     with VersionedFolder(spark, output).publishing() as version:
         reports.write.partitionBy("run_id").json(version.path)
     return (

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward_data import write_awkward_copy
+from tests.awkward_data import write_awkward_copy, write_empty_copy
 from tests.support import Tables
 
 # The tests run thousands of tiny jobs, on which the optimising JIT compiler never pays off.
@@ -48,3 +48,9 @@ def tables(data_root, tmp_path_factory) -> Tables:
 def larger_tables(data_root) -> Tables:
     """A data set with enough frauds to judge model quality."""
     return Tables(data_root / os.environ.get("TEST_DATA_SET", "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(data_root, tmp_path_factory) -> Tables:
+    """Saved models, but no transactions, reports, files or scores."""
+    return Tables(write_empty_copy(data_root / "sf0.001", tmp_path_factory.mktemp("empty")))

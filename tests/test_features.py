@@ -11,6 +11,7 @@ from fraudspark.functions.balances import with_balance_features
 from fraudspark.operators.encoding import CodeBook
 from fraudspark.operators.imputation import fit_mode
 from fraudspark.operators.preprocessing import PreprocessingSettings, Preprocessor
+from fraudspark.operators.profiling import estimate_cardinality
 from fraudspark.operators.scaling import apply_scales, fit_scales
 from fraudspark.operators.validation import ValidationRules
 from fraudspark.queries import features, features_sql, profiles
@@ -85,6 +86,13 @@ def test_label_encoding_fails_on_an_unseen_value_and_names_it(spark):
         preprocessor(encoding_method="label").fit(known).transform(unknown).collect()
 
 
+def test_a_misspelt_type_gets_a_code_but_no_indicator(spark):
+    rows = kinds(spark, "TRANSFER", "transfer").withColumnRenamed("kind", "type")
+    for method, expected in {"label": [[0], [1]], "onehot": [[0, 0, 0, 0, 1], [0] * 5]}.items():
+        fitted = preprocessor(encoding_method=method).fit(rows)
+        assert [row.inputs for row in fitted.transform(rows).collect()] == expected
+
+
 def test_the_smallest_value_wins_a_tie_for_the_mode(spark):
     assert fit_mode(kinds(spark, "b", "b", "B", "B", "A", None, None, None), "kind") == "B"
 
@@ -129,3 +137,9 @@ def test_sketched_cardinalities_are_close(spark, tables):
         name: [history[name].count(), pytest.approx(history[name].nunique(), rel=0.02)]
         for name in ("type", "nameorig", "namedest")
     }
+
+
+def test_repeating_or_moving_rows_does_not_change_a_sketched_cardinality(spark):
+    names = spark.range(50_000, numPartitions=1).selectExpr("concat('C', id) AS name")
+    once, twice = (estimate_cardinality(rows).first() for rows in (names, names.union(names).repartition(5)))
+    assert once.n_distinct == twice.n_distinct == pytest.approx(50_000, rel=0.02)

@@ -49,6 +49,13 @@ def test_every_layout_finds_the_exact_neighbours(spark, sizes):
     np.testing.assert_array_equal(found.distance, distances.ravel())
 
 
+def test_a_thousand_cells_are_planned_and_searched(spark):
+    points = np.random.default_rng(1).normal(size=(4096, 2))
+    rows, sizes = points_table(spark, points), SearchSizes(broadcast_rows=0, cell_rows=4)
+    found = local(nearest_neighbors(rows, rows, 1, sizes=sizes), "txn_id")
+    np.testing.assert_array_equal(found.neighbor_id, brute_force.nearest_others(points, 1)[0].ravel())
+
+
 def test_slack_bounds_how_much_farther_a_neighbour_can_be(spark):
     points = np.random.default_rng(2).normal(size=(1500, 4))
     rows = points_table(spark, points)

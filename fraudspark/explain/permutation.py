@@ -24,7 +24,7 @@ from fraudspark.runtime import small_table, task_count
 from fraudspark.schema import ID, INPUTS, LABEL, SCORE, require_choice
 
 RING_ROWS = 16_384
-BROADCAST_SCORES = 4_000_000
+BROADCAST_SCORES = 12_000_000
 UNSHUFFLED = -1
 
 _RESULT_SCHEMA = "feature string, baseline double, importance_mean double, importance_std double, place int"

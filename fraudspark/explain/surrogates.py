@@ -15,7 +15,7 @@ from itertools import groupby
 from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fraudspark.explain.attributions import ranked
@@ -78,7 +78,8 @@ def explain_locally(
     surrogate = _Surrogate.around(bins, predict, np.random.default_rng(seed))
     n_features = len(feature_names)
     fitted = spread(rows).select(ID, apply_to_vectors(surrogate.effects_and_bins, "array<double>").alias("fit"))
-    strongest = F.slice(ranked(F.transform(F.slice("fit", 1, n_features), _magnitude)), 1, n_conditions)
+    strengths = F.transform(F.slice("fit", 1, n_features), lambda effect: F.abs(effect))
+    strongest = F.slice(ranked(strengths), 1, n_conditions)
     return fitted.select(ID, "fit", F.inline(strongest)).select(
         ID,
         name_at(feature_names).alias("feature"),
@@ -88,10 +89,6 @@ def explain_locally(
     )
 
 
-def _magnitude(weight: Column) -> Column:
-    return F.abs(weight)
-
-
 @dataclass(frozen=True, eq=False)
 class _Surrogate:
     """One line per condition, numbered ``slot * MAX_BINS + bin``, and one column per perturbed row.

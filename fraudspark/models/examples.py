@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudspark.functions.columns import is_fraud, is_normal
-from fraudspark.operators.rebalancing import COPY
 from fraudspark.operators.sampling import WEIGHT, balanced_weights, weight_by_class
 from fraudspark.runtime import materialize
-from fraudspark.schema import ID, INPUTS, LABEL, require_choice
+from fraudspark.schema import COPY, ID, INPUTS, LABEL, require_choice
 
 MIN_PARTITIONS = 8
 ROWS_PER_PARTITION = 250_000

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fraudspark.operators.lookups import lookup
 from fraudspark.operators.neighbors import NEIGHBOR, NeighborIndex, neighbor_pairs
+from fraudspark.runtime import all_at_once
 from fraudspark.schema import ID
 
 DEFAULT_NEIGHBORS = 35
@@ -29,8 +30,10 @@ def novelty_factors(new_rows: DataFrame, fitted: DataFrame, n_neighbors: int = D
     """The same columns for new rows, whose neighbours are all among the ``fitted`` rows."""
     k = _usable_neighbors(fitted, n_neighbors)
     index = NeighborIndex(fitted, k + 1)
-    densities = _densities(index.search(fitted), k)
-    return _factors(neighbor_pairs(index.search(new_rows), k, exclude_self=False), densities)
+    densities, lists = all_at_once(
+        fitted.sparkSession, lambda: _densities(index.search(fitted), k), lambda: index.search(new_rows)
+    )
+    return _factors(neighbor_pairs(lists, k, exclude_self=False), densities)
 
 
 def novelty_factors_within(rows: DataFrame, is_fitted: Column, n_neighbors: int = DEFAULT_NEIGHBORS) -> DataFrame:

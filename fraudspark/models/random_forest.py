@@ -63,6 +63,7 @@ class RandomForestTrainer:
             seed=self.random_state,
             maxBins=self.max_bins,
             cacheNodeIds=True,
+            checkpointInterval=DEEPEST_TREE // 2,
         )
         fitted = classifier.fit(examples.rows.withColumn(INPUTS, array_to_vector(INPUTS)))
         return RandomForest(Ensemble(export_trees(rows.sparkSession, fitted), examples.n_features))

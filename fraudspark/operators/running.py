@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudspark.runtime import materialize
+from fraudspark.runtime import materialize, task_count
 
 _RANGE = "_range"
 _WHOLE_TABLE = "_whole_table"
@@ -44,12 +44,13 @@ def with_running(
     if not by:
         return with_running(rows.withColumn(_WHOLE_TABLE, F.lit(0)), [_WHOLE_TABLE], order_by, folds).drop(_WHOLE_TABLE)
 
+    n_ranges = task_count(rows.sparkSession)
     # Range boundaries are sampled, so they are pinned before two branches rely on them.
-    ranged = materialize(rows.repartitionByRange(*by, *order_by).withColumn(_RANGE, F.spark_partition_id()))
+    ranged = materialize(rows.repartitionByRange(n_ranges, *by, *order_by).withColumn(_RANGE, F.spark_partition_id()))
     carried = ranged.join(F.broadcast(_carries(ranged, by, folds)), F.struct(_RANGE, *by) == F.col("_stretch"), "left")
 
     # Hashing would pile several ranges onto one task.
-    carried = carried.repartitionById(max(ranged.rdd.getNumPartitions(), 1), _RANGE)
+    carried = carried.repartitionById(n_ranges, _RANGE)
     stretch = Window.partitionBy(_RANGE, *by).orderBy(*order_by)
     preceding = stretch.rowsBetween(Window.unboundedPreceding, -1)
     whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

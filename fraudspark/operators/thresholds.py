@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from fraudspark.functions.columns import finite, flag, is_fraud, predicts_fraud, sum_or_zero
 from fraudspark.operators.lookups import lookup
-from fraudspark.operators.metrics import confusion, operating_points
+from fraudspark.operators.metrics import area_under_roc, confusion, mean_over_frauds, operating_points
 from fraudspark.operators.sampling import held_out_rows
 from fraudspark.schema import ID, SCORE, SPLIT, TEST, TRAIN
 
 F1_SMOOTHING = 1e-9
+QUALITY_FIELDS = ("roc_auc", "pr_auc_ap", "threshold", "precision", "recall", "f1")
 
 
 def smoothed_f1() -> Column:
@@ -41,6 +42,13 @@ def tune_thresholds(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return operating_points(scores, by).groupBy(*by).agg(best_point().alias("best")).select(*by, "best.*")
 
 
+def detector_quality(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the ``QUALITY_FIELDS``: how well the scores rank, and how well their tuned threshold does."""
+    ranking = [area_under_roc().alias("roc_auc"), mean_over_frauds(F.col("precision")).alias("pr_auc_ap")]
+    measured = operating_points(scores, by).groupBy(*by).agg(*ranking, best_point().alias("best"))
+    return measured.select("*", "best.*").select(*by, *QUALITY_FIELDS)
+
+
 def thresholds_for_budgets(scores: DataFrame, by: Sequence[str], budgets: Sequence[float]) -> DataFrame:
     """Per group and ``budget``, the lowest threshold that alarms on at most that share of the rows.
 

@@ -2,7 +2,6 @@
 
 import json
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,36 +10,21 @@ from fraudspark.functions.columns import has_label, is_fraud
 from fraudspark.functions.vectors import unpack
 from fraudspark.models.isolation_forest import IsolationForestTrainer
 from fraudspark.models.local_outliers import DEFAULT_NEIGHBORS, novelty_factors_within
-from fraudspark.operators.metrics import area_under_roc, mean_over_frauds, operating_points
-from fraudspark.operators.preprocessing import Feature, indicator_features
+from fraudspark.operators.raw_features import RAW_FEATURES, with_raw_inputs
 from fraudspark.operators.sampling import held_out_rows, train_rows, with_split
-from fraudspark.operators.thresholds import best_point, raises_alarm
+from fraudspark.operators.thresholds import QUALITY_FIELDS, detector_quality, raises_alarm
 from fraudspark.plans.steps import stack_scores
 from fraudspark.runtime import materialize
-from fraudspark.schema import (
-    ID,
-    INPUTS,
-    LABEL,
-    MODEL_KEY,
-    MONEY_COLUMNS,
-    SPLIT,
-    TEST,
-    TRAIN,
-    TRANSACTION_TYPES,
-    require_columns,
-)
+from fraudspark.schema import ID, INPUTS, LABEL, MODEL_KEY, SPLIT, TEST, TRAIN, require_columns
 from fraudspark.sources import files
 from fraudspark.sources.csv_tables import write_csv
 from fraudspark.sources.tracking import integer_parameter, parse_parameters
 from fraudspark.sources.versions import VersionedFolder
 
-RAW_NUMBERS = ("step", *MONEY_COLUMNS)
-RAW_FEATURES = (*(Feature(name, name) for name in RAW_NUMBERS), *indicator_features("type", TRANSACTION_TYPES[1:]))
 FOREST = IsolationForestTrainer(n_estimators=200)
 
 # Each detector's name in reports, and the prefix of its columns in the scored table.
 DETECTORS = {"iforest": "if", "lof": "lof"}
-QUALITY_FIELDS = ("roc_auc", "pr_auc_ap", "threshold", "precision", "recall", "f1")
 
 _NOTES = (
     "Features are raw values; nothing was scaled.",
@@ -51,25 +35,6 @@ _NOTES = (
 logger = logging.getLogger(__name__)
 
 
-def with_raw_inputs(transactions: DataFrame, features: Sequence[Feature] = RAW_FEATURES) -> DataFrame:
-    """The transactions without a missing feature, with the unscaled features as their ``inputs``."""
-    complete = transactions
-    for feature in features:
-        if feature.kind == "number":
-            complete = complete.where(feature.value().isNotNull())
-    return complete.withColumn(INPUTS, F.array(*(feature.value() for feature in features)))
-
-
-def detector_quality(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the ``QUALITY_FIELDS`` from one pass over its operating points."""
-    measured = operating_points(scores, by).groupBy(*by).agg(
-        area_under_roc().alias("roc_auc"),
-        mean_over_frauds(F.col("precision")).alias("pr_auc_ap"),
-        best_point().alias("best"),
-    )
-    return measured.select("*", "best.*").select(*by, *QUALITY_FIELDS)
-
-
 def score_anomalies(
     transactions: DataFrame, output: str, source: str | None = None, n_neighbors: int = DEFAULT_NEIGHBORS
 ) -> DataFrame:
@@ -78,27 +43,23 @@ def score_anomalies(
     Rows without a 0/1 label or with a missing number are left out. A ``split`` column of the input is
     honoured. ``source`` names the input in the report.
     """
-    require_columns(transactions, [ID, LABEL, "type", *RAW_NUMBERS])
-    rows = with_raw_inputs(transactions.where(has_label()))
-    rows = rows.where(F.col(SPLIT).isin(TRAIN, TEST)) if SPLIT in rows.columns else with_split(rows)
-    rows = materialize(rows.select(ID, LABEL, SPLIT, INPUTS))
-
-    forest = FOREST.fit(train_rows(rows))
-    factors = novelty_factors_within(rows, F.col(SPLIT) == TRAIN, n_neighbors).selectExpr(ID, "lof AS lof_score")
-    scored = materialize(rows.withColumn("if_score", forest.centered_score()).join(factors, ID))
+    require_columns(transactions, [ID, LABEL, *(feature.source for feature in RAW_FEATURES)])
+    scored = _with_both_scores(_split_rows(transactions), n_neighbors)
 
     scores = {name: F.col(f"{prefix}_score") for name, prefix in DETECTORS.items()}
     measured = detector_quality(stack_scores(held_out_rows(scored), "detector", scores), ["detector"])
     quality = {detector: dict(zip(QUALITY_FIELDS, fields)) for detector, *fields in measured.collect()}
     if not quality:
         raise ValueError("There are no test rows to tune the alarm thresholds on")
+    quality["lof"]["n_neighbors"] = n_neighbors
+
+    features = unpack([feature.name for feature in RAW_FEATURES])
     alarms = [
         raises_alarm(scores[name], F.lit(quality[name]["threshold"])).alias(f"{prefix}_alarm")
         for name, prefix in DETECTORS.items()
     ]
-    table = scored.select(ID, *unpack([f.name for f in RAW_FEATURES]), LABEL, SPLIT, *scores.values(), *alarms)
+    table = scored.select(ID, *features, LABEL, SPLIT, *scores.values(), *alarms)
 
-    quality["lof"]["n_neighbors"] = n_neighbors
     with VersionedFolder(table.sparkSession, output).publishing() as version:
         paths = {"input_file": source, "output_file": f"{version.path}/scores"}
         write_csv(table, paths["output_file"])
@@ -140,6 +101,19 @@ def report_logged_runs(scores: DataFrame, models: DataFrame, output: str) -> Dat
     )
 
 
+def _split_rows(transactions: DataFrame) -> DataFrame:
+    rows = with_raw_inputs(transactions.where(has_label()))
+    rows = rows.where(F.col(SPLIT).isin(TRAIN, TEST)) if SPLIT in rows.columns else with_split(rows)
+    return materialize(rows.select(ID, LABEL, SPLIT, INPUTS))
+
+
+def _with_both_scores(rows: DataFrame, n_neighbors: int) -> DataFrame:
+    """Fit both detectors on the train rows, without their labels, and score all rows."""
+    forest = FOREST.fit(train_rows(rows))
+    factors = novelty_factors_within(rows, F.col(SPLIT) == TRAIN, n_neighbors).selectExpr(ID, "lof AS lof_score")
+    return materialize(rows.join(factors, ID).withColumn("if_score", forest.centered_score()))
+
+
 def _summary(table: DataFrame, n_input_rows: int, quality: dict[str, dict]) -> dict:
     in_test = F.col(SPLIT) == TEST
     totals = table.agg(

@@ -7,7 +7,8 @@ from fraudspark.models.bundle import ISOLATION_FOREST, SavedBundle
 from fraudspark.models.isolation_forest import IsolationForest
 from fraudspark.models.local_outliers import novelty_factors, outlier_factors
 from fraudspark.operators.neighbors import DEFAULT_SLACK
-from fraudspark.plans.anomalies import FOREST, score_anomalies, with_raw_inputs
+from fraudspark.operators.raw_features import with_raw_inputs
+from fraudspark.plans.anomalies import FOREST, score_anomalies
 from fraudspark.plans.settings import STANDARD_MODELS
 from fraudspark.plans.steps import TrainingTable
 from fraudspark.runtime import materialize, scratch_folder, small_table

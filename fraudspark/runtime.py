@@ -1,5 +1,6 @@
 """The Spark session, its shared working folder, and ways to size and pin intermediate results."""
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Hashable, Iterable, Sequence
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 Key = TypeVar("Key", bound=Hashable)
 Result = TypeVar("Result")
@@ -37,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="fraudspark-")
     if context.getCheckpointDir() is None:
@@ -57,9 +59,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy: its cores, or more if shuffles are configured wider."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 1))
+    """How many tasks keep the cluster busy: its cores, or the width of its shuffles if that is more.
+
+    On a single machine Spark's default width is ignored, as it would only make tasks tiny.
+    """
+    width = spark.conf.get(SHUFFLE_SETTING, None) if _is_local(spark) else spark.conf.get(SHUFFLE_SETTING)
+    return max(spark.sparkContext.defaultParallelism, int(width or 1))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -84,3 +89,12 @@ def side_by_side(spark: SparkSession, work: Callable[[Key], Result], keys: Itera
     with ThreadPoolExecutor(max(len(keys), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), key) for key in keys]
         return {key: future.result() for key, future in zip(keys, futures)}
+
+
+def all_at_once(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps :func:`side_by_side` and return their results in order."""
+    return list(side_by_side(spark, operator.call, steps).values())
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

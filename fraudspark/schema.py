@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 ID = "txn_id"
+COPY = "copy_no"
 LABEL = "isfraud"
 SPLIT = "split"
 SCORE = "score"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fraudspark.runtime import task_count
+from fraudspark.runtime import SHUFFLE_SETTING, task_count
 from fraudspark.sources.keyed_table import KeyedTable
 from fraudspark.sources.versions import VersionedFolder
 
@@ -41,7 +41,7 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream, for example with ``processingTime="1 minute"``."""
         writer = self.writer.option("checkpointLocation", f"{self.output}/progress")
-        defaults = _STATE_STORE_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        defaults = _STATE_STORE_DEFAULTS | {SHUFFLE_SETTING: str(task_count(self.spark))}
         # A stream copies the session's settings as it starts, so they can be restored right away.
         unset = {name: value for name, value in defaults.items() if not self.spark.conf.get(name, None)}
         for name, value in unset.items():

@@ -10,7 +10,7 @@ from tests.awkward_data import write_awkward_copy, write_empty_copy
 from tests.support import Tables
 
 # The tests run thousands of tiny jobs, on which the optimising JIT compiler never pays off.
-QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")

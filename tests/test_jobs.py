@@ -9,10 +9,13 @@ import pytest
 
 from fraudspark.cli import main
 from fraudspark.plans.settings import STANDARD_SETTINGS, TrainingSettings
+from fraudspark.plans.training import TrainingRun
 from fraudspark.queries import anomalies, profiles_sql, training
 from fraudspark.queries.common_sql import CURRENT_LABELS, FEED, forest_scores, metrics
+from fraudspark.sources import files
+from fraudspark.sources.tables import read_transactions
 from fraudspark.sources.tracking import TrackingTable
-from fraudspark.sources.versions import VersionedFolder
+from fraudspark.sources.versions import MARKER, VersionedFolder
 from tests import brute_force
 from tests.awkward_data import HEADER
 from tests.support import local
@@ -80,6 +83,24 @@ def test_train_then_predict_and_explain_from_the_command_line(spark, tmp_path, c
     assert VersionedFolder(spark, f"{tmp_path}/ranking").read_table().count() == 14
 
 
+def test_a_rerun_after_a_stop_leaves_one_complete_run(spark, tmp_path, monkeypatch):
+    transactions = read_transactions(spark, write_export(tmp_path / "export.csv"))
+    finished, create_text = TrainingRun.on(transactions, TrainingSettings.from_config(QUICK_CONFIG)), files.create_text
+
+    def stop_before_publishing_models(session, path, text):
+        if "/models/" in path and path.endswith(MARKER):
+            raise OSError("stopped")
+        create_text(session, path, text)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(files, "create_text", stop_before_publishing_models)
+        finished.publish(f"{tmp_path}/run")
+    finished.publish(f"{tmp_path}/run")
+
+    assert len(list(VersionedFolder(spark, f"{tmp_path}/run/models").newest_first())) == 1
+    assert TrackingTable(spark, f"{tmp_path}/run/tracking").read().where("kind = 'metric'").count() == 5
+
+
 def test_failures_are_explained_and_exit_with_1(spark, tables, tmp_path, caplog):
     history, narrow, output = f"{tables.path}/transactions.parquet", f"{tmp_path}/narrow", tmp_path / "output"
     spark.read.parquet(history).drop("isfraud", "namedest", "amount", "newbalancedest").write.parquet(narrow)

@@ -1,5 +1,8 @@
 """Small column expressions that give every operator the same idea of missing, labelled and alarmed."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
@@ -19,6 +22,11 @@ def named(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def constant_array(elements: Sequence, element_type: str) -> Column:
+    """Texts, or dictionaries as structs, in one literal. ``lit`` would make an expression of every element."""
+    return F.from_json(F.lit(json.dumps(list(elements))), f"array<{element_type}>")
+
+
 def finite(name: str) -> Column:
     """A numeric column as a double, or null where it is NaN or infinite.
 

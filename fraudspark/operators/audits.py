@@ -71,7 +71,7 @@ def link_transfers_to_cashouts(transactions: DataFrame) -> DataFrame:
         )
         .where(F.col("account") != "")
     )
-    linked = with_running(timeline, ["account"], [F.desc("step"), F.desc(ID)], {"cashout": MIN})
+    linked = with_running(timeline, ["account"], ["step", ID], {"cashout": MIN}, descending=True)
     transfer, cashout = F.col("transfer"), F.col("cashout_before")
     return linked.where(transfer.isNotNull() & cashout.isNotNull()).select(*_pair_columns(transfer, cashout))
 

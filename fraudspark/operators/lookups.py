@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from fraudspark.functions.columns import named, sum_or_zero
 from fraudspark.functions.draws import DEFAULT_SEED
@@ -26,14 +26,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
 
     The table is measured, and broadcast if it is small. Otherwise both sides are shuffled into enough
     partitions for each part of the table to fit in memory, and the rows of each hot key are dealt by
-    ``spread_by`` over many of them, which each get a copy of its entry.
+    ``spread_by`` over many of them, which each get a copy of its entry. A stream cannot be sampled for hot keys
+    and is joined as it is.
     """
     # Equal keys must hash alike on both sides, which takes equal types.
     alike_keys = {key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys}
     table = materialize(table.withColumns(alike_keys))
-    n_bytes = _size_in_bytes(table)
+    n_bytes = size_in_bytes(table)
     if n_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), "left")
+    if rows.isStreaming:
+        return rows.join(table, list(keys), "left")
 
     n_partitions = max(task_count(rows.sparkSession), math.ceil(n_bytes / PARTITION_BYTES))
     key_hash = F.xxhash64(*keys)
@@ -49,14 +52,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     return salted_rows.join(salted_table.hint("shuffle_hash"), [*keys, _SALT], "left").drop(_SALT)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    return sum(table.agg(*(sum_or_zero(_cell_bytes(field)) for field in table.schema)).first())
+def size_in_bytes(table: DataFrame) -> int:
+    """Measure roughly how much memory a table's rows take."""
+    return table.agg(sum_or_zero(sum(_bytes(named(field.name), field.dataType) for field in table.schema))).first()[0]
 
 
-def _cell_bytes(field: StructField) -> Column:
-    """The size of a number, a text or an array of numbers."""
-    if isinstance(field.dataType, StringType):
-        return F.zeroifnull(F.octet_length(named(field.name))) + 16
-    if isinstance(field.dataType, ArrayType):
-        return F.zeroifnull(F.array_size(named(field.name))) * 8 + 24
-    return F.lit(8)
+def _bytes(cell: Column, kind: DataType) -> Column:
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.zeroifnull(F.octet_length(cell)).cast("bigint") + 16
+    if isinstance(kind, StructType):
+        return sum((_bytes(cell[field.name], field.dataType) for field in kind), F.lit(16))
+    if not isinstance(kind, ArrayType):
+        return F.lit(8)
+    if isinstance(kind.elementType, (StringType, BinaryType, StructType, ArrayType)):
+        total = F.aggregate(cell, F.lit(0).cast("bigint"), lambda before, item: before + _bytes(item, kind.elementType))
+        return F.zeroifnull(total) + 24
+    return F.zeroifnull(F.array_size(cell)).cast("bigint") * 8 + 24

@@ -2,7 +2,7 @@
 
 A window partitioned by the group would put a hot group into one task. Here rows are cut into ranges
 of similar size, the window runs inside each range, and groups that cross a range boundary receive
-the aggregates of their other ranges.
+the aggregates of their other ranges. The boundaries are fixed first, so rows are shuffled only once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from fraudspark.runtime import materialize, task_count
 
+SAMPLE_PER_RANGE = 64
+
 _RANGE = "_range"
 _WHOLE_TABLE = "_whole_table"
 
@@ -34,7 +36,7 @@ MAX = Fold(F.max, F.greatest)
 
 
 def with_running(
-    rows: DataFrame, by: Sequence[str], order_by: Sequence[Column | str], folds: Mapping[str, Fold]
+    rows: DataFrame, by: Sequence[str], order_by: Sequence[str], folds: Mapping[str, Fold], descending: bool = False
 ) -> DataFrame:
     """For each column in ``folds``, add ``<column>_before`` and ``<column>_total``.
 
@@ -42,16 +44,20 @@ def with_running(
     rows of a group apart. Null is a group key like any other; without keys the table is one group.
     """
     if not by:
-        return with_running(rows.withColumn(_WHOLE_TABLE, F.lit(0)), [_WHOLE_TABLE], order_by, folds).drop(_WHOLE_TABLE)
-
-    n_ranges = task_count(rows.sparkSession)
-    # Range boundaries are sampled, so they are pinned before two branches rely on them.
-    ranged = materialize(rows.repartitionByRange(n_ranges, *by, *order_by).withColumn(_RANGE, F.spark_partition_id()))
-    carried = ranged.join(F.broadcast(_carries(ranged, by, folds)), F.struct(_RANGE, *by) == F.col("_stretch"), "left")
-
+        as_one = rows.withColumn(_WHOLE_TABLE, F.lit(0))
+        return with_running(as_one, [_WHOLE_TABLE], order_by, folds, descending).drop(_WHOLE_TABLE)
+
+    rows = materialize(rows)
+    borders = _Borders.of(rows.select(*by, *order_by))
+    place = borders.count_below([*by, *order_by])
+    place = borders.size - place if descending else place
+    crossing = rows.where(borders.includes(by)).withColumn(_RANGE, place)
     # Hashing would pile several ranges onto one task.
-    carried = carried.repartitionById(n_ranges, _RANGE)
-    stretch = Window.partitionBy(_RANGE, *by).orderBy(*order_by)
+    ranged = rows.withColumn(_RANGE, place).repartitionById(borders.size + 1, _RANGE)
+    carries = F.broadcast(_carries(crossing, by, folds))
+    carried = ranged.join(carries, F.struct(_RANGE, *by) == F.col("_stretch"), "left")
+
+    stretch = Window.partitionBy(_RANGE, *by).orderBy(*map(F.desc if descending else F.asc, order_by))
     preceding = stretch.rowsBetween(Window.unboundedPreceding, -1)
     whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     results = []
@@ -62,25 +68,53 @@ def with_running(
     return carried.select(*rows.columns, *results)
 
 
-def with_position(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+def with_position(rows: DataFrame, order_by: Sequence[str], name: str, descending: bool = False) -> DataFrame:
     """Number all rows from 0 in the given order, which must tell them apart."""
-    counted = with_running(rows.withColumn("_one", F.lit(1)), [], order_by, {"_one": SUM})
+    counted = with_running(rows.withColumn("_one", F.lit(1)), [], order_by, {"_one": SUM}, descending)
     return counted.select(*rows.columns, F.col("_one_before").alias(name))
 
 
-def _carries(ranged: DataFrame, by: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    """What a group holds in earlier and later ranges.
+class _Borders(NamedTuple):
+    """The sorted keys at which ranges end, as one constant array of structs. There is about one per task."""
 
-    Only the first and the last group of a range can reach beyond it: at most two rows per range.
-    """
+    keys: Column
+    size: int
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> "_Borders":
+        n_ranges = task_count(keys.sparkSession)
+        one_in = max(keys.count() // (n_ranges * SAMPLE_PER_RANGE), 1)
+        sample = keys.where(F.pmod(F.xxhash64(*keys.columns), one_in) == 0)
+        ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("keys"))
+        chosen = f"filter(keys, (key, place) -> (place + 1) % (size(keys) div {n_ranges} + 1) = 0)"
+        text, size = ordered.selectExpr(f"to_json({chosen})", f"size({chosen})").first()
+        return cls(F.sort_array(F.from_json(F.lit(text), ordered.schema["keys"].dataType)), size)
+
+    def count_below(self, names: Sequence[str]) -> Column:
+        """How many borders sort before a row in these leading columns, by binary search."""
+
+        def advance(count: Column, step: Column) -> Column:
+            is_below = (count + step <= self.size) & (self._key_at(count + step - 1, names) < F.struct(*names))
+            return F.when(is_below, count + step).otherwise(count)
+
+        steps = F.lit([2**power for power in reversed(range(max(self.size.bit_length(), 1)))])
+        return F.aggregate(steps, F.lit(0), advance)
+
+    def includes(self, names: Sequence[str]) -> Column:
+        """Whether a border equals a row in these leading columns."""
+        return F.exists(F.array(self.count_below(names)), lambda place: self._key_at(place, names) == F.struct(*names))
+
+    def _key_at(self, place: Column, names: Sequence[str]) -> Column:
+        return F.struct(*(F.get(self.keys, place)[name].alias(name) for name in names))
+
+
+def _carries(ranged: DataFrame, by: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """What the groups that lie on a border hold in earlier and later ranges: at most two rows per range."""
     partials = ranged.groupBy(_RANGE, *by).agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
-    group = Window.partitionBy(*by).orderBy(_RANGE)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy(*by).orderBy(F.desc(_RANGE)).rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return partials.select(
         F.struct(_RANGE, *by).alias("_stretch"),
-        F.count("*").over(whole).alias("_n_ranges"),
         *(fold.aggregate(name).over(earlier).alias(f"_earlier_{name}") for name, fold in folds.items()),
         *(fold.aggregate(name).over(later).alias(f"_later_{name}") for name, fold in folds.items()),
-    ).where("_n_ranges > 1")
+    )

@@ -33,6 +33,7 @@ EXPORT_COLUMNS = {
     "isFlaggedFraud": "bigint",
 }
 REQUIRED_HEADERS = ("type", "amount", "isFraud", "nameOrig", "nameDest")
+UNLABELLED_HEADERS = tuple(name for name in REQUIRED_HEADERS if name.lower() != LABEL)
 BALANCE_HEADERS = ("oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest")
 
 VALUE_COLUMNS = tuple(name.lower() for name in EXPORT_COLUMNS)
@@ -56,6 +57,26 @@ def require_columns(rows: DataFrame, required: Iterable[str]) -> None:
         raise ValueError(f"The input lacks required columns: {', '.join(missing)}")
 
 
+def require_count(setting: str, value: object, at_least: int = 1) -> None:
+    """Raise a ``ValueError`` that names the setting unless ``value`` is a whole number of that size."""
+    if not isinstance(value, int) or value < at_least:
+        raise ValueError(f"{setting} must be a whole number of at least {at_least}, not {value!r}")
+
+
+def require_positive(setting: str, value: object, at_most: float = float("inf")) -> None:
+    """Raise a ``ValueError`` that names the setting unless ``value`` is a number above 0 and within the limit."""
+    if not isinstance(value, int | float) or not 0 < value <= at_most:
+        raise ValueError(f"{setting} must be a number above 0 and at most {at_most}, not {value!r}")
+
+
+def require_count_or_share(setting: str, value: object, at_least: int = 1) -> None:
+    """Like :func:`require_count`, but a float is taken as a share of some total."""
+    if isinstance(value, float):
+        require_positive(setting, value, 1)
+    else:
+        require_count(setting, value, at_least)
+
+
 def require_choice(setting: str, value: object, choices: Iterable[object]) -> None:
     """Raise a ``ValueError`` that lists the choices unless ``value`` is one of them."""
     choices = list(choices)

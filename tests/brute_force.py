@@ -132,6 +132,21 @@ def roc_auc(labels, scores) -> float:
     return (ranks[labels == 1].sum() - n_fraud * (n_fraud + 1) / 2) / (n_fraud * (len(labels) - n_fraud))
 
 
+def average_precision(labels, scores) -> float:
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])
+
+
+def isotonic_fit(labels, scores) -> pd.Series:
+    """Per distinct score, the largest over all starts below it of the smallest mean label up to any end above it."""
+    groups = pd.Series(np.asarray(labels)).groupby(np.asarray(scores)).agg(["sum", "size"])
+    fitted = np.zeros(len(groups))
+    for start in range(len(groups)):
+        means = groups["sum"].to_numpy()[start:].cumsum() / groups["size"].to_numpy()[start:].cumsum()
+        fitted[start:] = np.maximum(fitted[start:], np.minimum.accumulate(means[::-1])[::-1])
+    return pd.Series(fitted, groups.index)
+
+
 def alarm_threshold(labels, scores) -> float:
     """The distinct score just below the one with the best F1."""
     labels, scores, candidates = np.asarray(labels), np.asarray(scores), np.unique(scores)

@@ -1,6 +1,5 @@
 """Helpers for reading test tables and comparing results."""
 
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -10,7 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudspark.runtime import small_table
+from fraudspark.runtime import session_settings, shared_folder, small_table
+from fraudspark.sources.versions import VersionedFolder
 
 TABLE_NAMES = (
     "transactions",
@@ -72,14 +72,15 @@ def points_table(spark: SparkSession, points: np.ndarray, labels=None) -> DataFr
     return small_table(spark, rows, "txn_id bigint, inputs array<double>, isfraud bigint")
 
 
-@contextmanager
 def setting(spark: SparkSession, name: str, value: str):
     """Change a session setting for the length of a block."""
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
+    return session_settings(spark, {name: value})
+
+
+def last_scratch_table(spark: SparkSession, purpose: str) -> DataFrame:
+    """The table that a query has just published in a scratch folder."""
+    newest = max(Path(shared_folder(spark), "fraudspark").glob(f"{purpose}-*"), key=lambda path: path.stat().st_mtime)
+    return VersionedFolder(spark, str(newest)).read_table()
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -24,11 +24,6 @@ class Neighbors(NamedTuple):
     squared: np.ndarray
     limits: np.ndarray
 
-    @classmethod
-    def none(cls, limits: np.ndarray) -> "Neighbors":
-        """An empty list for every query."""
-        return cls(np.zeros(len(limits), dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0), limits)
-
 
 def median_tree(points: np.ndarray, leaf_points: int) -> tuple[SplitTree, list[np.ndarray]]:
     """Halve the points along their most spread-out coordinate, down to about ``leaf_points`` per leaf.

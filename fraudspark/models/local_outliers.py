@@ -1,16 +1,22 @@
-"""Local Outlier Factor (Breunig et al., SIGMOD 2000) as one neighbour search and two joins.
+"""Local Outlier Factor (Breunig et al., SIGMOD 2000) as one neighbour search and two joins by cell.
 
 A row's factor is its neighbours' mean density divided by its own: about 1 for ordinary rows, and larger
 the more isolated it is. All functions take tables with ``txn_id`` and finite ``inputs``, and give no rows
 if fewer than two rows are fitted.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudspark.operators.lookups import lookup
-from fraudspark.operators.neighbors import NEIGHBOR, NeighborIndex, neighbor_pairs
-from fraudspark.runtime import all_at_once
+from fraudspark.functions.vectors import to_matrix
+from fraudspark.operators.cells import UNIT, work_by_unit
+from fraudspark.operators.neighbors import NeighborIndex
+from fraudspark.runtime import all_at_once, materialize, task_count
 from fraudspark.schema import ID
 
 DEFAULT_NEIGHBORS = 35
@@ -18,22 +24,26 @@ DEFAULT_NEIGHBORS = 35
 # Keeps the density finite for rows whose neighbours are all copies of them.
 REACH_SMOOTHING = 1e-10
 
+_FACTORS = f"{ID} bigint, k_distance double, lrd double, lof double"
+
 
 def outlier_factors(rows: DataFrame, n_neighbors: int = DEFAULT_NEIGHBORS, slack: float = 0.0) -> DataFrame:
     """``(txn_id, k_distance, lrd, lof)`` of each row among the others; ``slack`` is that of the search."""
     k = _usable_neighbors(rows, n_neighbors)
-    lists = NeighborIndex(rows, k + 1, slack).search(rows)
-    return _factors(neighbor_pairs(lists, k, exclude_self=True), _densities(lists, k))
+    fitted = _Neighborhoods(NeighborIndex(rows, k + 1, slack).search(rows), k)
+    return fitted.factors(fitted.densities(), exclude_self=True)
 
 
 def novelty_factors(new_rows: DataFrame, fitted: DataFrame, n_neighbors: int = DEFAULT_NEIGHBORS) -> DataFrame:
     """The same columns for new rows, whose neighbours are all among the ``fitted`` rows."""
     k = _usable_neighbors(fitted, n_neighbors)
     index = NeighborIndex(fitted, k + 1)
-    densities, lists = all_at_once(
-        fitted.sparkSession, lambda: _densities(index.search(fitted), k), lambda: index.search(new_rows)
+    known, new = all_at_once(
+        fitted.sparkSession,
+        lambda: _Neighborhoods(index.search(fitted), k),
+        lambda: _Neighborhoods(index.search(new_rows), k),
     )
-    return _factors(neighbor_pairs(lists, k, exclude_self=False), densities)
+    return new.factors(known.densities(), exclude_self=False)
 
 
 def novelty_factors_within(rows: DataFrame, is_fitted: Column, n_neighbors: int = DEFAULT_NEIGHBORS) -> DataFrame:
@@ -43,44 +53,46 @@ def novelty_factors_within(rows: DataFrame, is_fitted: Column, n_neighbors: int
     """
     fitted = rows.where(is_fitted)
     k = _usable_neighbors(fitted, n_neighbors)
-    lists = NeighborIndex(fitted, k + 1).search(rows)
-    densities = _densities(lists.join(fitted.select(ID), ID, "left_semi"), k)
-    return _factors(neighbor_pairs(lists, k, exclude_self=False), densities)
+    scored = _Neighborhoods(NeighborIndex(fitted, k + 1).search(rows), k)
+    # Only fitted rows are anyone's neighbour, so the densities of the others are never looked up.
+    return scored.factors(scored.densities(), exclude_self=False)
 
 
 def _usable_neighbors(fitted: DataFrame, n_neighbors: int) -> int:
     return max(min(n_neighbors, fitted.count() - 1), 0)
 
 
-def _densities(lists: DataFrame, k: int) -> DataFrame:
-    """The radius and density of each fitted row, keyed as a neighbour.
+class _Neighborhoods:
+    """Lists of ``k + 1`` neighbours, which are never flattened into pairs for a shuffle.
 
-    The lists have ``k + 1`` entries, one of them at distance 0, so the last is the k-th nearest other row.
+    The rows of a unit share their neighbours, so a unit asks once for each: about one request per row.
     """
-    radii = lists.select(F.col(ID).alias(NEIGHBOR), F.sqrt(F.get("squared", k)).alias("its_radius"))
-    return (
-        lookup(neighbor_pairs(lists, k, exclude_self=True), radii, [NEIGHBOR])
-        .groupBy(ID)
-        .agg(F.max("distance").alias("its_radius"), _density().alias("its_density"))
-        .withColumnRenamed(ID, NEIGHBOR)
-    )
 
+    def __init__(self, lists: DataFrame, k: int):
+        self._lists, self._k = lists.where(F.lit(k > 0)), k
+        self._requests = materialize(self._lists.select(UNIT, F.explode("ids").alias(ID)).distinct())
 
-def _factors(pairs: DataFrame, densities: DataFrame) -> DataFrame:
-    return (
-        lookup(pairs, densities, [NEIGHBOR])
-        .groupBy(ID)
-        .agg(
-            F.max("distance").alias("k_distance"),
-            _density().alias("lrd"),
-            (F.avg("its_density") * _mean_reach()).alias("lof"),
-        )
-    )
+    def densities(self) -> DataFrame:
+        """The ``k_distance`` and ``lrd`` of fitted rows.
+
+        One entry of such a row's list is at distance 0, so the last is the k-th nearest other row.
+        """
+        radii = self._lists.select(ID, F.sqrt(F.get("squared", self._k)).alias("k_distance"), F.lit(1.0).alias("lrd"))
+        return self.factors(radii, exclude_self=True).drop("lof")
 
+    def factors(self, densities: DataFrame, exclude_self: bool) -> DataFrame:
+        """``(txn_id, k_distance, lrd, lof)``, given the ``densities`` of all neighbours."""
+        answers, work = self._requests.join(densities, ID), partial(_factors, self._k, exclude_self)
+        return work_by_unit(self._lists, answers, task_count(answers.sparkSession), work, _FACTORS)
 
-def _mean_reach() -> Column:
-    return F.avg(F.greatest("distance", "its_radius")) + REACH_SMOOTHING
 
+def _factors(k: int, exclude_self: bool, lists: pa.Table, answers: pa.Table) -> pa.Table:
+    ids = to_matrix(lists["ids"])
+    is_self = (ids == lists[ID].to_numpy()[:, None]) & exclude_self
+    used = np.arange(k) + is_self.cumsum(axis=1)[:, :k]
+    distances = np.sqrt(np.take_along_axis(to_matrix(lists["squared"]), used, axis=1))
+    places = pc.index_in(np.take_along_axis(ids, used, axis=1).ravel(), answers[ID]).to_numpy().reshape(used.shape)
 
-def _density() -> Column:
-    return 1 / _mean_reach()
+    mean_reach = np.maximum(distances, answers["k_distance"].to_numpy()[places]).mean(axis=1) + REACH_SMOOTHING
+    factors = answers["lrd"].to_numpy()[places].mean(axis=1) * mean_reach
+    return pa.table({ID: lists[ID], "k_distance": distances[:, -1], "lrd": 1 / mean_reach, "lof": factors})

@@ -1,52 +1,33 @@
 """The k-nearest-neighbour join under Euclidean distance, without comparing all pairs.
 
 1. Of rows with equal inputs only the ``k`` smallest ids can be anyone's neighbour; the corpus keeps those.
-2. A tree grown on a sample cuts space into cells with similar numbers of corpus rows.
+2. Space is cut into cells with similar numbers of corpus rows, and each cell is stored once, as one row.
 3. Each query is searched in its own cell. That bounds how far away its neighbours can be.
 4. Queries whose bound reaches other cells are searched there too, and their lists are merged.
 
-A cell with too many corpus rows is cut into shards and one with too many queries into slices. Each
-pairing of a shard and a slice is its own unit of work, so no task holds more than a set number of rows.
+No task holds more than one cell and a bounded number of its visitors, and a query only goes where it may find
+something. Cells depend on nothing but the corpus, so even approximate results are the same on every cluster.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudspark.functions.draws import DEFAULT_SEED, random_below, random_fraction
-from fraudspark.functions.geometry import BoxTree, Neighbors, PointIndex, median_tree
-from fraudspark.functions.trees import NO_CHILD, SplitTree
+from fraudspark.functions.geometry import PointIndex
 from fraudspark.functions.vectors import to_lists, to_matrix
-from fraudspark.runtime import materialize, small_table, spread, task_count
+from fraudspark.operators.cells import CELL, UNIT, Cells, SearchSizes, meet_in_cells
+from fraudspark.operators.lookups import lookup
+from fraudspark.runtime import materialize, small_table
 from fraudspark.schema import ID, INPUTS
 
 NEIGHBOR = "neighbor_id"
 DEFAULT_SLACK = 0.75
 
-# A cell or a slice is only split once it is this much larger than planned.
-LEEWAY = 1.3
-# Each unit of work is its own task, up to this many for every core.
-TASK_WAVES = 16
-
-_LISTS = f"{ID} bigint, ids array<bigint>, squared array<double>"
-_PARTIAL_LISTS = f"{_LISTS}, complete boolean, other_cells array<bigint>, {INPUTS} array<double>, limit double"
-
-
-@dataclass(frozen=True)
-class SearchSizes:
-    """Row counts that shape a search. They affect its cost, never an exact result."""
-
-    broadcast_rows: int = 8192
-    cell_rows: int = 50_000
-    max_cells: int = 16_384
-    sample_per_cell: int = 64
-    shard_rows: int = 1_000_000
-    slice_rows: int = 25_000
+_LISTS = f"{ID} bigint, {UNIT} bigint, ids array<bigint>, squared array<double>"
+_VISITS = f"{_LISTS}, home bigint, {INPUTS} array<double>, limit double"
 
 
 def nearest_neighbors(
@@ -69,24 +50,43 @@ def nearest_neighbors(
 
 
 class NeighborIndex:
-    """A corpus laid out for any number of searches: broadcast if it is counted as small, else cut into cells."""
+    """A corpus laid out in cells for any number of searches."""
 
     def __init__(self, corpus: DataFrame, k: int, slack: float = 0.0, sizes: SearchSizes = SearchSizes()):
         if k < 1 or slack < 0:
             raise ValueError(f"k must be positive and slack must not be negative, not {k} and {slack}")
-        self._corpus, self._k, self._shrink = materialize(_first_copies(corpus, k)), k, (1 + slack) ** -2
-        n_rows = self._corpus.count()
-        self._cells = _Cells(self._corpus, n_rows, k, self._shrink, sizes) if n_rows > sizes.broadcast_rows else None
+        self._k, self._shrink, self._sizes = k, (1 + slack) ** -2, sizes
+        self._cells = Cells(_first_copies(corpus, k), sizes)
+        members = self._cells.rows.groupBy(CELL).agg(F.collect_list(F.struct(ID, INPUTS)).alias("members"))
+        packed = members.selectExpr(CELL, f"members.{ID} AS ids", f"flatten(members.{INPUTS}) AS points")
+        self._contents = materialize(packed)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """One row per query with the ``ids`` and ``squared`` distances of its nearest rows, nearest first.
 
-        The result is materialised, so reading it again does not search again.
+        Queries with the same ``unit`` are a bounded number of rows from one cell, which share most of their
+        neighbours. The result is materialised, so reading it again does not search again.
         """
-        queries = queries.select(F.col(ID).cast("bigint"), INPUTS)
-        if self._cells:
-            return self._cells.search(queries)
-        return _search_broadcast(queries, self._corpus.toArrow(), self._k, self._shrink)
+        if not self._cells.n_rows:
+            return small_table(queries.sparkSession, [], _LISTS)
+        queries = queries.select(F.col(ID).cast("bigint"), INPUTS, F.lit(math.inf).alias("limit"))
+        at_home = materialize(self._visit(self._cells.homes(queries)))
+        lists = at_home.select(ID, UNIT, "ids", "squared")
+        if self._cells.is_single:
+            return lists
+        bounded = at_home.select(ID, INPUTS, "home", "limit", (F.col("limit") * self._shrink).alias("reach"))
+        return materialize(self._merge(lists, self._visit(self._cells.in_reach(bounded).where(f"{CELL} != home"))))
+
+    def _visit(self, visitors: DataFrame) -> DataFrame:
+        search = partial(_search_cell, self._k, self._shrink)
+        return meet_in_cells(visitors, self._contents, search, _VISITS, self._sizes.slice_rows)
+
+    def _merge(self, lists: DataFrame, elsewhere: DataFrame) -> DataFrame:
+        entries = F.arrays_zip("squared", "ids")
+        further = elsewhere.where("size(ids) > 0").groupBy(ID).agg(F.flatten(F.collect_list(entries)).alias("further"))
+        merged = lookup(lists, further, [ID]).withColumn("best", F.sort_array(F.concat(entries, "further")))
+        best = (F.coalesce(F.slice(f"best.{name}", 1, self._k), name).alias(name) for name in ("ids", "squared"))
+        return merged.select(ID, UNIT, *best)
 
 
 def neighbor_pairs(lists: DataFrame, k: int, exclude_self: bool) -> DataFrame:
@@ -113,144 +113,18 @@ def _first_copies(corpus: DataFrame, k: int) -> DataFrame:
     return corpus.select(ID, INPUTS, F.row_number().over(copies).alias("copy")).where(F.col("copy") <= k).drop("copy")
 
 
-def _search_broadcast(queries: DataFrame, corpus: pa.Table, k: int, shrink: float) -> DataFrame:
-    if not len(corpus):
-        return small_table(queries.sparkSession, [], _LISTS)
-    index = _index(corpus, k)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = index.search(to_matrix(batch[INPUTS]), np.full(len(batch), np.inf), shrink)
-            yield pa.record_batch(_list_columns(batch, found))
-
-    return materialize(spread(queries).mapInArrow(search, _LISTS))
-
-
-class _Cells:
-    """A corpus cut into cells, and the two passes of queries over them."""
-
-    def __init__(self, corpus: DataFrame, n_rows: int, k: int, shrink: float, sizes: SearchSizes):
-        self._k, self._shrink, self._sizes = k, shrink, sizes
-        self._n_tasks = task_count(corpus.sparkSession)
-        n_cells = min(max(self._n_tasks, math.ceil(n_rows / sizes.cell_rows)), sizes.max_cells)
-        sample_size = max(n_cells * sizes.sample_per_cell, sizes.broadcast_rows / 2)
-        tree, width = _cell_tree(corpus, sample_size / n_rows, n_cells)
-        self._home_cell = _cell_of_inputs(tree)
-        self._corpus = corpus.withColumn("cell", self._home_cell)
-
-        corners = [F.array(*(extreme(F.get(INPUTS, axis)) for axis in range(width))) for extreme in (F.min, F.max)]
-        cells, counts, lower, upper = self._corpus.groupBy("cell").agg(F.count("*"), *corners).toArrow().columns
-        self._cell_rows = dict(zip(cells.to_pylist(), counts.to_pylist()))
-        self._boxes = BoxTree.around(tree, cells.to_numpy(), to_matrix(lower), to_matrix(upper))
-
-    def search(self, queries: DataFrame) -> DataFrame:
-        at_home = queries.withColumns({"cell": self._home_cell, "limit": F.lit(math.inf)})
-        still_needed = F.when(~F.col("complete"), F.col(INPUTS))
-        first = materialize(self._visit(at_home, self._boxes).withColumn(INPUTS, still_needed))
-        visits = first.select(ID, INPUTS, F.explode("other_cells").alias("cell"), "limit")
-        partial = first.where("NOT complete").unionByName(self._visit(visits, None))
-        return first.where("complete").select(ID, "ids", "squared").unionByName(materialize(self._merge(partial)))
-
-    def _visit(self, visits: DataFrame, boxes: BoxTree | None) -> DataFrame:
-        """Search each visit's cell. Given the cells' ``boxes``, also list the other cells still in reach."""
-        k, shrink = self._k, self._shrink
-        plan, n_units = self._plan_units(visits)
-
-        def dealt(rows: DataFrame, shard: Column, part: Column) -> DataFrame:
-            placed = rows.join(F.broadcast(plan), "cell").withColumn("shard", shard).withColumn("slice", part)
-            numbered = placed.withColumn("unit", F.expr("first_unit + shard * n_slices + slice"))
-            return numbered.repartitionById(min(max(n_units, 1), TASK_WAVES * self._n_tasks), "unit")
-
-        def search_unit(queries: pa.Table, shard: pa.Table) -> pa.Table:
-            return _search_unit(queries, shard, k, shrink, boxes)
-
-        queries = dealt(visits, _every("n_shards"), _one_of("n_slices"))
-        shards = dealt(self._corpus, _one_of("n_shards"), _every("n_slices"))
-        # Both sides may stem from one table; new aliases let the analyser tell them apart.
-        shards = shards.select("unit", F.col(ID).alias(ID), F.col(INPUTS).alias(INPUTS))
-        return (
-            queries.select("unit", ID, INPUTS, "limit", "cell", "shard", "n_shards")
-            .groupBy("unit")
-            .cogroup(shards.groupBy("unit"))
-            .applyInArrow(search_unit, _PARTIAL_LISTS)
-        )
-
-    def _plan_units(self, visits: DataFrame) -> tuple[DataFrame, int]:
-        """Per visited cell, its numbers of shards and slices and its first unit; and the number of all units.
-
-        Every slice needs a copy of the shard, so slices are never made smaller than the shard.
-        """
-        rows, n_units = [], 0
-        for cell, n_visits in sorted(visits.groupBy("cell").count().collect()):
-            n_shards = math.ceil(self._cell_rows[cell] / self._sizes.shard_rows)
-            slice_rows = max(self._sizes.slice_rows, LEEWAY * self._cell_rows[cell] / n_shards)
-            n_slices = math.ceil(n_visits / slice_rows)
-            rows.append((cell, n_shards, n_slices, n_units))
-            n_units += n_shards * n_slices
-        schema = "cell bigint, n_shards int, n_slices int, first_unit int"
-        return small_table(visits.sparkSession, rows, schema), n_units
-
-    def _merge(self, partial: DataFrame) -> DataFrame:
-        candidates = F.flatten(F.collect_list(F.arrays_zip("squared", "ids")))
-        merged = partial.where("size(ids) > 0").groupBy(ID).agg(F.sort_array(candidates).alias("best"))
-        return merged.select(ID, *(F.slice(f"best.{name}", 1, self._k).alias(name) for name in ("ids", "squared")))
-
-
-def _cell_tree(corpus: DataFrame, sampled_share: float, n_cells: int) -> tuple[SplitTree, int]:
-    """A tree with about ``n_cells`` leaves, and the number of coordinates."""
-    sample = corpus.where(random_fraction(DEFAULT_SEED, "cells", ID) < sampled_share).toArrow().sort_by(ID)
-    points = to_matrix((sample if len(sample) else corpus.limit(1).toArrow())[INPUTS])
-    return median_tree(points, math.ceil(LEEWAY * len(points) / n_cells))[0], points.shape[1]
-
-
-def _cell_of_inputs(tree: SplitTree) -> Column:
-    """The leaf that a row's ``inputs`` reach, found without leaving the JVM."""
-    nodes = [F.lit(values) for values in (tree.feature, tree.threshold, tree.low, tree.high)]
-
-    def descend(node: Column, _level: Column) -> Column:
-        feature, threshold, low, high = (F.get(values, node) for values in nodes)
-        return F.when(low == NO_CHILD, node).when(F.get(INPUTS, feature) <= threshold, low).otherwise(high)
-
-    leaf = F.aggregate(F.array_repeat(F.lit(0), len(tree.levels())), F.lit(0).cast("bigint"), descend)
-    # A key that could be null would be computed a second time for the null filter of the next join.
-    return F.coalesce(leaf, F.lit(0))
-
-
-def _one_of(count: str) -> Column:
-    return random_below(F.col(count), DEFAULT_SEED, count, ID)
-
-
-def _every(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-
-def _search_unit(queries: pa.Table, shard: pa.Table, k: int, shrink: float, boxes: BoxTree | None) -> pa.Table:
-    points, limits = to_matrix(queries[INPUTS]), queries["limit"].to_numpy()
-    found = _index(shard, k).search(points, limits, shrink) if len(shard) and len(queries) else Neighbors.none(limits)
-
-    # Of a cell's shards, only the first sends its queries on, so that no cell is visited twice.
-    visitors, cells = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
-    if boxes and len(queries) and queries["shard"][0].as_py() == 0:
-        for cell, rows in boxes.leaves_in_reach(points, found.limits * shrink):
-            if cell != queries["cell"][0].as_py():
-                visitors.append(rows)
-                cells.append(np.full(len(rows), cell))
-    visitors, cells = np.concatenate(visitors), np.concatenate(cells)
-    n_other_cells = np.bincount(visitors, minlength=len(queries))
+def _search_cell(k: int, shrink: float, queries: pa.Table, cell: pa.Table) -> pa.Table:
+    ids, points = (cell[name][0].values.to_numpy() for name in ("ids", "points"))
+    index = PointIndex(ids.astype("int64"), points.reshape(len(ids), -1), k)
+    found = index.search(to_matrix(queries[INPUTS]), queries["limit"].to_numpy(), shrink)
     return pa.table(
         {
-            **_list_columns(queries, found),
-            "complete": (n_other_cells == 0) & (queries["n_shards"].to_numpy() == 1),
-            "other_cells": to_lists(cells[visitors.argsort()], n_other_cells),
+            ID: queries[ID],
+            UNIT: queries[UNIT],
+            "ids": to_lists(found.ids, found.counts),
+            "squared": to_lists(found.squared, found.counts),
+            "home": queries[CELL],
             INPUTS: queries[INPUTS].cast(pa.list_(pa.float64())),
             "limit": found.limits,
         }
     )
-
-
-def _index(rows: pa.Table, k: int) -> PointIndex:
-    return PointIndex(rows[ID].to_numpy().astype(np.int64), to_matrix(rows[INPUTS]), k)
-
-
-def _list_columns(queries: pa.Table | pa.RecordBatch, found: Neighbors) -> dict[str, pa.Array]:
-    return {ID: queries[ID], "ids": to_lists(found.ids, found.counts), "squared": to_lists(found.squared, found.counts)}

@@ -1,20 +1,25 @@
 """Neighbour search and Local Outlier Factor against brute force."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fraudspark.functions.geometry import PointIndex
+from fraudspark.models import local_outliers
 from fraudspark.models.local_outliers import novelty_factors, outlier_factors
-from fraudspark.operators.neighbors import DEFAULT_SLACK, SearchSizes, nearest_neighbors
+from fraudspark.operators import lookups, neighbors
+from fraudspark.operators.cells import Cells, SearchSizes, meet_in_cells
+from fraudspark.operators.neighbors import DEFAULT_SLACK, NeighborIndex, nearest_neighbors
 from fraudspark.queries import anomalies, features_sql, samples
 from fraudspark.queries.common_sql import FEATURES
 from tests import brute_force
-from tests.support import local, points_table
+from tests.support import assert_same_rows, local, points_table, setting
 
-MANY_CELLS = SearchSizes(broadcast_rows=0, cell_rows=40, sample_per_cell=8)
-CROWDED_CELLS = SearchSizes(broadcast_rows=0, max_cells=3, shard_rows=90, slice_rows=150)
+MANY_CELLS = SearchSizes(cell_rows=40, sample_per_part=8)
+NESTED_CELLS = SearchSizes(cell_rows=90, parts_per_split=4, slice_rows=150)
 
 
 def crowded_grid(n_rows: int, seed: int = 0, width: int = 3) -> np.ndarray:
@@ -37,8 +42,13 @@ def test_search_inside_a_task_is_exact(seed, n_rows, k, width):
     np.testing.assert_array_equal(np.sqrt(found.squared), distances.ravel())
 
 
-@pytest.mark.parametrize("sizes", [SearchSizes(), MANY_CELLS, CROWDED_CELLS], ids=["broadcast", "cells", "shards"])
-def test_every_layout_finds_the_exact_neighbours(spark, sizes):
+@pytest.mark.parametrize(
+    ("sizes", "broadcast_bytes"),
+    [(SearchSizes(), 2**20), (MANY_CELLS, 2**20), (NESTED_CELLS, 0)],
+    ids=["one cell", "many cells", "nested cells without broadcasts"],
+)
+def test_every_layout_finds_the_exact_neighbours(spark, monkeypatch, sizes, broadcast_bytes):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     points = crowded_grid(1200)
     rows = points_table(spark, points)
     found = local(nearest_neighbors(rows, rows, 7, sizes=sizes), "txn_id", "place")
@@ -51,11 +61,45 @@ def test_every_layout_finds_the_exact_neighbours(spark, sizes):
 
 def test_a_thousand_cells_are_planned_and_searched(spark):
     points = np.random.default_rng(1).normal(size=(4096, 2))
-    rows, sizes = points_table(spark, points), SearchSizes(broadcast_rows=0, cell_rows=4)
+    rows, sizes = points_table(spark, points), SearchSizes(cell_rows=4)
     found = local(nearest_neighbors(rows, rows, 1, sizes=sizes), "txn_id")
     np.testing.assert_array_equal(found.neighbor_id, brute_force.nearest_others(points, 1)[0].ravel())
 
 
+def test_cells_stay_small_and_visits_grow_about_linearly(spark, monkeypatch):
+    n_visits = []
+
+    def counting(visitors, *arguments):
+        n_visits[-1] += visitors.count()
+        return meet_in_cells(visitors, *arguments)
+
+    monkeypatch.setattr(neighbors, "meet_in_cells", counting)
+    sizes = SearchSizes(cell_rows=100, parts_per_split=16)
+    for n_rows in (1500, 12_000):
+        rows = points_table(spark, np.random.default_rng(3).random((n_rows, 2)))
+        n_visits.append(0)
+        NeighborIndex(rows, 3, sizes=sizes).search(rows)
+    assert n_visits[1] < 1.2 * 8 * n_visits[0] and n_visits[1] < 2 * 12_000
+    assert max(size for _, size in Cells(rows, sizes).rows.groupBy("cell").count().collect()) <= 130
+
+
+@pytest.mark.parametrize("query", [samples.knn_join_approx, anomalies.lof_approx])
+def test_approximate_results_do_not_depend_on_the_width_of_shuffles(spark, larger_tables, query):
+    results = []
+    for width in ("4", "16"):
+        with setting(spark, "spark.sql.shuffle.partitions", width):
+            results.append(query(spark, larger_tables.path).toArrow())
+    assert_same_rows(*results, tolerance=0)
+
+
+def test_many_cells_do_not_depend_on_the_layout_either(spark):
+    rows, results = points_table(spark, np.random.default_rng(4).normal(size=(1500, 6))), []
+    for width in (3, 16):
+        with setting(spark, "spark.sql.shuffle.partitions", str(width)):
+            results.append(nearest_neighbors(rows, rows.repartition(width), 5, slack=2, sizes=NESTED_CELLS).toArrow())
+    assert_same_rows(*results, tolerance=0)
+
+
 def test_slack_bounds_how_much_farther_a_neighbour_can_be(spark):
     points = np.random.default_rng(2).normal(size=(1500, 4))
     rows = points_table(spark, points)
@@ -102,6 +146,13 @@ def test_outlier_factors_of_a_case_worked_by_hand(spark):
     assert new.lof.tolist() == pytest.approx([4.5, 11 / 12])
 
 
+def test_outlier_factors_reach_across_the_borders_of_cells(spark, monkeypatch):
+    monkeypatch.setattr(local_outliers, "NeighborIndex", partial(NeighborIndex, sizes=NESTED_CELLS))
+    points = crowded_grid(1200)
+    found = local(outlier_factors(points_table(spark, points), 9), "txn_id").drop(columns="txn_id")
+    np.testing.assert_allclose(found, brute_force.outlier_factors(points, 9), rtol=1e-9)
+
+
 def test_few_fitted_rows_limit_the_neighbours(spark):
     points, new = np.array([[0.0], [1.0], [5.0]]), np.array([[9.0]])
     found = novelty_factors(points_table(spark, new), points_table(spark, points)).first()

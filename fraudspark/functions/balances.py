@@ -1,12 +1,13 @@
 """Features that compare the movement of both accounts with the transaction's amount."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudspark.functions.columns import finite, flag, holds
-from fraudspark.schema import MONEY_COLUMNS, require_columns
+from fraudspark.schema import MONEY_COLUMNS, require_choice, require_columns
 
 # Columns that leak the label, or that identify a row rather than describe it.
 LEAKY_COLUMNS = ("step", "nameorig", "namedest", "isflaggedfraud")
@@ -52,6 +53,13 @@ DERIVED_FEATURES = (*(side.change_name for side in SIDES), *(side.error_name for
 NUMERIC_FEATURES = (*MONEY_COLUMNS, *DERIVED_FEATURES)
 
 
+def sides_checking(checked_types: Mapping[str, Sequence[str]]) -> tuple[Side, ...]:
+    """Both sides, with other transaction types for those that are named, as ``orig`` or ``dest``."""
+    for name in checked_types:
+        require_choice("side", name, [side.name for side in SIDES])
+    return tuple(replace(side, checked_types=tuple(checked_types.get(side.name, side.checked_types))) for side in SIDES)
+
+
 def with_finite_money(transactions: DataFrame) -> DataFrame:
     """Turn NaN and infinite amounts and balances into null."""
     return transactions.withColumns({name: finite(name) for name in MONEY_COLUMNS})

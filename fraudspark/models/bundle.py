@@ -1,10 +1,11 @@
-"""A fitted preprocessor with its models, saved as four small Parquet tables and a manifest.
+"""A fitted preprocessor with its models, saved as Parquet tables and a manifest.
 
 =====================  =======================================================================
 ``saved_features``     one row per model input: its slot, fill value, centre and spread
 ``saved_weights``      the logistic regression: one row per feature and one for the intercept
 ``saved_trees``        one row per tree of either forest, with its nodes, root first
 ``saved_background``   training rows that model-agnostic explanations are measured against
+``saved_codes``        only with label or ordinal encoding: each text column's values and codes
 ``manifest.json``      feature names and count, model names, and the outlier cutoff
 =====================  =======================================================================
 """
@@ -12,7 +13,7 @@
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from fraudspark.models.ensemble import Ensemble, Tree
 from fraudspark.models.isolation_forest import NEUTRAL_SCORE, IsolationForest, isolation_tree
 from fraudspark.models.logistic import LogisticModel
 from fraudspark.models.random_forest import RandomForest
+from fraudspark.operators.encoding import CodeBook
 from fraudspark.operators.preprocessing import Feature, FittedPreprocessor, indicator_features
 from fraudspark.runtime import side_by_side, small_table
 from fraudspark.schema import TRANSACTION_TYPES
@@ -49,6 +51,7 @@ _SCHEMAS = {
         "low_child: int, high_child: int, cover: double, fraud_share: double>>"
     ),
     "saved_background": "sample_id bigint, inputs array<double>",
+    "saved_codes": "source string, value string, code bigint",
 }
 
 
@@ -73,6 +76,7 @@ class Bundle:
             "n_features": len(names),
             "models": list(self.models),
             "balance_tolerance": self.preprocessor.balance_tolerance,
+            "balance_checked_types": self.preprocessor.balance_checked_types,
         }
         if ISOLATION_FOREST in self.models:
             manifest["outlier_cutoff"] = self.models[ISOLATION_FOREST].cutoff
@@ -90,6 +94,9 @@ class Bundle:
             small_table(spark, tables[name], _SCHEMAS[name]).write.parquet(f"{path}/{name}.parquet")
 
         side_by_side(spark, write_table, tables)
+        if books := self.preprocessor.code_books.values():
+            codes = reduce(DataFrame.union, (book.codes.select(F.lit(book.column), "*") for book in books))
+            codes.toDF("source", "value", "code").write.parquet(f"{path}/saved_codes.parquet")
 
     def _trees(self) -> Iterator[tuple[str, list[tuple]]]:
         names = self.preprocessor.feature_names
@@ -130,7 +137,9 @@ class SavedBundle:
             else:
                 feature = indicators.get(row.feature, Feature(row.feature, row.feature))
             features.append(replace(feature, fill_value=row.fill_value, center=row.center, spread=row.spread))
-        return FittedPreprocessor(features, self._manifest.get("balance_tolerance", 0.0))
+        books = [self._code_book(feature.source) for feature in features if feature.kind in ("label", "ordinal")]
+        tolerance = self._manifest.get("balance_tolerance", 0.0)
+        return FittedPreprocessor(features, tolerance, self._manifest.get("balance_checked_types"), books)
 
     @property
     def feature_names(self) -> list[str]:
@@ -162,6 +171,10 @@ class SavedBundle:
                 return RandomForest(ensemble) if name == RANDOM_FOREST else IsolationForest(ensemble, self._cutoff())
         raise LookupError(f"No model named {name!r} is saved in {self._path}")
 
+    def _code_book(self, column: str) -> CodeBook:
+        codes = self._table("saved_codes").where(F.col("source") == column)
+        return CodeBook(column, codes.drop("source").toDF("_value", "_code"))
+
     def _cutoff(self) -> float | None:
         return self._manifest.get("outlier_cutoff", NEUTRAL_SCORE)
 

@@ -1,7 +1,7 @@
 """Turn text categories into codes or indicators.
 
-A vocabulary is a column's distinct non-null values in code point order, compared exactly. Codes work
-for any number of values, such as account names; indicators are for columns with few.
+A vocabulary is a column's distinct non-null values in code point order, compared exactly. It is kept
+as a table, so it may have any number of values, such as account names.
 """
 
 from dataclasses import dataclass
@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from fraudspark.functions.columns import flag, named
 from fraudspark.operators.lookups import lookup
 from fraudspark.operators.running import with_position
+from fraudspark.runtime import materialize
 from fraudspark.schema import ID
 
-MAX_CATEGORIES = 10_000
+CATEGORIES_PER_PAGE = 1024
 UNSEEN_CODE = -1
 
 
 @dataclass(frozen=True)
 class CodeBook:
-    """The vocabulary of one column as a distributed table of values and their codes from 0."""
+    """The vocabulary of one column as a distributed table of each ``_value`` and its ``_code`` from 0."""
 
     column: str
     codes: DataFrame
@@ -28,7 +29,8 @@ class CodeBook:
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> "CodeBook":
         """Number the column's distinct values."""
-        return cls(column, with_position(rows.select(column).dropna().distinct(), [column], "_code"))
+        values = rows.select(named(column).alias("_value")).dropna().distinct()
+        return cls(column, materialize(with_position(values, ["_value"], "_code")))
 
     def encode_strictly(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_code``. A value outside the vocabulary fails the job and is named."""
@@ -38,9 +40,33 @@ class CodeBook:
         """Add ``<column>_code``, with -1 for a value outside the vocabulary."""
         return self._encode(rows, F.lit(UNSEEN_CODE))
 
+    def with_codes(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
+        """Add the code of a text under a name; null where the vocabulary lacks the text."""
+        found = lookup(rows.withColumn("_value", text), self.codes, ["_value"])
+        return found.select(*map(named, rows.columns), F.col("_code").alias(name))
+
+    def indicator_rows(self, rows: DataFrame, drop_first: bool = False) -> DataFrame:
+        """One-hot encoding in long form: ``(txn_id, feature, slot, indicator)`` per row and category.
+
+        The long form keeps categories apart that differ only in case, which Spark's column names would not.
+        A row looks the vocabulary up page by page, so no task needs all of it.
+        """
+        page = F.expr(f"_code div {CATEGORIES_PER_PAGE}").alias("_page")
+        entries = F.collect_list(F.struct("_value", "_code")).alias("_entries")
+        pages = self.codes.where(F.col("_code") >= int(drop_first)).groupBy(page).agg(entries)
+        every_page = F.explode(F.sequence(F.lit(0), F.lit(self.codes.count() // CATEGORIES_PER_PAGE))).alias("_page")
+        paged = lookup(rows.select(ID, named(self.column).alias("_text"), every_page), pages, ["_page"])
+        return paged.select(ID, "_text", F.inline("_entries")).select(
+            ID,
+            F.concat(F.lit(f"{self.column}_"), "_value").alias("feature"),
+            F.col("_code").cast("int").alias("slot"),
+            flag(F.col("_text") == F.col("_value")).alias("indicator"),
+        )
+
     def _encode(self, rows: DataFrame, if_unseen: Column) -> DataFrame:
-        code = F.when(named(self.column).isNotNull(), F.coalesce("_code", if_unseen))
-        return lookup(rows, self.codes, [self.column]).select(*rows.columns, code.alias(f"{self.column}_code"))
+        text, name = named(self.column), f"{self.column}_code"
+        code = F.when(text.isNotNull(), F.coalesce(named(name), if_unseen))
+        return self.with_codes(rows, text, name).withColumn(name, code)
 
 
 def unseen_error(column: str, value: Column) -> Column:
@@ -48,24 +74,6 @@ def unseen_error(column: str, value: Column) -> Column:
     return F.raise_error(F.concat(F.lit(f"Unseen value in column {column}: "), F.coalesce(value, F.lit("null"))))
 
 
-def fit_categories(rows: DataFrame, column: str) -> tuple[str, ...]:
-    """The vocabulary of a column with few values. Fails, rather than cutting it, if there are too many."""
-    values = rows.select(named(column).alias("value")).dropna().distinct()
-    categories = [row.value for row in values.take(MAX_CATEGORIES + 1)]
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"Column {column} has over {MAX_CATEGORIES} distinct values; drop it or use a CodeBook")
-    return tuple(sorted(categories))
-
-
-def indicator_rows(rows: DataFrame, column: str, categories: tuple[str, ...]) -> DataFrame:
-    """One-hot encoding in long form: ``(txn_id, feature, slot, indicator)`` per row and category.
-
-    The long form keeps categories apart that differ only in case, which Spark's column names would not.
-    """
-    listed = F.lit(list(categories)).cast("array<string>")
-    return rows.select(ID, column, F.posexplode(listed).alias("slot", "_category")).select(
-        ID,
-        F.concat(F.lit(f"{column}_"), "_category").alias("feature"),
-        "slot",
-        flag(named(column) == F.col("_category")).alias("indicator"),
-    )
+def fit_categories(rows: DataFrame, column: str) -> list[str]:
+    """The vocabulary of a column as a list, for a model that gets one input for each of its values."""
+    return sorted(value for (value,) in rows.select(named(column)).toDF("value").dropna().distinct().collect())

@@ -1,25 +1,34 @@
 """From transactions to model inputs: derive features, fill gaps, scale numbers and encode texts.
 
 Fitting yields a short list of features whose numbers enter the plan as literals, so replaying them is
-a single projection that works on batches and streams alike.
+a single projection that works on batches and streams alike. Only codes are looked up in tables.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from fraudspark.functions.balances import BALANCE_SOURCES, DERIVED_FEATURES, drop_leaky_columns, with_balance_features
-from fraudspark.functions.columns import finite, named
-from fraudspark.operators.encoding import UNSEEN_CODE, fit_categories, unseen_error
+from fraudspark.functions.balances import (
+    BALANCE_SOURCES,
+    DERIVED_FEATURES,
+    drop_leaky_columns,
+    sides_checking,
+    with_balance_features,
+)
+from fraudspark.functions.columns import constant_array, finite, named
+from fraudspark.operators.encoding import UNSEEN_CODE, CodeBook, fit_categories, unseen_error
 from fraudspark.operators.imputation import fit_mode
 from fraudspark.operators.scaling import SCALING_METHODS, Scale, fit_scales
 from fraudspark.schema import ID, INPUTS, LABEL, SPLIT, TRANSACTION_TYPES, require_choice, require_columns
 
 ENCODING_METHODS = ("onehot", "label", "ordinal")
+# More indicators of one column than this are computed in a loop, as generated code would grow too long.
+UNROLLED_INDICATORS = 64
 
 
 @dataclass(frozen=True)
@@ -28,6 +37,7 @@ class PreprocessingSettings:
 
     ``known_categories`` fixes the indicators of a text column, so that misspelt values do not become
     features. All other vocabularies, and those of codes, are learned from the training rows.
+    ``balance_checked_types`` replaces the types whose ``orig`` or ``dest`` balance must move by the amount.
     """
 
     scaling_method: str = "robust"
@@ -37,12 +47,14 @@ class PreprocessingSettings:
     create_balance_features: bool = True
     balance_tolerance: float = 0.0
     known_categories: Mapping[str, Sequence[str]] = field(default_factory=lambda: {"type": TRANSACTION_TYPES})
+    balance_checked_types: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         require_choice("scaling method", self.scaling_method, SCALING_METHODS)
         require_choice("encoding method", self.encoding_method, ENCODING_METHODS)
         require_choice("numerical imputation", self.numerical_imputation, ["mean"])
         require_choice("categorical imputation", self.categorical_imputation, ["none", "most_frequent"])
+        sides_checking(self.balance_checked_types)
 
 
 @dataclass(frozen=True)
@@ -50,7 +62,7 @@ class Feature:
     """One model input and how it is computed from the column ``source``.
 
     ``kind`` is ``number``, ``empty`` for a number that had no value at fitting, or an encoding method.
-    A ``onehot`` feature indicates its single category; the other encodings give a place in ``categories``.
+    A ``onehot`` feature indicates its single category; the other encodings give the code of a :class:`CodeBook`.
     """
 
     name: str
@@ -62,18 +74,25 @@ class Feature:
     categories: tuple[str, ...] = ()
     fill_text: str | None = None
 
+    @property
+    def code_column(self) -> str:
+        """Where the preprocessor puts the code that it has looked up."""
+        return f"_code_of_{self.name}"
+
+    def text(self) -> Column:
+        """The source as text, with gaps filled if the feature says how."""
+        return named(self.source) if self.fill_text is None else F.coalesce(named(self.source), F.lit(self.fill_text))
+
     def value(self) -> Column:
         """The feature before filling and scaling; null where a number is missing."""
         if self.kind not in ENCODING_METHODS:
             return finite(self.source)
-        text = named(self.source)
-        if self.fill_text is not None:
-            text = F.coalesce(text, F.lit(self.fill_text))
+        text = self.text()
         if self.kind == "onehot":
             return F.equal_null(text, F.lit(self.categories[0])).cast("double")
-        place = F.array_position(F.lit(list(self.categories)).cast("array<string>"), text)
-        if_unseen = unseen_error(self.source, text) if self.kind == "label" else UNSEEN_CODE
-        return F.when(text.isNull(), UNSEEN_CODE).when(place > 0, place - 1).otherwise(if_unseen).cast("double")
+        if_unseen = unseen_error(self.source, text) if self.kind == "label" else F.lit(UNSEEN_CODE)
+        code = F.coalesce(named(self.code_column), if_unseen)
+        return F.when(text.isNull(), UNSEEN_CODE).otherwise(code).cast("double")
 
     def model_input(self) -> Column:
         """The filled and scaled feature; never null."""
@@ -86,10 +105,18 @@ class Feature:
 class FittedPreprocessor(Model):
     """Adds the ``inputs`` vector to transactions, with features and their order frozen at fitting."""
 
-    def __init__(self, features: Sequence[Feature], balance_tolerance: float = 0.0):
+    def __init__(
+        self,
+        features: Sequence[Feature],
+        balance_tolerance: float = 0.0,
+        balance_checked_types: Mapping[str, Sequence[str]] | None = None,
+        code_books: Sequence[CodeBook] = (),
+    ):
         super().__init__()
         self.features = tuple(features)
         self.balance_tolerance = balance_tolerance
+        self.balance_checked_types = dict(balance_checked_types or {})
+        self.code_books = {book.column: book for book in code_books}
 
     @property
     def feature_names(self) -> list[str]:
@@ -103,21 +130,25 @@ class FittedPreprocessor(Model):
 
     def with_feature_values(self, transactions: DataFrame, name: str) -> DataFrame:
         """Add a vector of the features as they are before filling and scaling."""
-        return self._with_vector(transactions, name, [feature.value() for feature in self.features])
+        return self._with_vector(transactions, name, Feature.value)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self._with_vector(dataset, INPUTS, [feature.model_input() for feature in self.features])
+        return self._with_vector(dataset, INPUTS, Feature.model_input)
 
     @property
     def _derives_balances(self) -> bool:
         return any(feature.source in DERIVED_FEATURES for feature in self.features)
 
-    def _with_vector(self, transactions: DataFrame, name: str, elements: Sequence[Column]) -> DataFrame:
+    def _with_vector(self, transactions: DataFrame, name: str, element: Callable[[Feature], Column]) -> DataFrame:
         require_columns(transactions, self.source_columns)
         kept = [named(column) for column in transactions.columns if column != name]
         if self._derives_balances:
-            transactions = with_balance_features(transactions, self.balance_tolerance)
-        return transactions.select(*kept, F.array(*elements).alias(name))
+            sides = sides_checking(self.balance_checked_types)
+            transactions = with_balance_features(transactions, self.balance_tolerance, sides)
+        for feature in self.features:
+            if book := self.code_books.get(feature.source):
+                transactions = book.with_codes(transactions, feature.text(), feature.code_column)
+        return transactions.select(*kept, _vector(self.features, element).alias(name))
 
 
 class Preprocessor(Estimator):
@@ -134,13 +165,15 @@ class Preprocessor(Estimator):
     def _fit(self, dataset: DataFrame) -> FittedPreprocessor:
         rows = drop_leaky_columns(dataset)
         if self.settings.create_balance_features:
-            rows = with_balance_features(rows, self.settings.balance_tolerance)
+            sides = sides_checking(self.settings.balance_checked_types)
+            rows = with_balance_features(rows, self.settings.balance_tolerance, sides)
         numerical, categorical = feature_columns(rows)
         scales = fit_scales(rows, numerical, self.settings.scaling_method)
         features = [_number_feature(name, scale) for name, scale in scales.items()]
         for column in categorical:
             features += self._text_features(rows, column)
-        return FittedPreprocessor(features, self.settings.balance_tolerance)
+        books = [CodeBook.fit(rows, column) for column in categorical if self.settings.encoding_method != "onehot"]
+        return FittedPreprocessor(features, self.settings.balance_tolerance, self.settings.balance_checked_types, books)
 
     def _text_features(self, rows: DataFrame, column: str) -> list[Feature]:
         method = self.settings.encoding_method
@@ -148,7 +181,7 @@ class Preprocessor(Estimator):
         if method == "onehot":
             categories = self.settings.known_categories.get(column) or fit_categories(rows, column)
             return indicator_features(column, categories, mode)
-        return [Feature(column, column, method, categories=fit_categories(rows, column), fill_text=mode)]
+        return [Feature(column, column, method, fill_text=mode)]
 
 
 def feature_columns(rows: DataFrame) -> tuple[list[str], list[str]]:
@@ -171,6 +204,23 @@ def indicator_features(column: str, categories: Sequence[str], fill_text: str |
     ]
 
 
+def _vector(features: Sequence[Feature], element: Callable[[Feature], Column]) -> Column:
+    parts, unrolled = [], []
+    for _, run in groupby(features, lambda feature: feature.source):
+        run = list(run)
+        if len(run) <= UNROLLED_INDICATORS:
+            unrolled += map(element, run)
+        else:
+            parts += [F.array(*unrolled), _indicators(run)]
+            unrolled = []
+    return F.concat(*parts, F.array(*unrolled)) if parts else F.array(*unrolled)
+
+
+def _indicators(of_one_column: Sequence[Feature]) -> Column:
+    categories = constant_array([feature.categories[0] for feature in of_one_column], "string")
+    return F.transform(categories, lambda category: F.equal_null(of_one_column[0].text(), category).cast("double"))
+
+
 def _number_feature(name: str, scale: Scale | None) -> Feature:
     if scale is None:
         return Feature(name, name, "empty")

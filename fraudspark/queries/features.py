@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fraudspark.functions.balances import NUMERIC_FEATURES, drop_leaky_columns, with_balance_features
 from fraudspark.functions.columns import has_label
 from fraudspark.functions.vectors import unpack
-from fraudspark.operators.encoding import CodeBook, fit_categories, indicator_rows
+from fraudspark.operators.encoding import CodeBook
 from fraudspark.operators.imputation import fill_numbers, fill_text, fit_means, fit_mode
 from fraudspark.operators.preprocessing import Preprocessor
 from fraudspark.operators.scaling import apply_scales, fit_scales, quartile_scale, sketch_quartiles
@@ -61,14 +61,14 @@ def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's types as indicators over the history's vocabulary."""
     data = DataFolder(spark, data_dir)
-    indicators = indicator_rows(data.feed(), "type", fit_categories(data.history(), "type"))
+    indicators = CodeBook.fit(data.history(), "type").indicator_rows(data.feed())
     return indicators.withColumn("indicator", F.col("indicator").cast("double"))
 
 
 def encode_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's types as indicators, without the first category, which the others imply."""
     history = DataFolder(spark, data_dir).history()
-    return indicator_rows(history, "type", fit_categories(history, "type")[1:]).drop("slot")
+    return CodeBook.fit(history, "type").indicator_rows(history, drop_first=True).drop("slot")
 
 
 def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from fraudspark.operators.scaling import apply_scales, fit_scales
 from fraudspark.operators.validation import ValidationRules
 from fraudspark.queries import features, features_sql, profiles
 from fraudspark.runtime import small_table
+from tests.support import last_scratch_table, local
 
 BALANCES = (
     "type string, amount double, oldbalanceorg double, newbalanceorig double, "
@@ -93,6 +94,25 @@ def test_a_misspelt_type_gets_a_code_but_no_indicator(spark):
         assert [row.inputs for row in fitted.transform(rows).collect()] == expected
 
 
+def test_twenty_thousand_categories_are_encoded(spark):
+    known, new = kinds(spark, *(f"k{number:05}" for number in range(20_000))), kinds(spark, "k12345", "new")
+    indicators = CodeBook.fit(known, "kind").indicator_rows(new)
+    assert indicators.count() == 40_000
+    assert indicators.where("indicator = 1").collect() == [(0, "kind_k12345", 12_345, 1)]
+
+    codes, vectors = (preprocessor(encoding_method=way).fit(known).transform(new) for way in ("ordinal", "onehot"))
+    assert [row.inputs for row in codes.collect()] == [[12_345], [-1]]
+    np.testing.assert_array_equal([row.inputs for row in vectors.collect()], np.arange(20_000) == [[12_345], [-1]])
+
+
+def test_an_export_can_keep_its_own_spelling_of_a_type(spark):
+    rows = small_table(spark, [("CASH_OUT", 100, 50, 0, 0, 0), ("CASH_OUT", 50, 50, 0, 0, 0)], BALANCES)
+    settings = PreprocessingSettings("minmax", known_categories={}, balance_checked_types={"orig": ["CASH_OUT"]})
+    fitted = Preprocessor(settings).fit(rows)
+    values = [dict(zip(fitted.feature_names, row.inputs)) for row in fitted.transform(rows).collect()]
+    assert [(row["type_cash_out"], row["orig_balance_error"]) for row in values] == [(1, 1), (1, 0)]
+
+
 def test_the_smallest_value_wins_a_tie_for_the_mode(spark):
     assert fit_mode(kinds(spark, "b", "b", "B", "B", "A", None, None, None), "kind") == "B"
 
@@ -119,10 +139,12 @@ def test_misuse_fails_early(spark):
 
 
 def test_sketched_quartiles_lie_within_a_thousandth_of_their_rank(spark, tables):
-    numbers = tables.sql(features_sql.BALANCE_FEATURES).to_pandas()
+    numbers = tables.sql(features_sql.BALANCE_FEATURES).to_pandas().sort_values("txn_id")
     sketches = features.scale_robust_approx(spark, tables.path).collect()
+    stored = local(last_scratch_table(spark, "scaled"), "txn_id")
     assert len(sketches) == 9
     for sketch in sketches:
+        np.testing.assert_allclose(stored[sketch.feature], (numbers[sketch.feature] - sketch.median) / sketch.spread)
         values = np.sort(numbers[sketch.feature].dropna())
         last = len(values) - 1
         assert (sketch.n_values, sketch.spread) == (len(values), (sketch.p75 - sketch.p25) or 1)

@@ -9,9 +9,10 @@ from fraudspark.operators.preprocessing import Feature, indicator_features
 from fraudspark.schema import INPUTS, MONEY_COLUMNS, TRANSACTION_TYPES
 
 MONEY_FEATURES = tuple(Feature(name, name) for name in MONEY_COLUMNS)
+NUMBER_FEATURES = (Feature("step", "step"), *MONEY_FEATURES)
 
 # The first type gets no indicator, as the others imply it.
-RAW_FEATURES = (Feature("step", "step"), *MONEY_FEATURES, *indicator_features("type", TRANSACTION_TYPES[1:]))
+RAW_FEATURES = (*NUMBER_FEATURES, *indicator_features("type", TRANSACTION_TYPES[1:]))
 
 
 def with_raw_inputs(transactions: DataFrame, features: Sequence[Feature] = RAW_FEATURES) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import json
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +12,19 @@ from fraudspark.functions.columns import has_label, is_fraud
 from fraudspark.functions.vectors import unpack
 from fraudspark.models.isolation_forest import IsolationForestTrainer
 from fraudspark.models.local_outliers import DEFAULT_NEIGHBORS, novelty_factors_within
-from fraudspark.operators.raw_features import RAW_FEATURES, with_raw_inputs
+from fraudspark.operators.found_features import CELLS, FoundFeatures
+from fraudspark.operators.preprocessing import Feature
+from fraudspark.operators.raw_features import NUMBER_FEATURES, RAW_FEATURES, with_raw_inputs
+from fraudspark.operators.running import SUM, with_running
 from fraudspark.operators.sampling import held_out_rows, train_rows, with_split
 from fraudspark.operators.thresholds import QUALITY_FIELDS, detector_quality, raises_alarm
 from fraudspark.plans.steps import stack_scores
 from fraudspark.runtime import materialize
 from fraudspark.schema import ID, INPUTS, LABEL, MODEL_KEY, SPLIT, TEST, TRAIN, require_columns
 from fraudspark.sources import files
+from fraudspark.sources.csv_files import CsvFiles
 from fraudspark.sources.csv_tables import write_csv
+from fraudspark.sources.csv_transactions import CsvTransactions
 from fraudspark.sources.tracking import integer_parameter, parse_parameters
 from fraudspark.sources.versions import VersionedFolder
 
@@ -25,48 +32,99 @@ FOREST = IsolationForestTrainer(n_estimators=200)
 
 # Each detector's name in reports, and the prefix of its columns in the scored table.
 DETECTORS = {"iforest": "if", "lof": "lof"}
-
-_NOTES = (
-    "Features are raw values; nothing was scaled.",
-    "Each threshold is tuned for F1 on the test rows, so the quality reported for it is optimistic.",
-    "Both splits are scored, but only test rows raise alarms.",
-)
+RESULT_COLUMNS = (LABEL, SPLIT, "if_score", "lof_score", "if_alarm", "lof_alarm")
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class AnomalyRun:
+    """Rows with their ``inputs``, label, split, scores and alarms, and the ``quality`` of each detector."""
+
+    rows: DataFrame
+    feature_names: Sequence[str]
+    quality: dict[str, dict]
+
+    @classmethod
+    def on(cls, rows: DataFrame, feature_names: Sequence[str], n_neighbors: int) -> "AnomalyRun":
+        """Split labelled rows unless they have a ``split``, score them, and tune the alarms on the test side."""
+        rows = rows.where(F.col(SPLIT).isin(TRAIN, TEST)) if SPLIT in rows.columns else with_split(rows)
+        scored = _with_both_scores(materialize(rows), n_neighbors)
+
+        scores = {name: F.col(f"{prefix}_score") for name, prefix in DETECTORS.items()}
+        measured = detector_quality(stack_scores(held_out_rows(scored), "detector", scores), ["detector"])
+        quality = {detector: dict(zip(QUALITY_FIELDS, fields)) for detector, *fields in measured.collect()}
+        if not quality:
+            raise ValueError("There are no test rows to tune the alarm thresholds on")
+        quality["lof"]["n_neighbors"] = n_neighbors
+        alarms = {
+            f"{prefix}_alarm": raises_alarm(scores[name], F.lit(quality[name]["threshold"]))
+            for name, prefix in DETECTORS.items()
+        }
+        return cls(scored.withColumns(alarms), feature_names, quality)
+
+    def write(self, folder: str, keys: Sequence[str], source: str | None, n_input_rows: int) -> None:
+        """Write ``scores`` as CSV and ``report.json`` into a version that the caller is about to publish."""
+        paths = {"input_file": source, "output_file": f"{folder}/scores"}
+        features = unpack([f"feature_{slot}" for slot in range(len(self.feature_names))])
+        header = [*keys, *_without_clashes(self.feature_names, [*keys, *RESULT_COLUMNS]), *RESULT_COLUMNS]
+        write_csv(self.rows.select(*keys, *features, *RESULT_COLUMNS), paths["output_file"], header)
+        report = json.dumps(paths | _summary(self.rows, n_input_rows, self.quality), indent=2)
+        files.create_text(self.rows.sparkSession, f"{folder}/report.json", report)
+        logger.info("Anomaly report:\n%s", report)
+
+
 def score_anomalies(
-    transactions: DataFrame, output: str, source: str | None = None, n_neighbors: int = DEFAULT_NEIGHBORS
+    transactions: DataFrame,
+    output: str,
+    source: str | None = None,
+    n_neighbors: int = DEFAULT_NEIGHBORS,
+    features: Sequence[Feature] = RAW_FEATURES,
 ) -> DataFrame:
     """Publish ``scores`` as CSV and ``report.json`` together in ``output``, and return the scored table.
 
     Rows without a 0/1 label or with a missing number are left out. A ``split`` column of the input is
     honoured. ``source`` names the input in the report.
     """
-    require_columns(transactions, [ID, LABEL, *(feature.source for feature in RAW_FEATURES)])
-    scored = _with_both_scores(_split_rows(transactions), n_neighbors)
-
-    scores = {name: F.col(f"{prefix}_score") for name, prefix in DETECTORS.items()}
-    measured = detector_quality(stack_scores(held_out_rows(scored), "detector", scores), ["detector"])
-    quality = {detector: dict(zip(QUALITY_FIELDS, fields)) for detector, *fields in measured.collect()}
-    if not quality:
-        raise ValueError("There are no test rows to tune the alarm thresholds on")
-    quality["lof"]["n_neighbors"] = n_neighbors
-
-    features = unpack([feature.name for feature in RAW_FEATURES])
-    alarms = [
-        raises_alarm(scores[name], F.lit(quality[name]["threshold"])).alias(f"{prefix}_alarm")
-        for name, prefix in DETECTORS.items()
-    ]
-    table = scored.select(ID, *features, LABEL, SPLIT, *scores.values(), *alarms)
-
-    with VersionedFolder(table.sparkSession, output).publishing() as version:
-        paths = {"input_file": source, "output_file": f"{version.path}/scores"}
-        write_csv(table, paths["output_file"])
-        report = json.dumps(paths | _summary(table, transactions.count(), quality), indent=2)
-        files.create_text(table.sparkSession, f"{version.path}/report.json", report)
-    logger.info("Anomaly report:\n%s", report)
-    return table
+    require_columns(transactions, [ID, LABEL, *(feature.source for feature in features)])
+    rows = with_raw_inputs(transactions.where(has_label()), features)
+    rows = rows.select(ID, INPUTS, *(name for name in (LABEL, SPLIT) if name in rows.columns))
+    run = AnomalyRun.on(rows, [feature.name for feature in features], n_neighbors)
+    with VersionedFolder(rows.sparkSession, output).publishing() as version:
+        run.write(version.path, [ID], source, transactions.count())
+    return run.rows.select(ID, *unpack(run.feature_names), *RESULT_COLUMNS)
+
+
+def score_anomalies_in_files(
+    csv: CsvFiles, output: str, source: str | None = None, n_neighbors: int = DEFAULT_NEIGHBORS
+) -> DataFrame:
+    """Like :func:`score_anomalies`, with the features taken from the files, and with their ``quarantine``.
+
+    After the hour, the amount and the balances come ``type`` and every column beyond the known ones, as
+    :class:`FoundFeatures`. So an export keeps its own spelling of the types. A ``split`` column is honoured if every
+    file has one. Returns ``file_path``, ``line_no`` among the file's non-empty lines, ``n_features``, the names of
+    the row's set ``indicators``, and its label, split, scores and alarms.
+    """
+    parsed = CsvTransactions.of(csv)
+    lines = parsed.lines.where("reason IS DISTINCT FROM 'rejected_file'").drop("line")
+    counted = with_running(lines.withColumn("one", F.lit(1)), ["file_path"], ["line_no"], {"one": SUM})
+    own_split = [F.col("extras")[SPLIT].alias(SPLIT)] if parsed.all_files_have(SPLIT) else []
+    cells = F.map_concat("extras", F.create_map(F.lit("type"), "type")).alias(CELLS)
+    usable = with_raw_inputs(counted.where(F.isnull("reason") & has_label()), NUMBER_FEATURES)
+    line_no = (F.col("one_before") + 2).alias("line_no")
+    rows = materialize(usable.select(ID, "file_path", line_no, LABEL, INPUTS, cells, *own_split))
+
+    columns = {name for (name,) in rows.select(F.explode(F.map_keys(CELLS))).distinct().collect()}
+    found = FoundFeatures.fit(rows, columns - {SPLIT})
+    described = {INPUTS: F.concat(INPUTS, found.values()), "indicators": F.array_join(found.set_indicators(), ",")}
+    names = [*(feature.name for feature in NUMBER_FEATURES), *found.names]
+    run = AnomalyRun.on(rows.withColumns(described).drop(CELLS), names, n_neighbors)
+
+    with VersionedFolder(rows.sparkSession, output).publishing() as version:
+        parsed.quarantine().write.parquet(f"{version.path}/quarantine")
+        run.write(version.path, ["file_path", "line_no"], source, parsed.lines.count())
+    n_features = F.lit(len(names)).alias("n_features")
+    return run.rows.select("file_path", "line_no", LABEL, n_features, "indicators", *RESULT_COLUMNS[1:])
 
 
 def report_logged_runs(scores: DataFrame, models: DataFrame, output: str) -> DataFrame:
@@ -101,10 +159,14 @@ def report_logged_runs(scores: DataFrame, models: DataFrame, output: str) -> Dat
     )
 
 
-def _split_rows(transactions: DataFrame) -> DataFrame:
-    rows = with_raw_inputs(transactions.where(has_label()))
-    rows = rows.where(F.col(SPLIT).isin(TRAIN, TEST)) if SPLIT in rows.columns else with_split(rows)
-    return materialize(rows.select(ID, LABEL, SPLIT, INPUTS))
+def _without_clashes(names: Sequence[str], reserved: Sequence[str]) -> list[str]:
+    """The names, with underscores added to any that is already taken."""
+    taken = dict.fromkeys(reserved)
+    for name in names:
+        while name in taken:
+            name += "_"
+        taken[name] = None
+    return list(taken)[len(reserved) :]
 
 
 def _with_both_scores(rows: DataFrame, n_neighbors: int) -> DataFrame:
@@ -128,5 +190,4 @@ def _summary(table: DataFrame, n_input_rows: int, quality: dict[str, dict]) -> d
         "n_left_out": n_input_rows - totals.n_train - totals.n_test,
         "test_fraud_rate": totals.n_test_fraud / totals.n_test,
         **{name: quality[name] | {"alarm_rate": totals[name] / totals.n_test} for name in DETECTORS},
-        "notes": _NOTES,
     }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudspark.operators.validation import ValidationRules
-from fraudspark.sources.csv_files import SUFFIX, CsvFiles, csv_only, list_csv_files
+from fraudspark.sources.csv_files import CsvFiles, csv_only, list_csv_files, require_csv_files
 from fraudspark.sources.raw_zone import RawZone
 from fraudspark.sources.versions import VersionedFolder
 
@@ -11,21 +11,24 @@ from fraudspark.sources.versions import VersionedFolder
 def ingest_folder(spark: SparkSession, source: str, raw_zone: str) -> DataFrame:
     """Load the new CSV files of a folder tree, and return the summary of every file loaded so far."""
     zone = RawZone(spark, raw_zone)
-    new_files = zone.unseen(list_csv_files(spark, source))
-    if not new_files.isEmpty():
-        zone.load(CsvFiles.from_listing(new_files))
+    load_new_files(require_csv_files(list_csv_files(spark, source), source), zone)
     return zone.files()
 
 
 def ingest_texts(texts: DataFrame, raw_zone: str) -> DataFrame:
     """Like :func:`ingest_folder`, for a folder tree that is held as ``(file_path, body)`` rows."""
-    if csv_only(texts).isEmpty():
-        raise FileNotFoundError(f"There are no {SUFFIX} files among the downloaded files")
     zone = RawZone(texts.sparkSession, raw_zone)
-    load_new_texts(texts, zone)
+    load_new_texts(require_csv_files(texts, "the download"), zone)
     return zone.files()
 
 
+def load_new_files(listing: DataFrame, zone: RawZone) -> None:
+    """Load those listed files that the zone has not seen, if there are any."""
+    new_files = zone.unseen(listing)
+    if not new_files.isEmpty():
+        zone.load(CsvFiles.from_listing(new_files))
+
+
 def load_new_texts(texts: DataFrame, zone: RawZone) -> None:
     """Load those CSV files among ``texts`` that the zone has not seen, if there are any."""
     new_files = zone.unseen(csv_only(texts))

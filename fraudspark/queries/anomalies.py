@@ -8,11 +8,12 @@ from fraudspark.models.isolation_forest import IsolationForest
 from fraudspark.models.local_outliers import novelty_factors, outlier_factors
 from fraudspark.operators.neighbors import DEFAULT_SLACK
 from fraudspark.operators.raw_features import with_raw_inputs
-from fraudspark.plans.anomalies import FOREST, score_anomalies
+from fraudspark.plans.anomalies import FOREST, RESULT_COLUMNS, score_anomalies, score_anomalies_in_files
 from fraudspark.plans.settings import STANDARD_MODELS
 from fraudspark.plans.steps import TrainingTable
 from fraudspark.runtime import materialize, scratch_folder, small_table
-from fraudspark.schema import ID, LABEL, SCORE, SPLIT
+from fraudspark.schema import ID, SCORE
+from fraudspark.sources.csv_files import CsvFiles, require_csv_files
 from fraudspark.sources.tables import DataFolder
 
 DETECTOR = STANDARD_MODELS[ISOLATION_FOREST]
@@ -22,7 +23,13 @@ def anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole anomaly job and return each transaction's two scores and alarms."""
     history = DataFolder(spark, data_dir).history()
     scored = score_anomalies(history, scratch_folder(spark, "anomalies"), source=data_dir)
-    return scored.select(ID, LABEL, SPLIT, "if_score", "lof_score", "if_alarm", "lof_alarm")
+    return scored.select(ID, *RESULT_COLUMNS)
+
+
+def anomaly_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from downloaded CSV files to anomaly scores and alarms, on whatever columns and categories they hold."""
+    exports = require_csv_files(DataFolder(spark, data_dir).table("export_files"), data_dir)
+    return score_anomalies_in_files(CsvFiles.from_texts(exports), scratch_folder(spark, "anomalies"), source=data_dir)
 
 
 def iforest_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ with its reason. A record is one line, ended by LF or CRLF. Empty lines and a by
 """
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -20,8 +21,8 @@ from fraudspark.sources import files
 SUFFIX = ".csv"
 
 _FIELD_AFTER_COMMA = r',((?:[^,"]++|"[^"]*+"?)*+)'
-_LEADING_BYTE_ORDER_MARK = "\\A\ufeff"
-_LAYOUT = ("accepted", "n_columns", "places")
+_UP_TO_FIRST_LINE = r"\A\ufeff?+((?:\r?\n)*+(?:[^\r\n]++|\r(?!\n))*+)"
+_LAYOUT = ("accepted", "n_columns", "places", "extra_names", "extra_places")
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,8 @@ class CsvFiles:
     """``headers`` has one row per file and ``lines`` one per non-empty line after a header.
 
     Both carry ``file_path`` and the file's layout: whether it is ``accepted`` for having the required columns,
-    its ``n_columns``, and the ``places`` of the known columns, counted from 1, with 0 for an absent one.
+    its ``n_columns``, and the ``places`` of the known columns, counted from 1, with 0 for an absent one. Other columns
+    are listed in ``extra_names`` and ``extra_places``. A header also says what it is ``lacking``.
     ``line`` and ``line_no`` are the text and physical number of the header or the line.
     """
 
@@ -39,20 +41,17 @@ class CsvFiles:
     @classmethod
     def from_texts(cls, texts: DataFrame) -> "CsvFiles":
         """From ``(file_path, body)`` rows. The lines are dealt out anew, as one file may hold much of the data."""
-        all_lines = F.split(F.regexp_replace("body", _LEADING_BYTE_ORDER_MARK, ""), r"\r?\n")
-        header = F.get(F.array_remove("all_lines", ""), 0)
-        whole_files = _with_layout(
-            evaluated_once(csv_only(texts), all_lines=all_lines).withColumns(
-                {"line": header, "line_no": F.array_position("all_lines", header)}
-            )
-        )
-        numbered = whole_files.select(
-            "file_path", *_LAYOUT, F.col("line_no").alias("header_no"), F.posexplode("all_lines").alias("index", "line")
-        ).withColumn("line_no", F.col("index").cast("bigint") + 1)
-        return cls(whole_files.drop("body", "all_lines"), spread(_after_header(numbered)))
+        top = evaluated_once(csv_only(texts), top=F.regexp_extract("body", _UP_TO_FIRST_LINE, 1))
+        header = F.nullif(F.substring_index("top", "\n", -1), F.lit(""))
+        header_no = F.when(header.isNotNull(), F.regexp_count("top", F.lit("\n")).cast("bigint") + 1)
+        whole_files = _with_layout(top.withColumns({"line": header, "line_no": header_no}), REQUIRED_HEADERS)
+        all_lines = F.posexplode(F.split("body", r"\r?\n")).alias("index", "line")
+        numbered = whole_files.select("file_path", *_LAYOUT, F.col("line_no").alias("header_no"), all_lines)
+        numbered = numbered.withColumn("line_no", F.col("index").cast("bigint") + 1)
+        return cls(whole_files.drop("body", "top"), spread(_after_header(numbered)))
 
     @classmethod
-    def from_listing(cls, listing: DataFrame) -> "CsvFiles":
+    def from_listing(cls, listing: DataFrame, required: Sequence[str] = REQUIRED_HEADERS) -> "CsvFiles":
         """From rows of :func:`list_csv_files`. Large files are read in blocks by many tasks."""
         listing = materialize(listing)
         text = _read_blocks(listing.sparkSession, [row.uri for row in listing.select("uri").collect()])
@@ -71,7 +70,7 @@ class CsvFiles:
             .groupBy("location")
             .agg(F.min(F.expr("top.serial + shift")).alias("line_no"), F.min_by("top.line", "block").alias("line"))
         )
-        headers = materialize(_with_layout(listing.join(first_lines, "location", "left")))
+        headers = materialize(_with_layout(listing.join(first_lines, "location", "left"), required))
         layouts = headers.join(blocks, "location").select(
             "location", "block", "shift", "file_path", *_LAYOUT, F.col("line_no").alias("header_no")
         )
@@ -86,25 +85,19 @@ def csv_only(texts: DataFrame) -> DataFrame:
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files at any depth of a folder, with their ``file_path`` relative to it. Fails if there are none.
-
-    As everywhere in Spark, names that start with a dot or an underscore are hidden.
-    """
+    """The CSV files at any depth of a folder, with their ``file_path`` relative to it. Fails if it does not exist."""
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"The source folder {folder} does not exist")
-    found = spark.read.option("recursiveFileLookup", True).text(_without_globs(folder)).inputFiles()
-    uris = [(uri,) for uri in found if uri.endswith(SUFFIX)]
-    if not uris:
-        raise FileNotFoundError(f"There are no {SUFFIX} files in {folder}")
-    paths = {"location": _location("uri"), "file_path": _relative_path(spark, folder, "uri")}
+    uris = [(uri,) for uri in files.walk(spark, folder) if uri.endswith(SUFFIX)]
+    paths = {"location": _location(F.col("uri")), "file_path": _relative_path(spark, folder, F.col("uri"))}
     return small_table(spark, uris, "uri string").withColumns(paths)
 
 
-def watch_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files that arrive at any depth of a folder, as a stream of ``(file_path, body)`` rows."""
-    texts = spark.readStream.text(_without_globs(folder), wholetext=True, recursiveFileLookup=True)
-    file_path = _relative_path(spark, folder, "_metadata.file_path")
-    return csv_only(texts.select(file_path.alias("file_path"), F.col("value").alias("body")))
+def require_csv_files(found: DataFrame, place: str) -> DataFrame:
+    """The CSV files among rows that have a ``file_path``. Fails, naming their ``place``, if there are none."""
+    if csv_only(found).isEmpty():
+        raise FileNotFoundError(f"There are no {SUFFIX} files in {place}")
+    return csv_only(found)
 
 
 def split_fields(line: Column) -> Column:
@@ -128,10 +121,17 @@ def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
-def _with_layout(first_lines: DataFrame) -> DataFrame:
-    places = F.array(*(F.array_position("header", name).cast("int") for name in EXPORT_COLUMNS))
+def _with_layout(first_lines: DataFrame, required: Sequence[str]) -> DataFrame:
+    extra_names = F.array_except("header", F.lit(list(EXPORT_COLUMNS)))
     return evaluated_once(first_lines, header=F.coalesce(split_fields(F.col("line")), F.array())).withColumns(
-        {"accepted": absent_from_header(REQUIRED_HEADERS) == "", "n_columns": F.size("header"), "places": places}
+        {
+            "lacking": absent_from_header(required),
+            "accepted": absent_from_header(required) == "",
+            "n_columns": F.size("header"),
+            "places": F.array(*(F.array_position("header", name).cast("int") for name in EXPORT_COLUMNS)),
+            "extra_names": extra_names,
+            "extra_places": F.transform(extra_names, lambda name: F.array_position("header", name).cast("int")),
+        }
     )
 
 
@@ -140,22 +140,32 @@ def _after_header(numbered: DataFrame) -> DataFrame:
 
 
 def _read_blocks(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """Every physical line with its file, its block, and a ``serial`` that counts up within the block."""
-    return spark.read.text([_without_globs(unquote(uri)) for uri in uris], lineSep="\n").select(
-        _location("_metadata.file_path").alias("location"),
+    """Every physical line with its file, its block, and a ``serial`` that counts up within the block.
+
+    Spark skips a file whose name starts with a dot or an underscore even if it is asked for by name. Such files are
+    read through links in a Hadoop view, which exists only for this scan. A link's name spells its URI in hex.
+    """
+    view = f"files{uuid.uuid4().hex}"
+    links = {uri: uri.encode().hex() for uri in uris if uri.rpartition("/")[2].startswith((".", "_"))}
+    reader = spark.read.options(**{f"fs.viewfs.mounttable.{view}.link./{name}": uri for uri, name in links.items()})
+    paths = [f"viewfs://{view}/{links[uri]}" if uri in links else _without_globs(unquote(uri)) for uri in uris]
+    read_from = F.col("_metadata.file_path")
+    linked_uri = F.unhex(F.substring_index(read_from, "/", -1)).cast("string")
+    return reader.text(paths, lineSep="\n").select(
+        _location(F.when(read_from.startswith(f"viewfs://{view}/"), linked_uri).otherwise(read_from)).alias("location"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 
-def _location(uri: str) -> Column:
+def _location(uri: Column) -> Column:
     """The decoded path of a URI, without scheme or host."""
     encoded = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def _relative_path(spark: SparkSession, folder: str, uri: str) -> Column:
+def _relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
     """A file's path inside ``folder``, or its name if ``folder`` is the file itself."""
     root = files.absolute_path(spark, folder).rstrip("/")
     inside = F.substr(_location(uri), F.lit(len(root) + 2))

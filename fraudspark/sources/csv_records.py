@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from fraudspark.functions.balances import LEAKY_COLUMNS
 from fraudspark.functions.columns import flag, is_fraud, is_normal
-from fraudspark.schema import BALANCE_HEADERS, EXPORT_COLUMNS, LABEL, REQUIRED_HEADERS, VALUE_COLUMNS
+from fraudspark.operators.lookups import lookup
+from fraudspark.operators.running import SUM, with_running
+from fraudspark.schema import BALANCE_HEADERS, EXPORT_COLUMNS, ID, LABEL, VALUE_COLUMNS
 from fraudspark.sources.csv_files import CsvFiles, absent_from_header, evaluated_once, split_fields
 
 # Spark's casts also accept padding, "1d" or "Infinity", so numbers are matched first.
@@ -21,24 +23,24 @@ def parse_lines(csv: CsvFiles) -> DataFrame:
     """Every line with the typed transaction columns, and the ``reason`` why it cannot be loaded, if any.
 
     Reasons are ``rejected_file``, ``bad_shape`` for an open quote or a wrong field count, and ``bad_number``.
+    ``extras`` maps the names of the file's other columns to their texts.
     """
     texts = {name: F.expr(f"get(fields, places[{slot}] - 1)") for slot, name in enumerate(VALUE_COLUMNS)}
     kinds = dict(zip(VALUE_COLUMNS, EXPORT_COLUMNS.values()))
-    unreadable = [
-        F.isnull(name) & ~texts[name].isin(*_NO_NUMBER) for name, kind in kinds.items() if kind in _NUMBER_PATTERNS
-    ]
+    unreadable = [F.isnull(name) & has_value(texts[name]) for name, kind in kinds.items() if kind in _NUMBER_PATTERNS]
     reason = (
         F.when(~F.col("accepted"), "rejected_file")
         .when(~_well_shaped(), "bad_shape")
         .when(F.greatest(*unreadable), "bad_number")
     )
-    typed = evaluated_once(_with_fields(csv), **{name: _typed(texts[name], kind) for name, kind in kinds.items()})
-    return typed.withColumn("reason", reason).select(
+    values = evaluated_once(_with_fields(csv), **{name: typed(texts[name], kind) for name, kind in kinds.items()})
+    return values.withColumn("reason", reason).select(
         "file_path",
         "line_no",
         F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
         "reason",
         *VALUE_COLUMNS,
+        F.expr("map_from_arrays(extra_names, transform(extra_places, place -> get(fields, place - 1))) AS extras"),
     )
 
 
@@ -52,11 +54,47 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("file_path", "line_no", "line", "reason")
 
 
+def quarantined_lines(headers: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The :func:`bad_lines`, and the headers of rejected files with the columns that they lack."""
+    rejected = headers.where("NOT accepted").selectExpr("file_path", "line_no", "line", "'lacks ' || lacking AS reason")
+    return bad_lines(parsed).unionByName(rejected)
+
+
+def with_id_offsets(summary: DataFrame, last_id: int = 0) -> DataFrame:
+    """Give each file the ``id_offset`` after which its range of ids begins, in the order of the paths."""
+    lined_up = with_running(summary, [], ["file_path"], {"last_line_no": SUM})
+    return lined_up.select(*summary.columns, (F.col("last_line_no_before") + last_id).alias("id_offset"))
+
+
+def with_line_ids(lines: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Put a ``txn_id`` first: the file's offset plus the line's number, however the file was cut into blocks."""
+    placed = lookup(lines, offsets.select("file_path", "id_offset"), ["file_path"], "line_no")
+    return placed.select(F.expr(f"id_offset + line_no AS {ID}"), *lines.columns)
+
+
+def typed(text: Column, kind: str) -> Column:
+    """The field's value; null if it is empty or not a number of that kind."""
+    if kind == "string":
+        return F.when(text != "", text)
+    return F.when(text.rlike(_NUMBER_PATTERNS[kind]), text.try_cast(kind))
+
+
+def has_value(text: Column) -> Column:
+    """True for a field that is neither empty nor NaN."""
+    return ~text.isin(*_NO_NUMBER)
+
+
+def narrowest_type(text: Column) -> Column:
+    """Aggregate fields to ``bigint``, ``double`` or ``string``, whichever first fits all that have a value."""
+    fits = {kind: F.bool_and(F.when(has_value(text), typed(text, kind).isNotNull())) for kind in _NUMBER_PATTERNS}
+    return F.when(fits["bigint"], "bigint").when(~fits["double"], "string").otherwise("double")
+
+
 def check_headers(csv: CsvFiles) -> DataFrame:
     """Per file, the required columns and the balance columns that its header lacks."""
     return csv.headers.select(
         "file_path",
-        absent_from_header(REQUIRED_HEADERS).alias("missing_required"),
+        F.col("lacking").alias("missing_required"),
         absent_from_header(BALANCE_HEADERS).alias("missing_balances"),
         "accepted",
     )
@@ -92,16 +130,14 @@ def summarize_files(headers: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def infer_columns(csv: CsvFiles) -> DataFrame:
     """Per file and header field, the narrowest type that fits all its values, and its role in training."""
-    text = F.col("text")
     fits = (
         _with_fields(csv)
         .where(_well_shaped())
         .select("file_path", F.posexplode("fields").alias("index", "text"))
-        .where(~text.isin(*_NO_NUMBER))
         .groupBy("file_path", "index")
-        .agg(*(F.bool_and(_typed(text, kind).isNotNull()).alias(f"all_{kind}") for kind in _NUMBER_PATTERNS))
+        .agg(narrowest_type(F.col("text")).alias("fitting"))
     )
-    inferred = F.when(F.col("all_bigint"), "bigint").when(~F.col("all_double"), "string").otherwise("double")
+    inferred = F.coalesce("fitting", F.lit("double"))
     name = F.col("column_name")
     role = (
         F.when(name.isin([header for header in EXPORT_COLUMNS if header.lower() == LABEL]), "label")
@@ -123,10 +159,3 @@ def _with_fields(csv: CsvFiles) -> DataFrame:
 def _well_shaped() -> Column:
     n_quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
     return (n_quotes % 2 == 0) & (F.size("fields") == F.col("n_columns"))
-
-
-def _typed(text: Column, kind: str) -> Column:
-    """The field's value; null if it is empty or not a number of that kind."""
-    if kind == "string":
-        return F.when(text != "", text)
-    return F.when(text.rlike(_NUMBER_PATTERNS[kind]), text.try_cast(kind))

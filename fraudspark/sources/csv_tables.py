@@ -1,10 +1,13 @@
 """Tables as CSV files that read back without loss."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
 from fraudspark.functions.columns import named
+from fraudspark.runtime import session_settings
 from fraudspark.sources.versions import VersionedFolder
 
 # Spark's defaults trim text, escape with backslashes and rewrite line breaks inside quotes.
@@ -18,8 +21,11 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a new folder of CSV files, each with a header. Null, NaN and empty text become empty fields."""
+def write_csv(rows: DataFrame, folder: str, header: Sequence[str] | None = None) -> None:
+    """Write a new folder of CSV files, each with a header. Null, NaN and empty text become empty fields.
+
+    ``header`` replaces the names of the columns, and may hold names that differ only in case.
+    """
     cells = []
     for field in rows.schema:
         cell = named(field.name)
@@ -28,12 +34,17 @@ def write_csv(rows: DataFrame, folder: str) -> None:
         elif isinstance(field.dataType, StringType):
             cell = F.when(cell != "", cell)
         cells.append(cell.alias(field.name))
-    rows.select(*cells).write.options(**_DIALECT).csv(folder)
+    rows = rows.select(*cells)
+    with session_settings(rows.sparkSession, {"spark.sql.caseSensitive": "true"} if header else {}):
+        rows.toDF(*header or rows.columns).write.options(**_DIALECT).csv(folder)
+
 
+def read_csv(spark: SparkSession, schema: StructType | str, *folders: str, line_breaks: bool = True) -> DataFrame:
+    """Read what :func:`write_csv` wrote. A damaged line fails the job instead of turning into nulls.
 
-def read_csv(spark: SparkSession, schema: StructType | str, *folders: str) -> DataFrame:
-    """Read what :func:`write_csv` wrote. A damaged line fails the job instead of turning into nulls."""
-    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").schema(schema).csv(list(folders))
+    If no field can hold ``line_breaks``, large files are read in blocks by many tasks.
+    """
+    return spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST").schema(schema).csv(list(folders))
 
 
 def export_csv(rows: DataFrame, folder: str) -> DataFrame:

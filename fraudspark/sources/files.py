@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[str]:
+    """The URIs of the files at any depth of a folder, or of a single file. No name counts as hidden."""
+    system, location = _locate(spark, path)
+    pending = [location]
+    while pending:
+        for status in system.listStatus(pending.pop()):
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                yield status.getPath().toUri().toString()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
     system, location = _locate(spark, path)

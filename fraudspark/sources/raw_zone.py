@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudspark.operators.lookups import lookup
-from fraudspark.operators.running import SUM, with_running
 from fraudspark.runtime import materialize, small_table
-from fraudspark.schema import ID, REQUIRED_HEADERS, TRANSACTION_SCHEMA, VALUE_COLUMNS
-from fraudspark.sources.csv_files import CsvFiles, absent_from_header
-from fraudspark.sources.csv_records import bad_lines, good_rows, parse_lines, summarize_files
+from fraudspark.schema import ID, TRANSACTION_SCHEMA, VALUE_COLUMNS
+from fraudspark.sources.csv_files import CsvFiles
+from fraudspark.sources.csv_records import (
+    good_rows,
+    parse_lines,
+    quarantined_lines,
+    summarize_files,
+    with_id_offsets,
+    with_line_ids,
+)
 from fraudspark.sources.csv_tables import read_csv, write_csv
 from fraudspark.sources.versions import Version, VersionedFolder
 
@@ -40,22 +45,20 @@ class RawZone:
 
     def load(self, csv: CsvFiles) -> None:
         """Publish :meth:`unseen` files as one delivery. A load that stops publishes nothing."""
-        parsed, headers = materialize(parse_lines(csv)), materialize(csv.headers)
-        reason = F.concat(F.lit("lacks "), absent_from_header(REQUIRED_HEADERS)).alias("reason")
-        rejected_headers = headers.where("NOT accepted").select("file_path", "line_no", "line", reason)
+        parsed, headers = materialize(parse_lines(csv).drop("extras")), materialize(csv.headers)
+        (last_id,) = self._table("files", _FILES).agg(F.max(F.expr("id_offset + last_line_no"))).first()
 
         with self.deliveries.publishing() as delivery:
-            bad_lines(parsed).unionByName(rejected_headers).write.parquet(f"{delivery.path}/quarantine")
-            self._with_id_offsets(summarize_files(headers, parsed)).write.parquet(f"{delivery.path}/files")
-            offsets = self._table("files", _FILES, delivery).select("file_path", "id_offset")
-            placed = lookup(good_rows(parsed), offsets, ["file_path"], "line_no")
-            rows = placed.selectExpr(f"id_offset + line_no AS {ID}", *VALUE_COLUMNS, "file_path")
-            write_csv(rows, f"{delivery.path}/rows")
+            quarantined_lines(headers, parsed).write.parquet(f"{delivery.path}/quarantine")
+            with_id_offsets(summarize_files(headers, parsed), last_id or 0).write.parquet(f"{delivery.path}/files")
+            rows = with_line_ids(good_rows(parsed), self._table("files", _FILES, delivery))
+            write_csv(rows.select(ID, *VALUE_COLUMNS, "file_path"), f"{delivery.path}/rows")
 
     def rows(self, delivery: Version | None = None) -> DataFrame:
         """The transactions of all deliveries, or of one, each with its ``file_path``."""
-        paths = self._paths("rows", delivery)
-        return read_csv(self._spark, _ROWS, *paths) if paths else small_table(self._spark, [], _ROWS)
+        if paths := self._paths("rows", delivery):
+            return read_csv(self._spark, _ROWS, *paths, line_breaks=False)
+        return small_table(self._spark, [], _ROWS)
 
     def quarantine(self) -> DataFrame:
         """Bad lines, and the headers and lines of rejected files, each with its reason."""
@@ -65,12 +68,6 @@ class RawZone:
         """One summary row per delivered file."""
         return self._table("files", _FILES).drop("last_line_no", "id_offset")
 
-    def _with_id_offsets(self, summary: DataFrame) -> DataFrame:
-        """Give the new files consecutive ranges of ids after those of all earlier files."""
-        (last_id,) = self._table("files", _FILES).agg(F.max(F.expr("id_offset + last_line_no"))).first()
-        lined_up = with_running(summary, [], ["file_path"], {"last_line_no": SUM})
-        return lined_up.select(*summary.columns, (F.col("last_line_no_before") + (last_id or 0)).alias("id_offset"))
-
     def _table(self, name: str, schema: str, delivery: Version | None = None) -> DataFrame:
         paths = self._paths(name, delivery)
         return self._spark.read.schema(schema).parquet(*paths) if paths else small_table(self._spark, [], schema)

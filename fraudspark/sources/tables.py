@@ -1,18 +1,25 @@
 """Input tables: a data folder of named Parquet tables, or one table of transactions in any supported form."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudspark.functions.columns import quoted
 from fraudspark.operators.labels import without_redeliveries
-from fraudspark.runtime import materialize
-from fraudspark.schema import EXPORT_COLUMNS, ID
+from fraudspark.schema import EXPORT_COLUMNS, ID, REQUIRED_HEADERS
 from fraudspark.sources import files
-from fraudspark.sources.csv_files import SUFFIX
+from fraudspark.sources.csv_files import SUFFIX, CsvFiles, list_csv_files
+from fraudspark.sources.csv_records import with_id_offsets, with_line_ids
+from fraudspark.sources.csv_tables import read_csv
+from fraudspark.sources.csv_transactions import CsvTransactions
+from fraudspark.sources.ranged_table import RangedTable
 from fraudspark.sources.raw_zone import DELIVERIES, RawZone
 from fraudspark.sources.versions import VersionedFolder
 
+_DECLARED = {name.lower(): kind for name, kind in {ID: "bigint", **EXPORT_COLUMNS}.items()}
+
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -23,7 +30,11 @@ class DataFolder:
 
     def table(self, name: str) -> DataFrame:
         """Any table by its name."""
-        return self.spark.read.parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.parquet(self.path_of(name))
+
+    def path_of(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.path}/{name}.parquet"
 
     def history(self) -> DataFrame:
         """The labelled transactions of the past."""
@@ -42,35 +53,29 @@ class DataFolder:
         return self.table("fraud_reports")
 
 
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
+def read_transactions(
+    spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_HEADERS, quarantine: str | None = None
+) -> DataFrame:
     """Read a raw zone, a published table, or CSV or Parquet files, with column names in lower case.
 
-    CSV files must share one header; columns other than the known ones have their type inferred. Rows without
-    a ``txn_id`` are given one that holds for this run; the raw zone gives ids that last.
+    CSV files are read by the rules of the raw zone: one that lacks a ``required`` column is rejected, and bad lines
+    are left out with a warning and published in the folder ``quarantine``. Rows without a ``txn_id`` get one from
+    their file and their place in it, which does not depend on how the file is read.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The input {path} does not exist")
     if _is_raw_zone(spark, path):
         return RawZone(spark, path).rows().drop("file_path")
-    published = VersionedFolder(spark, path).latest()
-    path = published.path if published else path
-    if _holds_csv(spark, path):
-        rows = spark.read.csv(
-            path,
-            header=True,
-            inferSchema=True,
-            enforceSchema=False,
-            escape='"',
-            multiLine=bool(published),
-            recursiveFileLookup=True,
-            pathGlobFilter=f"*{SUFFIX}",
-        )
-    else:
-        rows = spark.read.parquet(path)
+    if is_download(spark, path):
+        csv = CsvTransactions.of(CsvFiles.from_listing(list_csv_files(spark, path), required)).with_own_ids()
+        bad_lines = csv.quarantine()
+        if quarantine:
+            VersionedFolder(spark, quarantine).publish_table(bad_lines)
+        return csv.table()
+    rows = _stored_rows(spark, path)
+    rows = rows if ID in map(str.lower, rows.columns) else _with_row_ids(rows)
     rows = rows.toDF(*map(str.lower, rows.columns))
-    declared = {name.lower(): kind for name, kind in {ID: "bigint", **EXPORT_COLUMNS}.items()}
-    rows = rows.withColumns({name: F.col(name).cast(declared[name]) for name in rows.columns if name in declared})
-    return rows if ID in rows.columns else materialize(rows.select(F.monotonically_increasing_id().alias(ID), "*"))
+    return rows.withColumns({name: F.col(name).cast(_DECLARED[name]) for name in rows.columns if name in _DECLARED})
 
 
 def is_download(spark: SparkSession, path: str) -> bool:
@@ -84,4 +89,24 @@ def _is_raw_zone(spark: SparkSession, path: str) -> bool:
 
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:
-    return any(uri.endswith(SUFFIX) for uri in spark.read.option("recursiveFileLookup", True).text(path).inputFiles())
+    return any(uri.endswith(SUFFIX) for uri in files.walk(spark, path))
+
+
+def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet files, or the newest version of a table that this package has published."""
+    published = VersionedFolder(spark, path).latest()
+    if published is None:
+        return spark.read.parquet(path)
+    if RangedTable(spark, path).exists():
+        return RangedTable(spark, path).read()
+    if _holds_csv(spark, published.path):
+        names = spark.read.csv(published.path, header=True).columns
+        schema = ", ".join(f"{quoted(name)} {_DECLARED.get(name, 'string')}" for name in names)
+        return read_csv(spark, schema, published.path)
+    return spark.read.parquet(published.path)
+
+
+def _with_row_ids(rows: DataFrame) -> DataFrame:
+    placed = rows.selectExpr("struct(*) AS row", "_metadata.file_path", "_metadata.row_index + 1 AS line_no")
+    offsets = with_id_offsets(placed.groupBy("file_path").agg(F.max("line_no").alias("last_line_no")))
+    return with_line_ids(placed, offsets).select(ID, "row.*")

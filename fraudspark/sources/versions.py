@@ -9,7 +9,7 @@ import re
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,7 @@ class VersionedFolder:
 
     spark: SparkSession
     path: str
+    _seen_published: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
 
     def newest_first(self, before: int | None = None) -> Iterator[Version]:
         """The published versions, or those numbered below ``before``. Of equal numbers the last attempt counts."""
@@ -41,7 +42,8 @@ class VersionedFolder:
             match = _VERSION_NAME.fullmatch(name)
             if match and (before is None or int(match[1]) < before):
                 version = Version(int(match[1]), f"{self.path}/{name}")
-                if files.exists(self.spark, f"{version.path}/{MARKER}"):
+                if name in self._seen_published or files.exists(self.spark, f"{version.path}/{MARKER}"):
+                    self._seen_published.add(name)
                     before = version.number
                     yield version
 

@@ -8,14 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudspark.models.bundle import RANDOM_FOREST, SavedBundle
 from fraudspark.operators.profiling import summarize
-from fraudspark.plans.anomalies import score_anomalies
+from fraudspark.plans.anomalies import score_anomalies, score_anomalies_in_files
 from fraudspark.plans.ingest import ingest_folder, loaded_transactions, quarantine_invalid
-from fraudspark.plans.prediction import predict, rank_features
+from fraudspark.plans.monitoring import calibrate, report_drift
+from fraudspark.plans.prediction import explain_in_conditions, held_out_importance, predict, rank_features
 from fraudspark.plans.retraining import retrain_and_compare, update_history
-from fraudspark.plans.settings import TrainingSettings
+from fraudspark.plans.settings import TrainingSettings, read_config
 from fraudspark.plans.training import train_from_path
+from fraudspark.plans.tuning import TuningSettings, tune
 from fraudspark.runtime import get_session
+from fraudspark.schema import REQUIRED_HEADERS, UNLABELLED_HEADERS
+from fraudspark.sources.csv_files import CsvFiles, list_csv_files, require_csv_files
+from fraudspark.sources.ranged_table import RangedTable
 from fraudspark.sources.tables import read_transactions
+from fraudspark.sources.versions import VersionedFolder
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -30,7 +36,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Check transactions against the declared rules, and store valid and invalid ones apart."""
-    transactions, rules = read_transactions(spark, options.data), TrainingSettings.load(options.config).validation
+    transactions, rules = _read(spark, options), TrainingSettings.load(spark, options.config).validation
     quarantine_invalid(transactions, options.output, rules)
     return rules.validate(transactions)
 
@@ -40,38 +46,84 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return train_from_path(spark, options.data, options.output, options.config)
 
 
+def _tune(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Cross-validate the configured candidates, then refit and save the best."""
+    settings = TuningSettings.from_config(read_config(spark, options.config) if options.config else {})
+    return tune(_read(spark, options), options.output, settings)
+
+
 def _anomalies(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Give every transaction two anomaly scores, tune alarm thresholds, and write the table and a report."""
-    scored = score_anomalies(read_transactions(spark, options.data), options.output, options.data)
-    return scored.groupBy("split", "if_alarm", "lof_alarm").count()
+    return _alarm_counts(score_anomalies(_read(spark, options), options.output, options.data))
+
+
+def _anomalies_in_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Like anomalies, with the features taken from whatever columns and categories the CSV files hold."""
+    csv = CsvFiles.from_listing(require_csv_files(list_csv_files(spark, options.source), options.source))
+    return _alarm_counts(score_anomalies_in_files(csv, options.output, options.source))
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Score new transactions with a saved model."""
-    saved, feed = SavedBundle(spark, options.models), read_transactions(spark, options.data)
+    saved, feed = SavedBundle(spark, options.models), _read(spark, options, labelled=False)
     return predict(feed, saved, options.output, options.model, keep=feed.columns)
 
 
 def _explain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rank the features that drive a saved model's scores on new transactions."""
     saved = SavedBundle(spark, options.models)
-    return rank_features(read_transactions(spark, options.data), saved, options.output, options.model)
+    return rank_features(_read(spark, options, labelled=False), saved, options.output, options.model)
+
+
+def _conditions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Explain the score of each transaction of a feed in readable conditions."""
+    saved, (history, feed) = SavedBundle(spark, options.models), _history_and_feed(spark, options)
+    explained = explain_in_conditions(feed, history, saved, options.model)
+    return VersionedFolder(spark, options.output).publish_table(explained)
+
+
+def _importance(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rank the features by the average precision that a saved model loses on held-out rows without each."""
+    ranking = held_out_importance(_read(spark, options), SavedBundle(spark, options.models), options.model)
+    return VersionedFolder(spark, options.output).publish_table(ranking)
+
+
+def _drift(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Measure how far a saved model's inputs and score have shifted from the history to the feed."""
+    saved = SavedBundle(spark, options.models)
+    report = report_drift(*_history_and_feed(spark, options), saved, options.output, options.model)
+    return report.select("feature", "psi").distinct().orderBy("psi", ascending=False)
+
+
+def _calibrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fit and save the map from a saved model's scores to the fraud rates of the history."""
+    calibrate(_read(spark, options), SavedBundle(spark, options.models), options.output, options.model)
+    return VersionedFolder(spark, options.output).read_table()
 
 
 def _merge_labels(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge corrected labels and newly labelled transactions into a stored copy of the history."""
-    return update_history(*_history_feed_reports(spark, options), options.output).groupBy("action").count()
+    reports, store = spark.read.parquet(options.reports), RangedTable(spark, options.output)
+    return update_history(*_history_and_feed(spark, options), reports, store).groupBy("action").count()
 
 
 def _retrain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Retrain the forest and compare it with the saved one on newly labelled transactions."""
-    saved = SavedBundle(spark, options.models)
-    return retrain_and_compare(*_history_feed_reports(spark, options), saved, options.output)
+    saved, reports = SavedBundle(spark, options.models), spark.read.parquet(options.reports)
+    return retrain_and_compare(*_history_and_feed(spark, options), reports, saved, options.output)
 
 
-def _history_feed_reports(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, ...]:
-    history, feed = (read_transactions(spark, path) for path in (options.data, options.feed))
-    return history, feed, spark.read.parquet(options.reports)
+def _read(spark: SparkSession, options: argparse.Namespace, option: str = "data", labelled: bool = True) -> DataFrame:
+    required = REQUIRED_HEADERS if labelled else UNLABELLED_HEADERS
+    return read_transactions(spark, getattr(options, option), required, f"{options.output}/bad_lines/{option}")
+
+
+def _history_and_feed(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    return _read(spark, options), _read(spark, options, "feed", labelled=False)
+
+
+def _alarm_counts(scored: DataFrame) -> DataFrame:
+    return scored.groupBy("split", "if_alarm", "lof_alarm").count()
 
 
 # Each command's job, its required options and its optional ones.
@@ -79,9 +131,15 @@ _COMMANDS: dict[str, tuple[Job, Sequence[str], Sequence[str]]] = {
     "ingest": (_ingest, ["source", "raw-zone"], []),
     "validate": (_validate, ["data", "output"], ["config"]),
     "train": (_train, ["output"], ["data", "config"]),
+    "tune": (_tune, ["data", "output"], ["config"]),
     "anomalies": (_anomalies, ["data", "output"], []),
+    "anomalies-in-files": (_anomalies_in_files, ["source", "output"], []),
     "predict": (_predict, ["models", "data", "output"], ["model"]),
     "explain": (_explain, ["models", "data", "output"], ["model"]),
+    "conditions": (_conditions, ["models", "data", "feed", "output"], ["model"]),
+    "importance": (_importance, ["models", "data", "output"], ["model"]),
+    "drift": (_drift, ["models", "data", "feed", "output"], ["model"]),
+    "calibrate": (_calibrate, ["models", "data", "output"], ["model"]),
     "merge-labels": (_merge_labels, ["data", "feed", "reports", "output"], []),
     "retrain": (_retrain, ["models", "data", "feed", "reports", "output"], []),
 }

@@ -17,17 +17,23 @@ from pyspark.sql import functions as F
 
 from fraudspark.functions.columns import FRAUD_CUT, has_label, is_fraud
 from fraudspark.functions.draws import DEFAULT_SEED, random_below, random_bits
-from fraudspark.functions.vectors import MatrixFunction, to_matrix
-from fraudspark.operators.metrics import evaluate
+from fraudspark.functions.vectors import MatrixFunction, to_lists, to_matrix
+from fraudspark.operators.running import SUM, with_running
 from fraudspark.operators.sampling import class_sizes
-from fraudspark.runtime import small_table, task_count
+from fraudspark.runtime import materialize, small_table, task_count
 from fraudspark.schema import ID, INPUTS, LABEL, SCORE, require_choice
 
 RING_ROWS = 16_384
-BROADCAST_SCORES = 12_000_000
+RANGE_ROWS = 250_000
+SAMPLED_RINGS = 1 / 256
 UNSHUFFLED = -1
 
 _RESULT_SCHEMA = "feature string, baseline double, importance_mean double, importance_std double, place int"
+_TALLY = np.dtype([(SCORE, "f8"), ("n_fraud", "i8"), ("n_normal", "i8")])
+_RANGES = (
+    "trial bigint, range bigint, n_fraud bigint, n_normal bigint, doubled_losses decimal(38), "
+    "steps array<struct<n: bigint, tp: bigint, fp: bigint>>"
+)
 
 # Takes a trial's number with the fraud marks and scores of one ring, and returns equally long columns.
 Summarize = Callable[[int, np.ndarray, np.ndarray], Mapping[str, Sequence]]
@@ -44,23 +50,23 @@ class Trials:
         self.count = n_features * n_repeats + 1
         self._predict, self._n_repeats = predict, n_repeats
 
-        n_rings = math.ceil((self.n_normal + self.n_fraud) / RING_ROWS)
+        n_rings = max(math.ceil((self.n_normal + self.n_fraud) / RING_ROWS), 1)
         repeats = F.explode(F.sequence(F.lit(0), F.lit(n_repeats - 1)))
         dealt = (
             rows.where(has_label())
             .withColumn("repeat", repeats)
             .select(
                 "repeat",
-                (F.col("repeat") * n_rings + random_below(max(n_rings, 1), seed, "ring", "repeat", ID)).alias("ring"),
+                (F.col("repeat") * n_rings + random_below(n_rings, seed, "ring", "repeat", ID)).alias("ring"),
                 random_bits(seed, "seat", "repeat", ID).alias("seat"),
                 is_fraud().alias("fraud"),
                 INPUTS,
             )
         )
-        self._rings = dealt.repartitionById(task_count(rows.sparkSession), "ring").groupBy("ring")
+        self._dealt, self._n_rings = dealt, n_rings
 
-    def summarize(self, summarize: Summarize, schema: str) -> DataFrame:
-        """``trial`` and the columns that ``summarize`` makes of each trial in each ring."""
+    def summarize(self, summarize: Summarize, schema: str, share: float = 1.0) -> DataFrame:
+        """``trial`` and the columns that ``summarize`` makes of each trial in each ring, or in a ``share`` of them."""
         predict, n_repeats = self._predict, self._n_repeats
 
         def run_trials(ring: pa.Table) -> pa.Table:
@@ -78,7 +84,9 @@ class Trials:
                 summaries.append(summary(slot * n_repeats + repeat, _rescored(predict, inputs, unshuffled, slot)))
             return pa.concat_tables(summaries)
 
-        return self._rings.applyInArrow(run_trials, f"trial bigint, {schema}")
+        chosen = self._dealt.where(F.col("ring") % self._n_rings < share * self._n_rings)
+        rings = chosen.repartitionById(task_count(chosen.sparkSession), "ring").groupBy("ring")
+        return rings.applyInArrow(run_trials, f"trial bigint, {schema}")
 
     def shares(self, count: Callable[[int, np.ndarray, np.ndarray], int], out_of: int) -> dict[int, Fraction]:
         """Per trial, a count added up over all rings, as an exact share of ``out_of``; nothing if that is 0."""
@@ -103,31 +111,74 @@ def _accuracy(trials: Trials) -> Mapping[int, Fraction]:
     return trials.shares(n_right, trials.n_normal + trials.n_fraud)
 
 
-def _roc_auc(trials: Trials) -> Mapping[int, Fraction | float]:
-    """While the frauds' scores are few enough to broadcast, normal rows are ranked among them in place."""
-    if trials.n_fraud * trials.count > BROADCAST_SCORES:
-        return _by_sorting(trials, "roc_auc")
-    per_ring = trials.summarize(lambda _trial, fraud, scores: {"scores": [scores[fraud]]}, "scores array<double>")
-    per_trial = per_ring.toArrow().to_pandas().groupby("trial")["scores"]
-    fraud_scores = {trial: np.sort(np.concatenate(parts.tolist())) for trial, parts in per_trial}
+def _roc_auc(trials: Trials) -> Mapping[int, Fraction]:
+    # Pairs are counted as decimals because their number outgrows 64 bits.
+    doubled_losses = F.expr("doubled_losses + CAST(n_fraud AS decimal(18)) * 2 * n_normal_before")
+    totals = _with_higher_ranges(_score_ranges(trials)).groupBy("trial").agg(F.sum(doubled_losses)).collect()
+    n_pairs = trials.n_normal * trials.n_fraud
+    return {trial: 1 - Fraction(int(total), 2 * n_pairs) for trial, total in totals} if n_pairs else {}
 
-    def doubled_wins(trial: int, fraud: np.ndarray, scores: np.ndarray) -> int:
-        normal_scores = np.sort(scores[~fraud])
-        return sum(normal_scores.searchsorted(fraud_scores[trial], side).sum() for side in ("left", "right"))
 
-    return trials.shares(doubled_wins, 2 * trials.n_normal * trials.n_fraud)
+def _average_precision(trials: Trials) -> Mapping[int, Fraction]:
+    if not trials.n_fraud:
+        return dict.fromkeys(range(UNSHUFFLED, trials.count - 1), Fraction(0))
+    ranges = materialize(_score_ranges(trials))
+    precision = "(n_fraud_before + step.tp) / (n_fraud_before + step.tp + n_normal_before + step.fp)"
+    # Added up as decimals, the ranges give the same total in any order.
+    precisions = F.expr(f"aggregate(steps, 0D, (total, step) -> total + step.n * {precision})").cast("decimal(28, 15)")
+    placed = ranges.select("trial", "range", "steps").join(_with_higher_ranges(ranges), ["trial", "range"])
+    totals = placed.groupBy("trial").agg(F.sum(precisions)).collect()
+    return {trial: Fraction(total) / trials.n_fraud for trial, total in totals}
 
 
-def _average_precision(trials: Trials) -> Mapping[int, float]:
-    return _by_sorting(trials, "pr_auc")
+def _score_ranges(trials: Trials) -> DataFrame:
+    """Per trial and range of scores: its class counts, and how its frauds rank within it.
 
-
-def _by_sorting(trials: Trials, metric: str) -> dict[int, float]:
-    def every_row(_trial: int, fraud: np.ndarray, scores: np.ndarray) -> dict[str, np.ndarray]:
-        return {LABEL: fraud.astype(np.int8), SCORE: scores}
-
-    scores = trials.summarize(every_row, f"{LABEL} tinyint, {SCORE} double")
-    return dict(evaluate(scores, ["trial"]).select("trial", metric).collect())
+    A ring sends each range its distinct scores, packed into one row, so scores are shuffled once and none reaches
+    the driver but the borders of the ranges. Those come from a share of the rings and only balance the work.
+    """
+    n_ranges = math.ceil((trials.n_normal + trials.n_fraud) / RANGE_ROWS)
+    sample = trials.summarize(lambda _trial, _fraud, scores: {SCORE: scores}, f"{SCORE} double", SAMPLED_RINGS)
+    levels = [number / n_ranges for number in range(1, n_ranges)]
+    borders = np.unique(sample.approxQuantile(SCORE, levels, 0.1 / n_ranges) if levels else [])
+    packed = trials.summarize(lambda _trial, *ring: _packed(borders, *ring), "range bigint, tallies binary")
+    return packed.groupBy("trial", "range").applyInArrow(_ranked_range, _RANGES)
+
+
+def _packed(borders: np.ndarray, fraud: np.ndarray, scores: np.ndarray) -> dict[str, Sequence]:
+    tallies = _tallied(scores, fraud, ~fraud)
+    ranges, firsts = np.unique(borders.searchsorted(tallies[SCORE]), return_index=True)
+    return {"range": ranges, "tallies": [part.tobytes() for part in np.split(tallies, firsts[1:])]}
+
+
+def _tallied(scores: np.ndarray, n_fraud: np.ndarray, n_normal: np.ndarray) -> np.ndarray:
+    """The distinct scores in rising order, with the rows of each class at them."""
+    distinct, places = np.unique(scores, return_inverse=True)
+    return np.rec.fromarrays([distinct, np.bincount(places, n_fraud), np.bincount(places, n_normal)], _TALLY)
+
+
+def _ranked_range(parts: pa.Table) -> pa.Table:
+    heard = np.frombuffer(b"".join(parts["tallies"].to_pylist()), _TALLY)
+    from_top = _tallied(heard[SCORE], heard["n_fraud"], heard["n_normal"])[::-1]
+    tp, fp = from_top["n_fraud"].cumsum(), from_top["n_normal"].cumsum()
+    at = np.flatnonzero(from_top["n_fraud"])
+    frauds, doubled_above = from_top["n_fraud"][at], 2 * fp[at] - from_top["n_normal"][at]
+    steps = pa.StructArray.from_arrays([frauds, tp[at], fp[at]], ["n", "tp", "fp"])
+    return pa.table(
+        {
+            "trial": parts["trial"][:1],
+            "range": parts["range"][:1],
+            "n_fraud": tp[-1:],
+            "n_normal": fp[-1:],
+            "doubled_losses": pa.array([math.sumprod(frauds.tolist(), doubled_above.tolist())], pa.decimal128(38)),
+            "steps": to_lists(steps, [len(steps)]),
+        }
+    )
+
+
+def _with_higher_ranges(ranges: DataFrame) -> DataFrame:
+    counts = {"n_fraud": SUM, "n_normal": SUM}
+    return with_running(ranges.drop("steps"), ["trial"], ["range"], counts, descending=True)
 
 
 SCORINGS = {"accuracy": _accuracy, "roc_auc": _roc_auc, "average_precision": _average_precision}

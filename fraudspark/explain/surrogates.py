@@ -11,7 +11,7 @@ once, and explaining a batch of rows takes three matrix products.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -22,9 +22,10 @@ from fraudspark.explain.attributions import ranked
 from fraudspark.functions.columns import flag
 from fraudspark.functions.draws import DEFAULT_SEED
 from fraudspark.functions.vectors import MatrixFunction, apply_to_vectors, name_at
+from fraudspark.operators.preprocessing import Feature
 from fraudspark.operators.quantiles import QUARTILES, SortedColumns
 from fraudspark.runtime import small_table, spread
-from fraudspark.schema import ID, INPUTS
+from fraudspark.schema import INPUTS
 
 N_PERTURBED = 5000
 N_CONDITIONS = 10
@@ -62,6 +63,16 @@ class QuartileBins:
         )
         return cls(edges, statistics)
 
+    def conditions(self, features: Sequence[Feature]) -> DataFrame:
+        """Per ``feature`` and ``bin``: the ``condition`` on the model input, and its bounds in the feature's units."""
+        rows = []
+        for slot, (feature, edges) in enumerate(zip(features, self.edges)):
+            for number, bounds in enumerate(pairwise([None, *edges, None])):
+                values = (None if edge is None else round(edge * feature.spread + feature.center, 4) for edge in bounds)
+                rows.append((feature.name, slot, number, _in_words(feature.name, *bounds), *values))
+        schema = "feature string, slot int, bin int, condition string, lower_value double, upper_value double"
+        return small_table(self.statistics.sparkSession, rows, schema)
+
 
 def explain_locally(
     rows: DataFrame,
@@ -71,17 +82,18 @@ def explain_locally(
     n_conditions: int = N_CONDITIONS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """``(txn_id, feature, bin, weight, place)``: each row's strongest conditions under any ``predict``.
+    """Each row's strongest conditions under any ``predict``: ``feature``, ``bin``, ``weight`` and ``place``.
 
-    ``weight`` estimates how much lying in the row's bin of the feature raises the score near the row.
+    ``weight`` estimates how much lying in the row's bin of the feature raises the score near the row. The
+    row's other columns than ``inputs`` come first.
     """
     surrogate = _Surrogate.around(bins, predict, np.random.default_rng(seed))
-    n_features = len(feature_names)
-    fitted = spread(rows).select(ID, apply_to_vectors(surrogate.effects_and_bins, "array<double>").alias("fit"))
+    n_features, kept = len(feature_names), rows.drop(INPUTS).columns
+    fitted = spread(rows).select(*kept, apply_to_vectors(surrogate.effects_and_bins, "array<double>").alias("fit"))
     strengths = F.transform(F.slice("fit", 1, n_features), lambda effect: F.abs(effect))
     strongest = F.slice(ranked(strengths), 1, n_conditions)
-    return fitted.select(ID, "fit", F.inline(strongest)).select(
-        ID,
+    return fitted.select(*kept, "fit", F.inline(strongest)).select(
+        *kept,
         name_at(feature_names).alias("feature"),
         F.get("fit", F.col("slot") + n_features).cast("int").alias("bin"),
         F.get("fit", "slot").alias("weight"),
@@ -134,6 +146,12 @@ class _Surrogate:
         return np.hstack([np.vstack(effects)[places], own_bins])
 
 
+def _in_words(name: str, lower: float | None, upper: float | None) -> str:
+    if upper is None:
+        return name if lower is None else f"{name} > {lower:z.2f}"
+    return f"{name} <= {upper:z.2f}" if lower is None else f"{lower:z.2f} < {name} <= {upper:z.2f}"
+
+
 def _truncated_normal(of_bin: Row, random: np.random.Generator) -> list[float]:
     """One value per perturbed row, with the bin's mean and deviation, inside its bounds."""
     if not of_bin.sd_value > 0:

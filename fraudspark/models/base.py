@@ -10,6 +10,9 @@ from fraudspark.functions.columns import FRAUD_CUT, flag
 from fraudspark.functions.vectors import apply_to_vectors
 from fraudspark.schema import SCORE
 
+# Scores that differ only by the order of a floating-point sum should tie.
+SCORE_DECIMALS = 9
+
 
 class FraudModel(ABC):
     """Maps model inputs to a score from 0 to 1; higher is more suspicious.
@@ -40,6 +43,10 @@ class FraudModel(ABC):
         """The score of the ``inputs`` column."""
         return apply_to_vectors(self.predict, "double")
 
+    def comparable_score(self) -> Column:
+        """The score rounded for ranking."""
+        return F.round(self.score(), SCORE_DECIMALS)
+
     def prediction(self, score: Column) -> Column:
         """The 0/1 verdict on a score."""
         return flag(score >= FRAUD_CUT)

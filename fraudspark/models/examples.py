@@ -1,4 +1,4 @@
-"""Weighted training examples in a layout that depends only on their content."""
+"""Training examples in a layout that depends only on their content."""
 
 import math
 from collections.abc import Mapping
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudspark.functions.columns import is_fraud, is_normal
+from fraudspark.functions.draws import DEFAULT_SEED, random_fraction
 from fraudspark.operators.sampling import WEIGHT, balanced_weights, weight_by_class
 from fraudspark.runtime import materialize
 from fraudspark.schema import COPY, ID, INPUTS, LABEL, require_choice
@@ -15,10 +16,13 @@ from fraudspark.schema import COPY, ID, INPUTS, LABEL, require_choice
 MIN_PARTITIONS = 8
 ROWS_PER_PARTITION = 250_000
 
+# ``"balanced"``, weights by label, or ``None`` for equal weights.
+ClassWeight = str | Mapping[int, float] | None
+
 
 @dataclass(frozen=True)
 class Examples:
-    """``(inputs, isfraud, weight)`` rows, ready for the many passes of a fit.
+    """``(inputs, isfraud)`` rows, ready for the many passes of any number of fits.
 
     Bootstrap draws and floating-point sums depend on where rows lie. Placing and ordering rows by their
     key makes a fit repeatable whatever the layout of its input, and after the loss of an executor.
@@ -26,19 +30,31 @@ class Examples:
 
     rows: DataFrame
     n_features: int
+    class_sizes: tuple[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, class_weight: str | Mapping[int, float] | None) -> "Examples":
-        """``class_weight`` is ``"balanced"``, weights by label, or ``None`` for equal weights."""
-        if not isinstance(class_weight, Mapping):
-            require_choice("class weight", class_weight, ["balanced", None])
+    def of(cls, rows: "DataFrame | Examples", max_rows: int | None = None) -> "Examples":
+        """Lay out a table with ``txn_id``, ``inputs`` and a 0/1 label, or a sample of about ``max_rows`` of it."""
+        if isinstance(rows, Examples):
+            return rows
+        key = [name for name in (ID, COPY) if name in rows.columns]
+        if max_rows is not None:
+            rows = rows.where(random_fraction(DEFAULT_SEED, "fitted", *key) * rows.count() < max_rows)
         *sizes, n_features = rows.agg(F.count_if(is_normal()), F.count_if(is_fraud()), F.max(F.size(INPUTS))).first()
         if not all(sizes):
             raise ValueError(f"A classifier needs both classes, but got {sizes[0]} normal and {sizes[1]} fraud rows")
-        weights = balanced_weights(sizes) if class_weight == "balanced" else class_weight or {}
 
-        key = [name for name in (ID, COPY) if name in rows.columns]
         n_partitions = MIN_PARTITIONS * math.ceil(sum(sizes) / (MIN_PARTITIONS * ROWS_PER_PARTITION))
         placed = rows.repartition(n_partitions, *key).sortWithinPartitions(*key)
-        weight = weight_by_class({int(label): value for label, value in weights.items()})
-        return cls(materialize(placed.select(INPUTS, LABEL, weight.alias(WEIGHT))), n_features)
+        return cls(materialize(placed.select(INPUTS, LABEL)), n_features, tuple(sizes))
+
+    def weighted(self, class_weight: ClassWeight) -> DataFrame:
+        """The rows with their ``weight``."""
+        weights = balanced_weights(self.class_sizes) if class_weight == "balanced" else class_weight or {}
+        return self.rows.withColumn(WEIGHT, weight_by_class({int(label): value for label, value in weights.items()}))
+
+
+def require_class_weight(class_weight: ClassWeight) -> None:
+    """Raise a ``ValueError`` unless the value is a way to weight classes."""
+    if not isinstance(class_weight, Mapping):
+        require_choice("class_weight", class_weight, ["balanced", None])

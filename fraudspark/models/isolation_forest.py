@@ -16,7 +16,7 @@ from fraudspark.models.base import FraudModel
 from fraudspark.models.ensemble import Ensemble, Tree
 from fraudspark.operators.quantiles import exact_quantile
 from fraudspark.runtime import materialize, task_count
-from fraudspark.schema import ID, INPUTS, SCORE
+from fraudspark.schema import ID, INPUTS, SCORE, require_count, require_count_or_share, require_positive
 
 NEUTRAL_SCORE = 0.5
 AUTO_SAMPLE_SIZE = 256
@@ -64,16 +64,23 @@ class IsolationForest(FraudModel):
 
 @dataclass(frozen=True)
 class IsolationForestTrainer:
-    """Settings of an Isolation Forest. ``contamination`` is the share of training rows to call outliers."""
+    """Settings of an Isolation Forest. ``contamination`` is the share of training rows to call outliers.
+
+    ``max_samples`` is the number of rows per tree, or as a float their share. One task holds a tree's rows.
+    """
 
     n_estimators: int = 100
-    max_samples: int | str = "auto"
+    max_samples: int | float | str = "auto"
     contamination: float | str = "auto"
     random_state: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        if self.max_samples != "auto" and not (isinstance(self.max_samples, int) and self.max_samples >= 2):
-            raise ValueError(f"max_samples must be 'auto' or a row count of at least 2, not {self.max_samples!r}")
+        require_count("n_estimators", self.n_estimators)
+        require_count("random_state", self.random_state, 0)
+        if self.max_samples != "auto":
+            require_count_or_share("max_samples", self.max_samples, 2)
+        if self.contamination != "auto":
+            require_positive("contamination", self.contamination, 0.5)
 
     def fit(self, rows: DataFrame) -> IsolationForest:
         """Fit on a table with ``txn_id`` and ``inputs``; labels are not used."""
@@ -89,7 +96,8 @@ class IsolationForestTrainer:
         n_rows, n_features = rows.agg(F.count("*"), F.max(F.size(INPUTS))).first()
         if n_rows < 2:
             return None
-        size = min(AUTO_SAMPLE_SIZE if self.max_samples == "auto" else self.max_samples, n_rows)
+        wanted = AUTO_SAMPLE_SIZE if self.max_samples == "auto" else self.max_samples
+        size = max(int(wanted * n_rows), 2) if isinstance(wanted, float) else min(wanted, n_rows)
         seed = self.random_state
 
         def grow_tree(candidates: pa.Table) -> pa.Table:

@@ -1,11 +1,11 @@
-"""L2-regularised logistic regression, fitted by distributed Newton steps.
+"""Regularised logistic regression, fitted by distributed Newton steps.
 
 Money features are so heavy-tailed that MLlib's first-order solver needs well over a hundred passes over
 the data. With few features the exact curvature is cheap to sum up, and about a dozen passes suffice.
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from fraudspark.functions.draws import DEFAULT_SEED
 from fraudspark.functions.vectors import to_matrix
 from fraudspark.models.base import FraudModel
-from fraudspark.models.examples import Examples
+from fraudspark.models.examples import ClassWeight, Examples, require_class_weight
 from fraudspark.operators.sampling import WEIGHT
-from fraudspark.schema import INPUTS, LABEL, require_choice
+from fraudspark.schema import INPUTS, LABEL, require_choice, require_count, require_positive
 
 MAX_LOG_ODDS = 700.0
 SUFFICIENT_DECREASE = 1e-4
 NOISE_LEVEL = 1e-15
+FLAT_CURVATURE = 1e-12
+KINK_TOLERANCE = 1e-9
+ACTIVE_SET_CHANGES = 20
 
 logger = logging.getLogger(__name__)
 
@@ -62,21 +65,64 @@ class LogisticModel(FraudModel):
 
 
 class _Expansion(NamedTuple):
-    """The objective and its first two derivatives at some coefficients."""
+    """The objective at some coefficients, and the first two derivatives of its smooth part.
 
+    ``kinks`` holds each coefficient's penalty on its absolute value.
+    """
+
+    coefficients: np.ndarray
+    kinks: np.ndarray
     value: float
     gradient: np.ndarray
     curvature: np.ndarray
 
+    def steepest_slope(self) -> np.ndarray:
+        """The shortest subgradient, which vanishes at the minimum."""
+        at_zero = self.gradient - self.gradient.clip(-self.kinks, self.kinks)
+        return np.where(self.coefficients == 0, at_zero, self.gradient + self.kinks * np.sign(self.coefficients))
+
+    def promised_gain(self, step: np.ndarray) -> float:
+        """By how much a step lowers the objective, to first order."""
+        return self.kinks @ (np.abs(self.coefficients) - np.abs(self.coefficients + step)) - self.gradient @ step
+
     def newton_step(self) -> np.ndarray:
-        units = np.sqrt(np.diag(self.curvature).clip(min=1.0))
-        return -np.linalg.lstsq(self.curvature / np.outer(units, units), self.gradient / units, rcond=1e-15)[0] / units
+        """The step to the minimum of the quadratic model with its kinks, by the active-set method.
+
+        Coefficients move with their signs fixed. One that reaches zero stays there, until its slope exceeds its kink.
+        """
+        step, signs = np.zeros(len(self.kinks)), np.sign(self.coefficients)
+        for _ in range(ACTIVE_SET_CHANGES * len(step)):
+            free = (signs != 0) | (self.kinks == 0)
+            move = self._solve(self.gradient + self.curvature @ step + self.kinks * signs, free)
+            shrinking = np.flatnonzero((self.kinks > 0) & (signs * move < 0))
+            room = -(self.coefficients + step)[shrinking] / move[shrinking]
+            step += room.min(initial=1.0) * move
+            if room.min(initial=1.0) < 1:
+                stopped = shrinking[room.argmin()]
+                step[stopped], signs[stopped] = -self.coefficients[stopped], 0
+                continue
+            slope = self.gradient + self.curvature @ step
+            excess = np.where(free, 0, np.abs(slope) - self.kinks)
+            if excess.max() <= KINK_TOLERANCE:
+                break
+            signs[excess.argmax()] = -np.sign(slope[excess.argmax()])
+        return step
+
+    def _solve(self, slope: np.ndarray, free: np.ndarray) -> np.ndarray:
+        curvature, move = self.curvature[np.ix_(free, free)], np.zeros(len(free))
+        units = np.sqrt(np.diag(curvature).clip(min=1.0))
+        # Collinear inputs leave directions without curvature, along which a kink must still be able to pull.
+        scaled = curvature / np.outer(units, units) + np.diag(FLAT_CURVATURE * (self.kinks[free] > 0))
+        move[free] = -np.linalg.lstsq(scaled, slope[free] / units, rcond=1e-15)[0] / units
+        return move
 
 
 @dataclass(frozen=True)
 class LogisticTrainer:
-    """Minimises half the squared weights plus ``C`` times the weighted log loss; the intercept is free.
+    """Minimises a penalty on the weights plus ``C`` times the weighted log loss; the intercept is free.
 
+    The penalty ``l2`` is half the sum of the squared weights, ``l1`` the sum of the absolute ones, and
+    ``elasticnet`` their mix with the share ``l1_ratio`` of the second.
     Fitting ends when less than ``tol`` of the objective is left to gain, or after ``max_iter`` passes.
     It involves no randomness; ``random_state`` is accepted so that all models can be configured alike.
     """
@@ -85,35 +131,42 @@ class LogisticTrainer:
     C: float = 1.0
     max_iter: int = 1000
     tol: float = 1e-9
-    class_weight: str | Mapping[int, float] | None = None
+    class_weight: ClassWeight = None
     random_state: int = DEFAULT_SEED
+    l1_ratio: float = 0.5
 
     def __post_init__(self) -> None:
-        require_choice("penalty", self.penalty, ["l2"])
-
-    def fit(self, rows: DataFrame) -> LogisticModel:
-        """Fit on a table with ``txn_id``, ``inputs`` and a 0/1 label."""
-        return self.minimize(rows)[0]
-
-    def minimize(self, rows: DataFrame) -> tuple[LogisticModel, float]:
+        require_choice("penalty", self.penalty, ["l2", "l1", "elasticnet"])
+        require_positive("C", self.C)
+        require_positive("tol", self.tol)
+        require_positive("l1_ratio", self.l1_ratio, 1)
+        require_count("max_iter", self.max_iter)
+        require_class_weight(self.class_weight)
+
+    def fit(self, rows: DataFrame | Examples, start: LogisticModel | None = None) -> LogisticModel:
+        """Fit on a table with ``txn_id``, ``inputs`` and a 0/1 label. A good ``start`` saves passes."""
+        return self.minimize(rows, start)[0]
+
+    def minimize(self, rows: DataFrame | Examples, start: LogisticModel | None = None) -> tuple[LogisticModel, float]:
         """The fitted model and the objective that it reaches."""
-        examples = Examples.of(rows, self.class_weight)
-        coefficients = np.zeros(examples.n_features + 1)
-        here = self._expand(examples.rows, coefficients)
+        examples = Examples.of(rows)
+        weighted = examples.weighted(self.class_weight)
+        coefficients = [*start.weights, start.intercept] if start else [0.0] * (examples.n_features + 1)
+        here = self._expand(weighted, np.array(coefficients))
         step = here.newton_step()
         for _ in range(self.max_iter):
-            # Under the penalty, half the squared gradient bounds what is left to gain.
-            promised_gain, possible_gain = -here.gradient @ step, here.gradient @ here.gradient / 2
+            # Under the L2 penalty, half the squared slope bounds what is left to gain.
+            promised_gain, possible_gain = here.promised_gain(step), np.sum(here.steepest_slope() ** 2) / 2
             if possible_gain <= self.tol * here.value or promised_gain <= NOISE_LEVEL * here.value:
                 break
-            there = self._expand(examples.rows, coefficients + step)
+            there = self._expand(weighted, here.coefficients + step)
             if there.value <= here.value - SUFFICIENT_DECREASE * promised_gain:
-                coefficients, here, step = coefficients + step, there, there.newton_step()
+                here, step = there, there.newton_step()
             else:
                 step = step / 4
         else:
             logger.warning("The logistic regression used all of its %d passes", self.max_iter)
-        *weights, intercept = coefficients.tolist()
+        *weights, intercept = here.coefficients.tolist()
         return LogisticModel(tuple(weights), intercept), here.value
 
     def _expand(self, rows: DataFrame, coefficients: np.ndarray) -> _Expansion:
@@ -127,11 +180,14 @@ class LogisticTrainer:
         totals = rows.mapInArrow(sum_batches, "position bigint, part double").groupBy("position").sum("part")
         size = len(coefficients)
         loss, gradient, curvature = np.split(self.C * np.array(sorted(totals.collect()))[:, 1], [1, 1 + size])
-        penalised = np.append(np.ones(size - 1), 0.0)
+        l1_share = {"l2": 0.0, "l1": 1.0}.get(self.penalty, self.l1_ratio)
+        kinks, ridges = np.outer([l1_share, 1 - l1_share], np.append(np.ones(size - 1), 0.0))
         return _Expansion(
-            float(loss[0] + penalised @ coefficients**2 / 2),
-            gradient + penalised * coefficients,
-            curvature.reshape(size, size) + np.diag(penalised),
+            coefficients,
+            kinks,
+            float(loss[0] + kinks @ np.abs(coefficients) + ridges @ coefficients**2 / 2),
+            gradient + ridges * coefficients,
+            curvature.reshape(size, size) + np.diag(ridges),
         )
 
 

@@ -1,7 +1,7 @@
 """The random forest classifier: fitted by MLlib, then held as plain trees that can be saved and explained."""
 
+import logging
 import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,21 +11,29 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudspark.functions.draws import DEFAULT_SEED
+from fraudspark.functions.trees import NO_CHILD
 from fraudspark.models.base import FraudModel
 from fraudspark.models.ensemble import Ensemble, Tree
-from fraudspark.models.examples import Examples
+from fraudspark.models.examples import ClassWeight, Examples, require_class_weight
 from fraudspark.operators.sampling import WEIGHT
 from fraudspark.runtime import scratch_folder
-from fraudspark.schema import INPUTS, LABEL
+from fraudspark.schema import INPUTS, LABEL, require_choice, require_count, require_count_or_share
 
+# MLlib grows no deeper trees.
 DEEPEST_TREE = 30
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RandomForest(FraudModel):
-    """Scores a row by the mean fraud share of the leaves that it reaches."""
+    """Scores a row by the mean fraud share of the leaves that it reaches.
+
+    A freshly fitted forest knows its ``smallest_split``: the fewest sampled rows at any node that splits.
+    """
 
     ensemble: Ensemble
+    smallest_split: int | None = None
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         return self.ensemble.mean_value(inputs)
@@ -33,31 +41,53 @@ class RandomForest(FraudModel):
 
 @dataclass(frozen=True)
 class RandomForestTrainer:
-    """Settings of a random forest. ``max_bins`` is the number of candidate thresholds per feature."""
+    """Settings of a random forest. ``max_bins`` is the number of candidate thresholds per feature.
+
+    A float for ``max_features`` is a share of the features, and one for ``min_samples_*`` a share of the rows.
+    """
 
     n_estimators: int = 100
     max_depth: int | None = 10
-    max_features: int | str = "sqrt"
-    min_samples_leaf: int = 1
+    max_features: int | float | str | None = "sqrt"
+    min_samples_leaf: int | float = 1
     criterion: str = "gini"
     bootstrap: bool = True
-    class_weight: str | Mapping[int, float] | None = None
+    class_weight: ClassWeight = None
     random_state: int = DEFAULT_SEED
     max_bins: int = 64
-
-    def fit(self, rows: DataFrame) -> RandomForest:
+    min_samples_split: int | float = 2
+
+    def __post_init__(self) -> None:
+        require_count("n_estimators", self.n_estimators)
+        require_count("max_bins", self.max_bins, 2)
+        require_count("random_state", self.random_state, 0)
+        require_count_or_share("min_samples_leaf", self.min_samples_leaf)
+        require_count_or_share("min_samples_split", self.min_samples_split, 2)
+        require_choice("criterion", self.criterion, ["gini", "entropy"])
+        require_choice("bootstrap", self.bootstrap, [True, False])
+        require_class_weight(self.class_weight)
+        if self.max_features not in ("sqrt", "log2", None):
+            require_count_or_share("max_features", self.max_features)
+        if self.max_depth is not None:
+            require_count("max_depth", self.max_depth)
+        if self.max_depth is None or self.max_depth > DEEPEST_TREE:
+            logger.warning("max_depth is %s, but trees stop at depth %d", self.max_depth, DEEPEST_TREE)
+
+    def fit(self, rows: DataFrame | Examples) -> RandomForest:
         """Fit on a table with ``txn_id``, ``inputs`` and a 0/1 label."""
-        examples = Examples.of(rows, self.class_weight)
-        # MLlib would round the square root up.
-        per_split = math.isqrt(examples.n_features) if self.max_features == "sqrt" else self.max_features
+        examples = Examples.of(rows)
+
+        def n_rows(size: int | float) -> int:
+            return math.ceil(size * sum(examples.class_sizes)) if isinstance(size, float) else size
+
         classifier = RandomForestClassifier(
             featuresCol=INPUTS,
             labelCol=LABEL,
             weightCol=WEIGHT,
             numTrees=self.n_estimators,
-            maxDepth=self.max_depth or DEEPEST_TREE,
-            featureSubsetStrategy=str(per_split),
-            minInstancesPerNode=self.min_samples_leaf,
+            maxDepth=min(self.max_depth or DEEPEST_TREE, DEEPEST_TREE),
+            featureSubsetStrategy=str(self._features_per_split(examples.n_features)),
+            minInstancesPerNode=n_rows(self.min_samples_leaf),
             impurity=self.criterion,
             bootstrap=self.bootstrap,
             seed=self.random_state,
@@ -65,12 +95,21 @@ class RandomForestTrainer:
             cacheNodeIds=True,
             checkpointInterval=DEEPEST_TREE // 2,
         )
-        fitted = classifier.fit(examples.rows.withColumn(INPUTS, array_to_vector(INPUTS)))
-        return RandomForest(Ensemble(export_trees(rows.sparkSession, fitted), examples.n_features))
+        fitted = classifier.fit(examples.weighted(self.class_weight).withColumn(INPUTS, array_to_vector(INPUTS)))
+        return export_forest(examples.rows.sparkSession, fitted, n_rows(self.min_samples_split))
+
+    def _features_per_split(self, n_features: int) -> int:
+        """Rounded down, where MLlib would round up."""
+        by_rule = {"sqrt": math.sqrt(n_features), "log2": math.log2(n_features), None: n_features}
+        wanted = self.max_features * n_features if isinstance(self.max_features, float) else self.max_features
+        return max(int(by_rule.get(wanted, wanted)), 1)
+
 
+def export_forest(spark: SparkSession, fitted: RandomForestClassificationModel, min_split: int = 2) -> RandomForest:
+    """An MLlib forest over continuous features, in which nodes with fewer than ``min_split`` rows become leaves.
 
-def export_trees(spark: SparkSession, fitted: RandomForestClassificationModel) -> list[Tree]:
-    """The trees of an MLlib forest over continuous features. Its saved form is the only view of the nodes."""
+    Trees grow greedily, so cutting them back equals stopping there. The saved form is the only view of the nodes.
+    """
     folder = scratch_folder(spark, "forest")
     fitted.save(folder)
     nodes = spark.read.parquet(f"{folder}/data").selectExpr(
@@ -82,9 +121,16 @@ def export_trees(spark: SparkSession, fitted: RandomForestClassificationModel) -
         "nodeData.rightChild AS high",
         "nodeData.impurityStats[0] + nodeData.impurityStats[1] AS cover",
         "coalesce(try_divide(nodeData.impurityStats[1], cover), 0D) AS value",
+        "nodeData.rawCount AS n_rows",
     )
-    return [_tree(of_tree) for _, of_tree in nodes.toArrow().to_pandas().sort_values("node").groupby("tree")]
+    nodes = nodes.toArrow().to_pandas().sort_values("node")
+    nodes.loc[nodes.n_rows < min_split, ["feature", "threshold", "low", "high"]] = 0, 0.0, NO_CHILD, NO_CHILD
+    trees = [_tree(of_tree) for _, of_tree in nodes.groupby("tree")]
+    return RandomForest(Ensemble(trees, fitted.numFeatures), min(nodes.n_rows[nodes.low != NO_CHILD], default=None))
 
 
 def _tree(nodes: pd.DataFrame) -> Tree:
-    return Tree(**{name: column.to_numpy() for name, column in nodes.drop(columns=["tree", "node"]).items()})
+    """Keep the root and the children of splitting nodes, and number them anew."""
+    nodes = nodes[nodes.node.isin([0, *nodes.low, *nodes.high])]
+    children = {side: pd.Index(nodes.node).get_indexer(nodes[side]) for side in ("low", "high")}
+    return Tree(**{name: nodes[name].to_numpy() for name in ("feature", "threshold", "cover", "value")}, **children)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudspark.functions.columns import has_label
+from fraudspark.operators.lookups import lookup
 from fraudspark.schema import ID, LABEL
 
 
@@ -30,29 +31,22 @@ def labelled_feed(feed: DataFrame, reports: DataFrame) -> DataFrame:
     return without_redeliveries(feed).join(current_labels(reports), ID)
 
 
+def unseen_labelled(history: DataFrame, feed: DataFrame, reports: DataFrame) -> DataFrame:
+    """The :func:`labelled_feed` without the transactions that a model may have seen in the history."""
+    return labelled_feed(feed, reports).join(history.select(ID), ID, "left_anti")
+
+
 def merge_labels(history: DataFrame, feed: DataFrame, labels: DataFrame) -> DataFrame:
     """The history with corrected labels and with the feed's newly labelled transactions.
 
     ``action`` says whether a row was ``kept``, ``relabelled`` or ``inserted``. For a transaction in both
-    tables the history's values win.
+    tables the history's values win. A few labels are looked up without shuffling the history.
     """
-    verdicts = labels.select(ID, F.col(LABEL).alias("verdict"))
-    changes = verdicts.join(without_redeliveries(feed).select(ID, F.struct("*").alias("new")), ID, "left")
-    merged = history.withColumn("known", F.lit(True)).join(changes, ID, "full")
-
-    known, verdict, new = F.col("known").isNotNull(), F.col("verdict"), F.col("new")
-    action = (
-        F.when(~known, "inserted")
-        .when(verdict.isNull() | verdict.eqNullSafe(F.col(LABEL)), "kept")
-        .otherwise("relabelled")
-    )
-    values = {
-        name: F.when(known, F.col(name)).otherwise(new[name])
-        for name in history.columns
-        if name in feed.columns and name != ID
-    }
-    return (
-        merged.where(known | new.isNotNull())
-        .withColumns({**values, LABEL: F.coalesce(verdict, LABEL), "action": action})
-        .select(*history.columns, "action")
-    )
+    judged = lookup(history, labels.select(ID, F.col(LABEL).alias("verdict")), [ID])
+    verdict = F.col("verdict")
+    action = F.when(verdict.isNull() | verdict.eqNullSafe(F.col(LABEL)), "kept").otherwise("relabelled")
+    known = judged.withColumns({LABEL: F.coalesce(verdict, LABEL), "action": action}).select(*history.columns, "action")
+
+    elsewhere = labels.select(ID, LABEL).join(judged.where(verdict.isNotNull()).select(ID), ID, "left_anti")
+    new = without_redeliveries(feed).drop(LABEL).join(elsewhere, ID).withColumn("action", F.lit("inserted"))
+    return known.unionByName(new.select(*set(new.columns) & set(known.columns)), allowMissingColumns=True)

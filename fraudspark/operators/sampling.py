@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fraudspark.functions.columns import has_label, holds, is_fraud, is_normal
 from fraudspark.functions.draws import DEFAULT_SEED, random_bits, random_fraction
 from fraudspark.operators.quantiles import SortedColumns
+from fraudspark.operators.running import SUM, with_running
 from fraudspark.runtime import small_table
 from fraudspark.schema import CLASSES, ID, LABEL, SPLIT, TEST, TRAIN
 
@@ -77,6 +78,13 @@ def with_lasting_split(transactions: DataFrame, test_size: float, seed: int = DE
     return transactions.where(has_label()).withColumn(SPLIT, F.when(held_out, TEST).otherwise(TRAIN))
 
 
+def with_folds(transactions: DataFrame, n_folds: int) -> DataFrame:
+    """Keep the labelled transactions and deal each class, by rising id, in turn to a ``fold`` from 1."""
+    labelled = transactions.where(has_label()).withColumn("_one", F.lit(1))
+    fold = (F.col("_one_before") % n_folds + 1).cast("int").alias("fold")
+    return with_running(labelled, [LABEL], [ID], {"_one": SUM}).select(*transactions.columns, fold)
+
+
 def train_rows(rows: DataFrame) -> DataFrame:
     """The train side of a split table."""
     return rows.where(F.col(SPLIT) == TRAIN)

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudspark.explain.attributions import Attributions, has_trees
+from fraudspark.explain.permutation import permutation_importance
+from fraudspark.explain.surrogates import QuartileBins, explain_locally
+from fraudspark.functions.columns import named
+from fraudspark.models.base import SCORE_DECIMALS
 from fraudspark.models.bundle import RANDOM_FOREST, SavedBundle
 from fraudspark.operators.labels import without_redeliveries
-from fraudspark.schema import ID, INPUTS, SCORE, require_columns
+from fraudspark.runtime import materialize
+from fraudspark.schema import ID, INPUTS, LABEL, SCORE, require_columns
 from fraudspark.sources.versions import VersionedFolder
 
 
@@ -17,7 +22,8 @@ def predict(
 ) -> DataFrame:
     """Publish and return each transaction once, with the columns to ``keep``, ``score`` and ``prediction``."""
     scored = saved.scored(_checked(feed, saved), model_name)
-    return VersionedFolder(feed.sparkSession, output).publish_table(scored.select(*keep, SCORE, "prediction"))
+    columns = map(named, dict.fromkeys([*keep, SCORE, "prediction"]))
+    return VersionedFolder(feed.sparkSession, output).publish_table(scored.select(*columns))
 
 
 def rank_features(feed: DataFrame, saved: SavedBundle, output: str, model_name: str = RANDOM_FOREST) -> DataFrame:
@@ -46,6 +52,34 @@ def reasons_for_alarms(
     return reasons.select(ID, "place", "feature", F.get("values", "slot").alias("feature_value"), "shap_value", SCORE)
 
 
+def explain_in_conditions(
+    transactions: DataFrame, history: DataFrame, saved: SavedBundle, model_name: str = RANDOM_FOREST
+) -> DataFrame:
+    """For each transaction, the ten readable conditions that move a model's score most, by a local surrogate.
+
+    A ``condition`` bounds a model input by quartiles of the history. ``lower_value``, ``upper_value`` and the
+    transaction's ``feature_value`` are in the feature's own units.
+    """
+    features, predict = saved.preprocessor.features, saved.model(model_name).predict
+    bins = QuartileBins.fit(saved.preprocessor.transform(history), len(features))
+    rows = saved.preprocessor.with_feature_values(saved.scored(_checked(transactions, saved), model_name), "values")
+    strongest = explain_locally(rows.select(ID, INPUTS, SCORE, "values"), predict, bins, saved.feature_names)
+    feature_value = F.get("values", "slot").alias("feature_value")
+    return strongest.join(F.broadcast(bins.conditions(features)), ["feature", "bin"]).select(
+        ID, "place", "feature", "condition", "lower_value", "upper_value", feature_value, "weight", SCORE
+    )
+
+
+def held_out_importance(
+    labelled: DataFrame, saved: SavedBundle, model_name: str = RANDOM_FOREST, scoring: str = "average_precision"
+) -> DataFrame:
+    """Rank the features by the quality that a model loses on rows that it has not seen when each is shuffled."""
+    model, rows = saved.model(model_name), materialize(saved.preprocessor.transform(labelled).select(ID, LABEL, INPUTS))
+    return permutation_importance(
+        rows, lambda inputs: model.predict(inputs).round(SCORE_DECIMALS), saved.feature_names, scoring
+    )
+
+
 def _checked(feed: DataFrame, saved: SavedBundle) -> DataFrame:
     require_columns(feed, [ID, *saved.preprocessor.source_columns])
     return without_redeliveries(feed)

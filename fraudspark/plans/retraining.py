@@ -1,34 +1,30 @@
 """Jobs that close the loop once fraud reports arrive: update the history, and challenge the saved model."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudspark.models.base import FraudModel
 from fraudspark.models.bundle import LOGISTIC_REGRESSION, RANDOM_FOREST, SavedBundle
-from fraudspark.operators.labels import current_labels, labelled_feed, merge_labels
+from fraudspark.operators.labels import current_labels, labelled_feed, merge_labels, unseen_labelled
 from fraudspark.operators.metrics import METRIC_NAMES, evaluate
 from fraudspark.operators.selection import QualityFloors, best_of
 from fraudspark.plans.settings import STANDARD_MODELS
-from fraudspark.plans.steps import MODELS_FOLDER, TrainingTable, log_run, stack_scores
+from fraudspark.plans.steps import TrainingTable, log_run, stack_scores
 from fraudspark.runtime import materialize, small_table
-from fraudspark.schema import ID
+from fraudspark.sources.ranged_table import RangedTable
 from fraudspark.sources.versions import VersionedFolder
 
-# Scores that differ only by the order of a floating-point sum should tie.
-SCORE_DECIMALS = 9
+CANDIDATES_FOLDER = "candidates"
 
 
-def update_history(history: DataFrame, feed: DataFrame, reports: DataFrame, store: str) -> DataFrame:
+def update_history(history: DataFrame, feed: DataFrame, reports: DataFrame, store: RangedTable) -> DataFrame:
     """Upsert new and corrected labels into the stored history, which ``history`` seeds on first use.
 
-    Returns the merged table with each row's ``action``. It is published whole, so a stop leaves the old table.
+    Only the files that hold reported ids are merged and rewritten. They are published together, so a stop leaves
+    the old table. Returns the stored table with each row's ``action``.
     """
-    spark = history.sparkSession
-    folder = VersionedFolder(spark, store)
-    stored = folder.read_table() if folder.latest() else history
-    merged = merge_labels(stored, feed, current_labels(reports))
-    folder.publish_table(merged.drop("action"))
-    return merged
+    labels = materialize(current_labels(reports))
+    rewritten, untouched = store.update(labels, lambda rows: merge_labels(rows, feed, labels), history)
+    return rewritten.unionByName(untouched.withColumn("action", F.lit("kept")))
 
 
 def evaluate_saved(
@@ -36,7 +32,7 @@ def evaluate_saved(
 ) -> DataFrame:
     """Measure both saved classifiers on the feed's labelled transactions and check them against the floors."""
     prepared = saved.preprocessor.transform(labelled_feed(feed, reports))
-    scores = {name: _comparable_score(saved.model(name)) for name in (RANDOM_FOREST, LOGISTIC_REGRESSION)}
+    scores = {name: saved.model(name).comparable_score() for name in (RANDOM_FOREST, LOGISTIC_REGRESSION)}
     return floors.check(evaluate(stack_scores(prepared, "model_name", scores), ["model_name"]))
 
 
@@ -45,7 +41,8 @@ def retrain_and_compare(
 ) -> DataFrame:
     """Refit the forest on the history and compare it with the saved one on labelled rows that neither has seen.
 
-    The new bundle is published in ``output`` and both candidates are logged there. The saved one wins ties.
+    The new bundle is published in ``output/candidates``, so it never replaces the models of a training run there.
+    Both candidates are logged in the output's tracking table. The saved one wins ties.
     """
     spark, trainer = history.sparkSession, STANDARD_MODELS[RANDOM_FOREST]
     retrained = TrainingTable.without_split(history).fit({RANDOM_FOREST: trainer})
@@ -53,9 +50,9 @@ def retrain_and_compare(
         "saved": (saved.preprocessor, saved.model(RANDOM_FOREST)),
         "retrained": (retrained.preprocessor, retrained.models[RANDOM_FOREST]),
     }
-    holdout = materialize(labelled_feed(feed, reports).join(history.select(ID), ID, "left_anti"))
+    holdout = materialize(unseen_labelled(history, feed, reports))
     old_scores, new_scores = (
-        stack_scores(preprocessor.transform(holdout), "model_name", {name: _comparable_score(model)})
+        stack_scores(preprocessor.transform(holdout), "model_name", {name: model.comparable_score()})
         for name, (preprocessor, model) in candidates.items()
     )
     measured = evaluate(old_scores.unionByName(new_scores), ["model_name"])
@@ -66,14 +63,10 @@ def retrain_and_compare(
     roc_aucs = dict(metrics.select("model_name", "roc_auc").collect())
     winner = best_of({name: roc_aucs[name] for name in candidates})
 
-    with VersionedFolder(spark, f"{output}/{MODELS_FOLDER}").publishing() as version:
+    with VersionedFolder(spark, f"{output}/{CANDIDATES_FOLDER}").publishing() as version:
         retrained.write(spark, version.path)
         log_run(output, version.number, {"saved": None, "retrained": trainer}, metrics)
     candidate = F.col("model_name")
     return metrics.select(
         candidate.alias("candidate"), "n_rows", "n_fraud", *METRIC_NAMES, (candidate == winner).alias("is_best")
     )
-
-
-def _comparable_score(model: FraudModel) -> Column:
-    return F.round(model.score(), SCORE_DECIMALS)

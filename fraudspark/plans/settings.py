@@ -4,9 +4,10 @@ import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from pathlib import Path
 from typing import TypeVar
 
+from pyspark.sql import SparkSession
+
 from fraudspark.explain.attributions import EXPLAINER_TYPES
 from fraudspark.functions.draws import DEFAULT_SEED
 from fraudspark.models.bundle import ISOLATION_FOREST, LOGISTIC_REGRESSION, RANDOM_FOREST
@@ -18,7 +19,8 @@ from fraudspark.operators.rebalancing import REBALANCING_METHODS
 from fraudspark.operators.sampling import DEFAULT_TEST_SIZE, ClassTarget
 from fraudspark.operators.selection import QualityFloors
 from fraudspark.operators.validation import ValidationRules
-from fraudspark.schema import require_choice
+from fraudspark.schema import require_choice, require_count
+from fraudspark.sources import files
 
 Trainer = RandomForestTrainer | LogisticTrainer | IsolationForestTrainer
 Section = TypeVar("Section")
@@ -28,6 +30,8 @@ TRAINER_TYPES = {
     LOGISTIC_REGRESSION: LogisticTrainer,
     ISOLATION_FOREST: IsolationForestTrainer,
 }
+# Parameters of other libraries that say how to compute a model, not which one.
+IDLE_PARAMETERS = ("n_jobs", "verbose", "solver", "oob_score", "warm_start")
 
 logger = logging.getLogger(__name__)
 
@@ -61,18 +65,24 @@ class ImbalanceSettings:
 
 @dataclass(frozen=True)
 class ShapSettings:
-    """How the best model is explained. All test rows are explained unless ``max_samples`` asks for a sample."""
+    """How the best model is explained. All test rows are, whatever ``max_samples`` says."""
 
     explainer_type: str = "tree"
     max_samples: int | None = None
 
     def __post_init__(self) -> None:
         require_choice("explainer type", self.explainer_type, EXPLAINER_TYPES)
+        if self.max_samples is not None:
+            logger.warning("Ignoring max_samples %s: every test row is explained", self.max_samples)
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The defaults are the built-in settings: one unweighted forest after SMOTE, held to lenient floors."""
+    """The defaults are the built-in settings: one unweighted forest after SMOTE, held to lenient floors.
+
+    ``max_fit_rows`` fits the classifiers on a random sample of about that many of the rebalanced rows. Everything
+    else, evaluation included, still uses all rows.
+    """
 
     validation: ValidationRules = ValidationRules()
     split: SplitSettings = SplitSettings()
@@ -82,17 +92,21 @@ class TrainingSettings:
     floors: QualityFloors = QualityFloors(min_roc_auc=0.70)
     shap: ShapSettings = ShapSettings()
     data_path: str | None = None
+    max_fit_rows: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.max_fit_rows is not None:
+            require_count("max_fit_rows", self.max_fit_rows)
 
     @classmethod
-    def load(cls, config_path: str | None) -> "TrainingSettings":
+    def load(cls, spark: SparkSession, config_path: str | None) -> "TrainingSettings":
         """Read a config file. Without one, the built-in settings apply."""
         if config_path is None:
             return cls()
-        path = Path(config_path)
-        if not path.exists():
-            logger.warning("There is no config file %s; using the built-in settings", path)
+        if not files.exists(spark, config_path):
+            logger.warning("There is no config file %s; using the built-in settings", config_path)
             return cls()
-        return cls.from_config(_parse(path) or {})
+        return cls.from_config(read_config(spark, config_path))
 
     @classmethod
     def from_config(cls, config: Mapping) -> "TrainingSettings":
@@ -107,6 +121,7 @@ class TrainingSettings:
             floors=_updated(built_in.floors, config.get("evaluation")),
             shap=_updated(built_in.shap, (config.get("explainability") or {}).get("shap")),
             data_path=data.get("raw_data_path"),
+            max_fit_rows=data.get("max_fit_rows"),
         )
 
 
@@ -118,6 +133,25 @@ STANDARD_MODELS = {
 STANDARD_SETTINGS = TrainingSettings(models=STANDARD_MODELS, floors=QualityFloors())
 
 
+def with_parameters(trainer: Trainer, parameters: Mapping | None) -> Trainer:
+    """The trainer with configured parameters. Fails, naming it, on an unknown one or an invalid value."""
+    return _updated(trainer, {name: value for name, value in (parameters or {}).items() if name not in IDLE_PARAMETERS})
+
+
+def read_config(spark: SparkSession, path: str) -> Mapping:
+    """Parse a YAML or JSON file on any file system that Spark can reach."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"The config file {path} does not exist")
+    text = files.read_text(spark, path)
+    if path.endswith(".json"):
+        return json.loads(text) or {}
+    try:
+        import yaml
+    except ImportError as error:
+        raise ValueError(f"Reading {path} needs PyYAML; install it or write the config as JSON") from error
+    return yaml.safe_load(text) or {}
+
+
 def _updated(defaults: Section, changes: Mapping | None) -> Section:
     for name in changes or {}:
         require_choice("setting", name, vars(defaults))
@@ -128,20 +162,9 @@ def _trainers(configured: Mapping[str, Mapping | None]) -> dict[str, Trainer]:
     trainers = {}
     for name, parameters in configured.items():
         if name in TRAINER_TYPES:
-            trainers[name] = _updated(TRAINER_TYPES[name](), parameters)
+            trainers[name] = with_parameters(TRAINER_TYPES[name](), parameters)
         else:
             logger.warning("Skipping the unknown model %r", name)
     if not trainers:
         raise ValueError(f"The config names no known model; choose from {', '.join(TRAINER_TYPES)}")
     return trainers
-
-
-def _parse(path: Path) -> Mapping | None:
-    text = path.read_text(encoding="utf-8")
-    if path.suffix == ".json":
-        return json.loads(text)
-    try:
-        import yaml
-    except ImportError as error:
-        raise ValueError(f"Reading {path} needs PyYAML; install it or write the config as JSON") from error
-    return yaml.safe_load(text)

@@ -12,7 +12,10 @@ from fraudspark.functions.columns import has_label
 from fraudspark.functions.draws import DEFAULT_SEED, random_bits
 from fraudspark.models.base import FraudModel
 from fraudspark.models.bundle import Bundle
-from fraudspark.models.isolation_forest import IsolationForestTrainer
+from fraudspark.models.examples import Examples
+from fraudspark.models.isolation_forest import IsolationForest, IsolationForestTrainer
+from fraudspark.models.logistic import LogisticModel, LogisticTrainer
+from fraudspark.operators.metrics import evaluate
 from fraudspark.operators.preprocessing import FittedPreprocessor, PreprocessingSettings, Preprocessor
 from fraudspark.operators.sampling import held_out_rows, train_rows, with_split
 from fraudspark.plans.settings import SplitSettings, Trainer
@@ -65,26 +68,44 @@ class TrainingTable:
         counts = dict(self.rows.groupBy(SPLIT).count().collect())
         return {f"n_{side}": F.lit(counts.get(side, 0)).cast("bigint") for side in (TRAIN, TEST)}
 
-    def fit(self, trainers: Mapping[str, Trainer], balanced: DataFrame | None = None) -> Bundle:
-        """Fit the models side by side: classifiers on ``balanced`` if given, the detector always on real rows."""
+    def fit(
+        self, trainers: Mapping[str, Trainer], examples: Examples | None = None, start: LogisticModel | None = None
+    ) -> Bundle:
+        """Fit the models side by side: the detector on the train rows, the classifiers on ``examples`` if given.
+
+        A logistic regression begins at ``start``.
+        """
+        if not all(isinstance(trainer, IsolationForestTrainer) for trainer in trainers.values()):
+            examples = examples or Examples.of(self.train)
 
         def fit_one(name: str) -> FraudModel:
-            on_real_rows = balanced is None or isinstance(trainers[name], IsolationForestTrainer)
-            return trainers[name].fit(self.train if on_real_rows else balanced)
+            match trainers[name]:
+                case IsolationForestTrainer() as detector:
+                    return detector.fit(self.train)
+                case LogisticTrainer() as linear:
+                    return linear.fit(examples, start)
+                case classifier:
+                    return classifier.fit(examples)
 
         models = side_by_side(self.rows.sparkSession, fit_one, trainers)
-        background = random_rows(self.train, BACKGROUND_ROWS, "background").collect()
+        background = self.train.orderBy(random_bits(DEFAULT_SEED, "background", ID)).take(BACKGROUND_ROWS)
         return Bundle(self.preprocessor, models, np.array([row[INPUTS] for row in background]))
 
+    def measure(self, models: Mapping[str, FraudModel]) -> DataFrame:
+        """The test metrics per ``model_name``. The unsupervised detector is judged by its 0/1 verdict."""
+
+        def judged(model: FraudModel) -> Column:
+            is_detector = isinstance(model, IsolationForest)
+            return model.prediction(model.score()).cast("double") if is_detector else model.score()
 
-def random_rows(rows: DataFrame, count: int, purpose: str) -> DataFrame:
-    """A small, repeatable sample."""
-    return rows.orderBy(random_bits(DEFAULT_SEED, purpose, ID)).limit(count)
+        scores = {name: judged(model) for name, model in models.items()}
+        return evaluate(stack_scores(self.test, "model_name", scores), ["model_name"])
 
 
 def stack_scores(rows: DataFrame, name_column: str, scores: Mapping[str, Column]) -> DataFrame:
     """``(txn_id, isfraud, <name_column>, score)`` for several scores of the same rows, in one pass."""
-    return rows.withColumns(dict(scores)).unpivot([ID, LABEL], list(scores), name_column, SCORE)
+    named_scores = (F.struct(F.lit(name).alias(name_column), score.alias(SCORE)) for name, score in scores.items())
+    return rows.select(ID, LABEL, F.array(*named_scores).alias("scores")).select(ID, LABEL, F.inline("scores"))
 
 
 def log_run(output: str, run_id: int, trainers: Mapping[str, Trainer | None], metrics: DataFrame) -> None:

@@ -7,8 +7,17 @@ from fraudspark.explain import permutation
 from fraudspark.explain.surrogates import QuartileBins, explain_locally
 from fraudspark.functions.vectors import name_at
 from fraudspark.models.bundle import ISOLATION_FOREST, LOGISTIC_REGRESSION, RANDOM_FOREST, SavedBundle
-from fraudspark.plans.prediction import alarmed_rows, explain, rank_features, reasons_for_alarms
+from fraudspark.operators.labels import unseen_labelled
+from fraudspark.plans.prediction import (
+    alarmed_rows,
+    explain,
+    explain_in_conditions,
+    held_out_importance,
+    rank_features,
+    reasons_for_alarms,
+)
 from fraudspark.runtime import scratch_folder
+from fraudspark.schema import ID, INPUTS
 from fraudspark.sources.tables import DataFolder
 
 N_LISTED_FEATURES = 10
@@ -52,11 +61,17 @@ def feature_quartile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def lime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten strongest conditions of a local linear surrogate for every forest alarm."""
     saved = SavedBundle(spark, data_dir)
-    alarms = alarmed_rows(DataFolder(spark, data_dir).feed(), saved)
+    alarms = alarmed_rows(DataFolder(spark, data_dir).feed(), saved).select(ID, INPUTS)
     predict = saved.model(RANDOM_FOREST).predict
     return explain_locally(alarms, predict, _bins(spark, data_dir, saved), saved.feature_names)
 
 
+def lime_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What drives each forest alarm, as readable conditions with their bounds and the transaction's own values."""
+    data, saved = DataFolder(spark, data_dir), SavedBundle(spark, data_dir)
+    return explain_in_conditions(alarmed_rows(data.deliveries(), saved), data.history(), saved)
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features by how much the forest's accuracy on the history falls when each is shuffled."""
     saved = SavedBundle(spark, data_dir)
@@ -71,6 +86,13 @@ def permutation_importance_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return permutation.permutation_importance(rows, log_odds, saved.feature_names, "roc_auc")
 
 
+def permutation_importance_ap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features by the average precision that the forest loses on newly labelled transactions when each is shuffled."""
+    data = DataFolder(spark, data_dir)
+    holdout = unseen_labelled(data.history(), data.deliveries(), data.reports())
+    return held_out_importance(holdout, SavedBundle(spark, data_dir))
+
+
 def _explained_alarms(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
     saved = SavedBundle(spark, data_dir)
     return explain(alarmed_rows(DataFolder(spark, data_dir).feed(), saved, model_name), saved, model_name).per_feature()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fraudspark.models.bundle import LOGISTIC_REGRESSION, SavedBundle
 from fraudspark.operators.metrics import CONFUSION_CELLS, METRIC_NAMES
 from fraudspark.operators.thresholds import total_by_recipient
+from fraudspark.plans.monitoring import calibrate, calibrated_scores, report_drift
 from fraudspark.plans.prediction import predict
 from fraudspark.plans.retraining import evaluate_saved
 from fraudspark.runtime import scratch_folder
@@ -27,7 +28,22 @@ def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alarms_by_recipient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's alarms on the history, totalled per receiving account."""
-    return total_by_recipient(SavedBundle(spark, data_dir).scored(DataFolder(spark, data_dir).history()))
+    with_recipient = DataFolder(spark, data_dir).history().where("namedest IS NOT NULL")
+    return total_by_recipient(SavedBundle(spark, data_dir).scored(with_recipient))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's scores on the feed, turned into probabilities that match the fraud rates of the history."""
+    data, saved = DataFolder(spark, data_dir), SavedBundle(spark, data_dir)
+    folder = scratch_folder(spark, "calibration")
+    calibrate(data.history(), saved, folder)
+    return calibrated_scores(data.deliveries(), saved, folder)
+
+
+def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole monitoring job: how far have the model inputs and the forest's score shifted in the feed?"""
+    data, saved = DataFolder(spark, data_dir), SavedBundle(spark, data_dir)
+    return report_drift(data.history(), data.deliveries(), saved, scratch_folder(spark, "drift"))
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

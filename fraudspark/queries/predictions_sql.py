@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries in :mod:`predictions`."""
 
-from fraudspark.queries.common_sql import CURRENT_LABELS, FEED, forest_scores, logistic_scores, metrics
+from fraudspark.queries.common_sql import CURRENT_LABELS, FEED, forest_scores, logistic_scores, metrics, saved_inputs
 
 BATCH_PREDICT = f"SELECT * FROM {forest_scores(FEED)}"
 PREDICT_PROBA = f"SELECT * FROM {logistic_scores(FEED)}"
@@ -13,6 +13,32 @@ FROM transactions JOIN {forest_scores("transactions")} USING (txn_id)
 WHERE namedest IS NOT NULL GROUP BY namedest HAVING n_alarms > 0
 """
 
+_WATCHED_VALUES = " UNION ALL ".join(
+    f"""SELECT {is_new} AS is_new, feature, input FROM {saved_inputs(table)}
+    UNION ALL SELECT {is_new}, 'score', round(score, 9) FROM {forest_scores(table)}"""
+    for is_new, table in ((False, "transactions"), (True, FEED))
+)
+
+DRIFT_REPORT = f"""
+WITH watched AS MATERIALIZED ({_WATCHED_VALUES}),
+sorted AS (SELECT feature, list_sort(list(input)) AS inputs FROM watched WHERE NOT is_new GROUP BY feature),
+deciles AS (
+    SELECT feature, list_sort(list(DISTINCT inputs[k * (len(inputs) - 1) // 10 + 1])) AS edges
+    FROM sorted, range(1, 10) steps(k) GROUP BY feature
+),
+counts AS (
+    SELECT feature, len(list_filter(edges, lambda edge: edge < input))::INT AS bin, edges[bin + 1] AS upper_bound,
+           count(*) FILTER (NOT is_new) AS n_history, count(*) FILTER (is_new) AS n_feed
+    FROM watched JOIN deciles USING (feature) WHERE EXISTS (FROM new_transactions) GROUP BY ALL
+),
+shares AS (
+    SELECT *, greatest(n_history / sum(n_history) OVER own, 0.0001) AS p,
+           greatest(n_feed / sum(n_feed) OVER own, 0.0001) AS q
+    FROM counts WINDOW own AS (PARTITION BY feature)
+)
+SELECT * EXCLUDE (p, q), sum((q - p) * ln(q / p)) OVER (PARTITION BY feature) AS psi FROM shares
+"""
+
 _LABELLED_SCORES = f"""(
     SELECT model_name, isfraud, round(score, 9) AS score
     FROM (

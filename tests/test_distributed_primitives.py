@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from fraudspark.operators import lookups, quantiles
 from fraudspark.operators.quantiles import SortedColumns
 from fraudspark.operators.running import MIN, SUM, with_position, with_running
-from fraudspark.queries import evaluation, evaluation_sql, features, features_sql, profiles, profiles_sql
+from fraudspark.queries import (
+    evaluation,
+    evaluation_sql,
+    features,
+    features_sql,
+    profiles,
+    profiles_sql,
+    training,
+    training_sql,
+)
 from fraudspark.runtime import small_table
 from tests.support import assert_same_rows, local, plan_of, setting
 
@@ -63,10 +72,18 @@ def test_running_aggregates_cross_range_boundaries(spark, many_partitions):
 
 
 def test_positions_are_consecutive(spark, many_partitions):
-    found = local(with_position(spark.range(500), [F.desc("id")], "position"), "position")
+    found = local(with_position(spark.range(500), ["id"], "position", descending=True), "position")
     assert found.id.tolist() == found.position.tolist()[::-1] == list(reversed(range(500)))
 
 
+def test_running_aggregates_shuffle_once_and_deal_a_hot_group_evenly(spark):
+    rows = spark.range(20_000).selectExpr("id", "IF(id % 2 = 0, 7, id) AS key", "1 AS one")
+    running = with_running(rows, ["key"], ["id"], {"one": SUM})
+    rows_side = plan_of(running).partition("BroadcastExchange")[0]
+    assert rows_side.count("Exchange") == 1
+    assert max(n_rows for _, n_rows in running.groupBy(F.spark_partition_id()).count().collect()) < 4000
+
+
 def test_lookup_deals_a_hot_key_over_tasks(spark, many_partitions, no_broadcasts):
     rows = spark.range(4000).selectExpr("id AS txn_id", "CASE WHEN id < 3000 THEN 7 WHEN id > 3000 THEN id END AS key")
     table = spark.range(3500).selectExpr("id AS key", "-id AS negated")
@@ -82,6 +99,8 @@ def test_lookup_deals_a_hot_key_over_tasks(spark, many_partitions, no_broadcasts
     [
         pytest.param(profiles.transfer_cashout_pairs, profiles_sql.TRANSFER_CASHOUT_PAIRS, id="cashouts"),
         pytest.param(features.encode_ordinal, features_sql.ENCODE_ORDINAL, id="codes"),
+        pytest.param(features.encode_onehot, features_sql.ENCODE_ONEHOT, id="indicators"),
+        pytest.param(training.training_table_merge, training_sql.TRAINING_TABLE_MERGE, id="merge"),
         pytest.param(evaluation.evaluate_by_type, evaluation_sql.EVALUATE_BY_TYPE, id="metrics"),
         pytest.param(evaluation.alarms, evaluation_sql.ALARMS, id="alarms"),
     ],

@@ -2,7 +2,17 @@
 
 import pytest
 
-from fraudspark.queries import anomalies, evaluation, explanations, features, files, profiles, samples, streams
+from fraudspark.queries import (
+    anomalies,
+    evaluation,
+    explanations,
+    features,
+    files,
+    predictions,
+    profiles,
+    samples,
+    streams,
+)
 
 
 @pytest.mark.parametrize(
@@ -16,9 +26,11 @@ from fraudspark.queries import anomalies, evaluation, explanations, features, fi
         explanations.alarm_reasons,
         explanations.batch_explain,
         explanations.lime,
+        explanations.lime_conditions,
         explanations.shap_kernel,
         files.csv_quarantine,
         files.csv_schema_inference,
+        predictions.score_calibration,
         samples.knn_join,
         samples.stratified_split,
         samples.tomek_links,

@@ -9,7 +9,7 @@ from fraudspark.explain.attributions import Attributions
 from fraudspark.models.base import FraudModel
 from fraudspark.models.logistic import LogisticModel
 from fraudspark.queries import explanations, explanations_sql
-from fraudspark.queries.common_sql import FEATURES, FEED, LABELLED, with_features
+from fraudspark.queries.common_sql import CURRENT_LABELS, FEATURES, FEED, LABELLED, with_features
 from tests import brute_force
 from tests.support import assert_same_rows, local, points_table
 
@@ -171,17 +171,61 @@ def test_importance_is_the_mean_drop_under_shuffling(spark, tables, forest, scor
     np.testing.assert_allclose(found.importance_mean[[*FEATURES]], drops, atol=tolerance)
 
 
-def test_importance_is_the_same_without_a_broadcast_and_zero_for_an_ignored_input(spark, monkeypatch):
+@pytest.mark.parametrize("scoring", ["roc_auc", "average_precision"])
+def test_importance_is_the_same_in_many_score_ranges_and_zero_for_an_ignored_input(spark, monkeypatch, scoring):
     points = np.random.default_rng(3).integers(20, size=(600, 2))
-    rows = points_table(spark, points, points.sum(axis=1) > 28)
+    labels = points.sum(axis=1) > 28
+    rows = points_table(spark, points, labels)
     monkeypatch.setattr(permutation, "RING_ROWS", 100)
 
-    def rank(table, scoring="roc_auc"):
+    def rank(table):
         return permutation.permutation_importance(table, lambda inputs: inputs[:, 1], ["ignored", "used"], scoring)
 
-    broadcast = rank(rows)
-    monkeypatch.setattr(permutation, "BROADCAST_SCORES", 0)
-    assert_same_rows(rank(rows.repartition(5)), broadcast)
-    for ranking in (broadcast, rank(rows, "average_precision")):
-        used, ignored = ranking.orderBy("place").collect()
-        assert used.importance_mean > 0.2 and (ignored.importance_mean, ignored.importance_std) == (0, 0)
+    in_one_range = rank(rows)
+    monkeypatch.setattr(permutation, "RANGE_ROWS", 70)
+    assert_same_rows(rank(rows.repartition(5)), in_one_range)
+    used, ignored = in_one_range.orderBy("place").collect()
+    assert used.baseline == pytest.approx(getattr(brute_force, scoring)(labels, points[:, 1]), rel=1e-12)
+    assert used.importance_mean > 0.2 and (ignored.importance_mean, ignored.importance_std) == (0, 0)
+
+
+def test_held_out_importance_is_the_mean_drop_in_average_precision(spark, tables, forest, feed_inputs):
+    holdout = tables.sql(f"FROM {CURRENT_LABELS} SEMI JOIN {FEED} USING (txn_id) ANTI JOIN transactions USING (txn_id)")
+    inputs, random = feed_inputs.loc[holdout["txn_id"].to_pylist()].to_numpy(), np.random.default_rng(0)
+
+    def quality(slot=None):
+        donors = random.permutation(inputs)
+        scores = brute_force.forest_output(forest, np.where(np.arange(len(FEATURES)) == slot, donors, inputs))
+        return brute_force.average_precision(holdout["isfraud"], scores.round(9))
+
+    found = local(explanations.permutation_importance_ap(spark, tables.path), "place").set_index("feature")
+    np.testing.assert_allclose(found.baseline, quality(), rtol=1e-12)
+    assert found.importance_mean.is_monotonic_decreasing and found.importance_mean.iloc[0] > 0.1
+    for feature in found.index[[0, -1]]:
+        drop = quality() - np.mean([quality(FEATURES.index(feature)) for _ in range(10)])
+        assert found.importance_mean[feature] == pytest.approx(drop, abs=0.4 / np.sum(holdout["isfraud"]) ** 0.5)
+
+
+def test_no_average_precision_is_lost_without_frauds(spark, empty_tables):
+    found = local(explanations.permutation_importance_ap(spark, empty_tables.path), "place")
+    assert found.values.tolist() == [[feature, 0, 0, 0, place] for place, feature in enumerate(FEATURES, 1)]
+
+
+def test_conditions_put_the_surrogates_bins_into_words(spark, tables, feed_inputs, forest_scores):
+    found = local(explanations.lime_conditions(spark, tables.path), "txn_id", "place")
+    by_bin = local(explanations.lime(spark, tables.path), "txn_id", "place").drop(columns="bin")
+    pd.testing.assert_frame_equal(found[by_bin.columns], by_bin)
+    np.testing.assert_allclose(found.score, forest_scores[found.txn_id])
+
+    quartiles = np.quantile(brute_force.model_inputs(tables, "transactions"), [0.25, 0.5, 0.75], axis=0)
+    unscaled = tables.sql(f"FROM {with_features(FEED)}").to_pandas().set_index("txn_id")
+    scales = tables.pandas("saved_features").set_index("feature")
+    for row in found.itertuples():
+        slot, scale = FEATURES.index(row.feature), scales.loc[row.feature]
+        edges, value = pd.Series(quartiles[:, slot]), feed_inputs.loc[row.txn_id].iloc[slot]
+        bounds = np.array([edges[edges < value].max(), edges[edges >= value].min()])
+        lower, upper = (f"{bound:.2f}".replace("-0.00", "0.00") for bound in bounds)
+        words = f"{row.feature} > {lower}" if upper == "nan" else f"{lower} < {row.feature} <= {upper}"
+        assert row.condition == words.removeprefix("nan < ")
+        values = [*(bounds * scale.spread + scale.center), unscaled.loc[row.txn_id, row.feature]]
+        np.testing.assert_allclose([row.lower_value, row.upper_value, row.feature_value], values, atol=1e-4)

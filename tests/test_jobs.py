@@ -5,26 +5,32 @@ import math
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fraudspark.cli import main
-from fraudspark.plans.settings import STANDARD_SETTINGS, TrainingSettings
+from fraudspark.models.bundle import SavedBundle
+from fraudspark.models.logistic import LogisticTrainer
+from fraudspark.plans.settings import STANDARD_SETTINGS, TrainingSettings, read_config
 from fraudspark.plans.training import TrainingRun
-from fraudspark.queries import anomalies, profiles_sql, training
-from fraudspark.queries.common_sql import CURRENT_LABELS, FEED, forest_scores, metrics
+from fraudspark.plans.tuning import TuningSettings
+from fraudspark.queries import anomalies, predictions, profiles_sql, training
+from fraudspark.queries.common_sql import CURRENT_LABELS, FEED, LABELLED, forest_scores, metrics
 from fraudspark.sources import files
 from fraudspark.sources.tables import read_transactions
 from fraudspark.sources.tracking import TrackingTable
 from fraudspark.sources.versions import MARKER, VersionedFolder
 from tests import brute_force
-from tests.awkward_data import HEADER
-from tests.support import local
+from tests.awkward_data import HEADER, LINE
+from tests.support import assert_same_rows, local, setting
 
+CONFIGS = Path(__file__).parents[1] / "config"
 QUICK_CONFIG = {
     "data": {"test_size": 0.25},
     "preprocessing": {"scaling_method": "standard"},
     "imbalance": {"method": "undersampling", "sampling_strategy": 0.5},
-    "models": {"gradient_boosting": {}, "logistic_regression": {"C": 0.5}},
+    "models": {"gradient_boosting": {}, "logistic_regression": {"C": 0.5, "n_jobs": -1}},
+    "explainability": {"shap": {"max_samples": 10}},
 }
 
 
@@ -51,9 +57,10 @@ def run(command: str, **options) -> int:
     return main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
 
-def test_settings_come_from_the_config_or_are_built_in(tmp_path):
-    assert TrainingSettings.load(str(Path(__file__).parents[1] / "config" / "training.yaml")) == STANDARD_SETTINGS
-    built_in = TrainingSettings.load(f"{tmp_path}/absent.yaml")
+def test_settings_come_from_the_config_or_are_built_in(spark, tmp_path):
+    assert TrainingSettings.load(spark, (CONFIGS / "training.yaml").as_uri()) == STANDARD_SETTINGS
+    assert TuningSettings.from_config(read_config(spark, f"{CONFIGS}/tuning.yaml")) == TuningSettings.from_config({})
+    built_in = TrainingSettings.load(spark, f"{tmp_path}/absent.yaml")
     assert list(built_in.models) == ["random_forest"] and built_in.floors.min_roc_auc == 0.7
     with pytest.raises(ValueError, match="'bagging'"):
         TrainingSettings.from_config({"imbalance": {"method": "bagging"}})
@@ -61,6 +68,28 @@ def test_settings_come_from_the_config_or_are_built_in(tmp_path):
         TrainingSettings.from_config({"models": {"random_forest": {"n_trees": 5}}})
 
 
+@pytest.mark.parametrize(
+    ("model", "name", "value"),
+    [
+        ("isolation_forest", "contamination", 7),
+        ("isolation_forest", "max_samples", 1.5),
+        ("logistic_regression", "C", 0),
+        ("logistic_regression", "penalty", "l3"),
+        ("random_forest", "min_samples_split", 1),
+        ("random_forest", "class_weight", "heavy"),
+        ("random_forest", "learning_rate", 0.1),
+    ],
+)
+def test_an_invalid_parameter_is_named_before_any_work(model, name, value):
+    with pytest.raises(ValueError, match=name):
+        TuningSettings.from_config({"tuning": {"candidates": {"only": {"model": model, name: value}}}})
+
+
+def test_settings_that_cannot_be_followed_are_warned_about(caplog):
+    TrainingSettings.from_config(QUICK_CONFIG | {"models": {"random_forest": {"max_depth": None}}})
+    assert "trees stop at depth 30" in caplog.text and "Ignoring max_samples 10" in caplog.text
+
+
 def test_train_then_predict_and_explain_from_the_command_line(spark, tmp_path, caplog):
     data, config, output = write_export(tmp_path / "export.csv"), tmp_path / "config.json", f"{tmp_path}/run"
     config.write_text(json.dumps(QUICK_CONFIG))
@@ -132,6 +161,39 @@ def test_anomaly_job_honours_a_given_split_and_writes_both_outputs(spark, tmp_pa
     assert report["lof"]["alarm_rate"] == scores.lof_alarm.sum() / 50
 
 
+@pytest.mark.parametrize("command", ["anomalies", "predict"])
+def test_commands_set_bad_csv_lines_aside(spark, tables, tmp_path, command):
+    # Deliberately damaged lines, made up for the test.
+    damaged = {LINE[:20]: "bad_shape", f"{LINE},extra": "bad_shape", LINE.replace("100.0", "1oo", 1): "bad_number"}
+    export = Path(write_export(tmp_path / "export.csv"))
+    export.write_text("\n".join([export.read_text(), *damaged]))
+    models = {"models": tables.path} if command == "predict" else {}
+    assert run(command, data=export, output=tmp_path / "out", **models) == 0
+
+    set_aside = VersionedFolder(spark, f"{tmp_path}/out/bad_lines/data").read_table()
+    assert dict(set_aside.select("line", "reason").collect()) == damaged
+    published = VersionedFolder(spark, f"{tmp_path}/out").current_path()
+    results = spark.read.parquet(published) if models else spark.read.csv(f"{published}/scores", header=True)
+    assert results.count() == 200
+
+
+def test_anomalies_in_files_keep_their_spellings_columns_and_split(spark, tmp_path):
+    export = pd.read_csv(write_export(tmp_path / "export.csv", with_split=True))
+    export["type"], export["fee"] = ["CASH_IN", "CASH_OUT", "cash_out", "NaN"] * 50, [0.5, None] * 100
+    export.assign(if_score=1).to_csv(tmp_path / "export.csv", index=False)
+    (tmp_path / "unlabelled.csv").write_text("type,amount\nDEBIT,1")
+    assert run("anomalies-in-files", source=tmp_path, output=tmp_path / "out") == 0
+
+    published = Path(VersionedFolder(spark, f"{tmp_path}/out").current_path())
+    scores = pd.concat(map(pd.read_csv, published.glob("scores/*.csv"))).sort_values("line_no")
+    assert scores.columns[8:13].tolist() == ["fee", "if_score_", "type_CASH_OUT", "type_cash_out", "isfraud"]
+    assert scores.iloc[:4, 8:12].values.tolist() == [[0.5, 1, 0, 0], [0, 1, 1, 0], [0.5, 1, 0, 1], [0, 1, 0, 0]]
+    assert scores.split.tolist() == export.split.tolist()
+    assert json.loads((published / "report.json").read_text())["n_left_out"] == 1
+    reasons = pd.read_parquet(published / "quarantine").reason
+    assert sorted(reasons) == ["lacks isFraud,nameOrig,nameDest", "rejected_file"]
+
+
 def test_anomaly_scores_and_alarms_follow_from_the_split(spark, tables):
     history = tables.pandas("transactions")
     ids, points = brute_force.raw_points(history[history.isfraud.isin([0, 1])])
@@ -165,8 +227,15 @@ def test_the_best_model_is_explained_on_every_test_row(spark, tables):
     explained = local(training.explain_best_model(spark, tables.path), "txn_id")
     n_labelled = tables.pandas("transactions").isfraud.isin([0, 1]).sum()
     assert explained.groupby("txn_id").feature.nunique().tolist() == [14] * math.ceil(3 * n_labelled / 10)
-    assert explained.model_name.nunique() == 1
-    assert (explained.groupby("txn_id").shap_value.sum() + explained.base_value[0]).between(-1e-9, 1 + 1e-9).all()
+
+    same_run = TrainingRun.on(spark.read.parquet(f"{tables.path}/transactions.parquet"), STANDARD_SETTINGS)
+    held_out = local(same_run.table.test, "txn_id")
+    classifiers = {name: same_run.bundle.models[name] for name in ("random_forest", "logistic_regression")}
+    scores = {name: model.predict(np.stack(held_out.inputs)) for name, model in classifiers.items()}
+    winner = max(scores, key=lambda name: brute_force.roc_auc(held_out.isfraud, scores[name]))
+    assert set(explained.model_name) == {winner}
+    sums = explained.groupby("txn_id").shap_value.sum() + explained.base_value[0]
+    np.testing.assert_allclose(sums, scores[winner], atol=1e-9)
 
 
 def test_retraining_is_judged_on_rows_outside_the_history(spark, tables):
@@ -178,10 +247,72 @@ def test_retraining_is_judged_on_rows_outside_the_history(spark, tables):
     retrained, saved = sorted(training.retrain_and_compare(spark, tables.path).collect())
     for name in ("n_rows", "n_fraud", "roc_auc", "pr_auc", "f1_score"):
         assert saved[name] == pytest.approx(expected[name])
-    assert retrained.n_rows == saved.n_rows
+    assert retrained.n_rows == saved.n_rows and retrained.roc_auc > 0.85 and retrained.pr_auc > 0.3
     assert (retrained.is_best, saved.is_best) == (retrained.roc_auc > saved.roc_auc, retrained.roc_auc <= saved.roc_auc)
 
 
+def test_retraining_beside_a_training_run_leaves_its_models_alone(spark, tables, tmp_path):
+    few, config = {"n_estimators": 3}, tmp_path / "config.json"
+    models = {"random_forest": few, "logistic_regression": {}, "isolation_forest": few}
+    config.write_text(json.dumps(QUICK_CONFIG | {"models": models}))
+    inputs = {"data": "transactions", "feed": "new_transactions", "reports": "fraud_reports"}
+    inputs = {option: f"{tables.path}/{name}.parquet" for option, name in inputs.items()}
+
+    def scores(folder: str, name: str):
+        saved = SavedBundle(spark, f"{tmp_path}/{folder}")
+        return saved.scored(spark.read.parquet(inputs["feed"]), name).select("txn_id", "score").toArrow()
+
+    assert run("train", data=inputs["data"], config=config, output=tmp_path) == 0
+    before = {name: scores("models", name) for name in models}
+    assert run("retrain", **inputs, models=tmp_path / "models", output=tmp_path) == 0
+
+    for name in models:
+        assert_same_rows(scores("models", name), before[name], tolerance=0)
+    assert len(SavedBundle(spark, f"{tmp_path}/candidates").model("random_forest").ensemble.trees) == 100
+    tracked = TrackingTable(spark, f"{tmp_path}/tracking").read().where("kind = 'metric'").groupBy("model_name").count()
+    assert dict(tracked.collect()) == dict.fromkeys([*models, "saved", "retrained"], 5)
+
+
+def test_tuning_measures_every_candidate_on_every_fold(spark, tables):
+    results = local(training.tune_models(spark, tables.path), "candidate", "fold").set_index("candidate")
+    labelled = tables.sql(f"FROM {LABELLED} ORDER BY txn_id").to_pandas()
+    folds = labelled.groupby(labelled.groupby("isfraud").cumcount() % 3 + 1).isfraud.agg(["size", "sum"])
+    assert results[["fold", "n_rows", "n_fraud"]].values.tolist() == folds.reset_index().values.tolist() * 5
+
+    quality = results.groupby("candidate").roc_auc.mean()
+    assert (quality.drop("isolation") > 0.75).all() and set(results.index[results.is_best]) == {quality.idxmax()}
+    assert set(results.objective.dropna().index) == {"logistic", "logistic_l1"}
+    assert set(results.smallest_split.dropna().index) == {"forest", "forest_small"}
+    assert results.smallest_split["forest"].max() < 50 <= results.smallest_split["forest_small"].min()
+
+
+def test_tuning_again_doubles_nothing_and_saves_the_first_of_the_best(spark, tmp_path):
+    linear = {"model": "logistic_regression"}
+    candidates = {"flat": linear | {"penalty": "l1", "C": 1e-6}, "c=0.5": linear | {"C": 0.5}, "tied": linear}
+    (tmp_path / "tuning.json").write_text(json.dumps({"tuning": {"folds": 2, "candidates": candidates}}))
+    options = {"data": write_export(tmp_path / "export.csv"), "config": tmp_path / "tuning.json"}
+    for _ in range(2):
+        assert run("tune", **options, output=tmp_path / "run") == 0
+
+    tracked = TrackingTable(spark, f"{tmp_path}/run/tuning/tracking").read().where("name LIKE '%roc_auc'")
+    expected = [(name, fold, 0.5 if name == "flat" else 1.0) for name in sorted(candidates) for fold in (1, 2)]
+    assert sorted(tracked.select("model_name", "run_id", "number_value").collect()) == expected
+    saved = SavedBundle(spark, f"{tmp_path}/run/tuning/models")
+    rows = saved.preprocessor.transform(read_transactions(spark, options["data"]))
+    refitted = LogisticTrainer(C=0.5, class_weight="balanced").fit(rows)
+    assert saved.model("logistic_regression").weights == pytest.approx(refitted.weights)
+    assert not (tmp_path / "run" / "models").exists()
+
+
+def test_calibration_is_the_isotonic_fit_of_the_history(spark, tables):
+    past = tables.sql(f"SELECT isfraud, round(score, 9) FROM {LABELLED} JOIN {forest_scores(LABELLED)} USING (txn_id)")
+    new = tables.sql(f"SELECT txn_id, round(score, 9) AS score FROM {forest_scores(FEED)}")
+    fitted = brute_force.isotonic_fit(*past.columns)
+    expected = new.append_column("probability", [np.interp(new["score"], fitted.index, fitted)])
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert_same_rows(predictions.score_calibration(spark, tables.path), expected)
+
+
 def test_every_rebalancing_method_gives_a_useful_classifier(spark, larger_tables, quotas):
     compared = local(training.rebalancing_comparison(spark, larger_tables.path), "method").set_index("method")
     normal, fraud = quotas["train", 0], quotas["train", 1]

@@ -1,5 +1,7 @@
 """The three models, and saving and loading them."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -8,9 +10,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from fraudspark.models import ensemble
 from fraudspark.models.bundle import Bundle, SavedBundle
 from fraudspark.models.ensemble import Ensemble, Tree
+from fraudspark.models.examples import Examples
 from fraudspark.models.isolation_forest import IsolationForestTrainer, expected_path_length
 from fraudspark.models.logistic import LogisticModel, LogisticTrainer
-from fraudspark.models.random_forest import RandomForestTrainer, export_trees
+from fraudspark.models.random_forest import RandomForestTrainer, export_forest
 from fraudspark.operators.preprocessing import PreprocessingSettings
 from fraudspark.plans.steps import TrainingTable
 from fraudspark.queries import anomalies, features_sql, training
@@ -18,7 +21,7 @@ from fraudspark.queries.common_sql import FEATURES
 from fraudspark.sources.tables import DataFolder
 from fraudspark.sources.versions import VersionedFolder
 from tests import brute_force
-from tests.support import local, points_table
+from tests.support import assert_same_rows, local, points_table
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +46,7 @@ def test_exported_trees_score_like_mllib(spark, noisy_classes, monkeypatch):
     fitted = RandomForestClassifier(labelCol="isfraud", numTrees=4, maxDepth=14, seed=1).fit(rows)
     expected = local(fitted.transform(rows).select("txn_id", vector_to_array("probability")[1].alias("p")), "txn_id").p
 
-    trees = export_trees(spark, fitted)
+    trees = export_forest(spark, fitted).ensemble.trees
     assert max(len(tree.leaves) for tree in trees) > ensemble.WORD_BITS
     np.testing.assert_allclose(Ensemble(trees, 4).mean_value(noisy_classes[0]), expected, atol=1e-12)
     monkeypatch.setattr(ensemble, "MAX_TABLE_BYTES", 0)
@@ -78,6 +81,7 @@ def test_random_forest_ranks_held_out_fraud_well(spark, larger_tables):
     assert (scored.prediction == (scored.score >= 0.5)).all()
     held_out = scored[scored.split == "test"]
     assert brute_force.roc_auc(held_out.isfraud, held_out.score) > 0.9
+    assert brute_force.average_precision(held_out.isfraud, held_out.score) > 0.3
 
 
 def test_logistic_regression_reaches_the_minimum(spark, tables):
@@ -96,6 +100,36 @@ def test_logistic_regression_copes_with_separable_collinear_and_huge_inputs(spar
     assert_minimises_log_loss(points, labels, np.ones(400), coefficients, objective, 10.0)
 
 
+@pytest.mark.parametrize(("penalty", "l1_share"), [("l1", 1.0), ("elasticnet", 0.5)])
+def test_absolute_penalties_reach_a_sparse_minimum(spark, tables, penalty, l1_share):
+    prepared = tables.sql(features_sql.PREPROCESS_FIT).to_pandas()
+    points, labels = prepared[[*FEATURES]].to_numpy(), prepared.isfraud.to_numpy()
+    model, objective = LogisticTrainer(penalty, C=0.5).minimize(points_table(spark, points, labels))
+
+    weights, log_odds = np.array(model.weights), model.log_odds(points)
+    loss, errors = 0.5 * (np.logaddexp(0, log_odds) - labels * log_odds).sum(), 0.5 * (model.predict(points) - labels)
+    assert objective == pytest.approx(loss + l1_share * np.abs(weights).sum() + (1 - l1_share) * weights @ weights / 2)
+    slopes = errors @ points + (1 - l1_share) * weights
+    np.testing.assert_allclose([errors.sum(), *(slopes + l1_share * np.sign(weights))[weights != 0]], 0, atol=1e-3)
+    assert 0 < np.count_nonzero(weights) < len(weights) and (np.abs(slopes) <= l1_share + 1e-3).all()
+
+
+def test_nodes_with_too_few_rows_are_not_split(spark, noisy_classes):
+    examples = Examples.of(points_table(spark, *noisy_classes))
+    full, cut = (RandomForestTrainer(4, 8, min_samples_split=least).fit(examples) for least in (2, 0.1))
+    assert full.smallest_split < 80 <= cut.smallest_split
+    assert cut.smallest_split == min(np.delete(tree.cover, tree.leaves).min() for tree in cut.ensemble.trees)
+    for whole, tree in zip(full.ensemble.trees, cut.ensemble.trees):
+        assert len(tree) == 2 * len(tree.leaves) - 1 < len(whole) and tree.cover[tree.leaves].sum() == whole.cover[0]
+
+
+def test_shares_of_rows_bound_the_samples(spark, noisy_classes):
+    rows = points_table(spark, *noisy_classes)
+    for share, size in {0.1: 80, 0.0001: 2}.items():
+        assert {tree.cover[0] for tree in IsolationForestTrainer(3, share).fit(rows).ensemble.trees} == {size}
+    assert Examples.of(rows, max_rows=200).rows.count() == pytest.approx(200, abs=40)
+
+
 def test_one_enormous_value_does_not_end_the_fit_early(spark):
     random = np.random.default_rng(2)
     signal = random.normal(size=300)
@@ -132,16 +166,20 @@ def test_the_most_unusual_five_percent_are_outliers(spark, tables):
     assert (found.is_outlier == (found.anomaly_score > found.cutoff)).all()
 
 
-def test_reloaded_models_score_identically(spark, tables):
-    scores = local(training.model_save_reload(spark, tables.path), "txn_id")
-    feed = tables.pandas("new_transactions").drop_duplicates("txn_id")
+def test_reloaded_models_score_identically(spark, larger_tables):
+    scores = local(training.model_save_reload(spark, larger_tables.path), "txn_id")
+    feed = larger_tables.pandas("new_transactions").drop_duplicates("txn_id")
     assert len(scores) == 3 * len(feed) and (scores.n_features == 14).all()
     assert scores.score_after.between(0, 1).all() and (scores.score_before == scores.score_after).all()
+    empties_account = scores.txn_id.isin(feed.txn_id[(feed.amount > 0) & (feed.amount == feed.oldbalanceorg)])
+    means = scores.groupby(["model_name", empties_account]).score_after.mean().unstack()
+    assert len(means) == 3 and (means[True] > means[False]).all()
 
 
 def test_a_bundle_keeps_custom_features_and_is_never_loaded_half_saved(spark, tables, tmp_path):
     settings = PreprocessingSettings("standard", "ordinal", "mean", "most_frequent", True, 0.005, known_categories={})
-    table = TrainingTable.without_split(DataFolder(spark, tables.path).history(), settings)
+    data = DataFolder(spark, tables.path)
+    table = TrainingTable.without_split(data.history(), replace(settings, balance_checked_types={"orig": ["PAYMENT"]}))
     bundle = table.fit({"isolation_forest": IsolationForestTrainer(3, contamination=0.1)})
     bundle.save(spark, str(tmp_path))
 
@@ -155,6 +193,7 @@ def test_a_bundle_keeps_custom_features_and_is_never_loaded_half_saved(spark, ta
     loaded = SavedBundle(spark, str(tmp_path))
     assert loaded.preprocessor.features == bundle.preprocessor.features
     assert loaded.preprocessor.balance_tolerance == 0.005
+    assert_same_rows(*(own.preprocessor.transform(data.feed()).select("txn_id", "inputs") for own in (loaded, bundle)))
     assert loaded.model("isolation_forest").cutoff == bundle.models["isolation_forest"].cutoff
     np.testing.assert_array_equal(loaded.background(), bundle.background)
     with pytest.raises(LookupError, match="'logistic_regression'"):

@@ -8,11 +8,13 @@ from fraudspark.operators.metrics import METRIC_NAMES
 from fraudspark.plans.ingest import quarantine_invalid
 from fraudspark.plans.retraining import update_history
 from fraudspark.runtime import shared_folder, small_table
+from fraudspark.schema import REPORT_SCHEMA
 from fraudspark.sources.keyed_table import KeyedTable
-from fraudspark.sources.tables import DataFolder
+from fraudspark.sources.ranged_table import RangedTable
+from fraudspark.sources.tables import DataFolder, read_transactions
 from fraudspark.sources.tracking import TrackingTable
 from fraudspark.sources.versions import VersionedFolder
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 METRICS = ", ".join(["run_id bigint, model_name string", *(f"{name} double" for name in METRIC_NAMES)])
 
@@ -62,13 +64,28 @@ def test_every_transaction_lands_in_the_clean_table_or_the_quarantine(spark, tab
 
 
 def test_merging_the_same_labels_again_changes_nothing(spark, tables, tmp_path):
-    data, store = DataFolder(spark, tables.path), VersionedFolder(spark, str(tmp_path))
-    update_history(data.history(), data.deliveries(), data.reports(), store.path)
-    once = store.read_table()
-    again = update_history(data.history(), data.deliveries(), data.reports(), store.path)
+    data, store = DataFolder(spark, tables.path), RangedTable(spark, str(tmp_path), rows_per_file=300)
+    update_history(data.history(), data.deliveries(), data.reports(), store)
+    once = store.read()
+    again = update_history(data.history(), data.deliveries(), data.reports(), store)
 
     assert again.select("action").distinct().collect() == [("kept",)]
-    assert_same_rows(store.read_table(), once, tolerance=0)
+    assert_same_rows(read_transactions(spark, store.path), once, tolerance=0)
+
+
+def test_a_few_labels_rewrite_only_the_files_that_hold_their_ids(spark, tmp_path):
+    history = spark.range(0, 2000, 2).selectExpr("id AS txn_id", "0L AS isfraud")
+    feed, store = small_table(spark, [(-5,), (1001,)], "txn_id bigint"), RangedTable(spark, str(tmp_path), 100)
+    reports = small_table(spark, [(txn_id, txn_id, 1, None) for txn_id in (-5, 1000, 1001)], REPORT_SCHEMA)
+    update_history(history, feed, reports.limit(0), store)
+    files_before = set(store.read().inputFiles())
+    assert len(files_before) == 10 and len(store.find(reports, before=1).inputFiles()) == 2
+
+    merged = update_history(history, feed, reports, store)
+    changed = [(-5, 1, "inserted"), (1000, 1, "relabelled"), (1001, 1, "inserted")]
+    assert sorted(merged.where("action != 'kept' OR isfraud = 1").collect()) == changed and merged.count() == 1002
+    assert len(files_before - set(store.read().inputFiles())) == 2 and "Join" not in plan_of(merged)
+    assert store.find(history, before=2).count() == 1000
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -7,24 +7,26 @@ from fraudspark.functions.columns import flag, has_label
 from fraudspark.models.bundle import RANDOM_FOREST, SavedBundle
 from fraudspark.operators.labels import ranked_report
 from fraudspark.operators.metrics import CONFUSION_CELLS, with_rates
-from fraudspark.runtime import materialize
 from fraudspark.schema import ID, LABEL
-from fraudspark.sources.keyed_table import KeyedTable
+from fraudspark.sources.ranged_table import RangedTable
 from fraudspark.sources.versions import VersionedFolder
-from fraudspark.streaming.jobs import StreamJob, add_to_totals, first_deliveries, upsert_job
-
-_FACTS = ("received_date", "prediction", "report")
+from fraudspark.streaming.jobs import StreamJob, add_to_totals, first_deliveries, fold_into, no_rows_like
 
 
 def current_label_table(reports: DataFrame, output: str) -> StreamJob:
     """Keep each transaction's current verdict. An older report that arrives late does not replace it."""
-    labels = (
-        first_deliveries(reports.where(has_label()), "report_id")
-        .groupBy(ID)
-        .agg(F.max(ranked_report()).alias("current"), F.count("*").alias("n_reports"))
-        .select(ID, f"current.{LABEL}", "current.report_id", "n_reports")
-    )
-    return upsert_job(labels, [ID], output)
+    distinct = first_deliveries(reports.where(has_label()), "report_id")
+    events = distinct.select(ID, ranked_report().alias("current"), F.lit(1).cast("bigint").alias("n_reports"))
+    labels = RangedTable(reports.sparkSession, f"{output}/table")
+
+    def update(batch: DataFrame, number: int) -> None:
+        fold_into(labels, number, batch, [F.max("current").alias("current"), F.sum("n_reports").alias("n_reports")])
+
+    def table() -> DataFrame:
+        stored = labels.read() if labels.exists() else no_rows_like(events)
+        return stored.select(ID, f"current.{LABEL}", "current.report_id", "n_reports")
+
+    return StreamJob(reports.sparkSession, events.writeStream.outputMode("update").foreachBatch(update), output, table)
 
 
 def daily_confusion(
@@ -39,27 +41,21 @@ def daily_confusion(
     predictions = saved.scored(feed, model_name).selectExpr(ID, "date(received_at) AS received_date", "prediction")
     verdicts = reports.where(has_label()).select(ID, ranked_report().alias("report"))
     events = predictions.unionByName(verdicts, allowMissingColumns=True)
-    outcomes = KeyedTable(spark, f"{output}/outcomes", events.schema.toNullable().toDDL(), [ID])
-    totals = VersionedFolder(spark, f"{output}/table")
+    latest_facts = [F.max(name).alias(name) for name in events.columns if name != ID]
+    outcomes, totals = RangedTable(spark, f"{output}/outcomes"), VersionedFolder(spark, f"{output}/table")
 
     def update(batch: DataFrame, number: int) -> None:
-        news = materialize(_latest_facts(batch))
-        lowest, highest = news.agg(F.min(ID), F.max(ID)).first()
-        before = materialize(outcomes.find(news, number, F.col(ID).between(lowest, highest)))
-        after = _latest_facts(news.unionByName(before))
-        outcomes.upsert(after, number)
+        news = fold_into(outcomes, number, batch, latest_facts)
+        before = outcomes.find(news, before=number) or no_rows_like(news)
+        after = news.unionByName(before).groupBy(ID).agg(*latest_facts)
         add_to_totals(totals, number, "received_date", _cells(after, 1).unionByName(_cells(before, -1)))
 
     def matrix() -> DataFrame:
-        return with_rates(totals.read_table() if totals.latest() else _cells(outcomes.read(), 1)).drop("f1_score")
+        return with_rates(totals.read_table() if totals.latest() else _cells(no_rows_like(events), 1)).drop("f1_score")
 
     return StreamJob(spark, events.writeStream.foreachBatch(update), output, matrix)
 
 
-def _latest_facts(events: DataFrame) -> DataFrame:
-    return events.groupBy(ID).agg(*(F.max(name).alias(name) for name in _FACTS))
-
-
 def _cells(outcomes: DataFrame, sign: int) -> DataFrame:
     """Each arrived transaction with ``sign`` in its cell and 0 in the others."""
     place = 2 * F.col(f"report.{LABEL}") + F.col("prediction")

@@ -1,29 +1,59 @@
 """Watch what arrives: load CSV files into the raw zone, and check the feed against the data rules."""
 
 import itertools
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudspark.functions.columns import is_fraud, is_normal, sum_or_zero
-from fraudspark.operators.validation import ValidationRules
-from fraudspark.plans.ingest import load_new_texts
+from fraudspark.functions.columns import flag, is_fraud, is_normal, sum_or_zero
+from fraudspark.operators.validation import ValidationRules, report_checks
+from fraudspark.plans.ingest import load_new_files, load_new_texts
 from fraudspark.schema import ID
+from fraudspark.sources.csv_files import list_csv_files
 from fraudspark.sources.raw_zone import RawZone
 from fraudspark.sources.versions import VersionedFolder
-from fraudspark.streaming.jobs import StreamJob, add_to_totals, first_deliveries, upsert_job
+from fraudspark.streaming.jobs import StreamJob, add_to_totals, first_deliveries, totals_job
 
 
 def file_ingest(texts: DataFrame, raw_zone: str, output: str) -> StreamJob:
-    """Load a stream of ``(file_path, body)`` rows into the raw zone, and keep a summary per transaction hour.
+    """Load a stream of ``(file_path, body)`` rows into the raw zone, and keep a summary per transaction hour."""
+    return _ingest_job(texts, load_new_texts, raw_zone, output)
 
-    The raw zone skips files that it has, and the summary's version number says which deliveries it covers.
+
+def folder_ingest(spark: SparkSession, source: str, raw_zone: str, output: str) -> StreamJob:
+    """Like :func:`file_ingest`, for the CSV files that arrive at any depth of a folder.
+
+    Spark's file stream would hide some names and give each file to one task, so every trigger lists the folder.
     """
-    spark = texts.sparkSession
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return _ingest_job(ticks, lambda _tick, zone: load_new_files(list_csv_files(spark, source), zone), raw_zone, output)
+
+
+def hourly_validation(feed: DataFrame, output: str, rules: ValidationRules = ValidationRules()) -> StreamJob:
+    """Keep each rule's violations per hour of arrival. A failed rule is a row in the table, never an error."""
+    # Unlike date_trunc, this does not pass through the session's time zone.
+    hour_start = F.expr("timestampadd(HOUR, hour(received_at), CAST(CAST(received_at AS date) AS timestamp_ntz))")
+    checks = rules.checks(feed)
+    violations = (check.violated.alias(name) for name, check in checks.items())
+    checked = first_deliveries(feed.select(ID, hour_start.alias("hour_start"), *violations), ID)
+    ones = (flag(F.col(name)).cast("bigint").alias(name) for name in checks)
+
+    def report(totals: DataFrame) -> DataFrame:
+        return report_checks(totals, checks, "hour_start").drop("share")
+
+    return totals_job(checked.select("hour_start", F.expr("1L AS n_rows"), *ones), "hour_start", output, report)
+
+
+def _ingest_job(
+    stream: DataFrame, load_new: Callable[[DataFrame, RawZone], None], raw_zone: str, output: str
+) -> StreamJob:
+    """The raw zone skips files that it has, and the summary's version number says which deliveries it covers."""
+    spark = stream.sparkSession
     zone, totals = RawZone(spark, raw_zone), VersionedFolder(spark, f"{output}/table")
 
     def load(batch: DataFrame, _number: int) -> None:
-        load_new_texts(batch, zone)
+        load_new(batch, zone)
         first_uncounted = totals.next_number()
         uncounted = itertools.takewhile(lambda found: found.number >= first_uncounted, zone.deliveries.newest_first())
         for delivery in sorted(uncounted):
@@ -32,15 +62,7 @@ def file_ingest(texts: DataFrame, raw_zone: str, output: str) -> StreamJob:
     def summary() -> DataFrame:
         return totals.read_table() if totals.latest() else _hourly_summary(zone.rows())
 
-    return StreamJob(spark, texts.writeStream.foreachBatch(load), output, summary)
-
-
-def hourly_validation(feed: DataFrame, output: str, rules: ValidationRules = ValidationRules()) -> StreamJob:
-    """Keep each rule's violations per hour of arrival. A failed rule is a row in the table, never an error."""
-    # Unlike date_trunc, this does not pass through the session's time zone.
-    hour_start = F.expr("timestampadd(HOUR, hour(received_at), CAST(CAST(received_at AS date) AS timestamp_ntz))")
-    report = rules.report(first_deliveries(feed, ID), hour_start=hour_start).drop("share")
-    return upsert_job(report, ["hour_start", "rule", "column_name"], output)
+    return StreamJob(spark, stream.writeStream.foreachBatch(load), output, summary)
 
 
 def _hourly_summary(rows: DataFrame) -> DataFrame:

@@ -4,17 +4,16 @@ No job uses a watermark, because rows and reports count however late they come.
 in RocksDB, on disk, unless the session names another state store.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fraudspark.runtime import SHUFFLE_SETTING, task_count
-from fraudspark.sources.keyed_table import KeyedTable
+from fraudspark.runtime import SHUFFLE_SETTING, materialize, session_settings, small_table, task_count
+from fraudspark.schema import ID
+from fraudspark.sources.ranged_table import RangedTable
 from fraudspark.sources.versions import VersionedFolder
 
 _STATE_STORE_DEFAULTS = {
@@ -44,13 +43,8 @@ class StreamJob:
         defaults = _STATE_STORE_DEFAULTS | {SHUFFLE_SETTING: str(task_count(self.spark))}
         # A stream copies the session's settings as it starts, so they can be restored right away.
         unset = {name: value for name, value in defaults.items() if not self.spark.conf.get(name, None)}
-        for name, value in unset.items():
-            self.spark.conf.set(name, value)
-        try:
+        with session_settings(self.spark, unset):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
@@ -62,11 +56,15 @@ class StreamJob:
         return self.table()
 
 
-def upsert_job(updates: DataFrame, keys: Sequence[str], output: str) -> StreamJob:
-    """Keep the latest row per key of a streaming aggregation in a table."""
-    spark = updates.sparkSession
-    table = KeyedTable(spark, f"{output}/table", updates.schema.toNullable().toDDL(), keys)
-    return StreamJob(spark, updates.writeStream.outputMode("update").foreachBatch(table.upsert), output, table.read)
+def totals_job(changes: DataFrame, key: str, output: str, present: Callable[[DataFrame], DataFrame]) -> StreamJob:
+    """Keep the sums of a stream's other columns per ``key``. The job's table is what ``present`` makes of them."""
+    totals = VersionedFolder(changes.sparkSession, f"{output}/table")
+
+    def table() -> DataFrame:
+        return present(totals.read_table() if totals.latest() else no_rows_like(changes))
+
+    writer = changes.writeStream.foreachBatch(lambda batch, number: add_to_totals(totals, number, key, batch))
+    return StreamJob(changes.sparkSession, writer.outputMode("update"), output, table)
 
 
 def add_to_totals(totals: VersionedFolder, number: int, key: str, changes: DataFrame) -> None:
@@ -77,14 +75,32 @@ def add_to_totals(totals: VersionedFolder, number: int, key: str, changes: DataF
     totals.publish_table(changes.groupBy(key).agg(*sums), number)
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Drop every later copy of a row, given that rows with an equal ``key`` are copies.
+def fold_into(table: RangedTable, number: int, events: DataFrame, folds: Sequence[Column]) -> DataFrame:
+    """Fold a batch's events into each transaction's stored row, touching only the files that hold them.
 
-    Streaming deduplication shuffles all copies to one task, so a flood of them is thinned out beforehand.
+    Returns the events folded per transaction.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+    def folded(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(ID).agg(*folds)
+
+    news = materialize(folded(events))
+    table.update(news, lambda stored: folded(stored.unionByName(news)), no_rows_like(news), number)
+    return news
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+def no_rows_like(rows: DataFrame) -> DataFrame:
+    """An empty table with the columns of a table or a stream."""
+    return small_table(rows.sparkSession, [], rows.schema.toNullable().toDDL())
+
+
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Give each row only in the batch that first brings it, given that rows with an equal ``key`` are copies.
+
+    Streaming deduplication would shuffle a flood of copies to one task. This aggregation combines them first, and
+    needs the output mode ``update``.
+    """
+    values = [F.first(name).alias(name) for name in stream.columns if name != key]
+    is_new = F.min("batch_time") == F.max("batch_time")
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(key).agg(*values, is_new.alias("is_new"))
+    return seen.where("is_new").select(*stream.columns)

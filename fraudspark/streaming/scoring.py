@@ -7,7 +7,7 @@ from fraudspark.models.bundle import ISOLATION_FOREST, LOGISTIC_REGRESSION, RAND
 from fraudspark.operators.labels import without_redeliveries
 from fraudspark.schema import ID, SCORE
 from fraudspark.sources.keyed_table import KeyedTable
-from fraudspark.streaming.jobs import StreamJob, first_deliveries, upsert_job
+from fraudspark.streaming.jobs import StreamJob, first_deliveries, totals_job
 
 
 def live_predictions(feed: DataFrame, saved: SavedBundle, output: str, model_name: str = RANDOM_FOREST) -> StreamJob:
@@ -24,11 +24,12 @@ def live_predictions(feed: DataFrame, saved: SavedBundle, output: str, model_nam
 
 def outlier_alerts(feed: DataFrame, saved: SavedBundle, output: str) -> StreamJob:
     """Append one alert per transaction that the Isolation Forest finds unusual. Only alerts enter the state."""
-    spark, path = feed.sparkSession, f"{output}/table"
+    spark = feed.sparkSession
     if_score = saved.model(ISOLATION_FOREST).centered_score().alias("if_score")
     unusual = saved.preprocessor.transform(feed).select(ID, "nameorig", "namedest", if_score).where("if_score > 0")
-    writer = first_deliveries(unusual, ID).writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, writer, output, lambda: spark.read.schema(unusual.schema).parquet(path))
+    alerts = KeyedTable(spark, f"{output}/table", unusual.schema.toNullable().toDDL(), [ID])
+    writer = first_deliveries(unusual, ID).writeStream.outputMode("update").foreachBatch(alerts.upsert)
+    return StreamJob(spark, writer, output, alerts.read)
 
 
 def hourly_alarm_rate(
@@ -36,10 +37,6 @@ def hourly_alarm_rate(
 ) -> StreamJob:
     """Keep the alarm rate and the mean score per transaction hour; a late row counts in its own hour."""
     scored = saved.scored(feed.where("step IS NOT NULL"), model_name).select(ID, "step", SCORE, "prediction")
-    hourly = first_deliveries(scored, ID).groupBy("step").agg(
-        F.count("*").alias("n_rows"),
-        F.sum("prediction").alias("n_alarms"),
-        F.avg("prediction").alias("alarm_rate"),
-        F.avg(SCORE).alias("mean_score"),
-    )
-    return upsert_job(hourly, ["step"], output)
+    counts = first_deliveries(scored, ID).selectExpr("step", "1L AS n_rows", "bigint(prediction) AS n_alarms", SCORE)
+    rates = "step", "n_rows", "n_alarms", "n_alarms / n_rows AS alarm_rate", "score / n_rows AS mean_score"
+    return totals_job(counts, "step", output, lambda totals: totals.selectExpr(*rates))

@@ -1,6 +1,7 @@
 """Streams that are stopped halfway and started again, and the refresh of the live model."""
 
 import itertools
+import threading
 from dataclasses import replace
 
 import pytest
@@ -8,15 +9,15 @@ from pyspark.errors import StreamingQueryException
 
 from fraudspark.models.bundle import SavedBundle
 from fraudspark.operators.selection import QualityFloors
+from fraudspark.plans.training import TrainingRun
 from fraudspark.queries import streams, streams_sql
 from fraudspark.schema import FEED_SCHEMA, REPORT_SCHEMA
 from fraudspark.sources import files
-from fraudspark.sources.csv_files import watch_csv_files
 from fraudspark.sources.raw_zone import RawZone
 from fraudspark.sources.tables import DataFolder
 from fraudspark.streaming import feedback, intake, scoring
 from fraudspark.streaming.refresh import REFRESH_SETTINGS, ModelRefresh
-from fraudspark.streaming.replay import replay, watch_folder
+from fraudspark.streaming.replay import replay, replay_stored, watch_folder
 from tests.awkward_data import HEADER, LINE
 from tests.support import assert_same_rows, local, setting
 
@@ -67,6 +68,19 @@ def test_hourly_validation_resumes_in_any_time_zone(spark, tables, feed, stop_an
         assert_same_rows(table, tables.sql(streams_sql.STREAM_VALIDATION))
 
 
+def test_alarm_rates_resume(tables, feed, saved, stop_and_resume):
+    table = stop_and_resume(lambda output: scoring.hourly_alarm_rate(feed, saved, output), 2)
+    assert_same_rows(table, tables.sql(streams_sql.STREAM_ALARM_RATE))
+
+
+def test_a_table_of_several_files_is_streamed_from_where_it_lies(spark, tmp_path):
+    spark.range(60, numPartitions=6).write.parquet(f"{tmp_path}/table")
+    stream, batches = replay_stored(spark, f"{tmp_path}/table", "id bigint").select("_metadata.file_path"), []
+    writer = stream.writeStream.foreachBatch(lambda batch, _number: batches.append(batch.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    assert list(map(len, batches)) == [20] * 3 and all(f"{tmp_path}/table/" in path for (path,) in sum(batches, []))
+
+
 def test_labels_resume(tables, reports, stop_and_resume):
     table = stop_and_resume(lambda output: feedback.current_label_table(reports, output), 1)
     assert_same_rows(table, tables.sql(streams_sql.STREAM_LABEL_UPSERT))
@@ -90,16 +104,16 @@ def test_file_ingest_resumes_between_loading_and_counting(spark, tmp_path, stop_
     day.mkdir(parents=True)
 
     def make_job(output):
-        return intake.file_ingest(watch_csv_files(spark, str(day.parent)), f"{tmp_path}/raw", output)
+        return intake.folder_ingest(spark, str(day.parent), f"{tmp_path}/raw", output)
 
     # Both made-up files end in a damaged line.
     (day / "a.csv").write_text(f"{HEADER}\n{LINE}\ncut short")
     stop_and_resume(make_job, 1)
-    (day / "b.csv").write_text(f"{HEADER}\n{LINE}\ncut short")
+    (day / "_b.csv").write_text(f"{HEADER}\n{LINE}\ncut short")
 
     assert make_job(f"{tmp_path}/output").catch_up().collect() == [(7, 2, 0, 2, 2, 200.0)]
     zone = RawZone(spark, f"{tmp_path}/raw")
-    assert sorted(row.file_path for row in zone.files().collect()) == ["day 1/a.csv", "day 1/b.csv"]
+    assert sorted(row.file_path for row in zone.files().collect()) == ["day 1/_b.csv", "day 1/a.csv"]
     assert (zone.rows().count(), zone.quarantine().count()) == (2, 2)
 
 
@@ -117,5 +131,34 @@ def test_each_period_is_scored_by_the_newest_version_that_passed(spark, larger_t
 def test_a_version_that_misses_the_floors_never_goes_live(spark, tables, feed, reports, tmp_path):
     settings = replace(REFRESH_SETTINGS, floors=QualityFloors(min_roc_auc=1.1))
     refresh = ModelRefresh(DataFolder(spark, tables.path).history(), f"{tmp_path}/output", settings)
-    versions = local(refresh.job(feed, reports).catch_up(), "version")
+    refresh.refit_job(reports).catch_up()
+    refresh.scoring_job(feed).catch_up()
+    versions = local(refresh.version_report(), "version")
     assert versions.is_live.tolist() == [True, False, False] and versions.n_scored[1:].sum() == 0
+
+    gated = ModelRefresh(DataFolder(spark, tables.path).history(), f"{tmp_path}/gated", settings, True)
+    with pytest.raises(ValueError, match="misses the quality floors"):
+        gated.scoring_job(feed)
+    assert gated.live_models.latest() is None
+
+
+def test_scoring_goes_on_during_a_refit(spark, tables, feed, reports, tmp_path, monkeypatch):
+    refresh = ModelRefresh(DataFolder(spark, tables.path).history(), f"{tmp_path}/output")
+    job, fitting, scored = refresh.refit_job(reports), threading.Event(), threading.Event()
+
+    def endless_fit(_table, _settings, start):
+        assert start == SavedBundle(spark, refresh.live_models.path).model("logistic_regression")
+        fitting.set()
+        scored.wait(300)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(TrainingRun, "on_table", endless_fit)
+    refitting = job.start(availableNow=True)
+    try:
+        assert fitting.wait(120)
+        n_scored = refresh.scoring_job(feed).catch_up().count()
+        assert refitting.isActive and n_scored == tables.pandas("new_transactions").txn_id.nunique()
+    finally:
+        scored.set()
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        refitting.awaitTermination()

@@ -12,7 +12,7 @@ from fraudspark.queries import features_sql, profiles_sql, samples
 from fraudspark.queries.common_sql import FEATURES
 from fraudspark.sources.tables import DataFolder
 from tests import brute_force
-from tests.support import assert_same_rows, local, points_table
+from tests.support import assert_same_rows, last_scratch_table, local, points_table
 
 COLUMNS = list(FEATURES)
 
@@ -142,6 +142,8 @@ def test_links_among_real_and_synthetic_rows_are_removed(spark, tables, prepared
     assert_between_minority_neighbours(marked, prepared)
     np.testing.assert_array_equal(marked.removed, linked(marked)[0])
     assert marked[~marked.removed].isfraud.mean() == 0.5
+    stored = local(last_scratch_table(spark, "balanced"), "txn_id", "copy_no")
+    pd.testing.assert_frame_equal(stored, marked[~marked.removed].drop(columns="removed").reset_index(drop=True))
 
 
 def test_rebalancing_refuses_what_it_cannot_do(spark):

@@ -6,6 +6,7 @@ if fewer than two rows are fitted.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudspark.functions.vectors import to_matrix
+from fraudspark.operators import lookups
 from fraudspark.operators.cells import UNIT, work_by_unit
 from fraudspark.operators.neighbors import NeighborIndex
-from fraudspark.runtime import all_at_once, materialize, task_count
+from fraudspark.runtime import all_at_once, task_count
 from fraudspark.schema import ID
 
 DEFAULT_NEIGHBORS = 35
@@ -24,26 +26,25 @@ DEFAULT_NEIGHBORS = 35
 # Keeps the density finite for rows whose neighbours are all copies of them.
 REACH_SMOOTHING = 1e-10
 
+_DENSITY_BYTES = 24
 _FACTORS = f"{ID} bigint, k_distance double, lrd double, lof double"
 
 
 def outlier_factors(rows: DataFrame, n_neighbors: int = DEFAULT_NEIGHBORS, slack: float = 0.0) -> DataFrame:
     """``(txn_id, k_distance, lrd, lof)`` of each row among the others; ``slack`` is that of the search."""
-    k = _usable_neighbors(rows, n_neighbors)
-    fitted = _Neighborhoods(NeighborIndex(rows, k + 1, slack).search(rows), k)
-    return fitted.factors(fitted.densities(), exclude_self=True)
+    fit = _Fit(rows.count(), n_neighbors)
+    lists = NeighborIndex(rows, fit.k + 1, slack).search(rows)
+    return fit.factors(lists, fit.densities(lists), exclude_self=True)
 
 
 def novelty_factors(new_rows: DataFrame, fitted: DataFrame, n_neighbors: int = DEFAULT_NEIGHBORS) -> DataFrame:
     """The same columns for new rows, whose neighbours are all among the ``fitted`` rows."""
-    k = _usable_neighbors(fitted, n_neighbors)
-    index = NeighborIndex(fitted, k + 1)
-    known, new = all_at_once(
-        fitted.sparkSession,
-        lambda: _Neighborhoods(index.search(fitted), k),
-        lambda: _Neighborhoods(index.search(new_rows), k),
+    fit = _Fit(fitted.count(), n_neighbors)
+    index = NeighborIndex(fitted, fit.k + 1)
+    densities, lists = all_at_once(
+        fitted.sparkSession, lambda: fit.densities(index.search(fitted)), lambda: index.search(new_rows)
     )
-    return new.factors(known.densities(), exclude_self=False)
+    return fit.factors(lists, densities, exclude_self=False)
 
 
 def novelty_factors_within(rows: DataFrame, is_fitted: Column, n_neighbors: int = DEFAULT_NEIGHBORS) -> DataFrame:
@@ -52,41 +53,48 @@ def novelty_factors_within(rows: DataFrame, is_fitted: Column, n_neighbors: int
     One search serves both fitting and scoring.
     """
     fitted = rows.where(is_fitted)
-    k = _usable_neighbors(fitted, n_neighbors)
-    scored = _Neighborhoods(NeighborIndex(fitted, k + 1).search(rows), k)
+    fit = _Fit(fitted.count(), n_neighbors)
+    lists = NeighborIndex(fitted, fit.k + 1).search(rows)
     # Only fitted rows are anyone's neighbour, so the densities of the others are never looked up.
-    return scored.factors(scored.densities(), exclude_self=False)
+    return fit.factors(lists, fit.densities(lists), exclude_self=False)
 
 
-def _usable_neighbors(fitted: DataFrame, n_neighbors: int) -> int:
-    return max(min(n_neighbors, fitted.count() - 1), 0)
+class _Densities(NamedTuple):
+    """``(txn_id, k_distance, lrd)`` rows, and how many there are."""
 
+    rows: DataFrame
+    n_rows: int
 
-class _Neighborhoods:
-    """Lists of ``k + 1`` neighbours, which are never flattened into pairs for a shuffle.
 
-    The rows of a unit share their neighbours, so a unit asks once for each: about one request per row.
-    """
+class _Fit:
+    """Works on lists of ``k + 1`` neighbours, which are never flattened into pairs for a shuffle."""
 
-    def __init__(self, lists: DataFrame, k: int):
-        self._lists, self._k = lists.where(F.lit(k > 0)), k
-        self._requests = materialize(self._lists.select(UNIT, F.explode("ids").alias(ID)).distinct())
+    def __init__(self, n_fitted: int, n_neighbors: int):
+        self.k = max(min(n_neighbors, n_fitted - 1), 0)
 
-    def densities(self) -> DataFrame:
-        """The ``k_distance`` and ``lrd`` of fitted rows.
+    def densities(self, lists: DataFrame) -> _Densities:
+        """One entry of a fitted row's list is at distance 0, so the last is the k-th nearest other row."""
+        radii = lists.select(ID, F.sqrt(F.get("squared", self.k)).alias("k_distance"), F.lit(1.0).alias("lrd"))
+        n_rows = lists.count()
+        return _Densities(self.factors(lists, _Densities(radii, n_rows), exclude_self=True).drop("lof"), n_rows)
 
-        One entry of such a row's list is at distance 0, so the last is the k-th nearest other row.
-        """
-        radii = self._lists.select(ID, F.sqrt(F.get("squared", self._k)).alias("k_distance"), F.lit(1.0).alias("lrd"))
-        return self.factors(radii, exclude_self=True).drop("lof")
+    def factors(self, lists: DataFrame, densities: _Densities, exclude_self: bool) -> DataFrame:
+        """``(txn_id, k_distance, lrd, lof)``, given the densities of all neighbours.
 
-    def factors(self, densities: DataFrame, exclude_self: bool) -> DataFrame:
-        """``(txn_id, k_distance, lrd, lof)``, given the ``densities`` of all neighbours."""
-        answers, work = self._requests.join(densities, ID), partial(_factors, self._k, exclude_self)
-        return work_by_unit(self._lists, answers, task_count(answers.sparkSession), work, _FACTORS)
+        A few densities are broadcast. Otherwise each unit asks once for every neighbour of its rows, which they
+        mostly share: about one request per row.
+        """
+        lists, work = lists.where(F.lit(self.k > 0)), partial(_factors, self.k, exclude_self)
+        if densities.n_rows * _DENSITY_BYTES <= lookups.BROADCAST_BYTES:
+            shared = lists.sparkSession.sparkContext.broadcast(densities.rows.toArrow().combine_chunks())
+            return lists.mapInArrow(
+                lambda batches: (part for batch in batches for part in work(batch, shared.value).to_batches()), _FACTORS
+            )
+        answers = lists.select(UNIT, F.explode("ids").alias(ID)).distinct().join(densities.rows, ID)
+        return work_by_unit(lists, answers, task_count(lists.sparkSession), work, _FACTORS)
 
 
-def _factors(k: int, exclude_self: bool, lists: pa.Table, answers: pa.Table) -> pa.Table:
+def _factors(k: int, exclude_self: bool, lists: pa.Table | pa.RecordBatch, answers: pa.Table) -> pa.Table:
     ids = to_matrix(lists["ids"])
     is_self = (ids == lists[ID].to_numpy()[:, None]) & exclude_self
     used = np.arange(k) + is_self.cumsum(axis=1)[:, :k]

@@ -27,12 +27,16 @@ from fraudspark.schema import ID, INPUTS
 CELL = "cell"
 UNIT = "unit"
 
-# A cell is only split once it is this much larger than planned.
+# A part of a sample is only split once it is this much larger than planned.
 LEEWAY = 1.3
+# A cell is split again once it is this much larger than planned, which chance alone hardly makes it.
+OVERSIZE = 2
 # Each unit of work is its own task, up to this many for every core.
 TASK_WAVES = 16
 # A tree has fewer than this many leaves for each part that it was asked for.
 LEAVES_PER_PART = 8
+# The size of a row that holds a cell and a count.
+COUNT_BYTES = 16
 
 _TREES = f"{CELL} bigint, feature array<bigint>, threshold array<double>, low array<bigint>, high array<bigint>"
 
@@ -58,19 +62,23 @@ class Cells:
         self._levels: list[_Level] = []
         self.rows = materialize(corpus.withColumn(CELL, F.lit(0).cast("bigint")))
         self.n_rows, width = self.rows.agg(F.count("*"), F.max(F.size(INPUTS))).first()
-        is_oversized = F.col("n_rows") > LEEWAY * sizes.cell_rows
         oversized = small_table(corpus.sparkSession, [(0, self.n_rows)], f"{CELL} bigint, n_rows bigint")
-        while not (oversized := oversized.where(is_oversized)).isEmpty():
-            trees = _grow_trees(self.rows, oversized, sizes)
-            self.rows = materialize(_Level(trees, sizes).route(self.rows, _to_own_leaf))
+        n_split = int(self.n_rows > OVERSIZE * sizes.cell_rows)
+        while n_split:
+            trees = _grow_trees(lookups.lookup(self.rows, oversized, [CELL], n_bytes=n_split * COUNT_BYTES), sizes)
+            # For each leaf there are two nodes of four numbers, and a box of two corners and three numbers.
+            max_bytes = n_split * _stride(sizes) * 8 * (2 * 4 + 2 * width + 3)
+            self.rows = materialize(_Level(trees, max_bytes, sizes).route(self.rows, _to_own_leaf))
             corners = [F.array(*(extreme(F.get(INPUTS, axis)) for axis in range(width))) for extreme in (F.min, F.max)]
             boxes = self.rows.groupBy(CELL).agg(F.count("*"), *corners).toDF("child", "n_rows", "lower", "upper")
             boxes = materialize(boxes.withColumn(CELL, F.expr(f"(child - 1) div {_stride(sizes)}")))
 
             children = boxes.groupBy(CELL).agg(F.sort_array(F.collect_list(F.struct(*boxes.columns))).alias("boxes"))
-            self._levels.append(_Level(trees.join(children, CELL), sizes))
+            self._levels.append(_Level(trees.join(children, CELL), max_bytes, sizes))
             # A cell whose sample offers no split stays as it is.
-            oversized = boxes.join(trees.where("size(low) > 1"), CELL, "semi").selectExpr(f"child AS {CELL}", "n_rows")
+            parts = boxes.join(trees.where("size(low) > 1"), CELL, "semi").selectExpr(f"child AS {CELL}", "n_rows")
+            oversized = parts.where(F.col("n_rows") > OVERSIZE * sizes.cell_rows)
+            n_split = oversized.count()
 
     @property
     def is_single(self) -> bool:
@@ -98,12 +106,13 @@ def meet_in_cells(visitors: DataFrame, contents: DataFrame, work: Work, schema:
     """
     visitors = materialize(visitors)
     counts = materialize(visitors.groupBy(CELL).agg(F.ceil(F.count("*") / limit).alias("n_slices")))
-    n_cells, n_units, last_cell = counts.agg(F.count("*"), F.sum("n_slices"), F.max(CELL)).first()
+    n_crowded, n_units, last_cell = counts.agg(F.expr("count_if(n_slices > 1)"), F.sum("n_slices"), F.max(CELL)).first()
     unit = F.col(CELL) + F.col("slice") * ((last_cell or 0) + 1)
 
-    if n_cells and n_units > n_cells:
-        one_slice = random_below(F.col("n_slices"), DEFAULT_SEED, "slice", ID)
-        visitors = lookups.lookup(visitors, counts, [CELL]).withColumn("slice", one_slice)
+    if n_crowded:
+        one_slice = F.zeroifnull(random_below(F.col("n_slices"), DEFAULT_SEED, "slice", ID))
+        visitors = lookups.lookup(visitors, counts.where("n_slices > 1"), [CELL], n_bytes=n_crowded * COUNT_BYTES)
+        visitors = visitors.withColumn("slice", one_slice)
     else:
         visitors = visitors.withColumn("slice", F.lit(0))
     copies = contents.join(counts, CELL).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
@@ -124,12 +133,14 @@ def work_by_unit(left: DataFrame, right: DataFrame, n_units: int, work: Work, sc
 
 
 class _Level:
-    """The trees of the cells that were split in one step. They are broadcast if they are measured to be small."""
+    """The trees of the cells that were split in one step. They are broadcast if ``max_bytes`` is small."""
 
-    def __init__(self, trees: DataFrame, sizes: SearchSizes):
-        self._trees, self._sizes, self._shared = materialize(trees), sizes, None
-        if lookups.size_in_bytes(self._trees) <= lookups.BROADCAST_BYTES:
-            self._shared = trees.sparkSession.sparkContext.broadcast(self._trees.toArrow().sort_by(CELL))
+    def __init__(self, trees: DataFrame, max_bytes: int, sizes: SearchSizes):
+        self._sizes, self._shared, self._trees = sizes, None, None
+        if max_bytes <= lookups.BROADCAST_BYTES:
+            self._shared = trees.sparkSession.sparkContext.broadcast(trees.toArrow().sort_by(CELL))
+        else:
+            self._trees = materialize(trees)
 
     def route(self, rows: DataFrame, move: Move) -> DataFrame:
         """Move the rows of the split cells into their children; other rows stay where they are."""
@@ -144,10 +155,11 @@ def _stride(sizes: SearchSizes) -> int:
     return LEAVES_PER_PART * sizes.parts_per_split
 
 
-def _grow_trees(rows: DataFrame, oversized: DataFrame, sizes: SearchSizes) -> DataFrame:
+def _grow_trees(rows: DataFrame, sizes: SearchSizes) -> DataFrame:
+    """One tree for each cell whose rows carry its size as ``n_rows``."""
     n_parts = F.least(F.ceil(F.col("n_rows") / sizes.cell_rows), F.lit(sizes.parts_per_split))
     is_drawn = random_fraction(DEFAULT_SEED, "cells", CELL, ID) < n_parts * sizes.sample_per_part / F.col("n_rows")
-    sample = lookups.lookup(rows, oversized, [CELL]).where(is_drawn).withColumn("n_parts", n_parts)
+    sample = rows.where(is_drawn).withColumn("n_parts", n_parts)
     return materialize(sample.groupBy(CELL).applyInArrow(_grow_tree, _TREES))
 
 

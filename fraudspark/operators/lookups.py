@@ -21,18 +21,22 @@ SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str = ID) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str = ID, n_bytes: int | None = None
+) -> DataFrame:
     """Left-join ``table``, which has one row per key, to ``rows``.
 
     The table is measured, and broadcast if it is small. Otherwise both sides are shuffled into enough
     partitions for each part of the table to fit in memory, and the rows of each hot key are dealt by
     ``spread_by`` over many of them, which each get a copy of its entry. A stream cannot be sampled for hot keys
-    and is joined as it is.
+    and is joined as it is. A caller that has counted a materialised table passes its size as ``n_bytes``.
     """
     # Equal keys must hash alike on both sides, which takes equal types.
     alike_keys = {key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys}
-    table = materialize(table.withColumns(alike_keys))
-    n_bytes = size_in_bytes(table)
+    table = table.withColumns(alike_keys)
+    if n_bytes is None:
+        table = materialize(table)
+        n_bytes = _size_in_bytes(table)
     if n_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), "left")
     if rows.isStreaming:
@@ -52,8 +56,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     return salted_rows.join(salted_table.hint("shuffle_hash"), [*keys, _SALT], "left").drop(_SALT)
 
 
-def size_in_bytes(table: DataFrame) -> int:
-    """Measure roughly how much memory a table's rows take."""
+def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(sum_or_zero(sum(_bytes(named(field.name), field.dataType) for field in table.schema))).first()[0]
 
 

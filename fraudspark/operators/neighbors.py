@@ -10,24 +10,26 @@ something. Cells depend on nothing but the corpus, so even approximate results a
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudspark.functions.geometry import PointIndex
+from fraudspark.functions.geometry import Neighbors, PointIndex
 from fraudspark.functions.vectors import to_lists, to_matrix
-from fraudspark.operators.cells import CELL, UNIT, Cells, SearchSizes, meet_in_cells
-from fraudspark.operators.lookups import lookup
-from fraudspark.runtime import materialize, small_table
+from fraudspark.operators.cells import CELL, UNIT, Cells, SearchSizes, meet_in_cells, work_by_unit
+from fraudspark.runtime import materialize, small_table, task_count
 from fraudspark.schema import ID, INPUTS
 
 NEIGHBOR = "neighbor_id"
 DEFAULT_SLACK = 0.75
 
 _LISTS = f"{ID} bigint, {UNIT} bigint, ids array<bigint>, squared array<double>"
-_VISITS = f"{_LISTS}, home bigint, {INPUTS} array<double>, limit double"
+_AT_HOME = f"{_LISTS}, home bigint, {INPUTS} array<double>, limit double"
 
 
 def nearest_neighbors(
@@ -70,23 +72,25 @@ class NeighborIndex:
         if not self._cells.n_rows:
             return small_table(queries.sparkSession, [], _LISTS)
         queries = queries.select(F.col(ID).cast("bigint"), INPUTS, F.lit(math.inf).alias("limit"))
-        at_home = materialize(self._visit(self._cells.homes(queries)))
+        at_home = materialize(self._visit(self._cells.homes(queries), _at_home, _AT_HOME))
         lists = at_home.select(ID, UNIT, "ids", "squared")
         if self._cells.is_single:
             return lists
-        bounded = at_home.select(ID, INPUTS, "home", "limit", (F.col("limit") * self._shrink).alias("reach"))
-        return materialize(self._merge(lists, self._visit(self._cells.in_reach(bounded).where(f"{CELL} != home"))))
+        reach = (F.col("limit") * self._shrink).alias("reach")
+        bounded = at_home.select(ID, INPUTS, "home", F.col(UNIT).alias("home_unit"), "limit", reach)
+        elsewhere = self._visit(self._cells.in_reach(bounded).where(f"{CELL} != home"), _elsewhere, _LISTS)
+        n_tasks = task_count(queries.sparkSession)
+        return materialize(work_by_unit(lists, elsewhere, n_tasks, partial(_merged, self._k), _LISTS))
 
-    def _visit(self, visitors: DataFrame) -> DataFrame:
-        search = partial(_search_cell, self._k, self._shrink)
-        return meet_in_cells(visitors, self._contents, search, _VISITS, self._sizes.slice_rows)
+    def _visit(self, visitors: DataFrame, report: Callable[[pa.Table, Neighbors], pa.Table], schema: str) -> DataFrame:
+        k, shrink = self._k, self._shrink
 
-    def _merge(self, lists: DataFrame, elsewhere: DataFrame) -> DataFrame:
-        entries = F.arrays_zip("squared", "ids")
-        further = elsewhere.where("size(ids) > 0").groupBy(ID).agg(F.flatten(F.collect_list(entries)).alias("further"))
-        merged = lookup(lists, further, [ID]).withColumn("best", F.sort_array(F.concat(entries, "further")))
-        best = (F.coalesce(F.slice(f"best.{name}", 1, self._k), name).alias(name) for name in ("ids", "squared"))
-        return merged.select(ID, UNIT, *best)
+        def search(queries: pa.Table, cell: pa.Table) -> pa.Table:
+            ids, points = (cell[name][0].values.to_numpy() for name in ("ids", "points"))
+            index = PointIndex(ids.astype(np.int64), points.reshape(len(ids), -1), k)
+            return report(queries, index.search(to_matrix(queries[INPUTS]), queries["limit"].to_numpy(), shrink))
+
+        return meet_in_cells(visitors, self._contents, search, schema, self._sizes.slice_rows)
 
 
 def neighbor_pairs(lists: DataFrame, k: int, exclude_self: bool) -> DataFrame:
@@ -113,18 +117,31 @@ def _first_copies(corpus: DataFrame, k: int) -> DataFrame:
     return corpus.select(ID, INPUTS, F.row_number().over(copies).alias("copy")).where(F.col("copy") <= k).drop("copy")
 
 
-def _search_cell(k: int, shrink: float, queries: pa.Table, cell: pa.Table) -> pa.Table:
-    ids, points = (cell[name][0].values.to_numpy() for name in ("ids", "points"))
-    index = PointIndex(ids.astype("int64"), points.reshape(len(ids), -1), k)
-    found = index.search(to_matrix(queries[INPUTS]), queries["limit"].to_numpy(), shrink)
-    return pa.table(
-        {
-            ID: queries[ID],
-            UNIT: queries[UNIT],
-            "ids": to_lists(found.ids, found.counts),
-            "squared": to_lists(found.squared, found.counts),
-            "home": queries[CELL],
-            INPUTS: queries[INPUTS].cast(pa.list_(pa.float64())),
-            "limit": found.limits,
-        }
-    )
+def _lists(queries: pa.Table, counts: np.ndarray, ids: np.ndarray, squared: np.ndarray) -> pa.Table:
+    """``queries`` holds just their ids and units."""
+    return pa.table([*queries.columns, to_lists(ids, counts), to_lists(squared, counts)], [ID, UNIT, "ids", "squared"])
+
+
+def _at_home(queries: pa.Table, found: Neighbors) -> pa.Table:
+    lists = _lists(queries.select([ID, UNIT]), found.counts, found.ids, found.squared)
+    more = {"home": queries[CELL], INPUTS: queries[INPUTS].cast(pa.list_(pa.float64())), "limit": found.limits}
+    return pa.table([*lists.columns, *more.values()], [*lists.column_names, *more])
+
+
+def _elsewhere(queries: pa.Table, found: Neighbors) -> pa.Table:
+    return _lists(queries.select([ID, "home_unit"]), found.counts, found.ids, found.squared).filter(found.counts > 0)
+
+
+def _merged(k: int, lists: pa.Table, elsewhere: pa.Table) -> pa.Table:
+    """A unit's lists, with what its queries found in other cells merged in."""
+    lists, elsewhere = (table.select([ID, UNIT, "ids", "squared"]) for table in (lists, elsewhere))
+    is_changed = pc.is_in(lists[ID], elsewhere[ID])
+    changed = lists.filter(is_changed)
+    parts = pa.concat_tables([changed, elsewhere])
+    owners = np.repeat(pc.index_in(parts[ID], changed[ID]), pc.list_value_length(parts["ids"]))
+    ids, squared = (pc.list_flatten(parts[name]).to_numpy() for name in ("ids", "squared"))
+
+    order, counts = np.lexsort((ids, squared, owners)), np.bincount(owners, minlength=len(changed))
+    best = order[np.arange(len(order)) - np.repeat(counts.cumsum() - counts, counts) < k]
+    merged = _lists(changed.select([ID, UNIT]), np.minimum(counts, k), ids[best], squared[best])
+    return pa.concat_tables([lists.filter(pc.invert(is_changed)), merged])

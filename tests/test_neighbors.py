@@ -80,7 +80,7 @@ def test_cells_stay_small_and_visits_grow_about_linearly(spark, monkeypatch):
         n_visits.append(0)
         NeighborIndex(rows, 3, sizes=sizes).search(rows)
     assert n_visits[1] < 1.2 * 8 * n_visits[0] and n_visits[1] < 2 * 12_000
-    assert max(size for _, size in Cells(rows, sizes).rows.groupBy("cell").count().collect()) <= 130
+    assert max(size for _, size in Cells(rows, sizes).rows.groupBy("cell").count().collect()) <= 200
 
 
 @pytest.mark.parametrize("query", [samples.knn_join_approx, anomalies.lof_approx])
@@ -147,7 +147,8 @@ def test_outlier_factors_of_a_case_worked_by_hand(spark):
 
 
 def test_outlier_factors_reach_across_the_borders_of_cells(spark, monkeypatch):
-    monkeypatch.setattr(local_outliers, "NeighborIndex", partial(NeighborIndex, sizes=NESTED_CELLS))
+    monkeypatch.setattr(local_outliers, "NeighborIndex", partial(NeighborIndex, sizes=MANY_CELLS))
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
     points = crowded_grid(1200)
     found = local(outlier_factors(points_table(spark, points), 9), "txn_id").drop(columns="txn_id")
     np.testing.assert_allclose(found, brute_force.outlier_factors(points, 9), rtol=1e-9)

@@ -21,7 +21,7 @@ from fraudspark.functions.vectors import MatrixFunction, to_lists, to_matrix
 from fraudspark.operators.running import SUM, with_running
 from fraudspark.operators.sampling import class_sizes
 from fraudspark.runtime import materialize, small_table, task_count
-from fraudspark.schema import ID, INPUTS, LABEL, SCORE, require_choice
+from fraudspark.schema import ID, INPUTS, SCORE, require_choice
 
 RING_ROWS = 16_384
 RANGE_ROWS = 250_000
@@ -134,8 +134,8 @@ def _average_precision(trials: Trials) -> Mapping[int, Fraction]:
 def _score_ranges(trials: Trials) -> DataFrame:
     """Per trial and range of scores: its class counts, and how its frauds rank within it.
 
-    A ring sends each range its distinct scores, packed into one row, so scores are shuffled once and none reaches
-    the driver but the borders of the ranges. Those come from a share of the rings and only balance the work.
+    A ring sends each range its distinct scores, packed into one row, so scores are shuffled once. Only the borders
+    of the ranges are collected; they come from a share of the rings and merely balance the work.
     """
     n_ranges = math.ceil((trials.n_normal + trials.n_fraud) / RANGE_ROWS)
     sample = trials.summarize(lambda _trial, _fraud, scores: {SCORE: scores}, f"{SCORE} double", SAMPLED_RINGS)

@@ -1,13 +1,13 @@
 """Score the transaction feed with saved models as it arrives."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fraudspark.models.bundle import ISOLATION_FOREST, LOGISTIC_REGRESSION, RANDOM_FOREST, SavedBundle
 from fraudspark.operators.labels import without_redeliveries
 from fraudspark.schema import ID, SCORE
 from fraudspark.sources.keyed_table import KeyedTable
-from fraudspark.streaming.jobs import StreamJob, first_deliveries, totals_job
+from fraudspark.sources.versions import VersionedFolder
+from fraudspark.streaming.jobs import StreamJob, first_deliveries, no_rows_like, totals_job
 
 
 def live_predictions(feed: DataFrame, saved: SavedBundle, output: str, model_name: str = RANDOM_FOREST) -> StreamJob:
@@ -27,9 +27,14 @@ def outlier_alerts(feed: DataFrame, saved: SavedBundle, output: str) -> StreamJo
     spark = feed.sparkSession
     if_score = saved.model(ISOLATION_FOREST).centered_score().alias("if_score")
     unusual = saved.preprocessor.transform(feed).select(ID, "nameorig", "namedest", if_score).where("if_score > 0")
-    alerts = KeyedTable(spark, f"{output}/table", unusual.schema.toNullable().toDDL(), [ID])
-    writer = first_deliveries(unusual, ID).writeStream.outputMode("update").foreachBatch(alerts.upsert)
-    return StreamJob(spark, writer, output, alerts.read)
+    batches = VersionedFolder(spark, f"{output}/table")
+
+    def alerts() -> DataFrame:
+        paths = [version.path for version in batches.newest_first()]
+        return spark.read.schema(unusual.schema).parquet(*paths) if paths else no_rows_like(unusual)
+
+    writer = first_deliveries(unusual, ID).writeStream.outputMode("update").foreachBatch(batches.publish_table)
+    return StreamJob(spark, writer, output, alerts)
 
 
 def hourly_alarm_rate(

@@ -287,7 +287,7 @@ def test_tuning_measures_every_candidate_on_every_fold(spark, tables):
 
 
 def test_tuning_again_doubles_nothing_and_saves_the_first_of_the_best(spark, tmp_path):
-    linear = {"model": "logistic_regression"}
+    linear = {"model": "logistic_regression", "max_iter": 3}
     candidates = {"flat": linear | {"penalty": "l1", "C": 1e-6}, "c=0.5": linear | {"C": 0.5}, "tied": linear}
     (tmp_path / "tuning.json").write_text(json.dumps({"tuning": {"folds": 2, "candidates": candidates}}))
     options = {"data": write_export(tmp_path / "export.csv"), "config": tmp_path / "tuning.json"}
@@ -299,7 +299,7 @@ def test_tuning_again_doubles_nothing_and_saves_the_first_of_the_best(spark, tmp
     assert sorted(tracked.select("model_name", "run_id", "number_value").collect()) == expected
     saved = SavedBundle(spark, f"{tmp_path}/run/tuning/models")
     rows = saved.preprocessor.transform(read_transactions(spark, options["data"]))
-    refitted = LogisticTrainer(C=0.5, class_weight="balanced").fit(rows)
+    refitted = LogisticTrainer(C=0.5, max_iter=3, class_weight="balanced").fit(rows)
     assert saved.model("logistic_regression").weights == pytest.approx(refitted.weights)
     assert not (tmp_path / "run" / "models").exists()
 

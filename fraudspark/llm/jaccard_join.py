@@ -12,7 +12,7 @@ group pairs are filtered, expanded and verified.
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudspark.llm.batches import map_groups
@@ -105,8 +105,8 @@ class JaccardJoin:
 
     def _family_visits(self) -> DataFrame:
         """Every member visits the hosts of its family: the leader, and a few members in case it is a poor one."""
-        draw = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("node")))
-        drawn = self.members.withColumn("draw", draw).where(F.col("draw") <= HOSTS_PER_FAMILY)
+        lot = F.pmod(F.xxhash64("node"), HOSTS_PER_FAMILY)
+        drawn = self.members.groupBy("family", lot).agg(F.min("node").alias("node"))
         hosts = drawn.selectExpr("explode(array(node, family)) AS node", "1 AS weight", "family", "true AS is_host")
         guests = self.members.selectExpr("node", "weight", "family", "false AS is_host")
         sides = "xxhash64(family, is_host) AS party", "xxhash64(family, NOT is_host) AS partner"

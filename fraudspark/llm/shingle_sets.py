@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fraudspark.llm.batches import Columns, table_maker, text_slices
@@ -24,7 +24,7 @@ from fraudspark.runtime import task_count
 SHARD_BYTES = 4 * 2**20
 ROW_BYTES = 64
 
-_MESSAGES = "shard long, bucket long, remainders binary, counts binary"
+_MESSAGES = "shard int, bucket int, remainders binary, counts binary"
 _SETS = f"{ROW_KEY_FIELD}, size long, digest binary, n_prefix int, shared array<long>"
 
 
@@ -38,15 +38,20 @@ def ordered_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     n_tasks = task_count(docs.sparkSession)
     (n_bytes,) = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()
     n_shards = max(math.ceil((n_bytes or 0) / SHARD_BYTES), n_tasks)
+
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        # Hashing would pile several shards or buckets onto some tasks and leave others idle.
+        return rows.repartitionById(n_tasks, number).groupBy(number)
+
     # Both passes over the texts read this one shuffle.
-    texts = docs.select(row_key(), "text").withColumn("shard", F.pmod(F.xxhash64(ROW_KEY), n_shards))
-    shards = texts.repartition(n_tasks, "shard").groupBy("shard")
+    texts = docs.select(row_key(), "text")
+    shards = dealt(texts.withColumn("shard", F.pmod(F.xxhash64(ROW_KEY), n_shards).cast("int")), "shard")
 
     as_messages, as_sets = table_maker(_MESSAGES), table_maker(_SETS)
     address = partial(_addresses, n_buckets=n_shards)
     tallies = shards.applyInArrow(lambda shard: as_messages(_tally(shard, width, address)), _MESSAGES)
-    totals = tallies.groupBy("bucket").applyInArrow(lambda bucket: as_messages(_total(bucket)), _MESSAGES)
-    paired = shards.cogroup(totals.groupBy("shard"))
+    totals = dealt(tallies, "bucket").applyInArrow(lambda bucket: as_messages(_total(bucket)), _MESSAGES)
+    paired = shards.cogroup(dealt(totals, "shard"))
     return pin(paired.applyInArrow(lambda shard, heard: as_sets(_order(shard, heard, width, percent, address)), _SETS))
 
 
@@ -85,7 +90,7 @@ def _messages(shards: np.ndarray, buckets: np.ndarray, remainders: np.ndarray, c
 
 def _entries(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     remainders, counts = (Ragged.of_bytes(messages[name], np.uint32) for name in ("remainders", "counts"))
-    shards, buckets = (np.repeat(messages[name].to_numpy(), counts.lengths) for name in ("shard", "bucket"))
+    shards, buckets = (np.array(messages[name], np.int64).repeat(counts.lengths) for name in ("shard", "bucket"))
     return shards, buckets, remainders.values, counts.values
 
 

@@ -26,7 +26,9 @@ from fraudspark.llm.ragged import Ragged, character_starts, map_characters, rang
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # The endings that form a word of their own with the apostrophe before them.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
+PASSAGE_BYTES = 2**20
 
+_WORD_END = re.compile(rb"[!-~](?=[ \n])")
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 _NO_MERGE = np.uint32(2**32 - 1)
 
@@ -85,12 +87,11 @@ class ByteBpe:
         return rows.withColumn("decoded", of_columns(rows.sparkSession, self.decode_batch, "string", "token_ids"))
 
     def encode_batch(self, column: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
+        """The ids of each text. Long texts are encoded passage by passage, which bounds the working memory."""
         texts = Ragged.of_bytes(column)
-        cuts = self.cuts(texts)
-        fragments = Ragged(texts.values, cuts).to_bytes().dictionary_encode()
-        ids = self._merge(self._symbols(fragments.dictionary)).take(fragments.indices.to_numpy())
-        return Ragged(ids.values.astype(np.int32), ids.offsets[cuts.searchsorted(texts.offsets)]).to_lists()
+        passages = (texts.between(*bounds) for bounds in pairwise(self._passage_borders(texts.values)))
+        ids, offsets = zip(*map(self._encode_passage, passages))
+        return Ragged(np.concatenate(ids), sum(offsets)).to_lists()
 
     def decode_batch(self, column: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -108,6 +109,20 @@ class ByteBpe:
         is_cut[ranges(starts + 1, ends - starts - 1).values] = False
         return np.flatnonzero(is_cut)
 
+    def _passage_borders(self, data: np.ndarray) -> list[int]:
+        """Forced boundaries at the ends of words, across which not even the rules for word borders look."""
+        borders = [0]
+        while len(borders) == 1 or borders[-1] < len(data):
+            word_ends = (match.end() for match in _WORD_END.finditer(data, borders[-1] + PASSAGE_BYTES))
+            borders.append(next((at for at in word_ends if not self.joinable[data[at - 1], data[at]]), len(data)))
+        return borders
+
+    def _encode_passage(self, texts: Ragged) -> Ragged:
+        cuts = self.cuts(texts)
+        fragments = Ragged(texts.values, cuts).to_bytes().dictionary_encode()
+        ids = self._merge(self._symbols(fragments.dictionary)).take(fragments.indices.to_numpy())
+        return Ragged(ids.values.astype(np.int32), ids.offsets[cuts.searchsorted(texts.offsets)])
+
     def _added_spans(self, texts: Ragged) -> np.ndarray:
         """The starts and the ends of the added tokens in the texts. The leftmost and then the longest wins."""
         data = texts.values.tobytes()

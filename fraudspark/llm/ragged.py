@@ -68,6 +68,10 @@ class Ragged(NamedTuple):
         positions = ranges(self.offsets[indices], self.offsets[indices + 1] - self.offsets[indices])
         return Ragged(self.values[positions.values], positions.offsets)
 
+    def between(self, start: int, end: int) -> "Ragged":
+        """The same sequences with only the values in a range of positions."""
+        return Ragged(self.values[start:end], self.offsets.clip(start, end) - start)
+
     def keep(self, wanted: np.ndarray) -> "Ragged":
         """The same sequences with only the marked values."""
         positions = np.flatnonzero(wanted)

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fraudspark.llm import queries
+from fraudspark.llm import bpe, queries
 from fraudspark.llm.bpe import DEFAULT_VOCABULARY, ByteBpe
 from fraudspark.llm.ragged import Ragged
 from fraudspark.runtime import small_table
@@ -45,6 +45,9 @@ def test_any_batch_encodes_like_the_library_and_decodes_back(ours, library, text
     ids = ours.encode_batch(pa.array(texts, pa.string()))
     assert ids.to_pylist() == library_ids(library, texts)
     assert ours.decode_batch(ids).to_pylist() == [text or "" for text in texts]
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(bpe, "PASSAGE_BYTES", 1)
+        assert ours.encode_batch(pa.array(texts, pa.string())) == ids
 
 
 @settings(deadline=None)

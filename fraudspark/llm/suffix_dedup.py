@@ -28,6 +28,7 @@ from fraudspark.llm.tables import ROW_KEY, ROW_KEY_FIELD, beside, counted, join_
 
 MIN_BYTES = 400
 PIECES_PER_TASK = 2**15
+WINDOWS_AT_ONCE = 2**19
 
 _SPAN = f"{ROW_KEY_FIELD}, start int, end int"
 _PLACE = [ROW_KEY, "start"]
@@ -112,12 +113,11 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     names = [field.split()[0] for field in fields.split(",")]
 
     def fetch(batch: pa.RecordBatch) -> Columns:
-        data, offsets = Ragged.of_bytes(batch["text"])
+        data = batch["text"].cast(pa.binary()).to_pylist()
         owners = np.repeat(np.arange(len(batch)), batch["pieces"].value_lengths())
         found = dict(zip(names, batch["pieces"].flatten().flatten()))
-        starts, ends = found["start"].to_numpy(), found["end"].to_numpy()
-        positions = ranges(offsets[owners] + starts, ends - starts)
-        content = Ragged(data[positions.values], positions.offsets).to_bytes()
+        spans = zip(owners, found["start"].to_numpy(), found["end"].to_numpy())
+        content = [data[owner][start:end] for owner, start, end in spans]
         return {ROW_KEY: batch[ROW_KEY].take(owners), **found, "bytes": content}
 
     wanted = pieces.groupBy(ROW_KEY).agg(F.collect_list(F.struct(*names)).alias("pieces"))
@@ -132,12 +132,8 @@ def _cut_into_pieces(min_bytes: int, batch: pa.RecordBatch) -> Columns:
     Each stretch of them becomes one row with no copies.
     """
     texts = Ragged.of_bytes(batch["text"])
-    grams = gram_hashes(mix(np.arange(256, dtype=np.uint64))[texts.values], min_bytes // 2)
-    windows = texts.windows(min_bytes).values
-    anchors = winnow(grams, min_bytes - min_bytes // 2 + 1)[windows]
-    firsts = run_starts(anchors)
-    starts, anchors = windows[firsts], anchors[firsts]
-    ends = starts + np.diff(firsts, append=len(windows)) + min_bytes - 1
+    stretches = (_anchored(texts, origin, min_bytes) for origin in range(0, len(texts.values) + 1, WINDOWS_AT_ONCE))
+    starts, ends, leads, anchors = map(np.concatenate, zip(*stretches))
     owners = texts.owners_at(starts)
 
     data = memoryview(texts.values)
@@ -153,13 +149,25 @@ def _cut_into_pieces(min_bytes: int, batch: pa.RecordBatch) -> Columns:
         ROW_KEY: batch[ROW_KEY].take(owners[rows]),
         "start": starts[rows] - origins,
         "end": np.maximum.reduceat(ends, rows) - origins,
-        "lead": anchors[rows] - starts[rows],
-        "anchor": grams[anchors[rows]].view(np.int64),
+        "lead": leads[rows],
+        "anchor": anchors[rows],
         "content": contents[rows].view(np.int64),
         "copies": copies[rows],
     }
 
 
+def _anchored(texts: Ragged, origin: int, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """The starts, ends, leads and anchor hashes of the pieces in one stretch of windows."""
+    stretch = texts.between(origin, origin + WINDOWS_AT_ONCE + min_bytes - 1)
+    grams = gram_hashes(mix(np.arange(256, dtype=np.uint64))[stretch.values], min_bytes // 2)
+    windows = stretch.windows(min_bytes).values
+    anchors = winnow(grams, min_bytes - min_bytes // 2 + 1)[windows]
+    firsts = run_starts(anchors)
+    starts, anchors = windows[firsts], anchors[firsts]
+    ends = starts + np.diff(firsts, append=len(windows)) + min_bytes - 1
+    return origin + starts, origin + ends, anchors - starts, grams[anchors].view(np.int64)
+
+
 def _previous_factor_spans(min_bytes: int, pieces: pa.Table) -> Columns:
     """Find later and earlier copies among pieces that are ordered by place within each anchor.
 

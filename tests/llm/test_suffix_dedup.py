@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fraudspark.llm import queries
+from fraudspark.llm import queries, suffix_dedup
 from fraudspark.llm.previous_factors import common_prefixes, longest_previous_factors, suffix_arrays
 from fraudspark.llm.suffix_dedup import remove_repeats, repeated_spans
 from tests.llm.brute_force import without_repeats
@@ -54,7 +54,8 @@ def test_passages_copies_periods_and_odd_texts(spark, keep_first):
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_chance_repeats_in_a_tiny_alphabet(spark, keep_first):
+def test_chance_repeats_in_a_tiny_alphabet(spark, monkeypatch, keep_first):
+    monkeypatch.setattr(suffix_dedup, "WINDOWS_AT_ONCE", 100)
     texts = random_texts(150)
     expected = without_repeats(dict(enumerate(texts)), 13, keep_first)
     assert results(remove_repeats(documents(spark, texts), 13, keep_first)) == expected

@@ -4,11 +4,8 @@ Spark's CSV reader cannot serve here: these files each have their own header, an
 with its reason. A record is one line, ended by LF or CRLF. Empty lines and a byte-order mark are ignored.
 """
 
-import re
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -140,20 +137,10 @@ def _after_header(numbered: DataFrame) -> DataFrame:
 
 
 def _read_blocks(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """Every physical line with its file, its block, and a ``serial`` that counts up within the block.
-
-    Spark skips a file whose name starts with a dot or an underscore even if it is asked for by name. Such files are
-    read through links in a Hadoop view, which exists only for this scan. A link's name spells its URI in hex.
-    """
-    view = f"files{uuid.uuid4().hex}"
-    links = {uri: uri.encode().hex() for uri in uris if uri.rpartition("/")[2].startswith((".", "_"))}
-    reader = spark.read.options(**{f"fs.viewfs.mounttable.{view}.link./{name}": uri for uri, name in links.items()})
-    paths = [f"viewfs://{view}/{links[uri]}" if uri in links else _without_globs(unquote(uri)) for uri in uris]
-    read_from = F.col("_metadata.file_path")
-    linked_uri = F.unhex(F.substring_index(read_from, "/", -1)).cast("string")
-    return reader.text(paths, lineSep="\n").select(
-        _location(F.when(read_from.startswith(f"viewfs://{view}/"), linked_uri).otherwise(read_from)).alias("location"),
-        F.col("_metadata.file_block_start").alias("block"),
+    """Every physical line with its file, its block, and a ``serial`` that counts up within the block."""
+    return files.scan(spark, uris, "text", lineSep="\n").select(
+        _location(F.col("uri")).alias("location"),
+        "block",
         F.monotonically_increasing_id().alias("serial"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
@@ -170,7 +157,3 @@ def _relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
     root = files.absolute_path(spark, folder).rstrip("/")
     inside = F.substr(_location(uri), F.lit(len(root) + 2))
     return F.when(inside != "", inside).otherwise(F.substring_index(_location(uri), "/", -1))
-
-
-def _without_globs(path: str) -> str:
-    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

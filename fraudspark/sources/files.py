@@ -1,9 +1,13 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -32,6 +36,25 @@ def walk(spark: SparkSession, path: str) -> Iterator[str]:
                 yield status.getPath().toUri().toString()
 
 
+def scan(spark: SparkSession, uris: Sequence[str], source_format: str, **options: str) -> DataFrame:
+    """Read exactly these files. Each row also has the ``uri`` of its file and the offset of its ``block``.
+
+    Spark skips a file whose name starts with a dot or an underscore even if it is asked for by name. Such files are
+    read through links in a Hadoop view, which exists only for this scan. A link's name spells its URI in hex.
+    """
+    view = f"files{uuid.uuid4().hex}"
+    links = {uri: uri.encode().hex() for uri in uris if uri.rpartition("/")[2].startswith((".", "_"))}
+    reader = spark.read.options(**{f"fs.viewfs.mounttable.{view}.link./{name}": uri for uri, name in links.items()})
+    paths = [f"viewfs://{view}/{links[uri]}" if uri in links else _without_globs(unquote(uri)) for uri in uris]
+    read_from = F.col("_metadata.file_path")
+    linked_uri = F.unhex(F.substring_index(read_from, "/", -1)).cast("string")
+    return reader.load(paths, source_format, **options).select(
+        "*",
+        F.when(read_from.startswith(f"viewfs://{view}/"), linked_uri).otherwise(read_from).alias("uri"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
     system, location = _locate(spark, path)
@@ -65,6 +88,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _without_globs(path: str) -> str:
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,5 +1,6 @@
 """Published outputs, keyed tables, the tracking table and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -47,6 +48,18 @@ def test_upserts_survive_repeats_and_compaction(spark, tmp_path):
     assert not any("v00000001" in path for path in table.read().inputFiles())
 
 
+def test_compaction_rewrites_only_its_own_tier(spark, tmp_path):
+    schema = "key int, value int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_every=2)
+    for number in (0, 1, 3, 4, 5, 6, 7):
+        table.upsert(small_table(spark, [(number, number), (-1, number)], schema), number)
+
+    sixth = VersionedFolder(spark, str(tmp_path)).latest(before=7)
+    assert sorted(row.key for row in spark.read.parquet(sixth.path).collect()) == [-1, 5, 6]
+    assert {int(Path(path).parent.name[1:9]) for path in table.read().inputFiles()} == {0, 4, 6, 7}
+    assert dict(table.read().collect()) == {-1: 7, 0: 0, 1: 1, 3: 3, 4: 4, 5: 5, 6: 6, 7: 7}
+
+
 def test_tracking_keeps_earlier_runs_and_doubles_nothing(spark, tmp_path):
     tracking = TrackingTable(spark, str(tmp_path))
     for run_id in (1, 2, 2):

@@ -18,6 +18,7 @@ from fraudspark.operators.lookups import lookup
 from fraudspark.sources import files
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+ARCHIVE_SUFFIXES = (".warc", ".warc.gz")
 CAPTURE_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
 DAMAGED = "damaged"
@@ -76,10 +77,12 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
     ``payload`` is the block without its ``http_head``; ``payload_bytes`` and ``payload_sha1`` are measured on it.
     An archive is read up to any damage, which adds a row of type ``damaged`` with the reason as its payload.
+    Files and folders whose names start with a dot or an underscore are read like any other.
     """
-    archives = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    uris = [uri for uri in files.walk(spark, folder) if uri.endswith(ARCHIVE_SUFFIXES)]
+    archives = files.scan(spark, uris, "binaryFile")
     schema = ", ".join(f"{name} {kind}" for name, kind in _RECORD_COLUMNS.items())
-    records = map_batches(archives.select("path", "content"), _read_archives, schema)
+    records = map_batches(archives.select("uri", "content"), _read_archives, schema)
     return records.withColumns({"payload_bytes": F.length("payload").cast("long"), "payload_sha1": F.sha1("payload")})
 
 
@@ -179,7 +182,7 @@ def _record_id(capture: str, role: str) -> str:
 def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     rows, n_bytes = [], 0
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
+        for path, content in zip(batch["uri"], batch["content"]):
             for row in _rows(path.as_py(), content.as_py()):
                 rows.append(row)
                 n_bytes += sum(len(cell) for cell in row if cell)

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import zlib
+from urllib.parse import unquote
 
 import duckdb
 import pyarrow as pa
@@ -87,6 +88,17 @@ def test_captures_are_assembled_across_archives_in_either_direction(spark, tmp_p
     assert sorted(sum((row[3] for row in found[2:5]), [])) == sorted(f"c{n}" for n in range(30))
 
 
+def test_no_name_hides_an_archive(spark, tmp_path):
+    names = [".a.warc", ".cache/b.warc", "_2024/c.warc.gz", "_d.warc.gz", "e [1]%20+.warc", "year=1/f.warc"]
+    for name in [*names, "other.txt"]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        content = record("resource", name)
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    found = tuples(read_records(spark, str(tmp_path)), "record_id", "archive")
+    assert [name for name, _ in found] == names
+    assert all(unquote(archive).endswith(f"{tmp_path}/{name}") for name, archive in found)
+
+
 def test_damage_is_reported_after_the_records_before_it(spark, tmp_path):
     good = record("resource", "good", block=b"content")
     (tmp_path / "cut.warc").write_bytes(good + good[:-8])

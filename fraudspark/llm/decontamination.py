@@ -13,7 +13,7 @@ from fraudspark.llm.batches import Columns, map_texts
 from fraudspark.llm.hashing import Words, gram_hashes, mix, winnow
 from fraudspark.llm.ragged import Ragged, ranges, run_starts
 from fraudspark.llm.sieve import Sieve
-from fraudspark.llm.tables import ROW_KEY, ROW_KEY_FIELD, pin, row_key
+from fraudspark.llm.tables import ROW_KEY, ROW_KEY_FIELD, counted, join_counted, pin, row_key
 
 # Every ASCII character but letters and digits.
 SEPARATORS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters + string.digits)
@@ -40,6 +40,7 @@ def find_contamination(
     Each window is represented by the smallest hash of ``gram`` words in it, so a shared window always shares a
     fingerprint. A hit is extended both ways by comparing the words themselves, which makes the result exact. The
     corpus is read once. Only fingerprints that pass a sieve of bounded size leave their task, and no text does.
+    Those of a passage that many documents share are salted over many tasks.
     """
     if not 0 < gram <= window:
         raise ValueError(f"gram must be between 1 and the window of {window} words, not {gram}")
@@ -81,7 +82,10 @@ def _extended_hits(offered: DataFrame, wanted: DataFrame) -> DataFrame:
     before = agreeing("reverse(slice({0}.words, 1, {0}.lead))")
     onward = agreeing("slice({0}.words, {0}.lead + 1, size({0}.words))")
     place = F.col("doc.start") + F.col("doc.lead")
-    pairs = offered.alias("doc").join(wanted.alias("item"), ["hash", "window"])
+    keys = ["hash", "window"]
+    items = wanted.select(*keys, "item_id", F.struct("lead", "words").alias("item")).join(counted(offered, *keys), keys)
+    offered = offered.select(*keys, ROW_KEY, F.struct("start", "lead", "words").alias("doc"))
+    pairs = join_counted(offered, pin(items), keys, [ROW_KEY, "doc.start"])
     run = (place - before).alias("first"), (place + onward - 1).alias("last")
     return pairs.where(before + onward >= F.col("window")).select(ROW_KEY, "item_id", *run)
 

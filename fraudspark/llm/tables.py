@@ -75,8 +75,8 @@ def join_counted(
     """
     keys = list(keys)
     n_salts = F.least(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(SALTS_PER_TASK * task_count(rows.sparkSession)))
-    largest = groups.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"), *keys).limit(SALTED_KEYS)
-    crowded = largest.select(*keys, n_salts.alias("n_salts")).groupBy(keys).agg(F.max("n_salts").alias("n_salts"))
+    large = groups.where(F.col("n_rows") > ROWS_PER_SALT).groupBy(keys).agg(F.max("n_rows").alias("n_rows"))
+    crowded = large.orderBy(F.desc("n_rows"), *keys).limit(SALTED_KEYS).select(*keys, n_salts.alias("n_salts"))
     if not len(crowded := crowded.toArrow()):
         return rows.join(groups, keys, how)
     crowded = F.broadcast(rows.sparkSession.createDataFrame(crowded))

@@ -10,6 +10,7 @@ from fraudspark.llm.decontamination import find_contamination
 from fraudspark.runtime import small_table
 from tests.llm.brute_force import contamination
 from tests.llm.support import documents, id_texts, prose, tuples, with_clashing_columns
+from tests.support import plan_of
 
 RESULT = "doc_id", "n_words", "hit_words", "item_ids", "contaminated"
 ITEMS = "item_id bigint, text string"
@@ -47,6 +48,15 @@ def test_null_ids_repeated_rows_and_an_empty_benchmark(spark):
     assert tuples(find_contamination(docs, small_table(spark, [], ITEMS)), "contaminated") == [(False,)] * 4
 
 
+def test_a_passage_in_most_documents_is_salted_and_found_in_each(spark):
+    passage = prose("passage", 20)
+    texts = [f"{prose(number, number % 7)} {passage}" for number in range(900)] + [prose("clean", 40)]
+    items = [(1, passage), (2, f"{prose('lead', 5)} {passage}")]
+    found = find_contamination(documents(spark, texts), small_table(spark, items, ITEMS))
+    assert "salt" in plan_of(found)
+    assert tuples(found, *RESULT) == contamination(dict(enumerate(texts)), items)
+
+
 def test_query(spark, corpus, corpus_texts):
     items = [(item["item_id"], item["text"]) for item in corpus.arrow("benchmark").to_pylist()]
     expected = [

@@ -1,6 +1,8 @@
 """URL filtering by a curated list of hosts and paths, and by association rules mined from labelled URLs."""
 
+import math
 import string
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -59,7 +61,7 @@ def mine_rules(
     min_confidence: float = 0.95,
     min_urls: int = 3,
     max_tokens: int = 3,
-    seeds_per_url: int = 10,
+    tree_depth: int = 12,
 ) -> DataFrame:
     """Mine pinned rules ``(tokens, anchor, verdict, support, confidence)`` from ``(url, verdict)`` labels.
 
@@ -68,28 +70,34 @@ def mine_rules(
     and ``min_urls`` at least, hold it and have the verdict, if that is ``min_confidence`` of those that hold it, and
     if no rule with one token less is as confident. ``anchor`` is its rarest token.
 
-    A template of n tokens has 2^n frequent subsets, so each URL offers FP-growth only its ``seeds_per_url`` most
-    one-sided frequent tokens. Support and confidence are then counted on all tokens of all URLs. A repeated label
-    counts once, and other verdicts than ``allow`` and ``block`` are ignored.
+    A template of n tokens has 2^n frequent subsets, so URLs with more than ``tree_depth`` frequent tokens stay out
+    of the FP-tree and are mined level by level. No rule depends on that: support and confidence are counted on all
+    tokens of all URLs. A repeated label counts once, and other verdicts than ``allow`` and ``block`` are ignored.
     """
     labelled = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict").dropna().distinct()
     labelled = pin(labelled.select("url", (F.col("verdict") == BLOCK).alias("is_blocked")))
     n_labelled = labelled.count()
-    least = max(min_support * n_labelled, min_urls)
+    least = max(math.ceil(min_support * n_labelled), min_urls, 1)
 
     held = labelled.withColumn("token", F.explode(_tokens()))
-    lean = F.abs(F.avg(F.col("is_blocked").cast("int")) - 0.5).alias("lean")
-    frequent = pin(held.groupBy("token").agg(F.count("*").alias("n_rows"), lean).where(F.col("n_rows") >= least))
-    seeds = F.slice(F.sort_array(F.collect_list(F.struct("lean", "n_rows", "token")), asc=False), 1, seeds_per_url)
-    baskets = join_counted(held, frequent, ["token"], ["url"]).groupBy("url", "is_blocked")
-    baskets = pin(baskets.agg(seeds["token"].alias("items")).select("items"))
-    itemsets = FPGrowth(minSupport=min_support).fit(baskets).freqItemsets.where(F.array_size("items") <= max_tokens)
-
-    members = itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
+    frequent = counted(held, "token", at_least=least)
+    by_url = join_counted(held, frequent, ["token"], ["url"]).groupBy("url", "is_blocked")
+    baskets = pin(by_url.agg(F.sort_array(F.collect_list("token")).alias("held")).drop("url"))
+    alike = pin(baskets.groupBy("held").agg(F.count("*").alias("n"), F.count_if("is_blocked").alias("n_blocked")))
+
+    # A combination in ``least`` URLs is in over ``margin`` of the long ones, or in ``least - margin`` short ones.
+    is_long = F.array_size("held") > tree_depth
+    n_long = alike.where(is_long).agg(F.sum("n")).first()[0] or 0
+    margin = min(n_long, least // 2)
+    itemsets = _frequent_by_tree(baskets.where(~is_long), least - margin, max_tokens)
+    if n_long > margin:
+        itemsets = itemsets.union(_frequent_by_levels(alike.where(is_long), margin + 1, max_tokens))
+
+    members = itemsets.withColumn("token", F.explode("tokens"))
     anchor = F.min(F.struct("n_rows", "token"))["token"].alias("anchor")
     candidates = pin(members.join(frequent, "token").groupBy("tokens").agg(anchor))
-    counts = _matches(labelled, candidates).groupBy("tokens", "anchor")
-    counts = counts.agg(F.count("*").alias("n"), F.count_if("is_blocked").alias("n_blocked"))
+    counts = _matches(alike, candidates).groupBy("tokens", "anchor")
+    counts = counts.agg(F.sum("n").alias("n"), F.sum("n_blocked").alias("n_blocked"))
     n_right = F.greatest("n_blocked", F.col("n") - F.col("n_blocked"))
     rules = counts.where((n_right >= least) & (n_right / F.col("n") >= min_confidence)).select(
         "tokens",
@@ -107,13 +115,34 @@ def match_mined(urls: DataFrame, mined: DataFrame) -> DataFrame:
     The most confident rule wins, then the best supported, then the shortest, then ``block``.
     """
     best = F.max(F.struct("confidence", "support", -F.array_size("tokens"), "verdict", "tokens")).alias("best")
-    matches = _matches(urls.select("url"), mined).groupBy("url").agg(best)
+    matches = _matches(urls.select("url", _tokens().alias("held")), mined).groupBy("url").agg(best)
     return matches.select("url", "best.verdict", "best.tokens", "best.confidence")
 
 
-def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Look each token up in the inverted index that files a rule under its anchor, then test the other tokens."""
-    probes = urls.withColumn("held", _tokens()).withColumn("anchor", F.explode("held"))
+def _frequent_by_tree(baskets: DataFrame, least: int, max_tokens: int) -> DataFrame:
+    """The sorted combinations of ``tokens`` that ``least`` baskets have ``held``, by FP-growth."""
+    n_baskets = baskets.count()
+    if n_baskets < least:
+        return baskets.select(F.col("held").alias("tokens")).limit(0)
+    # FP-growth rounds its share up to a count; half a basket less keeps rounding errors from adding one.
+    itemsets = FPGrowth(itemsCol="held", minSupport=(least - 0.5) / n_baskets).fit(baskets).freqItemsets
+    return itemsets.where(F.array_size("items") <= max_tokens).select(F.sort_array("items").alias("tokens"))
+
+
+def _frequent_by_levels(baskets: DataFrame, least: int, max_tokens: int) -> DataFrame:
+    """The same for baskets that each stand for ``n`` URLs. Only a frequent combination gets one more token."""
+    levels, holders = [], baskets.withColumn("tokens", F.array().cast("array<string>"))
+    for _ in range(max_tokens):
+        longer = holders.withColumn("token", F.explode("held")).where("forall(tokens, earlier -> earlier < token)")
+        counts = longer.groupBy(F.array_append("tokens", F.col("token")).alias("tokens")).agg(F.sum("n").alias("n"))
+        levels.append(pin(counts.where(F.col("n") >= least).select("tokens")))
+        holders = _matches(baskets, levels[-1].withColumn("anchor", F.array_max("tokens")))
+    return reduce(lambda shorter, longer: shorter.union(longer), levels)
+
+
+def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Look each ``held`` token up in the inverted index that files a rule under its anchor, then test the others."""
+    probes = baskets.withColumn("anchor", F.explode("held"))
     return probes.join(rules, "anchor").where(F.array_size(F.array_except("tokens", "held")) == 0)
 
 

@@ -1,7 +1,7 @@
 """Listed and mined URL rules. All hosts and labels here are made up for the tests."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import duckdb
 import pyarrow as pa
@@ -81,6 +81,18 @@ def test_a_long_common_template_does_not_explode(spark):
     assert found == [(["path:allow"], "allow"), (["path:block"], "block")]
 
 
+@pytest.mark.parametrize("n_long, n_short", [(8, 0), (5, 3), (2, 6)])
+def test_a_pair_is_found_however_its_urls_divide_into_long_and_short(spark, n_long, n_short):
+    filler = "/".join(f"part{number}" for number in range(14))
+    paths = [(f"{filler}/free/chips", "block")] * n_long + [("free/chips", "block")] * n_short
+    paths += [("free", "allow"), ("chips", "allow")] * 8 + [(filler, "allow")]
+    labels = [(f"http://h{number}/{path}", verdict) for number, (path, verdict) in enumerate(paths)]
+    found = tuples(mine_rules(small_table(spark, labels, LABELS), min_urls=8), "tokens", "verdict", "support")
+    # Where all eight are long, each filler token makes a rule with either word too.
+    pairs = [("chips", "free"), *product(("chips", "free"), filler.split("/") if n_long == 8 else [])]
+    assert found == sorted(([f"path:{word}" for word in pair], "block", 8 / 25) for pair in pairs)
+
+
 def test_query(spark, corpus):
     judged = queries.url_verdicts(spark, corpus.path)
     with duckdb.connect() as connection:

@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import batched
 from statistics import fmean
 from typing import NamedTuple
 
@@ -23,6 +25,7 @@ from fraudspark.schema import ID, LABEL, SPLIT, TEST, TRAIN, require_choice, req
 
 TUNING_FOLDER = "tuning"
 STANDARD_FOLDS = 3
+FOLDS_AT_ONCE = 3
 STANDARD_CANDIDATES = {
     "forest": {"model": RANDOM_FOREST},
     "forest_small": {"model": RANDOM_FOREST, "max_depth": 6, "min_samples_split": 50, "n_jobs": -1},
@@ -93,7 +96,11 @@ def tune(transactions: DataFrame, output: str, settings: TuningSettings) -> Data
     require_columns(transactions, [ID, LABEL])
     spark, folder = transactions.sparkSession, f"{output}/{TUNING_FOLDER}"
     dealt = materialize(with_folds(drop_leaky_columns(transactions), settings.folds))
-    results = [row for fold in range(1, settings.folds + 1) for row in _try_fold(dealt, fold, folder, settings)]
+    trainers, results = {name: candidate.trainer for name, candidate in settings.candidates.items()}, []
+    for folds in batched(range(1, settings.folds + 1), FOLDS_AT_ONCE):
+        for fold, (metrics, rows) in side_by_side(spark, partial(_try_fold, dealt, settings), folds).items():
+            log_run(folder, fold, trainers, metrics)
+            results += rows
 
     def mean_roc_auc(name: str) -> float:
         return fmean([row.roc_auc for row in results if row.candidate == name and row.roc_auc is not None] or [0])
@@ -106,7 +113,8 @@ def tune(transactions: DataFrame, output: str, settings: TuningSettings) -> Data
     return small_table(spark, results, _RESULTS).withColumn("is_best", F.col("candidate") == best)
 
 
-def _try_fold(dealt: DataFrame, fold: int, folder: str, settings: TuningSettings) -> list[_Result]:
+def _try_fold(dealt: DataFrame, settings: TuningSettings, fold: int) -> tuple[DataFrame, list[_Result]]:
+    """All metrics of the candidates on one fold, and their rows of the report."""
     split = dealt.withColumn(SPLIT, F.when(F.col("fold") == fold, TEST).otherwise(TRAIN)).drop("fold")
     table = TrainingTable.from_split(split, settings.preprocessing)
     examples = Examples.of(table.train)
@@ -122,6 +130,5 @@ def _try_fold(dealt: DataFrame, fold: int, folder: str, settings: TuningSettings
 
     fits = side_by_side(dealt.sparkSession, fit, settings.candidates)
     metrics = materialize(table.measure({name: model for name, (model, *_) in fits.items()}))
-    log_run(folder, fold, {name: candidate.trainer for name, candidate in settings.candidates.items()}, metrics)
     measured = metrics.select("model_name", "n_rows", "n_fraud", "roc_auc", "pr_auc").collect()
-    return [_Result(name, fold, *quality, *fits[name][1:]) for name, *quality in measured]
+    return metrics, [_Result(name, fold, *quality, *fits[name][1:]) for name, *quality in measured]

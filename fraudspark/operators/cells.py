@@ -21,7 +21,7 @@ from fraudspark.functions.geometry import BoxTree, median_tree
 from fraudspark.functions.trees import SplitTree
 from fraudspark.functions.vectors import to_matrix
 from fraudspark.operators import lookups
-from fraudspark.runtime import materialize, small_table, task_count
+from fraudspark.runtime import materialize, materialize_measured, small_table, task_count
 from fraudspark.schema import ID, INPUTS
 
 CELL = "cell"
@@ -60,8 +60,9 @@ class Cells:
 
     def __init__(self, corpus: DataFrame, sizes: SearchSizes):
         self._levels: list[_Level] = []
-        self.rows = materialize(corpus.withColumn(CELL, F.lit(0).cast("bigint")))
-        self.n_rows, width = self.rows.agg(F.count("*"), F.max(F.size(INPUTS))).first()
+        unsplit = corpus.withColumn(CELL, F.lit(0).cast("bigint"))
+        self.rows, (self.n_rows, width) = materialize_measured(unsplit, F.count("*"), F.max(F.size(INPUTS)))
+        is_large = F.col("n_rows") > OVERSIZE * sizes.cell_rows
         oversized = small_table(corpus.sparkSession, [(0, self.n_rows)], f"{CELL} bigint, n_rows bigint")
         n_split = int(self.n_rows > OVERSIZE * sizes.cell_rows)
         while n_split:
@@ -71,14 +72,15 @@ class Cells:
             self.rows = materialize(_Level(trees, max_bytes, sizes).route(self.rows, _to_own_leaf))
             corners = [F.array(*(extreme(F.get(INPUTS, axis)) for axis in range(width))) for extreme in (F.min, F.max)]
             boxes = self.rows.groupBy(CELL).agg(F.count("*"), *corners).toDF("child", "n_rows", "lower", "upper")
-            boxes = materialize(boxes.withColumn(CELL, F.expr(f"(child - 1) div {_stride(sizes)}")))
+            boxes = boxes.withColumn(CELL, F.expr(f"(child - 1) div {_stride(sizes)}"))
+            boxes, (n_large,) = materialize_measured(boxes, F.count_if(is_large))
 
             children = boxes.groupBy(CELL).agg(F.sort_array(F.collect_list(F.struct(*boxes.columns))).alias("boxes"))
             self._levels.append(_Level(trees.join(children, CELL), max_bytes, sizes))
             # A cell whose sample offers no split stays as it is.
             parts = boxes.join(trees.where("size(low) > 1"), CELL, "semi").selectExpr(f"child AS {CELL}", "n_rows")
-            oversized = parts.where(F.col("n_rows") > OVERSIZE * sizes.cell_rows)
-            n_split = oversized.count()
+            oversized = parts.where(is_large)
+            n_split = oversized.count() if n_large else 0
 
     @property
     def is_single(self) -> bool:
@@ -105,8 +107,9 @@ def meet_in_cells(visitors: DataFrame, contents: DataFrame, work: Work, schema:
     A cell with more than ``limit`` visitors has them dealt into several units, which each get a copy of its row.
     """
     visitors = materialize(visitors)
-    counts = materialize(visitors.groupBy(CELL).agg(F.ceil(F.count("*") / limit).alias("n_slices")))
-    n_crowded, n_units, last_cell = counts.agg(F.expr("count_if(n_slices > 1)"), F.sum("n_slices"), F.max(CELL)).first()
+    counts = visitors.groupBy(CELL).agg(F.ceil(F.count("*") / limit).alias("n_slices"))
+    measures = F.count("*"), F.expr("count_if(n_slices > 1)"), F.sum("n_slices"), F.max(CELL)
+    counts, (n_cells, n_crowded, n_units, last_cell) = materialize_measured(counts, *measures)
     unit = F.col(CELL) + F.col("slice") * ((last_cell or 0) + 1)
 
     if n_crowded:
@@ -115,7 +118,9 @@ def meet_in_cells(visitors: DataFrame, contents: DataFrame, work: Work, schema:
         visitors = visitors.withColumn("slice", one_slice)
     else:
         visitors = visitors.withColumn("slice", F.lit(0))
-    copies = contents.join(counts, CELL).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+    # A plain join would shuffle all contents once more, as the optimiser sizes the counts by the visitors.
+    visited = lookups.lookup(contents, counts, [CELL], spread_by=CELL, n_bytes=n_cells * COUNT_BYTES, how="inner")
+    copies = visited.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
     return work_by_unit(visitors.withColumn(UNIT, unit), copies.withColumn(UNIT, unit), n_units or 1, work, schema)
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,14 @@ _SALT = "_salt"
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str = ID, n_bytes: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str = ID,
+    n_bytes: int | None = None,
+    how: Literal["left", "inner"] = "left",
 ) -> DataFrame:
-    """Left-join ``table``, which has one row per key, to ``rows``.
+    """Join ``table``, which has one or a few rows per key, to ``rows``.
 
     The table is measured, and broadcast if it is small. Otherwise both sides are shuffled into enough
     partitions for each part of the table to fit in memory, and the rows of each hot key are dealt by
@@ -38,9 +44,9 @@ def lookup(
         table = materialize(table)
         n_bytes = _size_in_bytes(table)
     if n_bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(keys), "left")
+        return rows.join(F.broadcast(table), list(keys), how)
     if rows.isStreaming:
-        return rows.join(table, list(keys), "left")
+        return rows.join(table, list(keys), how)
 
     n_partitions = max(task_count(rows.sparkSession), math.ceil(n_bytes / PARTITION_BYTES))
     key_hash = F.xxhash64(*keys)
@@ -53,7 +59,7 @@ def lookup(
 
     salted_rows = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts).cast("int"))
     salted_table = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted_rows.join(salted_table.hint("shuffle_hash"), [*keys, _SALT], "left").drop(_SALT)
+    return salted_rows.join(salted_table.hint("shuffle_hash"), [*keys, _SALT], how).drop(_SALT)
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudspark.runtime import materialize, task_count
+from fraudspark.runtime import materialize_measured, task_count
 
 SAMPLE_PER_RANGE = 64
 
@@ -47,8 +47,8 @@ def with_running(
         as_one = rows.withColumn(_WHOLE_TABLE, F.lit(0))
         return with_running(as_one, [_WHOLE_TABLE], order_by, folds, descending).drop(_WHOLE_TABLE)
 
-    rows = materialize(rows)
-    borders = _Borders.of(rows.select(*by, *order_by))
+    rows, (n_rows,) = materialize_measured(rows, F.count("*"))
+    borders = _Borders.of(rows.select(*by, *order_by), n_rows)
     place = borders.count_below([*by, *order_by])
     place = borders.size - place if descending else place
     crossing = rows.where(borders.includes(by)).withColumn(_RANGE, place)
@@ -81,9 +81,9 @@ class _Borders(NamedTuple):
     size: int
 
     @classmethod
-    def of(cls, keys: DataFrame) -> "_Borders":
+    def of(cls, keys: DataFrame, n_rows: int) -> "_Borders":
         n_ranges = task_count(keys.sparkSession)
-        one_in = max(keys.count() // (n_ranges * SAMPLE_PER_RANGE), 1)
+        one_in = max(n_rows // (n_ranges * SAMPLE_PER_RANGE), 1)
         sample = keys.where(F.pmod(F.xxhash64(*keys.columns), one_in) == 0)
         ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("keys"))
         chosen = f"filter(keys, (key, place) -> (place + 1) % (size(keys) div {n_ranges} + 1) = 0)"

@@ -10,7 +10,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,6 +75,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize` the rows and compute some aggregates on the way, which spares a pass over them.
+
+    They are observed in the last stage of the job, where Spark counts a retried task only once.
+    """
+    observation, names = Observation(), [f"measure_{place}" for place in range(len(aggregates))]
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in zip(names, aggregates))))
+    measures = observation.get
+    return stored, [measures[name] for name in names]
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy: its cores, or the width of its shuffles if that is more.
 

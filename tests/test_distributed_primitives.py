@@ -18,7 +18,7 @@ from fraudspark.queries import (
     training,
     training_sql,
 )
-from fraudspark.runtime import small_table
+from fraudspark.runtime import materialize_measured, small_table
 from tests.support import assert_same_rows, local, plan_of, setting
 
 
@@ -57,6 +57,24 @@ def test_order_statistics_tell_neighbouring_64_bit_integers_apart(spark, monkeyp
     assert values.values_at([(0, 1), (0, 3333)]) == {(0, 1): 2**62 + 1, (0, 3333): 2**62 + 3333}
 
 
+@pytest.mark.parametrize(
+    ("condition", "expected"), [("true", [7, 100]), ("false", [0, None]), ("id * id < 0", [0, None])]
+)
+def test_rows_are_measured_once_while_they_are_stored(spark, condition, expected):
+    groups = spark.range(100).where(condition).groupBy(F.col("id") % 7).count()
+    stored, measures = materialize_measured(groups, F.count("*"), F.sum("count"))
+    assert measures == expected and stored.count() == expected[0]
+
+
+def test_rows_are_measured_inside_a_micro_batch(spark, tmp_path):
+    spark.range(50).write.parquet(f"{tmp_path}/feed")
+    sizes = []
+    writer = spark.readStream.schema("id long").parquet(f"{tmp_path}/feed").writeStream
+    writer = writer.foreachBatch(lambda batch, _: sizes.extend(materialize_measured(batch, F.count("*"))[1]))
+    assert writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/progress").awaitTermination(120)
+    assert sizes == [50]
+
+
 def test_running_aggregates_cross_range_boundaries(spark, many_partitions):
     random = np.random.default_rng(1)
     groups = random.choice(["hot", None, "a", "z"], 900, p=[0.6, 0.3, 0.05, 0.05])
@@ -84,13 +102,14 @@ def test_running_aggregates_shuffle_once_and_deal_a_hot_group_evenly(spark):
     assert max(n_rows for _, n_rows in running.groupBy(F.spark_partition_id()).count().collect()) < 4000
 
 
-def test_lookup_deals_a_hot_key_over_tasks(spark, many_partitions, no_broadcasts):
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_lookup_deals_a_hot_key_over_tasks(spark, many_partitions, no_broadcasts, how):
     rows = spark.range(4000).selectExpr("id AS txn_id", "CASE WHEN id < 3000 THEN 7 WHEN id > 3000 THEN id END AS key")
     table = spark.range(3500).selectExpr("id AS key", "-id AS negated")
-    joined = lookups.lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
+    joined = lookups.lookup(rows, table, ["key"], how=how).withColumn("task", F.spark_partition_id())
 
     assert "Broadcast" not in plan_of(joined)
-    assert_same_rows(joined.drop("task"), rows.join(table, "key", "left"))
+    assert_same_rows(joined.drop("task"), rows.join(table, "key", how))
     assert local(joined, "txn_id").task.value_counts().max() < 2000
 
 

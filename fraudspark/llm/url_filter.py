@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudspark.llm.tables import counted, join_counted, pin
+from fraudspark.operators.lookups import lookup
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -43,13 +44,15 @@ def match_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
     """``(url, rule, verdict)`` for the distinct URLs that fit a listed rule ``(host, path, verdict)``.
 
     A rule fits its host and all subdomains where the path starts with its own. The longest rule wins, then the one
-    with the longer host, then ``block``. Rules with a null are ignored.
+    with the longer host, then ``block``. Rules with a null are ignored. A list that measures too much to be
+    broadcast is joined with the crowded domains, such as ``com``, salted.
     """
     rules = listed.select(_lower_ascii(F.col("host")).alias("domain"), F.col("path").alias("start"), "verdict").dropna()
     (depth,) = rules.agg(F.max(F.array_size(F.split("domain", r"\.")))).first()
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, (depth or 1) + 1))))
     parsed = urls.select("url", _host().alias("host"), _part("path").alias("path"))
-    fitting = parsed.withColumn("domain", F.explode(domains)).join(rules, "domain").where(F.startswith("path", "start"))
+    probes = parsed.withColumn("domain", F.explode(domains))
+    fitting = lookup(probes, rules, ["domain"], spread_by="url", how="inner").where(F.startswith("path", "start"))
     rule = F.concat("domain", "start")
     best = F.max(F.struct(F.length(rule), F.length("domain"), "verdict", rule.alias("rule")))
     return fitting.groupBy("url").agg(best.alias("best")).select("url", "best.rule", "best.verdict")
@@ -141,9 +144,13 @@ def _frequent_by_levels(baskets: DataFrame, least: int, max_tokens: int) -> Data
 
 
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Look each ``held`` token up in the inverted index that files a rule under its anchor, then test the others."""
+    """Look each ``held`` token up in the inverted index that files a rule under its anchor, then test the others.
+
+    Anchors are frequent by definition, so the index is broadcast if it measures little, and else they are salted.
+    """
     probes = baskets.withColumn("anchor", F.explode("held"))
-    return probes.join(rules, "anchor").where(F.array_size(F.array_except("tokens", "held")) == 0)
+    filed = lookup(probes, rules, ["anchor"], spread_by=F.struct(*baskets.columns), how="inner")
+    return filed.where(F.array_size(F.array_except("tokens", "held")) == 0)
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ import pytest
 
 from fraudspark.llm import queries
 from fraudspark.llm.queries_sql import LISTED_URL_RULES
-from fraudspark.llm.url_filter import judge_urls, mine_rules
+from fraudspark.llm.url_filter import judge_urls, match_listed, match_mined, mine_rules
+from fraudspark.operators import lookups
 from fraudspark.runtime import small_table
 from tests.llm.support import tuples, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 LABELS = "url string, verdict string"
 LIST = "host string, path string, verdict string"
@@ -74,6 +75,15 @@ def test_the_longest_listed_rule_decides_and_then_the_mined_ones(spark, mined):
     assert tuples(judged, "page_id", "host", "path", "rule", "verdict") == expected
 
 
+def test_rules_too_large_to_broadcast_are_salted_on_a_crowded_domain_and_anchor(spark, mined, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    crowd = sorted(f"http://h{number}.net/free/chips" for number in range(2000))
+    urls = small_table(spark, [(url,) for url in [*crowd, "http://a.info/other", None]], "url string")
+    for matched in (match_listed(urls, small_table(spark, queries.URL_LIST, LIST)), match_mined(urls, mined)):
+        assert "_salt" in plan_of(matched) and "Broadcast" not in plan_of(matched)
+        assert tuples(matched, "url", "verdict") == [(url, "block") for url in crowd]
+
+
 def test_a_long_common_template_does_not_explode(spark):
     template = "/".join(f"part{number}" for number in range(60))
     labels = [(f"http://h{n}/{template}/{verdict}", verdict) for n in range(20) for verdict in ("allow", "block")]

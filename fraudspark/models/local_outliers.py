@@ -14,11 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudspark.functions.vectors import to_matrix
+from fraudspark.functions.neighborhoods import Neighborhood
 from fraudspark.operators import lookups
-from fraudspark.operators.cells import UNIT, work_by_unit
-from fraudspark.operators.neighbors import NeighborIndex
-from fraudspark.runtime import all_at_once, task_count
+from fraudspark.operators.cells import UNIT, Batches, work_by_unit
+from fraudspark.operators.neighbors import Neighborhoods, NeighborIndex
+from fraudspark.runtime import all_at_once, materialize
 from fraudspark.schema import ID
 
 DEFAULT_NEIGHBORS = 35
@@ -33,7 +33,7 @@ _FACTORS = f"{ID} bigint, k_distance double, lrd double, lof double"
 def outlier_factors(rows: DataFrame, n_neighbors: int = DEFAULT_NEIGHBORS, slack: float = 0.0) -> DataFrame:
     """``(txn_id, k_distance, lrd, lof)`` of each row among the others; ``slack`` is that of the search."""
     fit = _Fit(rows.count(), n_neighbors)
-    lists = NeighborIndex(rows, fit.k + 1, slack).search(rows)
+    lists = NeighborIndex(rows, fit.k + 1, slack).neighborhoods()
     return fit.factors(lists, fit.densities(lists), exclude_self=True)
 
 
@@ -42,7 +42,7 @@ def novelty_factors(new_rows: DataFrame, fitted: DataFrame, n_neighbors: int = D
     fit = _Fit(fitted.count(), n_neighbors)
     index = NeighborIndex(fitted, fit.k + 1)
     densities, lists = all_at_once(
-        fitted.sparkSession, lambda: fit.densities(index.search(fitted)), lambda: index.search(new_rows)
+        fitted.sparkSession, lambda: fit.densities(index.neighborhoods()), lambda: index.neighborhoods(new_rows)
     )
     return fit.factors(lists, densities, exclude_self=False)
 
@@ -54,7 +54,7 @@ def novelty_factors_within(rows: DataFrame, is_fitted: Column, n_neighbors: int
     """
     fitted = rows.where(is_fitted)
     fit = _Fit(fitted.count(), n_neighbors)
-    lists = NeighborIndex(fitted, fit.k + 1).search(rows)
+    lists = NeighborIndex(fitted, fit.k + 1).neighborhoods(rows)
     # Only fitted rows are anyone's neighbour, so the densities of the others are never looked up.
     return fit.factors(lists, fit.densities(lists), exclude_self=False)
 
@@ -65,42 +65,68 @@ class _Densities(NamedTuple):
     rows: DataFrame
     n_rows: int
 
+    @property
+    def are_few(self) -> bool:
+        return self.n_rows * _DENSITY_BYTES <= lookups.BROADCAST_BYTES
+
 
 class _Fit:
-    """Works on lists of ``k + 1`` neighbours, which are never flattened into pairs for a shuffle."""
+    """Works on packed lists of ``k + 1`` neighbours, which are never flattened into pairs for a shuffle."""
 
     def __init__(self, n_fitted: int, n_neighbors: int):
         self.k = max(min(n_neighbors, n_fitted - 1), 0)
 
-    def densities(self, lists: DataFrame) -> _Densities:
-        """One entry of a fitted row's list is at distance 0, so the last is the k-th nearest other row."""
-        radii = lists.select(ID, F.sqrt(F.get("squared", self.k)).alias("k_distance"), F.lit(1.0).alias("lrd"))
-        n_rows = lists.count()
-        return _Densities(self.factors(lists, _Densities(radii, n_rows), exclude_self=True).drop("lof"), n_rows)
+    def densities(self, lists: Neighborhoods) -> _Densities:
+        """The densities of the rows whose lists these are."""
+        radii = lists.rows.mapInArrow(partial(_radii, self.k), f"{ID} bigint, k_distance double")
+        unknown = _Densities(radii.withColumn("lrd", F.lit(1.0)), lists.n_queries)
+        densities = self.factors(lists, unknown, exclude_self=True).drop("lof")
+        return unknown._replace(rows=densities if unknown.are_few else materialize(densities))
 
-    def factors(self, lists: DataFrame, densities: _Densities, exclude_self: bool) -> DataFrame:
+    def factors(self, lists: Neighborhoods, densities: _Densities, exclude_self: bool) -> DataFrame:
         """``(txn_id, k_distance, lrd, lof)``, given the densities of all neighbours.
 
         A few densities are broadcast. Otherwise each unit asks once for every neighbour of its rows, which they
         mostly share: about one request per row.
         """
-        lists, work = lists.where(F.lit(self.k > 0)), partial(_factors, self.k, exclude_self)
-        if densities.n_rows * _DENSITY_BYTES <= lookups.BROADCAST_BYTES:
-            shared = lists.sparkSession.sparkContext.broadcast(densities.rows.toArrow().combine_chunks())
-            return lists.mapInArrow(
-                lambda batches: (part for batch in batches for part in work(batch, shared.value).to_batches()), _FACTORS
-            )
-        answers = lists.select(UNIT, F.explode("ids").alias(ID)).distinct().join(densities.rows, ID)
-        return work_by_unit(lists, answers, task_count(lists.sparkSession), work, _FACTORS)
-
-
-def _factors(k: int, exclude_self: bool, lists: pa.Table | pa.RecordBatch, answers: pa.Table) -> pa.Table:
-    ids = to_matrix(lists["ids"])
-    is_self = (ids == lists[ID].to_numpy()[:, None]) & exclude_self
-    used = np.arange(k) + is_self.cumsum(axis=1)[:, :k]
-    distances = np.sqrt(np.take_along_axis(to_matrix(lists["squared"]), used, axis=1))
-    places = pc.index_in(np.take_along_axis(ids, used, axis=1).ravel(), answers[ID]).to_numpy().reshape(used.shape)
+        units, work = lists.rows.where(F.lit(self.k > 0)), partial(_factors, self.k, exclude_self)
+        if densities.are_few:
+            shared = units.sparkSession.sparkContext.broadcast(densities.rows.toArrow().combine_chunks())
+
+            def unit_by_unit(batches: Batches) -> Batches:
+                for batch in batches:
+                    for row in range(len(batch)):
+                        yield from work(batch.slice(row, 1), shared.value).to_batches()
+
+            return units.mapInArrow(unit_by_unit, _FACTORS)
+        # The optimiser sizes both sides by the few packed rows, and would broadcast them.
+        answers = units.mapInArrow(_requests, f"{UNIT} bigint, {ID} bigint").join(densities.rows.hint("merge"), ID)
+        return work_by_unit(units, answers, lists.n_tasks, work, _FACTORS)
+
+
+def _radii(k: int, batches: Batches) -> Batches:
+    """One entry of a fitted row's list is at distance 0, so the last is the k-th nearest other row."""
+    for batch in batches:
+        for found in Neighborhood.all_in(batch):
+            yield pa.record_batch({ID: found.ids[found.queries], "k_distance": np.sqrt(found.limits(k + 1))})
+
+
+def _requests(batches: Batches) -> Batches:
+    for batch in batches:
+        for unit, found in zip(batch[UNIT], Neighborhood.all_in(batch)):
+            wanted = found.ids[np.flatnonzero(np.bincount(found.places))]
+            yield pa.record_batch({UNIT: pa.repeat(unit, len(wanted)), ID: wanted})
+
+
+def _factors(k: int, exclude_self: bool, unit: pa.Table | pa.RecordBatch, answers: pa.Table) -> pa.Table:
+    (found,) = Neighborhood.all_in(unit)
+    own_ids, entries = found.ids[found.queries], found.places.reshape(len(found.queries), k + 1)
+    is_self = (found.ids[entries] == own_ids[:, None]) & exclude_self
+    used = np.arange(k) + np.logical_or.accumulate(is_self, axis=1)[:, :k]
+    distances = np.sqrt(np.take_along_axis(found.squared().reshape(entries.shape), used, axis=1))
+    answered_at = pc.index_in(found.ids, answers[ID]).fill_null(len(answers)).to_numpy()
+    places = answered_at[np.take_along_axis(entries, used, axis=1)]
 
     mean_reach = np.maximum(distances, answers["k_distance"].to_numpy()[places]).mean(axis=1) + REACH_SMOOTHING
     factors = answers["lrd"].to_numpy()[places].mean(axis=1) * mean_reach
-    return pa.table({ID: lists[ID], "k_distance": distances[:, -1], "lrd": 1 / mean_reach, "lof": factors})
+    return pa.table({ID: own_ids, "k_distance": distances[:, -1], "lrd": 1 / mean_reach, "lof": factors})

@@ -42,3 +42,10 @@ def test_factors_of_all_rows_against_a_part(spark, monkeypatch):
         return local_outliers.novelty_factors_within(rows, rows.txn_id < 2100)
 
     assert_exact_and_small(spark, monkeypatch, factors, brute_force.outlier_factors(POINTS[:2100], 35, POINTS))
+
+
+def test_factors_of_new_rows_that_reuse_fitted_ids(spark, monkeypatch):
+    def factors(rows):
+        return local_outliers.novelty_factors(points_table(spark, POINTS[2100:]), rows.where("txn_id < 2100"))
+
+    assert_exact_and_small(spark, monkeypatch, factors, brute_force.outlier_factors(POINTS[:2100], 35, POINTS[2100:]))

@@ -49,3 +49,12 @@ def test_factors_of_new_rows_that_reuse_fitted_ids(spark, monkeypatch):
         return local_outliers.novelty_factors(points_table(spark, POINTS[2100:]), rows.where("txn_id < 2100"))
 
     assert_exact_and_small(spark, monkeypatch, factors, brute_force.outlier_factors(POINTS[:2100], 35, POINTS[2100:]))
+
+
+def test_factors_with_a_slack_too_small_to_matter(spark, monkeypatch):
+    points = np.random.default_rng(1).normal(size=POINTS.shape)
+
+    def factors(_rows):
+        return local_outliers.outlier_factors(points_table(spark, points[:, :2]), slack=1e-9)
+
+    assert_exact_and_small(spark, monkeypatch, factors, brute_force.outlier_factors(points[:, :2], 35))

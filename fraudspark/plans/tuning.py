@@ -116,7 +116,7 @@ def tune(transactions: DataFrame, output: str, settings: TuningSettings) -> Data
 def _try_fold(dealt: DataFrame, settings: TuningSettings, fold: int) -> tuple[DataFrame, list[_Result]]:
     """All metrics of the candidates on one fold, and their rows of the report."""
     split = dealt.withColumn(SPLIT, F.when(F.col("fold") == fold, TEST).otherwise(TRAIN)).drop("fold")
-    table = TrainingTable.from_split(split, settings.preprocessing)
+    table = TrainingTable.view_of(split, settings.preprocessing)
     examples = Examples.of(table.train)
 
     def fit(name: str) -> tuple[FraudModel, float | None, int | None]:

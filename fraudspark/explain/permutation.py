@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudspark.functions.blocks import narrowed, pack, unpacked
 from fraudspark.functions.columns import FRAUD_CUT, has_label, is_fraud
 from fraudspark.functions.draws import DEFAULT_SEED, random_below, random_bits
 from fraudspark.functions.vectors import MatrixFunction, to_lists, to_matrix
@@ -24,6 +25,8 @@ from fraudspark.runtime import materialize, small_table, task_count
 from fraudspark.schema import ID, INPUTS, SCORE, require_choice
 
 RING_ROWS = 16_384
+RINGS_PER_BUNDLE = 8
+BUNDLES_PER_TASK = 4
 RANGE_ROWS = 250_000
 SAMPLED_RINGS = 1 / 256
 UNSHUFFLED = -1
@@ -35,8 +38,10 @@ _RANGES = (
     "steps array<struct<n: bigint, tp: bigint, fp: bigint>>"
 )
 
-# Takes a trial's number with the fraud marks and scores of one ring, and returns equally long columns.
+# Takes a trial's number with the fraud marks and scores of a bundle of rings, and returns equally long columns.
 Summarize = Callable[[int, np.ndarray, np.ndarray], Mapping[str, Sequence]]
+# Takes a repeat's number with the fraud marks of a bundle and its scores by trial.
+Report = Callable[[int, np.ndarray, dict[int, np.ndarray]], pa.Table]
 
 
 class Trials:
@@ -57,36 +62,47 @@ class Trials:
             .withColumn("repeat", repeats)
             .select(
                 "repeat",
-                (F.col("repeat") * n_rings + random_below(n_rings, seed, "ring", "repeat", ID)).alias("ring"),
-                random_bits(seed, "seat", "repeat", ID).alias("seat"),
+                random_below(n_rings, seed, "ring", "repeat", ID).alias("ring"),
+                ID,
                 is_fraud().alias("fraud"),
                 INPUTS,
             )
         )
-        self._dealt, self._n_rings = dealt, n_rings
+        self._dealt, self._n_rings, self._seat = dealt, n_rings, random_bits(seed, "seat", "repeat", ID)
 
-    def summarize(self, summarize: Summarize, schema: str, share: float = 1.0) -> DataFrame:
-        """``trial`` and the columns that ``summarize`` makes of each trial in each ring, or in a ``share`` of them."""
+    def report(self, report: Report, schema: str, share: float = 1.0) -> DataFrame:
+        """The rows that ``report`` makes of each bundle of a repeat's rings, or of a ``share`` of the rings."""
         predict, n_repeats = self._predict, self._n_repeats
 
-        def run_trials(ring: pa.Table) -> pa.Table:
-            ring = ring.sort_by("seat")
-            inputs, fraud = to_matrix(ring[INPUTS]), ring["fraud"].to_numpy()
-            repeat = ring["repeat"][0].as_py()
+        def run_trials(bundle: pa.Table) -> pa.Table:
+            bundle = bundle.sort_by([("ring", "ascending"), ("seat", "ascending")])
+            rings = np.split(to_matrix(bundle[INPUTS]), np.flatnonzero(np.diff(bundle["ring"].to_numpy())) + 1)
+            repeat, unshuffled = bundle["repeat"][0].as_py(), [predict(inputs) for inputs in rings]
+            scores = {} if repeat else {UNSHUFFLED: np.concatenate(unshuffled)}
+            for slot in range(rings[0].shape[1]):
+                by_ring = [_rescored(predict, *ring, slot) for ring in zip(rings, unshuffled)]
+                scores[slot * n_repeats + repeat] = np.concatenate(by_ring)
+            return report(repeat, bundle["fraud"].to_numpy(), scores)
+
+        n_chosen = math.ceil(share * self._n_rings)
+        n_bundles = n_repeats * math.ceil(n_chosen / RINGS_PER_BUNDLE)
+        n_tasks = max(min(task_count(self._dealt.sparkSession), n_bundles), n_bundles // BUNDLES_PER_TASK)
+        bundle_number = F.expr(f"int(ring div {RINGS_PER_BUNDLE} * {n_repeats} + repeat)")
+        chosen = self._dealt.where(F.col("ring") < n_chosen).withColumn("bundle", bundle_number)
+        # Seats are drawn after the shuffle, since ids compress and random bits do not.
+        seated = chosen.repartitionById(n_tasks, "bundle").withColumn("seat", self._seat)
+        return seated.groupBy("bundle").applyInArrow(run_trials, schema)
 
-            def summary(trial: int, scores: np.ndarray) -> pa.Table:
-                columns = pa.table(summarize(trial, fraud, scores))
-                return columns.add_column(0, "trial", pa.repeat(trial, len(columns)))
+    def summarize(self, summarize: Summarize, schema: str, share: float = 1.0) -> DataFrame:
+        """``trial`` and the columns that ``summarize`` makes of each trial in the bundles of :meth:`report`."""
 
-            unshuffled = predict(inputs)
-            summaries = [] if repeat else [summary(UNSHUFFLED, unshuffled)]
-            for slot in range(inputs.shape[1]):
-                summaries.append(summary(slot * n_repeats + repeat, _rescored(predict, inputs, unshuffled, slot)))
-            return pa.concat_tables(summaries)
+        def summaries(_repeat: int, fraud: np.ndarray, scores: dict[int, np.ndarray]) -> pa.Table:
+            tables = {trial: pa.table(summarize(trial, fraud, scores[trial])) for trial in scores}
+            return pa.concat_tables(
+                [columns.add_column(0, "trial", pa.repeat(trial, len(columns))) for trial, columns in tables.items()]
+            )
 
-        chosen = self._dealt.where(F.col("ring") % self._n_rings < share * self._n_rings)
-        rings = chosen.repartitionById(task_count(chosen.sparkSession), "ring").groupBy("ring")
-        return rings.applyInArrow(run_trials, f"trial bigint, {schema}")
+        return self.report(summaries, f"trial bigint, {schema}", share)
 
     def shares(self, count: Callable[[int, np.ndarray, np.ndarray], int], out_of: int) -> dict[int, Fraction]:
         """Per trial, a count added up over all rings, as an exact share of ``out_of``; nothing if that is 0."""
@@ -134,21 +150,42 @@ def _average_precision(trials: Trials) -> Mapping[int, Fraction]:
 def _score_ranges(trials: Trials) -> DataFrame:
     """Per trial and range of scores: its class counts, and how its frauds rank within it.
 
-    A ring sends each range its distinct scores, packed into one row, so scores are shuffled once. Only the borders
-    of the ranges are collected; they come from a share of the rings and merely balance the work.
+    A bundle sends each range the distinct scores of all its trials, packed into one row, so a score that several
+    trials share is shuffled once. Only the borders of the ranges are collected; they come from a share of the rings
+    and merely balance the work.
     """
     n_ranges = math.ceil((trials.n_normal + trials.n_fraud) / RANGE_ROWS)
     sample = trials.summarize(lambda _trial, _fraud, scores: {SCORE: scores}, f"{SCORE} double", SAMPLED_RINGS)
     levels = [number / n_ranges for number in range(1, n_ranges)]
     borders = np.unique(sample.approxQuantile(SCORE, levels, 0.1 / n_ranges) if levels else [])
-    packed = trials.summarize(lambda _trial, *ring: _packed(borders, *ring), "range bigint, tallies binary")
-    return packed.groupBy("trial", "range").applyInArrow(_ranked_range, _RANGES)
+    packed = trials.report(lambda *bundle: _packed(borders, *bundle), "repeat bigint, range bigint, tallies binary")
+    return packed.groupBy("repeat", "range").applyInArrow(_ranked_trials, _RANGES)
+
 
+def _packed(borders: np.ndarray, repeat: int, fraud: np.ndarray, scores: dict[int, np.ndarray]) -> pa.Table:
+    """Per range, how often each score occurs on each *side*: among a trial's normal rows, or among its frauds."""
+    tallies = [np.unique(values[rows], return_counts=True) for values in scores.values() for rows in (~fraud, fraud)]
+    sides = narrowed(np.arange(len(tallies))).repeat([len(values) for values, _ in tallies])
+    values, counts = map(np.concatenate, zip(*tallies))
+    order = values.argsort(stable=True)
+    values, sides, counts = values[order].astype(float), sides[order], counts[order]
 
-def _packed(borders: np.ndarray, fraud: np.ndarray, scores: np.ndarray) -> dict[str, Sequence]:
-    tallies = _tallied(scores, fraud, ~fraud)
-    ranges, firsts = np.unique(borders.searchsorted(tallies[SCORE]), return_index=True)
-    return {"range": ranges, "tallies": [part.tobytes() for part in np.split(tallies, firsts[1:])]}
+    ends, rows = [0, *values.searchsorted(borders, "right"), len(values)], []
+    for number in np.flatnonzero(np.diff(ends)):
+        part = slice(ends[number], ends[number + 1])
+        # The bit patterns of neighbouring scores differ little, so the high bytes of the differences compress away.
+        gaps = np.diff(values[part].view(np.int64), prepend=0)
+        gap_bytes = gaps[gaps != 0].view(np.uint8).reshape(-1, 8)
+        block = pack(np.array([*scores]), np.packbits(gaps != 0), gap_bytes, sides[part], narrowed(counts[part]))
+        rows.append({"repeat": repeat, "range": number, "tallies": block})
+    return pa.Table.from_pylist(rows)
+
+
+def _unpacked(block: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    _, differs, gap_bytes, sides, counts = unpacked(block)
+    gaps = np.zeros(len(sides), dtype=np.int64)
+    gaps[np.unpackbits(differs, count=len(sides)).view(bool)] = gap_bytes.ravel().view(np.int64)
+    return gaps.cumsum().view(float), sides, counts
 
 
 def _tallied(scores: np.ndarray, n_fraud: np.ndarray, n_normal: np.ndarray) -> np.ndarray:
@@ -157,17 +194,26 @@ def _tallied(scores: np.ndarray, n_fraud: np.ndarray, n_normal: np.ndarray) -> n
     return np.rec.fromarrays([distinct, np.bincount(places, n_fraud), np.bincount(places, n_normal)], _TALLY)
 
 
-def _ranked_range(parts: pa.Table) -> pa.Table:
-    heard = np.frombuffer(b"".join(parts["tallies"].to_pylist()), _TALLY)
-    from_top = _tallied(heard[SCORE], heard["n_fraud"], heard["n_normal"])[::-1]
+def _ranked_trials(parts: pa.Table) -> pa.Table:
+    scores, sides, counts = map(np.concatenate, zip(*map(_unpacked, parts["tallies"])))
+    trials, ranked = unpacked(parts["tallies"][0])[0], []
+    for place, trial in enumerate(trials):
+        own = np.flatnonzero(sides // 2 == place)
+        n_fraud = counts[own] * (sides[own] % 2)
+        from_top = _tallied(scores[own], n_fraud, counts[own] - n_fraud)[::-1]
+        ranked.append(_ranked_range(trial, parts["range"][0].as_py(), from_top))
+    return pa.concat_tables(ranked)
+
+
+def _ranked_range(trial: int, number: int, from_top: np.ndarray) -> pa.Table:
     tp, fp = from_top["n_fraud"].cumsum(), from_top["n_normal"].cumsum()
     at = np.flatnonzero(from_top["n_fraud"])
     frauds, doubled_above = from_top["n_fraud"][at], 2 * fp[at] - from_top["n_normal"][at]
     steps = pa.StructArray.from_arrays([frauds, tp[at], fp[at]], ["n", "tp", "fp"])
     return pa.table(
         {
-            "trial": parts["trial"][:1],
-            "range": parts["range"][:1],
+            "trial": [trial],
+            "range": [number],
             "n_fraud": tp[-1:],
             "n_normal": fp[-1:],
             "doubled_losses": pa.array([math.sumprod(frauds.tolist(), doubled_above.tolist())], pa.decimal128(38)),

@@ -46,3 +46,25 @@ def test_bootstrap_forests_rank_as_well_as_mllib_whatever_the_layout(spark):
     held_out = (forest.predict(POINTS[3000:]) for forest in (first, trainer.fit(rows)))
     found, expected = (brute_force.roc_auc(LABELS[3000:], scores) for scores in held_out)
     assert found > expected - 0.02
+
+
+def test_equal_rows_are_drawn_one_by_one_and_give_stumps(spark):
+    forest = fit_as_large(RandomForestTrainer(20), points_table(spark, np.ones((2000, 2)), np.arange(2000) < 500))
+    assert forest.smallest_split is None and {len(tree) for tree in forest.ensemble.trees} == {1}
+    np.testing.assert_allclose([tree.value[0] for tree in forest.ensemble.trees], 0.25, atol=0.05)
+
+
+def test_more_bins_than_a_byte_holds(spark):
+    points = np.arange(600.0)[:, None]
+    trainer = RandomForestTrainer(1, 2, bootstrap=False, max_bins=600)
+    forest = fit_as_large(trainer, points_table(spark, points, points[:, 0] > 500))
+    np.testing.assert_array_equal(forest.predict(points), points[:, 0] > 500)
+
+
+def test_covers_add_up_as_shapley_values_need(spark):
+    trainer = RandomForestTrainer(3, 4, class_weight="balanced")
+    for tree in fit_as_large(trainer, points_table(spark, POINTS, LABELS)).ensemble.trees:
+        nodes = np.concatenate(tree.levels())
+        for total in (tree.cover, tree.cover * tree.value):
+            np.testing.assert_allclose(total[nodes], total[tree.low[nodes]] + total[tree.high[nodes]])
+        assert (tree.cover > 0).all() and len(tree) == 2 * len(nodes) + 1

@@ -5,6 +5,7 @@ the more isolated it is. All functions take tables with ``txn_id`` and finite ``
 if fewer than two rows are fitted.
 """
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -14,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudspark.functions.neighborhoods import Neighborhood
+from fraudspark.functions.blocks import pack, unpacked
+from fraudspark.functions.neighborhoods import NO_CELL, Neighborhood
 from fraudspark.operators import lookups
-from fraudspark.operators.cells import UNIT, Batches, work_by_unit
+from fraudspark.operators.cells import CELL, UNIT, Batches, meet_in_cells, work_by_unit
 from fraudspark.operators.neighbors import Neighborhoods, NeighborIndex
 from fraudspark.runtime import all_at_once, materialize
 from fraudspark.schema import ID
@@ -25,8 +27,11 @@ DEFAULT_NEIGHBORS = 35
 
 # Keeps the density finite for rows whose neighbours are all copies of them.
 REACH_SMOOTHING = 1e-10
+# One group answers the requests of about this many units to a cell.
+REQUESTS_AT_ONCE = 128
 
 _DENSITY_BYTES = 24
+_KNOWN = f"{CELL} bigint, known binary"
 _FACTORS = f"{ID} bigint, k_distance double, lrd double, lof double"
 
 
@@ -59,74 +64,118 @@ def novelty_factors_within(rows: DataFrame, is_fitted: Column, n_neighbors: int
     return fit.factors(lists, fit.densities(lists), exclude_self=False)
 
 
-class _Densities(NamedTuple):
-    """``(txn_id, k_distance, lrd)`` rows, and how many there are."""
-
-    rows: DataFrame
-    n_rows: int
-
-    @property
-    def are_few(self) -> bool:
-        return self.n_rows * _DENSITY_BYTES <= lookups.BROADCAST_BYTES
-
-
 class _Fit:
-    """Works on packed lists of ``k + 1`` neighbours, which are never flattened into pairs for a shuffle."""
+    """Works on packed lists of ``k + 1`` neighbours, which are never flattened into pairs for a shuffle.
+
+    What is ``known`` of the fitted rows is packed by ``cell`` too: ids, k-distances and, once found, densities.
+    """
 
     def __init__(self, n_fitted: int, n_neighbors: int):
         self.k = max(min(n_neighbors, n_fitted - 1), 0)
+        self._are_few = n_fitted * _DENSITY_BYTES <= lookups.BROADCAST_BYTES
 
-    def densities(self, lists: Neighborhoods) -> _Densities:
-        """The densities of the rows whose lists these are."""
-        radii = lists.rows.mapInArrow(partial(_radii, self.k), f"{ID} bigint, k_distance double")
-        unknown = _Densities(radii.withColumn("lrd", F.lit(1.0)), lists.n_queries)
-        densities = self.factors(lists, unknown, exclude_self=True).drop("lof")
-        return unknown._replace(rows=densities if unknown.are_few else materialize(densities))
+    def densities(self, lists: Neighborhoods) -> DataFrame:
+        """All that is known of the fitted rows among those whose lists these are."""
+        radii = self._units(lists).mapInArrow(partial(_radii, self.k), _KNOWN)
+        densities = self._with_neighbors(lists, radii, partial(_densities, self.k), _KNOWN)
+        return densities if self._are_few else materialize(densities)
 
-    def factors(self, lists: Neighborhoods, densities: _Densities, exclude_self: bool) -> DataFrame:
-        """``(txn_id, k_distance, lrd, lof)``, given the densities of all neighbours.
+    def factors(self, lists: Neighborhoods, densities: DataFrame, exclude_self: bool) -> DataFrame:
+        """``(txn_id, k_distance, lrd, lof)``, given the densities of all neighbours."""
+        return self._with_neighbors(lists, densities, partial(_factors, self.k, exclude_self), _FACTORS)
 
-        A few densities are broadcast. Otherwise each unit asks once for every neighbour of its rows, which they
-        mostly share: about one request per row.
+    def _units(self, lists: Neighborhoods) -> DataFrame:
+        return lists.rows.where(F.lit(self.k > 0))
+
+    def _with_neighbors(self, lists: Neighborhoods, known: DataFrame, work: Callable, schema: str) -> DataFrame:
+        """Do some work on each unit's lists and on what is known of their entries.
+
+        A few rows are broadcast. Otherwise each unit sends one request to every cell that holds some of its neighbours.
         """
-        units, work = lists.rows.where(F.lit(self.k > 0)), partial(_factors, self.k, exclude_self)
-        if densities.are_few:
-            shared = units.sparkSession.sparkContext.broadcast(densities.rows.toArrow().combine_chunks())
+        units = self._units(lists)
+        if self._are_few:
+            shared = units.sparkSession.sparkContext.broadcast(_joined(known.toArrow()))
 
             def unit_by_unit(batches: Batches) -> Batches:
                 for batch in batches:
-                    for row in range(len(batch)):
-                        yield from work(batch.slice(row, 1), shared.value).to_batches()
+                    for found in Neighborhood.all_in(batch):
+                        yield from work(found, *shared.value).to_batches()
+
+            return units.mapInArrow(unit_by_unit, schema)
+
+        def answered(unit: pa.Table, answers: pa.Table) -> pa.Table:
+            return work(*Neighborhood.all_in(unit), *_joined(answers))
+
+        requests = units.mapInArrow(_requests, f"{CELL} bigint, {ID} bigint, wanted binary")
+        answers = meet_in_cells(requests, known, _answers, f"{UNIT} bigint, known binary", REQUESTS_AT_ONCE)
+        return work_by_unit(units, answers, lists.n_tasks, answered, schema)
+
 
-            return units.mapInArrow(unit_by_unit, _FACTORS)
-        # The optimiser sizes both sides by the few packed rows, and would broadcast them.
-        answers = units.mapInArrow(_requests, f"{UNIT} bigint, {ID} bigint").join(densities.rows.hint("merge"), ID)
-        return work_by_unit(units, answers, lists.n_tasks, work, _FACTORS)
+class _Reach(NamedTuple):
+    """Per query: its neighbours as ``places`` among the known rows, the distance to the last, and its mean reach."""
+
+    places: np.ndarray
+    k_distance: np.ndarray
+    mean: np.ndarray
+
+    @classmethod
+    def of(cls, found: Neighborhood, k: int, exclude_self: bool, ids: np.ndarray, radii: np.ndarray) -> "_Reach":
+        entries, squared = (values.reshape(len(found.queries), k + 1) for values in found.ordered())
+        is_self = (found.ids[entries[:, :k]] == found.ids[found.queries, None]) & exclude_self
+        is_after_self = np.logical_or.accumulate(is_self, axis=1)
+        entries, squared = (np.where(is_after_self, values[:, 1:], values[:, :k]) for values in (entries, squared))
+        places = pc.index_in(found.ids, pa.array(ids)).fill_null(len(ids)).to_numpy().astype(np.intp)[entries]
+        distances = np.sqrt(squared)
+        return cls(places, distances[:, -1], np.maximum(distances, radii[places]).mean(axis=1) + REACH_SMOOTHING)
+
+
+def _known(found: Neighborhood, *values: np.ndarray) -> pa.Table:
+    """The values of those queries that are rows of their cell, as no others are anyone's neighbour."""
+    cells = found.cells[found.queries]
+    is_member = cells != NO_CELL
+    block = pack(*(of_queries[is_member] for of_queries in (found.ids[found.queries], *values)))
+    return pa.table({CELL: [cells.max()], "known": [block]}).slice(0, int(is_member.any()))
+
+
+def _joined(rows: pa.Table) -> list[np.ndarray]:
+    return [np.concatenate(parts) for parts in zip(*map(unpacked, rows["known"]))]
 
 
 def _radii(k: int, batches: Batches) -> Batches:
     """One entry of a fitted row's list is at distance 0, so the last is the k-th nearest other row."""
     for batch in batches:
         for found in Neighborhood.all_in(batch):
-            yield pa.record_batch({ID: found.ids[found.queries], "k_distance": np.sqrt(found.limits(k + 1))})
+            yield from _known(found, np.sqrt(found.limits(k + 1))).to_batches()
 
 
 def _requests(batches: Batches) -> Batches:
+    """A request has the number of the asking unit as its id."""
     for batch in batches:
         for unit, found in zip(batch[UNIT], Neighborhood.all_in(batch)):
-            wanted = found.ids[np.flatnonzero(np.bincount(found.places))]
-            yield pa.record_batch({UNIT: pa.repeat(unit, len(wanted)), ID: wanted})
-
-
-def _factors(k: int, exclude_self: bool, unit: pa.Table | pa.RecordBatch, answers: pa.Table) -> pa.Table:
-    (found,) = Neighborhood.all_in(unit)
-    own_ids, entries = found.ids[found.queries], found.places.reshape(len(found.queries), k + 1)
-    is_self = (found.ids[entries] == own_ids[:, None]) & exclude_self
-    used = np.arange(k) + np.logical_or.accumulate(is_self, axis=1)[:, :k]
-    distances = np.sqrt(np.take_along_axis(found.squared().reshape(entries.shape), used, axis=1))
-    answered_at = pc.index_in(found.ids, answers[ID]).fill_null(len(answers)).to_numpy()
-    places = answered_at[np.take_along_axis(entries, used, axis=1)]
-
-    mean_reach = np.maximum(distances, answers["k_distance"].to_numpy()[places]).mean(axis=1) + REACH_SMOOTHING
-    factors = answers["lrd"].to_numpy()[places].mean(axis=1) * mean_reach
-    return pa.table({ID: own_ids, "k_distance": distances[:, -1], "lrd": 1 / mean_reach, "lof": factors})
+            used = np.flatnonzero(np.bincount(found.places))
+            ids, homes = found.ids[used], found.cells[used]
+            cells = np.unique(homes)
+            wanted = [pack(np.sort(ids[homes == cell])) for cell in cells]
+            yield pa.record_batch({CELL: cells, ID: pa.repeat(unit, len(cells)), "wanted": wanted})
+
+
+def _answers(requests: pa.Table, cell: pa.Table) -> pa.Table:
+    known = _joined(cell)
+    by_id = known[0].argsort(stable=True)
+    known = [values[by_id] for values in known]
+    places = (known[0].searchsorted(*unpacked(wanted)) for wanted in requests["wanted"])
+    blocks = [pack(*(values[rows] for values in known)) for rows in places]
+    return pa.table({UNIT: requests[ID], "known": pa.array(blocks, pa.binary())})
+
+
+def _densities(k: int, found: Neighborhood, ids: np.ndarray, radii: np.ndarray) -> pa.Table:
+    reach = _Reach.of(found, k, True, ids, radii)
+    return _known(found, reach.k_distance, 1 / reach.mean)
+
+
+def _factors(
+    k: int, exclude_self: bool, found: Neighborhood, ids: np.ndarray, radii: np.ndarray, densities: np.ndarray
+) -> pa.Table:
+    reach = _Reach.of(found, k, exclude_self, ids, radii)
+    own_ids, factors = found.ids[found.queries], densities[reach.places].mean(axis=1) * reach.mean
+    return pa.table({ID: own_ids, "k_distance": reach.k_distance, "lrd": 1 / reach.mean, "lof": factors})

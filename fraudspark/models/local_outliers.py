@@ -20,7 +20,7 @@ from fraudspark.functions.neighborhoods import NO_CELL, Neighborhood
 from fraudspark.operators import lookups
 from fraudspark.operators.cells import CELL, UNIT, Batches, meet_in_cells, work_by_unit
 from fraudspark.operators.neighbors import Neighborhoods, NeighborIndex
-from fraudspark.runtime import all_at_once, materialize
+from fraudspark.runtime import materialize
 from fraudspark.schema import ID
 
 DEFAULT_NEIGHBORS = 35
@@ -46,10 +46,9 @@ def novelty_factors(new_rows: DataFrame, fitted: DataFrame, n_neighbors: int = D
     """The same columns for new rows, whose neighbours are all among the ``fitted`` rows."""
     fit = _Fit(fitted.count(), n_neighbors)
     index = NeighborIndex(fitted, fit.k + 1)
-    densities, lists = all_at_once(
-        fitted.sparkSession, lambda: fit.densities(index.neighborhoods()), lambda: index.neighborhoods(new_rows)
-    )
-    return fit.factors(lists, densities, exclude_self=False)
+    # One search after the other: the second reuses the stored cells, and their shuffle files never add up.
+    densities = fit.densities(index.neighborhoods())
+    return fit.factors(index.neighborhoods(new_rows), densities, exclude_self=False)
 
 
 def novelty_factors_within(rows: DataFrame, is_fitted: Column, n_neighbors: int = DEFAULT_NEIGHBORS) -> DataFrame:

Plan the cells of lof_score from one sample of the history

Symptom: lof_score scanned the history six times, and twice more for every further level of cells.
Evidence: On 1.5 million past and 409,600 new transactions it read 9,409,600 rows in 7 scans; five of them only counted, sampled or measured the history before one dealt it into cells.
Fix: An exact neighbour search now counts the rows while it stores a 3.84% sample, plans all levels from that sample, and takes each cell's box from the task that already holds its rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2313 -> 2348 s, shuffle 6.70 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.20 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 15484 -> 15722 s, shuffle 48.60 -> 48.82 GB, spill 0.00 -> 0.00 GB, read 25.69 -> 7.18 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 2247 -> 2532 s, shuffle 6.70 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.20 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -37,18 +37,17 @@ _FACTORS = f"{ID} bigint, k_distance double, lrd double, lof double"
 
 def outlier_factors(rows: DataFrame, n_neighbors: int = DEFAULT_NEIGHBORS, slack: float = 0.0) -> DataFrame:
     """``(txn_id, k_distance, lrd, lof)`` of each row among the others; ``slack`` is that of the search."""
-    fit = _Fit(rows.count(), n_neighbors)
-    lists = NeighborIndex(rows, fit.k + 1, slack).neighborhoods()
+    fit = _Fit(rows, n_neighbors, slack)
+    lists = fit.index.neighborhoods()
     return fit.factors(lists, fit.densities(lists), exclude_self=True)
 
 
 def novelty_factors(new_rows: DataFrame, fitted: DataFrame, n_neighbors: int = DEFAULT_NEIGHBORS) -> DataFrame:
     """The same columns for new rows, whose neighbours are all among the ``fitted`` rows."""
-    fit = _Fit(fitted.count(), n_neighbors)
-    index = NeighborIndex(fitted, fit.k + 1)
+    fit = _Fit(fitted, n_neighbors)
     # One search after the other: the second reuses the stored cells, and their shuffle files never add up.
-    densities = fit.densities(index.neighborhoods())
-    return fit.factors(index.neighborhoods(new_rows), densities, exclude_self=False)
+    densities = fit.densities(fit.index.neighborhoods())
+    return fit.factors(fit.index.neighborhoods(new_rows), densities, exclude_self=False)
 
 
 def novelty_factors_within(rows: DataFrame, is_fitted: Column, n_neighbors: int = DEFAULT_NEIGHBORS) -> DataFrame:
@@ -56,9 +55,8 @@ def novelty_factors_within(rows: DataFrame, is_fitted: Column, n_neighbors: int
 
     One search serves both fitting and scoring.
     """
-    fitted = rows.where(is_fitted)
-    fit = _Fit(fitted.count(), n_neighbors)
-    lists = NeighborIndex(fitted, fit.k + 1).neighborhoods(rows)
+    fit = _Fit(rows.where(is_fitted), n_neighbors)
+    lists = fit.index.neighborhoods(rows)
     # Only fitted rows are anyone's neighbour, so the densities of the others are never looked up.
     return fit.factors(lists, fit.densities(lists), exclude_self=False)
 
@@ -69,7 +67,9 @@ class _Fit:
     What is ``known`` of the fitted rows is packed by ``cell`` too: ids, k-distances and, once found, densities.
     """
 
-    def __init__(self, n_fitted: int, n_neighbors: int):
+    def __init__(self, fitted: DataFrame, n_neighbors: int, slack: float = 0.0):
+        self.index = NeighborIndex(fitted, max(n_neighbors, 0) + 1, slack)
+        n_fitted = self.index.count()
         self.k = max(min(n_neighbors, n_fitted - 1), 0)
         self._are_few = n_fitted * _DENSITY_BYTES <= lookups.BROADCAST_BYTES
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,8 @@ UNIT = "unit"
 LEEWAY = 1.3
 # A cell is split again once it is this much larger than planned, which chance alone hardly makes it.
 OVERSIZE = 2
+# A size that is estimated from a sample is raised by this many standard deviations, so that no large cell is missed.
+SAFETY_DEVIATIONS = 4
 # Each unit of work is its own task, up to this many for every core.
 TASK_WAVES = 16
 # A tree has fewer than this many leaves for each part that it was asked for.
@@ -42,8 +44,10 @@ COUNT_BYTES = 16
 # A task routes about this many rows at a time, however many cells they go to.
 ROUTED_ROWS = 30_000
 
+BOX_COLUMNS = "lower array<double>, upper array<double>"
+
 _TREES = f"{CELL} bigint, feature array<bigint>, threshold array<double>, low array<bigint>, high array<bigint>"
-_BOXES = "child bigint, n_rows bigint, lower array<double>, upper array<double>"
+_BOXES = f"child bigint, n_rows bigint, {BOX_COLUMNS}"
 
 Batches = Iterator[pa.RecordBatch]
 Work = Callable[[pa.Table, pa.Table], pa.Table]
@@ -85,36 +89,66 @@ class Chain(NamedTuple):
         return self.source.mapInArrow(partial(_apply_steps, self.steps), self.schema) if self.steps else self.source
 
 
+class Sample(NamedTuple):
+    """The ``rows`` of a corpus whose random ``draw`` is below ``share``. ``n_rows`` and ``width`` are of the whole."""
+
+    rows: DataFrame
+    draw: Column
+    share: float
+    n_rows: int
+    width: int | None
+
+    @classmethod
+    def of(cls, corpus: DataFrame, sizes: SearchSizes) -> "Sample":
+        """Measure the corpus and store enough of it for the trees of all levels, in one pass."""
+        # Numbers of parts are rounded up, so the smallest cell that is split needs the largest share.
+        share = min((OVERSIZE + 1) * sizes.sample_per_part / (OVERSIZE * sizes.cell_rows), 1)
+        draw, measures = _draw(F.lit(0).cast("bigint")), Observation()
+        rows = materialize(corpus.observe(measures, *_extent()).where(draw < share))
+        return cls(rows, draw, share, **measures.get)
+
+    @classmethod
+    def whole(cls, corpus: DataFrame) -> "Sample":
+        """All rows, from which every cell draws anew."""
+        return cls(corpus, _draw(CELL), 1, *corpus.agg(*_extent()).first())
+
+    def most_rows(self, n_drawn: Column) -> Column:
+        """A high estimate of how many rows of the corpus so many drawn rows stand for; exact if all were drawn."""
+        return F.ceil((n_drawn + SAFETY_DEVIATIONS * F.sqrt(n_drawn * (1 - self.share))) / self.share)
+
+
 class Cells:
-    """The cells of a corpus; the whole space is cell 0. The corpus is read twice for each level, but never copied."""
+    """The cells of a corpus; the whole space is cell 0.
+
+    Planning reads the ``sample`` twice for each level, or without one the corpus, which is never copied. A sample does
+    not show the boxes around all rows, so these must then be given to :meth:`set_boxes` before :meth:`in_reach`.
+    """
 
-    def __init__(self, corpus: DataFrame, sizes: SearchSizes):
-        self._corpus = corpus
+    def __init__(self, corpus: DataFrame, sizes: SearchSizes, sample: Sample | None = None):
+        sample = sample or Sample.whole(corpus)
+        self._corpus, self._sizes, self._width = corpus, sizes, sample.width
         self._levels: list[_Level] = []
-        self.n_rows, width = corpus.agg(F.count("*"), F.max(F.size(INPUTS))).first()
+        self.n_rows, self.has_boxes = sample.n_rows, False
         is_large = F.col("n_rows") > OVERSIZE * sizes.cell_rows
         oversized = small_table(corpus.sparkSession, [(0, self.n_rows)], f"{CELL} bigint, n_rows bigint")
         n_split = int(self.n_rows > OVERSIZE * sizes.cell_rows)
         while n_split:
-            trees = _grow_trees(lookups.lookup(self.rows, oversized, [CELL], n_bytes=n_split * COUNT_BYTES), sizes)
+            sized = lookups.lookup(self.homes(sample.rows), oversized, [CELL], n_bytes=n_split * COUNT_BYTES)
+            trees = _grow_trees(sized, sample.draw, sizes)
             # For each leaf there are two nodes of four numbers, and a box of two corners and three numbers.
             n_leaves = min(n_split * _stride(sizes), LEAVES_PER_PART * (self.n_rows // sizes.cell_rows + n_split))
-            max_bytes = n_leaves * 8 * (2 * 4 + 2 * width + 3)
-            routed = _Level(trees, max_bytes, sizes).route(self._to_homes(corpus), _to_own_leaf)
-            corners = [
-                F.array(*(extreme(F.get(corner, axis)) for axis in range(width))).alias(corner)
-                for extreme, corner in ((F.min, "lower"), (F.max, "upper"))
-            ]
-            boxes = routed.then(_boxes, _BOXES).table().groupBy("child").agg(F.sum("n_rows").alias("n_rows"), *corners)
-            boxes = boxes.withColumn(CELL, F.expr(f"(child - 1) div {_stride(sizes)}"))
+            self._levels.append(_Level(trees, n_leaves * 8 * (2 * 4 + 2 * self._width + 3), sizes))
+            by_child = self._to_homes(sample.rows).then(_boxes, _BOXES).table().groupBy("child")
+            boxes = by_child.agg(sample.most_rows(F.sum("n_rows")).alias("n_rows"), *_corners(self._width))
+            boxes = boxes.withColumn(CELL, _parent(F.col("child"), sizes))
             boxes, (n_large,) = materialize_measured(boxes, F.count_if(is_large))
 
-            children = boxes.groupBy(CELL).agg(F.sort_array(F.collect_list(F.struct(*boxes.columns))).alias("boxes"))
-            self._levels.append(_Level(trees.join(children, CELL), max_bytes, sizes))
             # A cell whose sample offers no split stays as it is.
             parts = boxes.join(trees.where("size(low) > 1"), CELL, "semi").selectExpr(f"child AS {CELL}", "n_rows")
             oversized = parts.where(is_large)
             n_split = oversized.count() if n_large else 0
+        if self._levels and sample.share == 1:
+            self.set_boxes(boxes.withColumn(CELL, F.col("child")))
 
     @property
     def is_single(self) -> bool:
@@ -129,6 +163,17 @@ class Cells:
         """Add the ``cell`` in which each row's ``inputs`` lie."""
         return self._to_homes(rows).table()
 
+    def set_boxes(self, boxes: DataFrame) -> None:
+        """Take the ``BOX_COLUMNS`` of each ``cell`` that holds rows. A split cell gets the box around its parts."""
+        lineage = [F.col(CELL)]
+        for _ in self._levels[1:]:
+            lineage.append(_parent(lineage[-1], self._sizes))
+        nested = boxes.select(F.explode(F.array(*lineage)).alias("child"), "lower", "upper").where("child > 0")
+        boxes = materialize(nested.groupBy("child").agg(*_corners(self._width)))
+        by_parent = boxes.groupBy(_parent(F.col("child"), self._sizes).alias(CELL))
+        children = by_parent.agg(F.sort_array(F.collect_list(F.struct(*boxes.columns))).alias("boxes"))
+        self._levels, self.has_boxes = [level.with_boxes(children) for level in self._levels], True
+
     def in_reach(self, rows: Chain) -> Chain:
         """Repeat each row of ``cell`` 0 with every cell whose box lies within its squared distance ``reach``."""
         return self._descend(rows, _to_leaves_in_reach)
@@ -184,12 +229,17 @@ class _Level:
     """The trees of the cells that were split in one step. They are broadcast if ``max_bytes`` is small."""
 
     def __init__(self, trees: DataFrame, max_bytes: int, sizes: SearchSizes):
-        self._sizes, self._shared, self._trees = sizes, None, None
+        self._sizes, self._max_bytes, self._shared, self._trees = sizes, max_bytes, None, trees
         if max_bytes <= lookups.BROADCAST_BYTES:
             self._shared = trees.sparkSession.sparkContext.broadcast(trees.toArrow().sort_by(CELL))
         else:
             self._trees = materialize(trees)
 
+    def with_boxes(self, children: DataFrame) -> "_Level":
+        """The same trees with the ``boxes`` of each cell's children."""
+        trees = F.broadcast(self._trees) if self._shared else self._trees
+        return _Level(trees.join(children, CELL), self._max_bytes, self._sizes)
+
     def route(self, rows: Chain, move: Move) -> Chain:
         """Move the rows of the split cells into their children; other rows stay where they are."""
         step = partial(_step, move, _stride(self._sizes))
@@ -205,10 +255,30 @@ def _stride(sizes: SearchSizes) -> int:
     return LEAVES_PER_PART * sizes.parts_per_split
 
 
-def _grow_trees(rows: DataFrame, sizes: SearchSizes) -> DataFrame:
+def _parent(cell: Column, sizes: SearchSizes) -> Column:
+    return F.call_function("div", cell - 1, F.lit(_stride(sizes)))
+
+
+def _draw(cell: Column | str) -> Column:
+    return random_fraction(DEFAULT_SEED, "cells", cell, ID)
+
+
+def _extent() -> list[Column]:
+    return [F.count("*").alias("n_rows"), F.max(F.size(INPUTS)).alias("width")]
+
+
+def _corners(width: int) -> list[Column]:
+    """The box around a group of boxes."""
+    return [
+        F.array(*(extreme(F.get(corner, axis)) for axis in range(width))).alias(corner)
+        for extreme, corner in ((F.min, "lower"), (F.max, "upper"))
+    ]
+
+
+def _grow_trees(rows: DataFrame, draw: Column, sizes: SearchSizes) -> DataFrame:
     """One tree for each cell whose rows carry its size as ``n_rows``."""
     n_parts = F.least(F.ceil(F.col("n_rows") / sizes.cell_rows), F.lit(sizes.parts_per_split))
-    is_drawn = random_fraction(DEFAULT_SEED, "cells", CELL, ID) < n_parts * sizes.sample_per_part / F.col("n_rows")
+    is_drawn = draw < n_parts * sizes.sample_per_part / F.col("n_rows")
     sample = rows.where(is_drawn).withColumn("n_parts", n_parts)
     return materialize(sample.groupBy(CELL).applyInArrow(_grow_tree, _TREES))
 

@@ -20,18 +20,19 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fraudspark.functions.blocks import pack, unpacked
-from fraudspark.functions.draws import DEFAULT_SEED, random_fraction
 from fraudspark.functions.geometry import PointIndex, spatial_order
 from fraudspark.functions.neighborhoods import NO_CELL, PACKED_COLUMNS, Neighborhood
 from fraudspark.functions.vectors import to_lists, to_matrix, to_vectors
 from fraudspark.operators import lookups
 from fraudspark.operators.cells import (
+    BOX_COLUMNS,
     CELL,
     COUNT_BYTES,
     UNIT,
     Batches,
     Cells,
     Chain,
+    Sample,
     SearchSizes,
     by_unit,
     meet_in_cells,
@@ -90,20 +91,27 @@ class NeighborIndex:
     def __init__(self, corpus: DataFrame, k: int, slack: float = 0.0, sizes: SearchSizes = SearchSizes()):
         if k < 1 or slack < 0:
             raise ValueError(f"k must be positive and slack must not be negative, not {k} and {slack}")
-        self._search, self._sizes = _CellSearch(k, (1 + slack) ** -2), sizes
-        self._corpus = _points(corpus)
+        self._corpus, self._sizes = _points(corpus), sizes
+        # With slack the result depends on the cells, which are then planned from counted sizes instead of a sample.
+        self._sample = None if slack > 0 else Sample.of(self._corpus, sizes)
         # No cut divides a crowd of equal rows, and with slack even a few surplus copies would sway the result.
         if slack > 0:
             self._residents = _with_surplus_marked(self._corpus, k, sizes)
         else:
-            self._residents = None if _has_crowds(self._corpus, sizes) else _none_surplus(self._corpus)
+            self._residents = None if _has_crowds(self._sample, sizes) else _none_surplus(self._corpus)
         if self._residents is None:
-            self._cells = Cells(materialize(_first_copies(self._corpus, k)), sizes)
+            members = materialize(_first_copies(self._corpus, k))
+            self._cells = Cells(members, sizes, None if slack > 0 else Sample.of(members, sizes))
         else:
-            self._cells = Cells(self._residents.where(~F.col(_SURPLUS)).drop(_SURPLUS), sizes)
+            self._cells = Cells(self._residents.where(~F.col(_SURPLUS)).drop(_SURPLUS), sizes, self._sample)
             # Cells are planned without the surplus. Where that would overfill one, all rows are dealt as visitors.
             if slack > 0 and self._overfill_a_cell(self._residents.where(_SURPLUS)):
                 self._residents = None
+        self._search = _CellSearch(min(k, self._cells.n_rows), (1 + slack) ** -2)
+
+    def count(self) -> int:
+        """The number of corpus rows, surplus copies included."""
+        return self._sample.n_rows if self._sample else self._corpus.count()
 
     def search(self, queries: DataFrame | None = None) -> DataFrame:
         """One row per query with its ``unit``, and the ``ids`` and ``squared`` distances of its nearest rows in order.
@@ -121,17 +129,19 @@ class NeighborIndex:
         are_contents, schema = queries is None and self._residents is not None, f"{_PACKED}, {CELL} bigint"
         if are_contents:
             by_cell = self._by_cell(self._cells.homes(self._residents))
-            at_home = by_cell.applyInArrow(lambda rows: search.among(rows), schema)
+            at_home = by_cell.applyInArrow(lambda rows: search.among(rows), f"{schema}, {BOX_COLUMNS}")
         else:
             visitors = self._cells.homes(self._corpus if queries is None else _points(queries))
             at_home = meet_in_cells(visitors, self._contents, search.at_home, schema, limit)
         at_home, (n_units, n_queries) = materialize_measured(at_home, F.count("*"), F.sum("n_queries"))
         if are_contents:
-            self._contents = at_home.select(CELL, "points")
-        found = Neighborhoods(at_home.drop(CELL), n_queries or 0, max(task_count(spark), n_units // UNITS_PER_TASK))
+            self._contents, at_home = at_home.select(CELL, "points", "lower", "upper"), at_home.drop("lower", "upper")
+        found = Neighborhoods(at_home.drop(CELL), n_queries or 0, self._n_light_tasks(n_units))
         if self._cells.is_single:
             return found
 
+        if not self._cells.has_boxes:
+            self._cells.set_boxes(self._contents.coalesce(self._n_light_tasks(self._n_cells)))
         travellers = Chain.of(at_home.coalesce(found.n_tasks)).then(search.travellers, _TRAVELLERS)
         abroad = self._cells.in_reach(travellers).then(_away_from_home).table().drop("home", "reach")
         elsewhere = meet_in_cells(abroad, self._contents, search.elsewhere, _PACKED, limit)
@@ -140,15 +150,22 @@ class NeighborIndex:
 
     @cached_property
     def _contents(self) -> DataFrame:
-        return materialize(self._by_cell(self._cells.rows).applyInArrow(_packed_cell, f"{CELL} bigint, points binary"))
+        schema = f"{CELL} bigint, points binary, {BOX_COLUMNS}"
+        return materialize(self._by_cell(self._cells.rows).applyInArrow(_packed_cell, schema))
+
+    @property
+    def _n_cells(self) -> int:
+        return math.ceil(self._cells.n_rows / self._sizes.cell_rows)
+
+    def _n_light_tasks(self, n_units: int) -> int:
+        return max(task_count(self._corpus.sparkSession), n_units // UNITS_PER_TASK)
 
     def _overfill_a_cell(self, rows: DataFrame) -> bool:
         by_cell = self._cells.homes(rows).groupBy(CELL).count()
         return not by_cell.where(F.col("count") > self._sizes.slice_rows).isEmpty()
 
     def _by_cell(self, rows: DataFrame) -> GroupedData:
-        n_cells = math.ceil(self._cells.n_rows / self._sizes.cell_rows)
-        return by_unit(rows.withColumnRenamed(CELL, UNIT), n_cells)
+        return by_unit(rows.withColumnRenamed(CELL, UNIT), self._n_cells)
 
 
 class _CellSearch(NamedTuple):
@@ -158,13 +175,13 @@ class _CellSearch(NamedTuple):
     shrink: float
 
     def among(self, rows: pa.Table) -> pa.Table:
-        """The lists of a cell's own rows. Surplus copies are only queries."""
+        """The lists of a cell's own rows, and the box around them. Surplus copies are only queries."""
         rows, cell = _in_spatial_order(rows), rows[UNIT][0].as_py()
         (ids, points), is_surplus = _arrays(rows), rows[_SURPLUS].to_numpy()
         members, cells = np.flatnonzero(~is_surplus), np.where(is_surplus, NO_CELL, cell)
         counts, places = self._nearest(ids[members], points[members], points)
         found = Neighborhood(ids, points, cells, np.arange(len(ids)), counts, members[places])
-        return pa.Table.from_pylist([_packed(cell, found) | {CELL: cell}])
+        return pa.Table.from_pylist([_packed(cell, found) | {CELL: cell} | _box(points[members])])
 
     def at_home(self, queries: pa.Table, cell: pa.Table) -> pa.Table:
         """The lists of a unit of queries in their own cell. Queries that are rows of the cell share its points."""
@@ -246,10 +263,10 @@ def _points(rows: DataFrame) -> DataFrame:
     return rows.select(F.col(ID).cast("bigint"), F.col(INPUTS).cast("array<double>"))
 
 
-def _has_crowds(corpus: DataFrame, sizes: SearchSizes) -> bool:
+def _has_crowds(sample: Sample, sizes: SearchSizes) -> bool:
     """Whether the copies of some point would fill about half a cell. This only decides how the work is laid out."""
-    share = min(CROWD_SAMPLE / sizes.cell_rows, 1)
-    copies = corpus.where(random_fraction(DEFAULT_SEED, "crowds", ID) < share).groupBy(F.xxhash64(INPUTS)).count()
+    share = min(CROWD_SAMPLE / sizes.cell_rows, sample.share)
+    copies = sample.rows.where(sample.draw < share).groupBy(F.xxhash64(INPUTS)).count()
     return not copies.where(F.col("count") > share * sizes.cell_rows / 2).isEmpty()
 
 
@@ -292,7 +309,12 @@ def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed_cell(rows: pa.Table) -> pa.Table:
-    return pa.table({CELL: rows[UNIT][:1], "points": [pack(*_arrays(_in_spatial_order(rows)), rows[UNIT].to_numpy())]})
+    (ids, points), cells = _arrays(_in_spatial_order(rows)), rows[UNIT].to_numpy()
+    return pa.Table.from_pylist([{CELL: cells[0], "points": pack(ids, points, cells)} | _box(points)])
+
+
+def _box(points: np.ndarray) -> dict:
+    return {"lower": points.min(axis=0), "upper": points.max(axis=0)}
 
 
 def _members(cell: pa.Table) -> list[np.ndarray]:

Make the requests and shuffle the lists of lof_fit once

Symptom: With too many rows to broadcast, lof_fit ran the same stages once for the densities and again for the factors.
Evidence: On 1.5 million transactions it built, stored, counted and shuffled the same requests twice, and wrote the same 81 MB shuffle of neighbour lists twice.
Fix: The lists of a search keep their requests, and densities and factors form one plan in which Spark reuses both shuffles. Densities are still stored before a second search, or where they would be read twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1763 -> 1906 s, shuffle 4.95 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.05 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 10975 -> 9335 s, shuffle 35.55 -> 30.26 GB, spill 0.00 -> 0.00 GB, read 24.83 -> 6.32 GB, longest task 21 -> 39 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 1817 -> 1718 s, shuffle 4.95 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.05 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -6,7 +6,7 @@ if fewer than two rows are fitted.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from fraudspark.functions.blocks import pack, unpacked
 from fraudspark.functions.neighborhoods import NO_CELL, Neighborhood
 from fraudspark.operators import lookups
-from fraudspark.operators.cells import CELL, UNIT, Batches, meet_in_cells, work_by_unit
-from fraudspark.operators.neighbors import Neighborhoods, NeighborIndex
+from fraudspark.operators.cells import CELL, UNIT, Batches, Visitors, work_by_unit
+from fraudspark.operators.neighbors import NeighborIndex
 from fraudspark.runtime import materialize
 from fraudspark.schema import ID
 
@@ -32,13 +32,14 @@ REQUESTS_AT_ONCE = 128
 
 _DENSITY_BYTES = 24
 _KNOWN = f"{CELL} bigint, known binary"
+_REQUESTS = f"{CELL} bigint, {ID} bigint, wanted binary"
 _FACTORS = f"{ID} bigint, k_distance double, lrd double, lof double"
 
 
 def outlier_factors(rows: DataFrame, n_neighbors: int = DEFAULT_NEIGHBORS, slack: float = 0.0) -> DataFrame:
     """``(txn_id, k_distance, lrd, lof)`` of each row among the others; ``slack`` is that of the search."""
     fit = _Fit(rows, n_neighbors, slack)
-    lists = fit.index.neighborhoods()
+    lists = fit.search()
     return fit.factors(lists, fit.densities(lists), exclude_self=True)
 
 
@@ -46,8 +47,8 @@ def novelty_factors(new_rows: DataFrame, fitted: DataFrame, n_neighbors: int = D
     """The same columns for new rows, whose neighbours are all among the ``fitted`` rows."""
     fit = _Fit(fitted, n_neighbors)
     # One search after the other: the second reuses the stored cells, and their shuffle files never add up.
-    densities = fit.densities(fit.index.neighborhoods())
-    return fit.factors(fit.index.neighborhoods(new_rows), densities, exclude_self=False)
+    densities = fit.densities(fit.search(), store=True)
+    return fit.factors(fit.search(new_rows), densities, exclude_self=False)
 
 
 def novelty_factors_within(rows: DataFrame, is_fitted: Column, n_neighbors: int = DEFAULT_NEIGHBORS) -> DataFrame:
@@ -56,11 +57,23 @@ def novelty_factors_within(rows: DataFrame, is_fitted: Column, n_neighbors: int
     One search serves both fitting and scoring.
     """
     fit = _Fit(rows.where(is_fitted), n_neighbors)
-    lists = fit.index.neighborhoods(rows)
+    lists = fit.search(rows)
     # Only fitted rows are anyone's neighbour, so the densities of the others are never looked up.
     return fit.factors(lists, fit.densities(lists), exclude_self=False)
 
 
+class _Lists:
+    """The ``units`` of packed lists that one search has found."""
+
+    def __init__(self, units: DataFrame, n_tasks: int):
+        self.units, self.n_tasks = units, n_tasks
+
+    @cached_property
+    def requests(self) -> Visitors:
+        """A unit asks about the same neighbours whether it needs their k-distances or their densities."""
+        return Visitors(self.units.mapInArrow(_requests, _REQUESTS), REQUESTS_AT_ONCE)
+
+
 class _Fit:
     """Works on packed lists of ``k + 1`` neighbours, which are never flattened into pairs for a shuffle.
 
@@ -68,30 +81,37 @@ class _Fit:
     """
 
     def __init__(self, fitted: DataFrame, n_neighbors: int, slack: float = 0.0):
-        self.index = NeighborIndex(fitted, max(n_neighbors, 0) + 1, slack)
-        n_fitted = self.index.count()
+        self._index = NeighborIndex(fitted, max(n_neighbors, 0) + 1, slack)
+        n_fitted = self._index.count()
         self.k = max(min(n_neighbors, n_fitted - 1), 0)
         self._are_few = n_fitted * _DENSITY_BYTES <= lookups.BROADCAST_BYTES
 
-    def densities(self, lists: Neighborhoods) -> DataFrame:
-        """All that is known of the fitted rows among those whose lists these are."""
-        radii = self._units(lists).mapInArrow(partial(_radii, self.k), _KNOWN)
+    def search(self, queries: DataFrame | None = None) -> _Lists:
+        """The lists of the ``queries``, or without them those of the fitted rows."""
+        found = self._index.neighborhoods(queries)
+        return _Lists(found.rows.where(F.lit(self.k > 0)), found.n_tasks)
+
+    def densities(self, lists: _Lists, store: bool = False) -> DataFrame:
+        """All that is known of the fitted rows among those whose lists these are.
+
+        Unless they are stored, they form one plan with the factors of the same lists, which shuffles the lists once.
+        """
+        radii = lists.units.mapInArrow(partial(_radii, self.k), _KNOWN)
         densities = self._with_neighbors(lists, radii, partial(_densities, self.k), _KNOWN)
-        return densities if self._are_few else materialize(densities)
+        if self._are_few:
+            return densities
+        return materialize(densities) if store or lists.requests.reread_contents else densities
 
-    def factors(self, lists: Neighborhoods, densities: DataFrame, exclude_self: bool) -> DataFrame:
+    def factors(self, lists: _Lists, densities: DataFrame, exclude_self: bool) -> DataFrame:
         """``(txn_id, k_distance, lrd, lof)``, given the densities of all neighbours."""
         return self._with_neighbors(lists, densities, partial(_factors, self.k, exclude_self), _FACTORS)
 
-    def _units(self, lists: Neighborhoods) -> DataFrame:
-        return lists.rows.where(F.lit(self.k > 0))
-
-    def _with_neighbors(self, lists: Neighborhoods, known: DataFrame, work: Callable, schema: str) -> DataFrame:
+    def _with_neighbors(self, lists: _Lists, known: DataFrame, work: Callable, schema: str) -> DataFrame:
         """Do some work on each unit's lists and on what is known of their entries.
 
         A few rows are broadcast. Otherwise each unit sends one request to every cell that holds some of its neighbours.
         """
-        units = self._units(lists)
+        units = lists.units
         if self._are_few:
             shared = units.sparkSession.sparkContext.broadcast(_joined(known.toArrow()))
 
@@ -105,8 +125,7 @@ class _Fit:
         def answered(unit: pa.Table, answers: pa.Table) -> pa.Table:
             return work(*Neighborhood.all_in(unit), *_joined(answers))
 
-        requests = units.mapInArrow(_requests, f"{CELL} bigint, {ID} bigint, wanted binary")
-        answers = meet_in_cells(requests, known, _answers, f"{UNIT} bigint, known binary", REQUESTS_AT_ONCE)
+        answers = lists.requests.meet(known, _answers, f"{UNIT} bigint, known binary")
         return work_by_unit(units, answers, lists.n_tasks, answered, schema)
 
 

@@ -187,27 +187,47 @@ class Cells:
         return rows
 
 
+class Visitors:
+    """Rows bound for their ``cell``, stored and given their ``unit`` once for any number of meetings.
+
+    A cell with more than ``limit`` visitors has them dealt into several units.
+    """
+
+    def __init__(self, rows: DataFrame, limit: int):
+        rows = materialize(rows)
+        counts = rows.groupBy(CELL).agg(F.ceil(F.count("*") / limit).alias("n_slices"))
+        measures = F.count("*"), F.expr("count_if(n_slices > 1)"), F.sum("n_slices"), F.max(CELL)
+        counts, (n_cells, n_crowded, n_units, last_cell) = materialize_measured(counts, *measures)
+        self._counts, self._n_bytes, self._n_units = counts, n_cells * COUNT_BYTES, n_units or 1
+        self._unit = F.col(CELL) + F.col("slice") * ((last_cell or 0) + 1)
+
+        if n_crowded:
+            one_slice = F.zeroifnull(random_below(F.col("n_slices"), DEFAULT_SEED, "slice", ID))
+            rows = lookups.lookup(rows, counts.where("n_slices > 1"), [CELL], n_bytes=n_crowded * COUNT_BYTES)
+            rows = rows.withColumn("slice", one_slice)
+        else:
+            rows = rows.withColumn("slice", F.lit(0))
+        self._rows = rows.withColumn(UNIT, self._unit)
+
+    @property
+    def reread_contents(self) -> bool:
+        """Whether the cells are too many to broadcast, so that a meeting also reads its contents to find hot keys."""
+        return self._n_bytes > lookups.BROADCAST_BYTES
+
+    def meet(self, contents: DataFrame, work: Work, schema: str) -> DataFrame:
+        """Do some work on the visitors of each unit and on a copy of their cell's row of ``contents``."""
+        # A plain join would shuffle all contents once more, as the optimiser sizes the counts by the visitors.
+        visited = lookups.lookup(contents, self._counts, [CELL], spread_by=CELL, n_bytes=self._n_bytes, how="inner")
+        copies = visited.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+        return work_by_unit(self._rows, copies.withColumn(UNIT, self._unit), self._n_units, work, schema)
+
+
 def meet_in_cells(visitors: DataFrame, contents: DataFrame, work: Work, schema: str, limit: int) -> DataFrame:
     """Do some work on the visitors of each cell, which get their ``unit``, and on the cell's row of ``contents``.
 
     A cell with more than ``limit`` visitors has them dealt into several units, which each get a copy of its row.
     """
-    visitors = materialize(visitors)
-    counts = visitors.groupBy(CELL).agg(F.ceil(F.count("*") / limit).alias("n_slices"))
-    measures = F.count("*"), F.expr("count_if(n_slices > 1)"), F.sum("n_slices"), F.max(CELL)
-    counts, (n_cells, n_crowded, n_units, last_cell) = materialize_measured(counts, *measures)
-    unit = F.col(CELL) + F.col("slice") * ((last_cell or 0) + 1)
-
-    if n_crowded:
-        one_slice = F.zeroifnull(random_below(F.col("n_slices"), DEFAULT_SEED, "slice", ID))
-        visitors = lookups.lookup(visitors, counts.where("n_slices > 1"), [CELL], n_bytes=n_crowded * COUNT_BYTES)
-        visitors = visitors.withColumn("slice", one_slice)
-    else:
-        visitors = visitors.withColumn("slice", F.lit(0))
-    # A plain join would shuffle all contents once more, as the optimiser sizes the counts by the visitors.
-    visited = lookups.lookup(contents, counts, [CELL], spread_by=CELL, n_bytes=n_cells * COUNT_BYTES, how="inner")
-    copies = visited.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-    return work_by_unit(visitors.withColumn(UNIT, unit), copies.withColumn(UNIT, unit), n_units or 1, work, schema)
+    return Visitors(visitors, limit).meet(contents, work, schema)
 
 
 def work_by_unit(left: DataFrame, right: DataFrame, n_units: int, work: Work, schema: str) -> DataFrame:
